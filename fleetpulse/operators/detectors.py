@@ -284,7 +284,7 @@ def slab_bands(bills: DataFrame, min_slab_sample, min_cost_sample) -> DataFrame:
                     F.when(F.col("_n") >= F.col("_min_cost"), F.col("_avg")).alias("expected_cost")))
 
 
-def misbilled_trips(bills: DataFrame, bands: DataFrame) -> DataFrame:
+def misbilled_trips(bills: DataFrame, bands: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
     """Bills charged under a different slab than the band their distance falls in.
 
     ``bands`` is one row per (tenant, slab with enough bills) -- a rate card of
@@ -296,7 +296,7 @@ def misbilled_trips(bills: DataFrame, bands: DataFrame) -> DataFrame:
     j = bills.join(b, (bills["org_id"] == b["_org"]) & (bills["km"] >= b["lo_km"]) & (bills["km"] < b["hi_km"]))
     return j.filter(F.col("slab_name") != F.col("band_slab")).select(
         "org_id", "trip_id", "vendor_id", F.col("slab_name").alias("billed_slab"), "band_slab", "km", "amount",
-        "expected_cost", (F.col("amount").cast("double") - F.col("expected_cost")).alias("discrepancy"))
+        "expected_cost", (F.col("amount").cast("double") - F.col("expected_cost")).alias("discrepancy"), *extra)
 
 
 def billing_discrepancy(misbilled: DataFrame, window_costs: DataFrame, rules: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetpulse.functions import parse as P
 from fleetpulse.sources.feeds import LEDGER_SOURCE
 
 LEDGER_COLUMNS = ["org_id", "source_table", "source_pk", "issue_type", "severity"]
+LEDGER_COLUMNS_SCHEMA = StructType([StructField(c, StringType(), True) for c in LEDGER_COLUMNS])
 FEED_LEDGER_SOURCES = list(LEDGER_SOURCE.values())
 
 # Ledger severities in increasing order.

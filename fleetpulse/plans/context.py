@@ -116,3 +116,10 @@ class Analytics(Warehouse):
     @cached_property
     def quality_signal(self) -> DataFrame:
         return Q.quality_signal(self.runtime_flags)
+
+    # detection pass ------------------------------------------------------
+    @cached_property
+    def signals(self) -> DataFrame:
+        """Every detector's findings in one uniform signal table (see :mod:`fleetpulse.plans.detection`)."""
+        from fleetpulse.plans.detection import all_signals
+        return all_signals(self)

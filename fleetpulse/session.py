@@ -22,7 +22,7 @@ def build_session(master: str = "local[*]", app_name: str = "fleetpulse",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for these jobs."""
     builder = (SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
-               .config("spark.driver.memory", "6g"))
+               .config("spark.driver.memory", "6g").config("spark.ui.showConsoleProgress", "false"))
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
