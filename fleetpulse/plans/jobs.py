@@ -171,13 +171,8 @@ def load_audit(spark, data_dir):
 
 def table_counts(a) -> DataFrame:
     """Row count of each of the twelve warehouse tables."""
-    from functools import reduce
-    tables = {"vendor": a.vendor, "route": a.route, "driver": a.driver, "team": a.team,
-              "employee": a.team_members, "trip": a.trip, "commute": a.commute, "attendance": a.attendance,
-              "incident": a.incident, "cost": a.cost, "emission": a.emission, "feedback": a.feedback}
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("name"), "row_count")
-             for n, df in tables.items()]
-    return reduce(DataFrame.unionByName, parts)
+    from fleetpulse.plans.load import table_counts as counts
+    return counts(a)
 
 
 def flag_required_fields(spark, data_dir):
@@ -568,3 +563,11 @@ def digest(spark, data_dir):
                          F.current_timestamp().alias("generated_at"))
     AppendLog(spark, "reports").append(reports)
     return out
+
+
+def alert_cycle(spark, data_dir, run_id: str | None = None):
+    """One full alert pass over the data folder, idempotent by ``run_id``."""
+    from fleetpulse.plans.alert_cycle import AlertState, run_alert_cycle
+    a = _a(spark, data_dir)
+    state = AlertState(spark, a.table("gate_decisions"), a.table("notices"))
+    return run_alert_cycle(a, state, decision_clock(a), run_id or "cycle", _settings(a))
