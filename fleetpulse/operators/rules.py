@@ -67,7 +67,10 @@ def _defaults_map(signal_type: Column) -> Column:
 def gate_settings_for(orgs: DataFrame, settings: DataFrame) -> DataFrame:
     """Per tenant, every gate setting with per-column fallback to the defaults."""
     joined = orgs.join(settings, "org_id", "left")
-    return joined.select("org_id", *[F.coalesce(F.col(c).cast(t), F.lit(v).cast(t)).alias(c)
+
+    def stored(c, t):
+        return F.col(c).cast(t) if c in settings.columns else F.lit(None).cast(t)
+    return joined.select("org_id", *[F.coalesce(stored(c, t), F.lit(v).cast(t)).alias(c)
                                      for c, (t, v) in GATE_DEFAULTS.items()])
 
 
