@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits, optional fraction.
-_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-
 # Feed formats: long dates such as "May 1, 2026", long times such as
 # "June 3, 2026, 11:00 AM", and ISO dates on the rider feed.
 LONG_DATE = "MMMM d, yyyy"
@@ -44,20 +41,36 @@ def blank_to_null(col) -> Column:
     return F.when(F.trim(c) != "", c)
 
 
+# Number spellings: thousands commas and blanks are dropped; an exponent
+# letter is turned into an invalid character so that only plain decimals
+# (optional sign, optional fraction) survive the cast.
+_EXPONENT, _EXPONENT_OUT = "eE", "xx"
+_NUMBER_NOISE = ", \t\r\n"
+
+
 def numeric_text(col) -> Column:
-    """Digits with thousands commas and spaces removed, or NULL if not a number."""
-    s = F.regexp_replace(_c(col), r"[\s,]", "")
-    return F.when(s.rlike(_NUMBER), s)
+    """The value with commas and blanks removed (an exponent made invalid)."""
+    return F.translate(_c(col), _EXPONENT + _NUMBER_NOISE, _EXPONENT_OUT)
+
+
+def number(col) -> Column:
+    """A plain (comma-tolerant) number as decimal(38,10), else NULL."""
+    return numeric_text(col).try_cast("decimal(38,10)")
 
 
 def decimal(col, precision: int, scale: int) -> Column:
     """Comma-tolerant decimal, rounded half up to ``scale``; NULL if malformed or too large."""
-    return numeric_text(col).try_cast("decimal(38,10)").try_cast(f"decimal({precision},{scale})")
+    return numeric_text(col).try_cast(f"decimal({precision},{scale})")
 
 
 def integer(col, type_name: str = "bigint") -> Column:
-    """Comma-tolerant integer; a fraction is rounded half up; NULL if malformed."""
-    return F.round(numeric_text(col).try_cast("decimal(38,10)"), 0).try_cast(type_name)
+    """Comma-tolerant integer; a fraction is rounded half up; NULL if malformed.
+
+    Whole numbers take the cheap integer cast; only values with a fraction
+    go through decimal rounding.
+    """
+    s = numeric_text(col)
+    return F.coalesce(s.try_cast(type_name), F.round(s.try_cast("decimal(38,10)"), 0).try_cast(type_name))
 
 
 def boolean(col) -> Column:
@@ -83,6 +96,6 @@ def iso_date(col) -> Column:
 
 
 def epoch(col) -> Column:
-    """Epoch seconds (commas and fractions allowed) as a UTC timestamp."""
-    seconds = numeric_text(col).try_cast("decimal(20,6)")
+    """Epoch seconds (commas and fractions allowed) as a UTC timestamp, microsecond precision."""
+    seconds = numeric_text(col).try_cast("decimal(18,6)")
     return F.when(seconds.between(_EPOCH_MIN, _EPOCH_MAX), F.timestamp_seconds(seconds))

@@ -26,6 +26,10 @@ class Analytics(Warehouse):
         super().__init__(spark, feeds, as_of)
         self.now = now if now is not None else F.current_timestamp()
 
+    def materialized_tables(self) -> list[str]:
+        """The warehouse plus the small per-tenant lookups every detector joins."""
+        return super().materialized_tables() + ["window", "rules", "latest_targets", "carbon_baseline"]
+
     @cached_property
     def orgs(self) -> DataFrame:
         """Tenants present in the trip fact."""
@@ -122,4 +126,10 @@ class Analytics(Warehouse):
     def signals(self) -> DataFrame:
         """Every detector's findings in one uniform signal table (see :mod:`fleetpulse.plans.detection`)."""
         from fleetpulse.plans.detection import all_signals
-        return all_signals(self)
+        signals = all_signals(self)
+        if self.root is None:
+            return signals
+        # Written once per opened warehouse: routing, gating and explaining all read it.
+        path = f"{self.root}/signals"
+        signals.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)

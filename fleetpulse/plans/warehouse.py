@@ -9,6 +9,7 @@ re-reads them, which both cuts lineage and lets many queries share one load.
 
 from __future__ import annotations
 
+import time
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,8 @@ class Warehouse:
         self.spark = spark
         self.feeds = feeds
         self.as_of = as_of if as_of is not None else F.current_date()
-        self._overrides: dict[str, DataFrame] = {}
+        self.root: str | None = None
+        self.timings: dict[str, float] = {}
         use_utc(spark)
 
     @classmethod
@@ -46,11 +48,6 @@ class Warehouse:
         """A rule or log table given with the feeds."""
         return self.feeds[name]
 
-    def _get(self, name, build):
-        if name not in self._overrides:
-            self._overrides[name] = build()
-        return self._overrides[name]
-
     # typed feeds
     @cached_property
     def typed_trips(self) -> DataFrame:
@@ -75,23 +72,23 @@ class Warehouse:
     # dimensions
     @cached_property
     def vendor(self) -> DataFrame:
-        return self._get("vendor", lambda: W.vendor_dim(self.typed_trips, self.typed_bills))
+        return W.vendor_dim(self.typed_trips, self.typed_bills)
 
     @cached_property
     def route(self) -> DataFrame:
-        return self._get("route", lambda: W.route_dim(self.typed_trips, self.vendor))
+        return W.route_dim(self.typed_trips, self.vendor)
 
     @cached_property
     def driver(self) -> DataFrame:
-        return self._get("driver", lambda: W.driver_dim(self.typed_trips, self.vendor))
+        return W.driver_dim(self.typed_trips, self.vendor)
 
     @cached_property
     def employee(self) -> DataFrame:
-        return self._get("employee", lambda: W.employee_dim(self.typed_riders))
+        return W.employee_dim(self.typed_riders)
 
     @cached_property
     def team_members(self) -> DataFrame:
-        return self._get("team_members", lambda: W.team_hierarchy(self.employee))
+        return W.team_hierarchy(self.employee)
 
     @cached_property
     def team(self) -> DataFrame:
@@ -102,39 +99,44 @@ class Warehouse:
     # facts
     @cached_property
     def trip(self) -> DataFrame:
-        return self._get("trip", lambda: W.trip_fact(self.typed_trips, self.route, self.vendor, self.driver))
+        return W.trip_fact(self.typed_trips, self.route, self.vendor, self.driver)
 
     @cached_property
     def commute(self) -> DataFrame:
-        return self._get("commute", lambda: W.commute_fact(self.typed_riders, self.trip))
+        return W.commute_fact(self.typed_riders, self.trip)
 
     @cached_property
     def attendance(self) -> DataFrame:
-        return self._get("attendance", lambda: W.attendance_fact(self.commute, self.trip))
+        return W.attendance_fact(self.commute, self.trip)
 
     @cached_property
     def incident(self) -> DataFrame:
-        return self._get("incident", lambda: W.incident_fact(self.typed_alerts, self.trip))
+        return W.incident_fact(self.typed_alerts, self.trip)
 
     @cached_property
     def cost(self) -> DataFrame:
-        return self._get("cost", lambda: W.cost_fact(self.typed_bills, self.trip, self.vendor, self.as_of))
+        return W.cost_fact(self.typed_bills, self.trip, self.vendor, self.as_of)
 
     @cached_property
     def emission(self) -> DataFrame:
-        return self._get("emission", lambda: W.emission_fact(self.trip))
+        return W.emission_fact(self.trip)
 
     @cached_property
     def feedback(self) -> DataFrame:
-        return self._get("feedback", lambda: W.feedback_fact(self.typed_ratings, self.employee))
+        return W.feedback_fact(self.typed_ratings, self.employee)
 
     @cached_property
     def vendor_stats(self) -> DataFrame:
-        return self._get("vendor_stats", lambda: W.vendor_observed_stats(self.vendor, self.trip, self.cost))
+        return W.vendor_observed_stats(self.vendor, self.trip, self.cost)
 
     # ------------------------------------------------------------ writing
-    CORE_TABLES = ["vendor", "route", "driver", "employee", "team_members", "trip", "commute",
+    CORE_TABLES = ["typed_trips", "typed_riders", "typed_bills", "typed_alerts", "typed_ratings",
+                   "vendor", "route", "driver", "employee", "team_members", "trip", "commute",
                    "attendance", "incident", "cost", "emission", "feedback", "vendor_stats"]
+    TENANT_PARTITIONED = {"trip", "commute", "attendance", "incident", "cost", "emission", "feedback"}
+
+    def materialized_tables(self) -> list[str]:
+        return list(self.CORE_TABLES)
 
     def materialize(self, root: str | None = None, names: list[str] | None = None) -> str:
         """Write the core tables under a fresh folder and serve later reads from it.
@@ -144,13 +146,16 @@ class Warehouse:
         tenant are partitioned by ``org_id``.
         """
         root = root or new_run_dir(self.spark, "warehouse")
-        for name in names or self.CORE_TABLES:
+        self.root = root
+        for name in names or self.materialized_tables():
+            started = time.time()
             df = getattr(self, name)
             path = f"{root}/{name}"
             writer = df.write.mode("errorifexists")
-            if name in ("trip", "commute", "attendance", "incident", "cost", "emission", "feedback"):
+            if name in self.TENANT_PARTITIONED:
                 writer = writer.partitionBy("org_id")
             writer.parquet(path)
-            self._overrides[name] = self.spark.read.parquet(path).select(*df.columns)
-            self.__dict__.pop(name, None)
+            # Later reads (and every table built after this one) use the written copy.
+            self.__dict__[name] = self.spark.read.parquet(path).select(*df.columns)
+            self.timings[name] = round(time.time() - started, 3)
         return root
