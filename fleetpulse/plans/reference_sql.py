@@ -198,3 +198,95 @@ REFERENCE_SQL = {
     "suppression_streak": SUPPRESSION_STREAK_SQL,
     "apply_feedback": APPLY_FEEDBACK_SQL,
 }
+
+
+TYPED_RIDERS_CTE = f"""riders AS (
+  SELECT business_unit AS org_id, {_txt('product_type')} AS product_type,
+         CASE WHEN regexp_matches(trim(trip_date), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+              THEN TRY_CAST(trim(trip_date) AS DATE) END AS trip_date,
+         {_int('trip_id')} AS trip_id, {_int('stwid')} AS stwid, {_txt('gender')} AS gender,
+         {_epoch('actual_pickup_epoch')} AS boarding_time, {_epoch('planned_pickup_epoch')} AS planned_pickup,
+         {_txt('boarding_status')} AS boarding_status, {_bool('is_no_show')} AS is_no_show,
+         {_dec('planned_km', 10, 3)} AS planned_km, {_dec('traveled_km', 10, 3)} AS traveled_km,
+         trip_id AS trip_id_raw, stwid AS stwid_raw
+  FROM rider_feed)"""
+
+_LEGS_CTE = f"""{TYPED_RIDERS_CTE},
+legs AS (
+  SELECT l.stwid AS employee_id, l.trip_id, l.org_id, l.trip_date AS log_date,
+         CASE WHEN l.product_type = 'BUS' THEN 'shuttle' ELSE 'cab' END AS mode,
+         CASE WHEN l.boarding_status = 'Boarded' THEN 'completed' ELSE 'missed' END AS status,
+         l.boarding_time, l.planned_pickup, l.is_no_show
+  FROM riders l WHERE l.stwid IS NOT NULL AND l.stwid <> 0 AND l.trip_date IS NOT NULL)"""
+
+# Rider legs with a negative planned or traveled distance.
+FLAG_NEGATIVE_DISTANCE_SQL = f"""
+WITH {TYPED_RIDERS_CTE}
+SELECT org_id, 'emp_data' AS source_table, trip_id_raw || ':' || stwid_raw AS source_pk,
+       'out_of_range_value' AS issue_type, 'low' AS severity
+FROM riders WHERE planned_km < 0 OR traveled_km < 0
+"""
+
+# One attendance row per rider and day from the earliest boarded LOGIN leg.
+ATTENDANCE_FACT_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_LEGS_CTE},
+login AS (
+  SELECT l.*, row_number() OVER (PARTITION BY l.employee_id, l.log_date
+                                 ORDER BY l.boarding_time NULLS LAST, l.trip_id) AS r
+  FROM legs l JOIN trip t ON t.trip_id = l.trip_id WHERE t.trip_direction = 'LOGIN'),
+first AS (SELECT *, (epoch_us(boarding_time) - epoch_us(planned_pickup)) AS late_us FROM login WHERE r = 1)
+SELECT employee_id, log_date AS work_date, org_id, boarding_time AS clock_in_time,
+       CASE WHEN status <> 'completed' THEN 'absent' WHEN late_us > 600000000 THEN 'late' ELSE 'present' END AS status,
+       CAST(CASE WHEN status = 'completed' AND late_us IS NOT NULL
+                 THEN greatest(0, round(late_us / 60000000.0)) ELSE 0 END AS INTEGER) AS late_minutes
+FROM first
+"""
+
+# Distinct unescorted trips carrying at least one rider whose modal gender is FEMALE.
+UNESCORTED_RIDE_COUNT_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_LEGS_CTE},
+gender_counts AS (
+  SELECT stwid, gender, count(*) AS n FROM riders
+  WHERE stwid IS NOT NULL AND stwid <> 0 AND gender IS NOT NULL GROUP BY ALL),
+emp AS (
+  SELECT stwid, gender FROM (SELECT *, row_number() OVER (PARTITION BY stwid ORDER BY n DESC, gender) AS r
+                             FROM gender_counts) WHERE r = 1),
+bad AS (
+  SELECT DISTINCT t.org_id, t.trip_id FROM trip t JOIN legs l ON l.trip_id = t.trip_id
+  JOIN emp e ON e.stwid = l.employee_id
+  WHERE t.actual_escort = false AND e.gender = 'FEMALE')
+SELECT o.org_id, CAST(count(b.trip_id) AS BIGINT) AS trips
+FROM (SELECT DISTINCT org_id FROM trip) o LEFT JOIN bad b USING (org_id) GROUP BY o.org_id
+"""
+
+# Daily no-show percentage of rider legs over the 45 days ending at the dense leg date.
+NO_SHOW_TREND_SQL = f"""
+WITH {_LEGS_CTE},
+ld AS (SELECT org_id, log_date, count(*) AS n FROM legs GROUP BY ALL),
+anc AS (SELECT org_id, coalesce(max(log_date) FILTER (WHERE n >= 20), max(log_date)) AS until FROM ld GROUP BY ALL),
+tagged AS (
+  SELECT l.*, CASE WHEN l.log_date > a.until - INTERVAL 45 DAY AND l.log_date <= a.until THEN 'current'
+                   WHEN l.log_date > a.until - INTERVAL 90 DAY AND l.log_date <= a.until - INTERVAL 45 DAY
+                   THEN 'previous' END AS period
+  FROM legs l JOIN anc a USING (org_id)),
+daily AS (
+  SELECT org_id, period, log_date, count(*) AS legs, count(*) FILTER (WHERE is_no_show) AS no_shows
+  FROM tagged WHERE period IS NOT NULL GROUP BY ALL),
+pooled AS (
+  SELECT org_id,
+         round(100.0 * sum(no_shows) FILTER (WHERE period = 'current') / sum(legs) FILTER (WHERE period = 'current'), 1)
+           AS current_pct,
+         round(100.0 * sum(no_shows) FILTER (WHERE period = 'previous')
+               / sum(legs) FILTER (WHERE period = 'previous'), 1) AS previous_pct
+  FROM daily GROUP BY org_id)
+SELECT d.org_id, d.log_date, d.legs, d.no_shows, round(100.0 * d.no_shows / d.legs, 1) AS no_show_pct,
+       p.current_pct, p.previous_pct, round(p.current_pct - p.previous_pct, 1) AS change_pts
+FROM daily d JOIN pooled p USING (org_id) WHERE d.period = 'current'
+"""
+
+REFERENCE_SQL.update({
+    "flag_negative_distance": FLAG_NEGATIVE_DISTANCE_SQL,
+    "attendance_fact": ATTENDANCE_FACT_SQL,
+    "unescorted_ride_count": UNESCORTED_RIDE_COUNT_SQL,
+    "no_show_trend": NO_SHOW_TREND_SQL,
+})
