@@ -25,6 +25,24 @@ DEFAULT_CARBON_BASELINE = 82.0
 CARBON_METRIC = "carbon_gco2_per_passenger_km"
 
 
+def top_per_group(df: DataFrame, partition: list, order: list, limit: Column, cap: int) -> DataFrame:
+    """Rows ranked 1..``limit`` per group, where ``limit`` may differ per row's tenant.
+
+    ``cap`` is a literal upper bound of every limit, so Spark keeps only the
+    top ``cap`` rows of each group per partition before the shuffle
+    (a partial group limit) and no task ever sorts a whole hot group.
+    """
+    w = Window.partitionBy(*partition).orderBy(*order)
+    ranked = df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= cap)
+    return ranked.filter(F.col("_rn") <= limit).drop("_rn")
+
+
+def largest_param(rules: DataFrame, signal_type: str, name: str) -> int:
+    """The largest value of one parameter over all tenants (a scalar from the small rules table)."""
+    value = rules.filter(F.col("signal_type") == signal_type).agg(F.max(F.col("params")[name])).first()[0]
+    return int(value) if value is not None else 0
+
+
 def _since(df: DataFrame, window: DataFrame, date_col: str) -> DataFrame:
     return (df.join(window.select("org_id", "start_date"), "org_id")
             .filter(F.col(date_col) >= F.col("start_date")).drop("start_date"))
@@ -156,8 +174,8 @@ def attendance_correlation(attendance: DataFrame, legs: DataFrame, trips: DataFr
     sev = (F.when(F.col("signal_type") == "attendance_correlated_with_transport",
                   F.when(F.col("correlation_ratio") >= 0.85, "high").otherwise("medium"))
            .otherwise(F.when(F.col("late_count") >= 2 * F.col("m"), "medium").otherwise("low")))
-    w = Window.partitionBy("org_id", "signal_type").orderBy(F.desc("late_count"), F.asc("employee_id"))
-    top = per.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.col("limit"))
+    top = top_per_group(per, ["org_id", "signal_type"], [F.desc("late_count"), F.asc("employee_id")], F.col("limit"),
+                        largest_param(rules, "attendance_correlated_with_transport", "signal_limit"))
     top = top.join(teams.select("employee_id", "team_id"), "employee_id", "left")
     return top.select("org_id", "employee_id", "team_id", "signal_type", "late_count", "transport_count",
                       "correlation_ratio", sev.alias("severity"))
@@ -218,8 +236,8 @@ def escort_violations(trips: DataFrame, legs: DataFrame, employees: DataFrame, w
     bad = night.filter(F.col("actual_escort") == F.lit(False))
     per_trip = bad.groupBy("org_id", "trip_id", "trip_direction", "actual_departure", "delay_minutes",
                            "violation_limit", "critical_delay").agg(F.min("employee_id").alias("employee_id"))
-    w = Window.partitionBy("org_id", "trip_direction").orderBy(F.desc_nulls_last("actual_departure"), F.desc("trip_id"))
-    top = per_trip.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.col("violation_limit"))
+    top = top_per_group(per_trip, ["org_id", "trip_direction"], [F.desc_nulls_last("actual_departure"), F.desc("trip_id")],
+                        F.col("violation_limit"), largest_param(rules, "escort_compliance_violation", "violation_limit"))
     totals = escort_compliance(trips, legs, employees, window, rules).select(
         "org_id", "trip_direction", "total_legs", "unescorted_legs")
     sev = F.when((F.col("trip_direction") == "LOGOUT") & (F.col("delay_minutes") >= F.col("critical_delay")),
