@@ -290,3 +290,99 @@ REFERENCE_SQL.update({
     "unescorted_ride_count": UNESCORTED_RIDE_COUNT_SQL,
     "no_show_trend": NO_SHOW_TREND_SQL,
 })
+
+
+_MODE_BAND = """CASE WHEN h BETWEEN 5 AND 11 THEN 'morning' WHEN h BETWEEN 12 AND 16 THEN 'afternoon'
+                     WHEN h BETWEEN 17 AND 20 THEN 'evening' ELSE 'night' END"""
+
+# One route per (tenant, office, product) with code, mean planned km, modal vendor and shift band.
+ROUTE_DIM_SQL = f"""
+WITH {TYPED_TRIPS_CTE},
+vendors AS (
+  SELECT norm_name, vendor_id FROM ({VENDOR_DIM_SQL})),
+base AS (
+  SELECT org_id, office, product_type, planned_km, lower(vendor_name) AS norm_name,
+         TRY_CAST(split_part(shift_type, ':', 1) AS INTEGER) AS h FROM typed),
+v AS (
+  SELECT org_id, office, product_type, norm_name,
+         row_number() OVER (PARTITION BY org_id, office, product_type ORDER BY count(*) DESC, norm_name) AS r
+  FROM base WHERE norm_name IS NOT NULL GROUP BY org_id, office, product_type, norm_name),
+b AS (
+  SELECT org_id, office, product_type, band,
+         row_number() OVER (PARTITION BY org_id, office, product_type
+                            ORDER BY count(*) DESC, list_position(['morning','afternoon','evening','night'], band)) AS r
+  FROM (SELECT *, {_MODE_BAND} AS band FROM base) GROUP BY org_id, office, product_type, band),
+g AS (
+  SELECT org_id, office, product_type, CAST(round(avg(planned_km), 3) AS DECIMAL(8,3)) AS scheduled_distance_km
+  FROM base GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY g.org_id, g.office NULLS LAST, g.product_type NULLS LAST) AS route_id,
+       g.org_id, g.office, g.product_type,
+       lower(regexp_replace(g.org_id || '-' || g.office || '-' || g.product_type, '[^a-zA-Z0-9]+', '-', 'g')) AS route_code,
+       g.scheduled_distance_km, vd.vendor_id, b.band AS shift_band
+FROM g
+LEFT JOIN v ON v.r = 1 AND v.org_id = g.org_id AND v.office IS NOT DISTINCT FROM g.office
+           AND v.product_type IS NOT DISTINCT FROM g.product_type
+LEFT JOIN vendors vd ON vd.norm_name = v.norm_name
+LEFT JOIN b ON b.r = 1 AND b.org_id = g.org_id AND b.office IS NOT DISTINCT FROM g.office
+           AND b.product_type IS NOT DISTINCT FROM g.product_type
+"""
+
+# One employee per rider id; each attribute independently modal.
+EMPLOYEE_DIM_SQL = f"""
+WITH r AS (
+  SELECT {_int('stwid')} AS employee_id, business_unit AS org_id, {_txt('office')} AS office,
+         {_txt('gender')} AS gender, {_txt('emp_role')} AS emp_role FROM rider_feed),
+e AS (SELECT * FROM r WHERE employee_id IS NOT NULL AND employee_id <> 0),
+m_org AS (SELECT employee_id, org_id FROM (SELECT employee_id, org_id, row_number() OVER (
+            PARTITION BY employee_id ORDER BY count(*) DESC, org_id NULLS LAST) AS k FROM e GROUP BY employee_id, org_id)
+          WHERE k = 1),
+m_off AS (SELECT employee_id, office FROM (SELECT employee_id, office, row_number() OVER (
+            PARTITION BY employee_id ORDER BY count(*) DESC, office NULLS LAST) AS k FROM e GROUP BY employee_id, office)
+          WHERE k = 1),
+m_gen AS (SELECT employee_id, gender FROM (SELECT employee_id, gender, row_number() OVER (
+            PARTITION BY employee_id ORDER BY count(*) DESC, gender) AS k FROM e WHERE gender IS NOT NULL
+            GROUP BY employee_id, gender)
+          WHERE k = 1),
+m_role AS (SELECT employee_id, emp_role FROM (SELECT employee_id, emp_role, row_number() OVER (
+            PARTITION BY employee_id ORDER BY count(*) DESC, emp_role) AS k FROM e WHERE emp_role IS NOT NULL
+            GROUP BY employee_id, emp_role) WHERE k = 1)
+SELECT employee_id, o.org_id, f.office, g.gender, ro.emp_role, false AS is_synthetic_manager
+FROM m_org o JOIN m_off f USING (employee_id) LEFT JOIN m_gen g USING (employee_id)
+LEFT JOIN m_role ro USING (employee_id)
+"""
+
+# Bill lines typed as cost rows (keys, dates and rates).
+COST_FACT_SQL = f"""
+WITH {_TRIP_FACT_CTE},
+b AS (
+  SELECT business_unit AS org_id, {_int('trip_id')} AS trip_id, {_dec('trip_cost', 12, 2)} AS amount,
+         {_dec('total_trip_km', 10, 3)} AS distance_km,
+         CAST(try_strptime(trim(cycle_start), '%B %-d, %Y, %-I:%M %p') AS DATE) AS cycle_date,
+         CASE WHEN trim(slab_name) <> '' THEN slab_name END AS slab_name
+  FROM bill_feed)
+SELECT b.org_id, b.trip_id, coalesce(t.trip_date, b.cycle_date) AS cost_date, b.distance_km, b.amount,
+       CASE WHEN b.distance_km > 0.1 THEN CAST(
+         (2 * CAST(b.amount * 100 AS HUGEINT) * 100000 + CAST(b.distance_km * 1000 AS HUGEINT))
+         // (2 * CAST(b.distance_km * 1000 AS HUGEINT)) AS DECIMAL(20,0)) / 10000 END AS cost_per_km,
+       b.slab_name
+FROM b LEFT JOIN trip t ON t.trip_id = b.trip_id WHERE b.amount >= 0
+"""
+
+# Bill lines with missing or tiny distance (low) or a negative amount (medium).
+FLAG_BILL_RANGES_SQL = f"""
+WITH b AS (
+  SELECT business_unit AS org_id, CAST({_int('trip_id')} AS VARCHAR) AS pk, {_dec('total_trip_km', 10, 3)} AS km,
+         {_dec('trip_cost', 12, 2)} AS amount FROM bill_feed)
+SELECT org_id, 'bill_data' AS source_table, coalesce(pk, '(unparsed)') AS source_pk,
+       'out_of_range_value' AS issue_type, 'low' AS severity FROM b WHERE km IS NULL OR km <= 0.1
+UNION ALL
+SELECT org_id, 'bill_data', coalesce(pk, '(OverHead/adjustment line)'), 'out_of_range_value', 'medium'
+FROM b WHERE amount < 0
+"""
+
+REFERENCE_SQL.update({
+    "route_dim": ROUTE_DIM_SQL,
+    "employee_dim": EMPLOYEE_DIM_SQL,
+    "cost_fact": COST_FACT_SQL,
+    "flag_bill_ranges": FLAG_BILL_RANGES_SQL,
+})
