@@ -386,3 +386,123 @@ REFERENCE_SQL.update({
     "cost_fact": COST_FACT_SQL,
     "flag_bill_ranges": FLAG_BILL_RANGES_SQL,
 })
+
+
+def _rule(signal_type: str, key: str, default, alias: str) -> str:
+    return f"""SELECT o.org_id, coalesce(TRY_CAST(json_extract_string(r.params, '$.{key}') AS DOUBLE), {default}) AS {alias}
+  FROM (SELECT DISTINCT org_id FROM trip) o
+  LEFT JOIN signal_rules r ON r.org_id = o.org_id AND r.signal_type = '{signal_type}'"""
+
+
+_GENDER_CTE = """emp AS (
+  SELECT stwid, gender FROM (
+    SELECT stwid, gender, row_number() OVER (PARTITION BY stwid ORDER BY count(*) DESC, gender) AS k
+    FROM riders WHERE stwid IS NOT NULL AND stwid <> 0 AND gender IS NOT NULL GROUP BY stwid, gender) WHERE k = 1)"""
+
+# Escort compliance of female riders' night legs in the latest week, per tenant and direction.
+ESCORT_COMPLIANCE_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_LEGS_CTE}, {_GENDER_CTE},
+ns AS ({_rule('escort_compliance_violation', 'night_window_start_hour', 21, 's')}),
+ne AS ({_rule('escort_compliance_violation', 'night_window_end_hour', 6, 'e')}),
+night AS (
+  SELECT t.org_id, t.trip_direction, t.actual_escort
+  FROM legs l JOIN emp ON emp.stwid = l.employee_id AND emp.gender = 'FEMALE'
+  JOIN trip t ON t.trip_id = l.trip_id JOIN anchor a ON a.org_id = t.org_id
+  JOIN ns ON ns.org_id = t.org_id JOIN ne ON ne.org_id = t.org_id
+  WHERE t.trip_date >= a.anchor - INTERVAL 7 DAY
+    AND CASE WHEN ns.s > ne.e THEN hour(t.actual_departure) >= ns.s OR hour(t.actual_departure) < ne.e
+             ELSE hour(t.actual_departure) >= ns.s AND hour(t.actual_departure) < ne.e END),
+grid AS (SELECT org_id, d AS trip_direction FROM anchor, (VALUES ('LOGIN'), ('LOGOUT')) v(d)),
+c AS (SELECT org_id, trip_direction, count(*) AS total, count(*) FILTER (WHERE actual_escort = false) AS bad
+      FROM night GROUP BY org_id, trip_direction)
+SELECT g.org_id, g.trip_direction, coalesce(c.total, 0) AS total_legs, coalesce(c.bad, 0) AS unescorted_legs,
+       CASE WHEN coalesce(c.total, 0) = 0 THEN 100.0 ELSE round(100.0 * (1 - c.bad / c.total), 2) END AS compliance_pct
+FROM grid g LEFT JOIN c USING (org_id, trip_direction)
+"""
+
+# Daily on-time percent of timed trips over 45 days, pooled windows and the timeliness target.
+OTA_TREND_SQL = f"""
+WITH {_TRIP_FACT_CTE},
+th AS ({_rule('delay_breach', 'delay_threshold_minutes', 15, 't')}),
+tgt AS (SELECT org_id, CAST(target_value AS DOUBLE) AS target_pct FROM (
+          SELECT *, row_number() OVER (PARTITION BY org_id ORDER BY effective_from DESC, id DESC) AS k
+          FROM metric_targets WHERE metric_name = 'sla_timeliness_pct') WHERE k = 1),
+tagged AS (
+  SELECT t.org_id, t.trip_date, t.delay <= th.t AS on_time,
+         CASE WHEN t.trip_date > a.anchor - INTERVAL 45 DAY THEN 'current' ELSE 'previous' END AS period
+  FROM trip t JOIN anchor a USING (org_id) JOIN th USING (org_id)
+  WHERE t.status = 'completed' AND t.scheduled_arrival IS NOT NULL AND t.actual_arrival IS NOT NULL
+    AND t.trip_date > a.anchor - INTERVAL 90 DAY AND t.trip_date <= a.anchor),
+pooled AS (
+  SELECT org_id,
+         round(100.0 * count(*) FILTER (WHERE on_time AND period = 'current')
+               / nullif(count(*) FILTER (WHERE period = 'current'), 0), 1) AS current_pct,
+         round(100.0 * count(*) FILTER (WHERE on_time AND period = 'previous')
+               / nullif(count(*) FILTER (WHERE period = 'previous'), 0), 1) AS previous_pct
+  FROM tagged GROUP BY org_id),
+per_day AS (
+  SELECT org_id, trip_date, count(*) AS timed_trips, round(100.0 * count(*) FILTER (WHERE on_time) / count(*), 1)
+         AS on_time_pct FROM tagged WHERE period = 'current' GROUP BY org_id, trip_date)
+SELECT d.org_id, d.trip_date, d.timed_trips, d.on_time_pct, p.current_pct, p.previous_pct,
+       round(p.current_pct - p.previous_pct, 1) AS change_pts, tgt.target_pct
+FROM per_day d JOIN pooled p USING (org_id) LEFT JOIN tgt USING (org_id)
+"""
+
+_INCIDENTS_CTE = f"""inc AS (
+  SELECT business_unit AS org_id, event_id AS incident_id, event_type AS incident_type, {_int('trip_id')} AS trip_id,
+         try_strptime(trim(start_time), '%B %-d, %Y, %-I:%M %p') AS occurred_at,
+         CASE severity WHEN 'Sev-1' THEN 'critical' WHEN 'Sev-2' THEN 'high' WHEN 'Sev-3' THEN 'medium' END AS severity,
+         CASE WHEN state_text = 'CLOSED' THEN 'resolved' ELSE 'open' END AS status
+  FROM alert_feed)"""
+
+# Open recent incidents at or above the tenant's severity threshold.
+OPEN_INCIDENTS_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_INCIDENTS_CTE},
+routes AS (
+  SELECT org_id, office, product_type,
+         lower(regexp_replace(org_id || '-' || office || '-' || product_type, '[^a-zA-Z0-9]+', '-', 'g')) AS route_code
+  FROM typed GROUP BY org_id, office, product_type),
+th AS (SELECT o.org_id, coalesce(json_extract_string(r.params, '$.severity_threshold'), 'medium') AS th
+       FROM anchor o LEFT JOIN signal_rules r ON r.org_id = o.org_id AND r.signal_type = 'incident')
+SELECT i.org_id, i.incident_id, i.incident_type, ro.route_code, i.occurred_at, i.severity
+FROM inc i JOIN anchor a USING (org_id) JOIN th USING (org_id)
+LEFT JOIN trip t ON t.trip_id = i.trip_id
+LEFT JOIN routes ro ON ro.org_id = t.org_id AND ro.office IS NOT DISTINCT FROM t.office
+                   AND ro.product_type IS NOT DISTINCT FROM t.product_type
+WHERE i.occurred_at IS NOT NULL AND i.occurred_at >= CAST(a.anchor - INTERVAL 7 DAY AS TIMESTAMP)
+                                                  + INTERVAL 86399999999 MICROSECOND
+  AND i.status = 'open'
+  AND (CASE i.severity WHEN 'critical' THEN 4 WHEN 'high' THEN 3 WHEN 'medium' THEN 2 ELSE 1 END)
+      >= (CASE th.th WHEN 'critical' THEN 4 WHEN 'high' THEN 3 WHEN 'medium' THEN 2 ELSE 1 END)
+"""
+
+# Trip ids on more than one raw row, with their tenants.
+FLAG_TRIP_ID_COLLISIONS_SQL = f"""
+WITH {TYPED_TRIPS_CTE}
+SELECT CAST(trip_id AS VARCHAR) AS source_pk, string_agg(DISTINCT org_id, ',' ORDER BY org_id) AS org_id,
+       count(*) AS occurrences, 'duplicate_row' AS issue_type, 'high' AS severity
+FROM typed WHERE trip_id IS NOT NULL AND trip_date IS NOT NULL GROUP BY trip_id HAVING count(*) > 1
+"""
+
+# Rider, alert, bill and rating rows whose trip id matches no trip.
+FLAG_ORPHANS_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {TYPED_RIDERS_CTE},
+refs AS (
+  SELECT org_id, trip_id, 'emp_data' AS source_table, CAST(trip_id AS VARCHAR) || ':' || CAST(stwid AS VARCHAR) AS pk
+  FROM riders WHERE NOT (stwid_raw IS NULL OR trim(stwid_raw) = '' OR stwid = 0)
+  UNION ALL SELECT business_unit, {_int('trip_id')}, 'alerts_data', event_id FROM alert_feed
+  UNION ALL SELECT business_unit, {_int('trip_id')}, 'bill_data', CAST({_int('trip_id')} AS VARCHAR) FROM bill_feed
+  UNION ALL SELECT business_unit, {_int('trip_id')}, 'trip_feedback',
+                   CAST({_int('trip_id')} AS VARCHAR) || ':' || CAST(coalesce({_int('stwid')}, 0) AS VARCHAR)
+            FROM rating_feed)
+SELECT org_id, source_table, pk AS source_pk, 'orphaned_reference' AS issue_type, 'low' AS severity
+FROM refs WHERE trip_id IS NOT NULL AND trip_id NOT IN (SELECT trip_id FROM trip)
+"""
+
+REFERENCE_SQL.update({
+    "escort_compliance": ESCORT_COMPLIANCE_SQL,
+    "ota_trend": OTA_TREND_SQL,
+    "open_incidents": OPEN_INCIDENTS_SQL,
+    "flag_trip_id_collisions": FLAG_TRIP_ID_COLLISIONS_SQL,
+    "flag_orphans": FLAG_ORPHANS_SQL,
+})
