@@ -26,9 +26,11 @@ class Analytics(Warehouse):
         super().__init__(spark, feeds, as_of)
         self.now = now if now is not None else F.current_timestamp()
 
-    def materialized_tables(self) -> list[str]:
+    def materialized_levels(self) -> list[list[str]]:
         """The warehouse plus the small per-tenant lookups every detector joins."""
-        return super().materialized_tables() + ["window", "rules", "latest_targets", "carbon_baseline"]
+        levels = super().materialized_levels()
+        levels[-1] += ["window", "rules", "latest_targets"]
+        return levels + [["carbon_baseline"]]
 
     @cached_property
     def orgs(self) -> DataFrame:

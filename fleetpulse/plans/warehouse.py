@@ -130,32 +130,48 @@ class Warehouse:
         return W.vendor_observed_stats(self.vendor, self.trip, self.cost)
 
     # ------------------------------------------------------------ writing
-    CORE_TABLES = ["typed_trips", "typed_riders", "typed_bills", "typed_alerts", "typed_ratings",
-                   "vendor", "route", "driver", "employee", "team_members", "trip", "commute",
-                   "attendance", "incident", "cost", "emission", "feedback", "vendor_stats"]
+    # Tables in dependency levels: every table depends only on tables of earlier levels, so the
+    # tables of one level are written concurrently.
+    LEVELS = [
+        ["typed_trips", "typed_riders", "typed_bills", "typed_alerts", "typed_ratings"],
+        ["vendor", "employee"],
+        ["route", "driver", "team_members", "feedback"],
+        ["trip"],
+        ["commute", "incident", "cost", "emission"],
+        ["attendance", "vendor_stats"],
+    ]
+    CORE_TABLES = [name for level in LEVELS for name in level]
     TENANT_PARTITIONED = {"trip", "commute", "attendance", "incident", "cost", "emission", "feedback"}
 
-    def materialized_tables(self) -> list[str]:
-        return list(self.CORE_TABLES)
+    def materialized_levels(self) -> list[list[str]]:
+        return [list(level) for level in self.LEVELS]
 
-    def materialize(self, root: str | None = None, names: list[str] | None = None) -> str:
+    def materialize(self, root: str | None = None, names: list[str] | None = None, parallelism: int = 4) -> str:
         """Write the core tables under a fresh folder and serve later reads from it.
 
-        Tables are written in dependency order and re-read, so each later table
-        is built from the written copy of the earlier ones.  Facts carrying a
-        tenant are partitioned by ``org_id``.
+        Tables are written level by level (independent tables of a level as
+        concurrent Spark jobs) and re-read, so each later table is built from
+        the written copies of the earlier ones.  Facts carrying a tenant are
+        partitioned by ``org_id``.
         """
+        from concurrent.futures import ThreadPoolExecutor
         root = root or new_run_dir(self.spark, "warehouse")
         self.root = root
-        for name in names or self.materialized_tables():
-            started = time.time()
-            df = getattr(self, name)
-            path = f"{root}/{name}"
-            writer = df.write.mode("errorifexists")
-            if name in self.TENANT_PARTITIONED:
-                writer = writer.partitionBy("org_id")
-            writer.parquet(path)
-            # Later reads (and every table built after this one) use the written copy.
-            self.__dict__[name] = self.spark.read.parquet(path).select(*df.columns)
-            self.timings[name] = round(time.time() - started, 3)
+        levels = [[n] for n in names] if names else self.materialized_levels()
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for level in levels:
+                plans = {name: getattr(self, name) for name in level}
+                written = dict(zip(level, pool.map(lambda n: self._write(root, n, plans[n]), level)))
+                # Later reads (and every table built after this level) use the written copies.
+                self.__dict__.update(written)
         return root
+
+    def _write(self, root: str, name: str, df: DataFrame) -> DataFrame:
+        started = time.time()
+        path = f"{root}/{name}"
+        writer = df.write.mode("errorifexists")
+        if name in self.TENANT_PARTITIONED:
+            writer = writer.partitionBy("org_id")
+        writer.parquet(path)
+        self.timings[name] = round(time.time() - started, 3)
+        return self.spark.read.parquet(path).select(*df.columns)
