@@ -195,20 +195,26 @@ def flag_passenger_range(spark, data_dir):
     return Q.flag_passenger_range(a.trip, a.window)
 
 
-def quality_signal(spark, data_dir):
-    return _a(spark, data_dir).quality_signal
-
-
-def runtime_quality_scan(spark, data_dir, run_id: str | None = None):
-    """Runtime flags tagged with ``run_id``, appended to the ledger once per run id."""
+def _log_runtime_flags(a, run_id: str) -> DataFrame:
+    """Append the runtime flags to the ledger log once for ``run_id``; return them tagged."""
     from fleetpulse.sources.store import AppendLog
-    a = _a(spark, data_dir)
-    run_id = run_id or "latest-window"
     flags = a.runtime_flags.select(F.lit(run_id).alias("run_id"), *Q.LEDGER_COLUMNS)
-    AppendLog(spark, "runtime_flags").append_once(flags, run_id)
+    AppendLog(a.spark, "runtime_flags").append_once(flags, run_id)
     return flags
 
 
+def quality_signal(spark, data_dir, run_id: str = "latest-window"):
+    """One data-quality signal per tenant; its flags are logged once per run id."""
+    a = _a(spark, data_dir)
+    _log_runtime_flags(a, run_id)
+    return a.quality_signal
+
+
+def runtime_quality_scan(spark, data_dir, run_id: str = "latest-window"):
+    """Runtime flags tagged with ``run_id``, appended to the ledger once per run id."""
+    return _log_runtime_flags(_a(spark, data_dir), run_id)
+
+
 # ---------------------------------------------------- windows and lookups
 
 def dense_anchor(spark, data_dir):
