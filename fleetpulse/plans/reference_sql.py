@@ -50,7 +50,10 @@ TYPED_TRIPS_CTE = f"""typed AS (
          {_epoch('planned_end_epoch')} AS scheduled_arrival, {_epoch('actual_start_epoch')} AS actual_departure,
          {_epoch('actual_end_epoch')} AS actual_arrival, {_dec('planned_km', 10, 3)} AS planned_km,
          {_bool('actual_escort')} AS actual_escort, {_int('actualemployee_cnt', 'INTEGER')} AS passenger_count,
-         {_txt('source_month')} AS source_month
+         {_txt('source_month')} AS source_month, {_txt('actual_cab_fuel_type')} AS fuel_type,
+         {_dec('traveled_km', 10, 3)} AS traveled_km, {_dec('delay_minutes', 10, 2)} AS delay_minutes,
+         {_bool('is_driver_nc')} AS is_driver_nc, {_bool('is_cab_nc')} AS is_cab_nc,
+         NULLIF(trim(delay_reason), '') IS NOT NULL AS has_reason, upper(trim(delay_reason)) AS reason_text
   FROM trip_feed)"""
 
 # One vendor per normalised name: the most frequent (spelling, tenant) pair.
@@ -506,3 +509,112 @@ REFERENCE_SQL.update({
     "flag_trip_id_collisions": FLAG_TRIP_ID_COLLISIONS_SQL,
     "flag_orphans": FLAG_ORPHANS_SQL,
 })
+
+
+_ROUTE_IDS_CTE = f"""route_ids AS (
+  SELECT org_id, office, product_type,
+         row_number() OVER (ORDER BY org_id, office NULLS LAST, product_type NULLS LAST) AS route_id
+  FROM (SELECT DISTINCT org_id, office, product_type FROM typed))"""
+
+# Routes whose recent mean carbon per passenger-km exceeds the tenant's carbon baseline.
+EMISSIONS_OVER_TARGET_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_ROUTE_IDS_CTE},
+em AS (
+  SELECT t.org_id, r.route_id, t.trip_date,
+         round((CASE t.fuel_type WHEN 'Diesel' THEN 170 WHEN 'Petrol' THEN 150 ELSE 0 END)
+               / coalesce(t.passenger_count, 0)::DOUBLE, 3) AS rate
+  FROM trip t JOIN route_ids r ON r.org_id = t.org_id AND r.office IS NOT DISTINCT FROM t.office
+                             AND r.product_type IS NOT DISTINCT FROM t.product_type
+  WHERE t.fuel_type IN ('Diesel', 'Petrol', 'Electric') AND coalesce(t.traveled_km, t.planned_km) IS NOT NULL
+    AND coalesce(t.passenger_count, 0) > 0),
+carbon AS (
+  SELECT org_id, coalesce(CASE WHEN threshold_value <> 0 THEN threshold_value END, target_value)::DOUBLE AS b
+  FROM (SELECT *, row_number() OVER (PARTITION BY org_id ORDER BY effective_from DESC, id DESC) AS k
+        FROM metric_targets WHERE metric_name = 'carbon_gco2_per_passenger_km') WHERE k = 1),
+rr AS ({_rule('emissions_over_target', 'min_ratio_over_baseline', 1.05, 'r')}),
+g AS (
+  SELECT e.org_id, e.route_id, count(*) AS sample_count, avg(e.rate) AS avg_co2_per_passenger_km
+  FROM em e JOIN anchor a USING (org_id) WHERE e.trip_date >= a.anchor - INTERVAL 7 DAY GROUP BY ALL)
+SELECT g.org_id, g.route_id, g.sample_count, g.avg_co2_per_passenger_km,
+       CASE WHEN c.org_id IS NULL THEN 82.0 ELSE c.b END AS baseline,
+       g.avg_co2_per_passenger_km / (CASE WHEN c.org_id IS NULL THEN 82.0 ELSE c.b END) AS ratio,
+       CASE WHEN g.avg_co2_per_passenger_km / (CASE WHEN c.org_id IS NULL THEN 82.0 ELSE c.b END) >= 1.5 THEN 'critical'
+            WHEN g.avg_co2_per_passenger_km / (CASE WHEN c.org_id IS NULL THEN 82.0 ELSE c.b END) >= 1.2 THEN 'high'
+            ELSE 'medium' END AS severity
+FROM g LEFT JOIN carbon c USING (org_id) JOIN rr USING (org_id)
+WHERE g.sample_count >= 3
+  AND g.avg_co2_per_passenger_km / (CASE WHEN c.org_id IS NULL THEN 82.0 ELSE c.b END) >= rr.r
+"""
+
+# Top delay reasons of completed trips in the 90-day window and the change in delayed trips.
+DELAY_REASON_BREAKDOWN_SQL = f"""
+WITH {_TRIP_FACT_CTE},
+done AS (
+  SELECT t.org_id, coalesce(NULLIF(t.reason_text, ''), 'NODELAY') AS reason, t.has_reason,
+         CASE WHEN t.trip_date > a.anchor - INTERVAL 90 DAY THEN 'current' ELSE 'previous' END AS period
+  FROM trip t JOIN anchor a USING (org_id)
+  WHERE t.status = 'completed' AND t.trip_date > a.anchor - INTERVAL 180 DAY AND t.trip_date <= a.anchor),
+cur AS (
+  SELECT org_id, reason, count(*) AS trip_count,
+         row_number() OVER (PARTITION BY org_id ORDER BY count(*) DESC, reason) AS rank
+  FROM done WHERE period = 'current' GROUP BY org_id, reason),
+top AS (SELECT * FROM cur WHERE rank <= 8),
+tot AS (SELECT org_id, sum(trip_count) FILTER (WHERE reason <> 'NODELAY') AS current_delayed FROM top GROUP BY org_id),
+prev AS (SELECT org_id, count(*) FILTER (WHERE period = 'previous' AND has_reason) AS previous_delayed
+         FROM done GROUP BY org_id)
+SELECT t.org_id, t.reason, t.trip_count, CAST(t.rank AS INTEGER) AS rank,
+       CAST(coalesce(tot.current_delayed, 0) AS BIGINT) AS current_delayed,
+       CAST(coalesce(p.previous_delayed, 0) AS BIGINT) AS previous_delayed,
+       round(100.0 * (coalesce(tot.current_delayed, 0) - coalesce(p.previous_delayed, 0))
+             / nullif(coalesce(p.previous_delayed, 0), 0), 1) AS change_pct
+FROM top t JOIN tot USING (org_id) LEFT JOIN prev p USING (org_id)
+"""
+
+REFERENCE_SQL.update({
+    "emissions_over_target": EMISSIONS_OVER_TARGET_SQL,
+    "delay_reason_breakdown": DELAY_REASON_BREAKDOWN_SQL,
+})
+
+
+_DRIVER_IDS_CTE = f"""vendors AS (SELECT norm_name, vendor_id FROM ({VENDOR_DIM_SQL})),
+driver_ids AS (
+  SELECT vendor_id, plate, row_number() OVER (ORDER BY vendor_id, plate) AS driver_id
+  FROM (SELECT DISTINCT v.vendor_id, t.plate FROM typed t JOIN vendors v ON v.norm_name = lower(t.vendor_name)
+        WHERE t.plate IS NOT NULL))"""
+
+# Drivers with at least 10 trips in the 30-day window and how many have a non-compliance rate >= 20%.
+FLAGGED_DRIVERS_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_DRIVER_IDS_CTE},
+per AS (
+  SELECT t.org_id, d.driver_id, count(*) AS n,
+         count(*) FILTER (WHERE coalesce(t.is_driver_nc, false) OR coalesce(t.is_cab_nc, false)) AS nc
+  FROM trip t JOIN anchor a USING (org_id)
+  JOIN vendors v ON v.norm_name = lower(t.vendor_name)
+  JOIN driver_ids d ON d.vendor_id = v.vendor_id AND d.plate = t.plate
+  WHERE t.trip_date > a.anchor - INTERVAL 30 DAY AND t.trip_date <= a.anchor
+  GROUP BY t.org_id, d.driver_id)
+SELECT org_id, count(*) AS evaluated_drivers, count(*) FILTER (WHERE nc / n >= 0.20) AS flagged_drivers
+FROM per WHERE n >= 10 GROUP BY org_id
+"""
+
+# Spend on the dense cost day vs the mean per active day of the 30 days before it.
+COST_OUTLOOK_SQL = f"""
+WITH c AS (SELECT org_id, cost_date, amount FROM ({COST_FACT_SQL})),
+daily AS (SELECT org_id, cost_date, sum(amount) AS amt, count(*) AS n FROM c GROUP BY ALL),
+anc AS (SELECT org_id, coalesce(max(cost_date) FILTER (WHERE n >= 20), max(cost_date)) AS d FROM daily GROUP BY ALL),
+g AS (
+  SELECT a.org_id, sum(amt) FILTER (WHERE cost_date = a.d) AS spend,
+         sum(amt) FILTER (WHERE cost_date >= a.d - INTERVAL 30 DAY AND cost_date < a.d) AS base_sum,
+         count(*) FILTER (WHERE cost_date >= a.d - INTERVAL 30 DAY AND cost_date < a.d) AS base_days
+  FROM anc a JOIN daily USING (org_id) GROUP BY a.org_id)
+SELECT org_id, CAST(coalesce(spend, 0) AS DECIMAL(22,2)) AS spend, CAST(coalesce(spend, 0) AS DOUBLE) AS per_day,
+       CASE WHEN base_days > 0 THEN base_sum::DOUBLE / base_days END AS baseline_per_day,
+       100.0 * (coalesce(spend, 0)::DOUBLE - base_sum::DOUBLE / nullif(base_days, 0))
+             / (base_sum::DOUBLE / nullif(base_days, 0)) AS change_pct
+FROM g
+"""
+
+REFERENCE_SQL.update({
+    "flagged_drivers": FLAGGED_DRIVERS_SQL,
+    "cost_outlook": COST_OUTLOOK_SQL,
+})
