@@ -35,6 +35,11 @@ def _latest(df: DataFrame, col: str) -> Column:
     return F.lit(value if value is not None else dt.datetime(1970, 1, 1)).cast("timestamp")
 
 
+def state_root(a, name: str) -> str:
+    """Folder of one mutable table or log belonging to this opened warehouse."""
+    return f"{a.root}/state/{name}"
+
+
 def decision_clock(a) -> Column:
     """'Now' for alert history: the latest logged gate decision."""
     return _latest(a.table("gate_decisions"), "created_at")
@@ -160,7 +165,7 @@ def replace_quality_flags(spark, data_dir):
     """The ledger after this load: other sources' rows kept, the feeds' rows replaced, as a new version."""
     from fleetpulse.sources.store import VersionedTable
     a = _a(spark, data_dir)
-    ledger = VersionedTable(spark, "quality_ledger", Q.LEDGER_COLUMNS_SCHEMA)
+    ledger = VersionedTable(spark, "quality_ledger", Q.LEDGER_COLUMNS_SCHEMA, root=state_root(a, "quality_ledger"))
     return ledger.replace(Q.replace_quality_flags(ledger.read(), load_flags(a)))
 
 
@@ -199,7 +204,7 @@ def _log_runtime_flags(a, run_id: str) -> DataFrame:
     """Append the runtime flags to the ledger log once for ``run_id``; return them tagged."""
     from fleetpulse.sources.store import AppendLog
     flags = a.runtime_flags.select(F.lit(run_id).alias("run_id"), *Q.LEDGER_COLUMNS)
-    AppendLog(a.spark, "runtime_flags").append_once(flags, run_id)
+    AppendLog(a.spark, "runtime_flags", root=state_root(a, "runtime_flags")).append_once(flags, run_id)
     return flags
 
 
@@ -511,7 +516,7 @@ def merge_notifications(spark, data_dir):
     from fleetpulse.sources.store import VersionedTable
     a = _a(spark, data_dir)
     merged = A.merge_notifications(a.table("notices"), _standin_alerts(a))
-    written = VersionedTable(spark, "notifications").replace(merged)
+    written = VersionedTable(spark, "notifications", root=state_root(a, "merged_notifications")).replace(merged)
     return written.select("org_id", "thread_id", "persona", "severity", "status", "title", "created_at", "updated_at")
 
 
@@ -526,7 +531,7 @@ def escalate_overdue(spark, data_dir):
     from fleetpulse.sources.store import VersionedTable
     a = _a(spark, data_dir)
     copies, stamped = A.escalate_overdue(a.table("notices"), _settings(a), notice_clock(a))
-    VersionedTable(spark, "notifications_escalated").replace(stamped)
+    VersionedTable(spark, "notifications", root=state_root(a, "escalated_notifications")).replace(stamped)
     return copies.select("source_id", "org_id", "persona", "scope", "severity", "thread_id", "status")
 
 
@@ -567,7 +572,7 @@ def digest(spark, data_dir):
     out = A.digest(a.table("notices"), a.table("gate_decisions"))
     reports = out.select("org_id", "persona", F.lit("digest").alias("report_type"), "summary",
                          F.current_timestamp().alias("generated_at"))
-    AppendLog(spark, "reports").append(reports)
+    AppendLog(spark, "reports", root=state_root(a, "reports")).append(reports)
     return out
 
 
@@ -575,5 +580,5 @@ def alert_cycle(spark, data_dir, run_id: str | None = None):
     """One full alert pass over the data folder, idempotent by ``run_id``."""
     from fleetpulse.plans.alert_cycle import AlertState, run_alert_cycle
     a = _a(spark, data_dir)
-    state = AlertState(spark, a.table("gate_decisions"), a.table("notices"))
+    state = AlertState(spark, a.table("gate_decisions"), a.table("notices"), root=state_root(a, "alert_cycle"))
     return run_alert_cycle(a, state, decision_clock(a), run_id or "cycle", _settings(a))
