@@ -618,3 +618,135 @@ REFERENCE_SQL.update({
     "flagged_drivers": FLAGGED_DRIVERS_SQL,
     "cost_outlook": COST_OUTLOOK_SQL,
 })
+
+
+_CLOCK = "(SELECT max(created_at) FROM gate_decisions)"
+_NOTICE_CLOCK = "(SELECT max(updated_at) FROM notices)"
+
+# Dispatching decisions per gate key in the 24 hours before the latest decision.
+RECENT_DISPATCHES_SQL = f"""
+SELECT org_id, persona, signal_type, scope,
+       count(*) FILTER (WHERE action IN ('rule_only', 'escalate')
+                        AND created_at > {_CLOCK} - INTERVAL 24 HOUR) AS dispatches
+FROM gate_decisions WHERE created_at <= {_CLOCK} GROUP BY org_id, persona, signal_type, scope
+"""
+
+# Percent of the last 30 days' dispatched decisions whose notification was marked false positive.
+FALSE_POSITIVE_RATE_SQL = f"""
+WITH d AS (
+  SELECT * FROM gate_decisions WHERE action IN ('rule_only', 'escalate') AND created_at <= {_CLOCK}
+                                 AND created_at > {_CLOCK} - INTERVAL 30 DAY),
+n AS (SELECT org_id, thread_id, bool_or(coalesce(is_false_positive, false)) AS fp FROM notices GROUP BY ALL)
+SELECT d.org_id, d.signal_type, count(n.thread_id) AS joined,
+       round(100.0 * count(*) FILTER (WHERE n.fp) / nullif(count(n.thread_id), 0), 1) AS fp_rate_pct
+FROM d LEFT JOIN n ON n.org_id = d.org_id AND n.thread_id = d.thread_id GROUP BY d.org_id, d.signal_type
+"""
+
+# Share of the last 7 days' decisions that suppressed, with a warning above the tenant's healthy rate.
+SUPPRESSION_HEALTH_SQL = f"""
+WITH d AS (SELECT * FROM gate_decisions WHERE created_at <= {_CLOCK} AND created_at > {_CLOCK} - INTERVAL 7 DAY),
+g AS (SELECT org_id, signal_type, count(*) AS decisions, count(*) FILTER (WHERE action = 'suppress') AS suppressed
+      FROM d GROUP BY ALL)
+SELECT g.org_id, g.signal_type, decisions, suppressed, round(100.0 * suppressed / decisions, 1) AS suppression_pct,
+       decisions >= 5 AND suppressed / decisions > coalesce(s.max_healthy_suppression_rate, 0.8) AS warning
+FROM g LEFT JOIN gate_settings s USING (org_id)
+"""
+
+# Daily action counts over the 30 days ending at each tenant's latest decision, zero-filled by action.
+GATE_FUNNEL_SQL = f"""
+WITH d AS (SELECT org_id, CAST(created_at AS DATE) AS day, action FROM gate_decisions WHERE created_at <= {_CLOCK}),
+l AS (SELECT org_id, max(day) AS l FROM d GROUP BY org_id),
+days AS (SELECT DISTINCT d.org_id, d.day FROM d JOIN l USING (org_id) WHERE d.day >= l.l - INTERVAL 29 DAY)
+SELECT days.org_id, days.day, a.action,
+       (SELECT count(*) FROM d WHERE d.org_id = days.org_id AND d.day = days.day AND d.action = a.action) AS decisions
+FROM days, (VALUES ('suppress'), ('rule_only'), ('escalate')) a(action)
+"""
+
+# Visible notifications per tenant and persona, newest first, first page of 50, with the total.
+INBOX_SQL = f"""
+WITH v AS (
+  SELECT * FROM notices WHERE (scheduled_for IS NULL OR scheduled_for <= {_NOTICE_CLOCK})
+                          AND NOT coalesce(starts_with(thread_id, 'chat:'), false)),
+r AS (SELECT *, row_number() OVER (PARTITION BY org_id, persona ORDER BY created_at DESC, id DESC) AS position,
+             count(*) OVER (PARTITION BY org_id, persona) AS total FROM v)
+SELECT org_id, persona, id, CAST(position AS INTEGER) AS position,
+       CASE WHEN status = 'resolved' THEN 'acked' ELSE status END AS status, severity, title, created_at, total
+FROM r WHERE position <= 50
+"""
+
+REFERENCE_SQL.update({
+    "recent_dispatches": RECENT_DISPATCHES_SQL,
+    "false_positive_rate": FALSE_POSITIVE_RATE_SQL,
+    "suppression_health": SUPPRESSION_HEALTH_SQL,
+    "gate_funnel": GATE_FUNNEL_SQL,
+    "inbox": INBOX_SQL,
+})
+
+
+_AUDIT_CTE = f"""{_TRIP_FACT_CTE},
+vendors AS (SELECT norm_name, vendor_id FROM ({VENDOR_DIM_SQL})),
+costs AS (
+  SELECT b.business_unit AS org_id, {_int('b.trip_id')} AS trip_id, v.vendor_id,
+         {_dec('b.trip_cost', 12, 2)} AS amount,
+         coalesce(t.trip_date, CAST(try_strptime(trim(b.cycle_start), '%B %-d, %Y, %-I:%M %p') AS DATE)) AS cost_date,
+         CASE WHEN trim(b.slab_name) <> '' THEN b.slab_name END AS slab_name, CAST(t.traveled_km AS DOUBLE) AS km
+  FROM bill_feed b LEFT JOIN trip t ON t.trip_id = {_int('b.trip_id')}
+  LEFT JOIN vendors v ON v.norm_name = lower(trim(b.vendor))),
+wcosts AS (
+  SELECT c.* FROM costs c JOIN anchor a USING (org_id)
+  WHERE c.amount >= 0 AND c.cost_date >= a.anchor - INTERVAL 7 DAY),
+minslab AS ({_rule('billing_discrepancy', 'min_slab_sample', 20, 'm')}),
+bills AS (SELECT * FROM wcosts WHERE slab_name IS NOT NULL AND amount IS NOT NULL AND km > 0),
+med AS (
+  SELECT b.org_id, b.slab_name, count(*) AS sample_count, quantile_cont(b.km, 0.5) AS median_km
+  FROM bills b JOIN minslab USING (org_id) GROUP BY b.org_id, b.slab_name, minslab.m HAVING count(*) >= minslab.m),
+bands AS (
+  SELECT *, coalesce((lag(median_km) OVER w + median_km) / 2, 0.0) AS lo_km,
+         coalesce((lead(median_km) OVER w + median_km) / 2, median_km * 2 + 1000) AS hi_km
+  FROM med WINDOW w AS (PARTITION BY org_id ORDER BY median_km, slab_name)),
+priced AS (
+  SELECT n.*, (SELECT CASE WHEN count(*) >= 5 THEN avg(CAST(b.amount AS DOUBLE)) END FROM bills b
+               WHERE b.org_id = n.org_id AND b.slab_name = n.slab_name AND b.km >= n.lo_km AND b.km < n.hi_km)
+         AS expected_cost
+  FROM bands n),
+mis AS (
+  SELECT b.org_id, b.trip_id, b.vendor_id, b.slab_name AS billed_slab, p.slab_name AS band_slab, b.km, b.amount,
+         p.expected_cost, CAST(b.amount AS DOUBLE) - p.expected_cost AS discrepancy
+  FROM bills b JOIN priced p ON p.org_id = b.org_id AND b.km >= p.lo_km AND b.km < p.hi_km
+  WHERE p.expected_cost IS NOT NULL AND b.slab_name <> p.slab_name)"""
+
+# Each tenant's inferred slab rate card from the latest week's bills.
+SLAB_BANDS_SQL = f"""
+WITH {_AUDIT_CTE}
+SELECT org_id, slab_name, sample_count, median_km, lo_km, hi_km, expected_cost FROM priced
+"""
+
+# Bills charged under another slab than the band their driven distance falls in.
+MISBILLED_TRIPS_SQL = f"""
+WITH {_AUDIT_CTE}
+SELECT * FROM mis
+"""
+
+# Vendors with frequent, large net misbilling; share of their spend and tenant leakage.
+BILLING_DISCREPANCY_SQL = f"""
+WITH {_AUDIT_CTE},
+md AS ({_rule('billing_discrepancy', 'min_discrepancy_inr', 500, 'md')}),
+per AS (
+  SELECT m.org_id, m.vendor_id, count(*) AS flagged_trip_count, sum(m.discrepancy) AS net_discrepancy
+  FROM mis m WHERE m.vendor_id IS NOT NULL GROUP BY m.org_id, m.vendor_id),
+kept AS (SELECT per.* FROM per JOIN md USING (org_id) WHERE flagged_trip_count >= 3 AND net_discrepancy >= md.md),
+spend AS (SELECT org_id, vendor_id, sum(amount)::DOUBLE AS spend FROM wcosts GROUP BY ALL),
+org_spend AS (SELECT org_id, sum(amount)::DOUBLE AS total FROM wcosts GROUP BY ALL)
+SELECT k.org_id, k.vendor_id, k.flagged_trip_count, k.net_discrepancy,
+       round(100.0 * k.net_discrepancy / s.spend, 2) AS share_pct,
+       CASE WHEN round(100.0 * k.net_discrepancy / s.spend, 2) >= 20 THEN 'critical'
+            WHEN round(100.0 * k.net_discrepancy / s.spend, 2) >= 12 THEN 'high' ELSE 'medium' END AS severity,
+       round(100.0 * sum(k.net_discrepancy) OVER (PARTITION BY k.org_id) / o.total, 2) AS org_leakage_pct
+FROM kept k JOIN spend s USING (org_id, vendor_id) JOIN org_spend o USING (org_id)
+"""
+
+REFERENCE_SQL.update({
+    "slab_bands": SLAB_BANDS_SQL,
+    "misbilled_trips": MISBILLED_TRIPS_SQL,
+    "billing_discrepancy": BILLING_DISCREPANCY_SQL,
+})
