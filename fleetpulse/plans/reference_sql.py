@@ -750,3 +750,90 @@ REFERENCE_SQL.update({
     "misbilled_trips": MISBILLED_TRIPS_SQL,
     "billing_discrepancy": BILLING_DISCREPANCY_SQL,
 })
+
+
+_TEAMS_CTE = f"""emp_dim AS ({EMPLOYEE_DIM_SQL}),
+numbered AS (
+  SELECT employee_id, org_id, office,
+         (row_number() OVER (PARTITION BY org_id, office ORDER BY employee_id) - 1) // 20 + 1 AS team_no FROM emp_dim),
+team_ids AS (
+  SELECT org_id, office, team_no,
+         row_number() OVER (ORDER BY org_id, office NULLS LAST, team_no) AS team_id
+  FROM (SELECT DISTINCT org_id, office, team_no FROM numbered)),
+members AS (
+  SELECT n.employee_id, t.team_id FROM numbered n JOIN team_ids t
+  ON t.org_id = n.org_id AND t.office IS NOT DISTINCT FROM n.office AND t.team_no = n.team_no)"""
+
+# Frequently late riders classified as late because of transport or for unrelated reasons.
+ATTENDANCE_CORRELATION_SQL = f"""
+WITH att AS ({ATTENDANCE_FACT_SQL}),
+{_TRIP_FACT_CTE}, {_LEGS_CTE}, {_TEAMS_CTE},
+th AS ({_rule('delay_breach', 'delay_threshold_minutes', 15, 't')}),
+p AS (
+  SELECT o.org_id,
+         coalesce(TRY_CAST(json_extract_string(r.params, '$.min_late_samples') AS DOUBLE), 3) AS m,
+         coalesce(TRY_CAST(json_extract_string(r.params, '$.signal_limit') AS DOUBLE), 25) AS lim,
+         coalesce(TRY_CAST(json_extract_string(r.params, '$.transport_correlation_ratio') AS DOUBLE), 0.6) AS hi,
+         coalesce(TRY_CAST(json_extract_string(r.params, '$.unrelated_correlation_ratio') AS DOUBLE), 0.15) AS lo
+  FROM anchor o LEFT JOIN signal_rules r ON r.org_id = o.org_id
+                                        AND r.signal_type = 'attendance_correlated_with_transport'),
+late AS (
+  SELECT att.* FROM att JOIN anchor a USING (org_id)
+  WHERE att.status = 'late' AND att.work_date >= a.anchor - INTERVAL 7 DAY),
+pairs AS (
+  SELECT late.org_id, late.employee_id,
+         coalesce(l.mode IN ('shuttle', 'cab') AND t.delay > th.t, false) AS transport
+  FROM late LEFT JOIN legs l ON l.employee_id = late.employee_id AND l.log_date = late.work_date
+  LEFT JOIN trip t ON t.trip_id = l.trip_id LEFT JOIN th ON th.org_id = late.org_id),
+per AS (
+  SELECT org_id, employee_id, count(*) AS late_count, count(*) FILTER (WHERE transport) AS transport_count
+  FROM pairs GROUP BY org_id, employee_id),
+cls AS (
+  SELECT per.*, p.m, p.lim, transport_count / late_count AS correlation_ratio,
+         CASE WHEN transport_count / late_count >= p.hi THEN 'attendance_correlated_with_transport'
+              WHEN transport_count / late_count <= p.lo THEN 'attendance_unrelated_late' END AS signal_type
+  FROM per JOIN p USING (org_id) WHERE late_count >= p.m),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY org_id, signal_type ORDER BY late_count DESC, employee_id) AS k
+  FROM cls WHERE signal_type IS NOT NULL)
+SELECT r.org_id, r.employee_id, mb.team_id, r.signal_type, r.late_count, r.transport_count, r.correlation_ratio,
+       CASE WHEN r.signal_type = 'attendance_correlated_with_transport'
+            THEN CASE WHEN r.correlation_ratio >= 0.85 THEN 'high' ELSE 'medium' END
+            ELSE CASE WHEN r.late_count >= 2 * r.m THEN 'medium' ELSE 'low' END END AS severity
+FROM ranked r LEFT JOIN members mb USING (employee_id) WHERE r.k <= r.lim
+"""
+
+# Unescorted night trips with a female rider: the latest N per tenant and direction.
+ESCORT_VIOLATIONS_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_LEGS_CTE}, {_GENDER_CTE},
+ns AS ({_rule('escort_compliance_violation', 'night_window_start_hour', 21, 's')}),
+ne AS ({_rule('escort_compliance_violation', 'night_window_end_hour', 6, 'e')}),
+vl AS ({_rule('escort_compliance_violation', 'violation_limit', 50, 'v')}),
+cd AS ({_rule('escort_compliance_violation', 'drop_delay_critical_minutes', 15, 'c')}),
+night AS (
+  SELECT t.org_id, t.trip_id, t.trip_direction, t.actual_escort, t.actual_departure, t.delay_minutes, l.employee_id
+  FROM legs l JOIN emp ON emp.stwid = l.employee_id AND emp.gender = 'FEMALE'
+  JOIN trip t ON t.trip_id = l.trip_id JOIN anchor a ON a.org_id = t.org_id
+  JOIN ns ON ns.org_id = t.org_id JOIN ne ON ne.org_id = t.org_id
+  WHERE t.trip_date >= a.anchor - INTERVAL 7 DAY
+    AND CASE WHEN ns.s > ne.e THEN hour(t.actual_departure) >= ns.s OR hour(t.actual_departure) < ne.e
+             ELSE hour(t.actual_departure) >= ns.s AND hour(t.actual_departure) < ne.e END),
+totals AS (SELECT org_id, trip_direction, count(*) AS total_legs,
+                  count(*) FILTER (WHERE actual_escort = false) AS unescorted_legs FROM night GROUP BY ALL),
+per_trip AS (
+  SELECT org_id, trip_id, trip_direction, actual_departure, delay_minutes, min(employee_id) AS employee_id
+  FROM night WHERE actual_escort = false GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY org_id, trip_direction
+                               ORDER BY actual_departure DESC NULLS LAST, trip_id DESC) AS k FROM per_trip)
+SELECT r.org_id, r.trip_id, r.trip_direction, r.employee_id, r.actual_departure,
+       CASE WHEN r.trip_direction = 'LOGOUT' AND r.delay_minutes >= cd.c THEN 'critical' ELSE 'high' END AS severity,
+       t.total_legs, t.unescorted_legs
+FROM ranked r JOIN vl USING (org_id) JOIN cd USING (org_id) JOIN totals t USING (org_id, trip_direction)
+WHERE r.k <= vl.v
+"""
+
+REFERENCE_SQL.update({
+    "attendance_correlation": ATTENDANCE_CORRELATION_SQL,
+    "escort_violations": ESCORT_VIOLATIONS_SQL,
+})
