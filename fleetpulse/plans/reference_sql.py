@@ -837,3 +837,52 @@ REFERENCE_SQL.update({
     "attendance_correlation": ATTENDANCE_CORRELATION_SQL,
     "escort_violations": ESCORT_VIOLATIONS_SQL,
 })
+
+
+# Routes with erratic delays or distance overruns and vendors with erratic cost per km.
+PERFORMANCE_VARIABILITY_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_ROUTE_IDS_CTE},
+vendors AS (SELECT norm_name, vendor_id FROM ({VENDOR_DIM_SQL})),
+p AS (
+  SELECT o.org_id, coalesce(TRY_CAST(json_extract_string(r.params, '$.cv_threshold_pct') AS DOUBLE), 20) AS c,
+         coalesce(TRY_CAST(json_extract_string(r.params, '$.min_sample_size') AS DOUBLE), 15) AS n_min,
+         coalesce(TRY_CAST(json_extract_string(r.params, '$.variability_minutes_floor') AS DOUBLE), 10) AS fl
+  FROM anchor o LEFT JOIN signal_rules r ON r.org_id = o.org_id AND r.signal_type = 'performance_variability'),
+wt AS (
+  SELECT t.*, ri.route_id FROM trip t JOIN anchor a USING (org_id)
+  JOIN route_ids ri ON ri.org_id = t.org_id AND ri.office IS NOT DISTINCT FROM t.office
+                   AND ri.product_type IS NOT DISTINCT FROM t.product_type
+  WHERE t.trip_date >= a.anchor - INTERVAL 7 DAY),
+delay AS (
+  SELECT org_id, 'delay' AS kind, route_id AS entity_id, count(*) AS sample_count,
+         avg(delay_minutes::DOUBLE) AS mean_value, stddev_pop(delay_minutes::DOUBLE) AS std_value
+  FROM wt WHERE delay_minutes IS NOT NULL GROUP BY ALL),
+dist AS (
+  SELECT org_id, 'distance' AS kind, route_id AS entity_id, count(*) AS sample_count,
+         avg(planned_km::DOUBLE) AS mean_value, stddev_pop((traveled_km - planned_km)::DOUBLE) AS std_value
+  FROM wt WHERE planned_km > 0 AND traveled_km IS NOT NULL GROUP BY ALL),
+rates AS (
+  SELECT b.business_unit AS org_id, v.vendor_id,
+         coalesce(t.trip_date, CAST(try_strptime(trim(b.cycle_start), '%B %-d, %Y, %-I:%M %p') AS DATE)) AS cost_date,
+         {_dec('b.trip_cost', 12, 2)} AS amount, {_dec('b.total_trip_km', 10, 3)} AS km
+  FROM bill_feed b LEFT JOIN trip t ON t.trip_id = {_int('b.trip_id')}
+  LEFT JOIN vendors v ON v.norm_name = lower(trim(b.vendor))),
+cst AS (
+  SELECT r.org_id, 'cost' AS kind, r.vendor_id AS entity_id, count(*) AS sample_count,
+         avg(r.cpk) AS mean_value, stddev_pop(r.cpk) AS std_value
+  FROM (SELECT *, CAST((2 * CAST(amount * 100 AS HUGEINT) * 100000 + CAST(km * 1000 AS HUGEINT))
+                       // (2 * CAST(km * 1000 AS HUGEINT)) AS DOUBLE) / 10000 AS cpk
+        FROM rates WHERE amount >= 0 AND km > 0.1) r JOIN anchor a USING (org_id)
+  WHERE r.cost_date >= a.anchor - INTERVAL 7 DAY AND r.cpk > 0 AND r.vendor_id IS NOT NULL GROUP BY ALL),
+allk AS (
+  SELECT *, CASE WHEN abs(mean_value) >= 1 THEN round(100.0 * std_value / abs(mean_value), 2) END AS cv_pct FROM delay
+  UNION ALL SELECT *, round(100.0 * std_value / mean_value, 2) FROM dist
+  UNION ALL SELECT *, round(100.0 * std_value / mean_value, 2) FROM cst)
+SELECT a.org_id, kind, entity_id, sample_count, mean_value, std_value, cv_pct,
+       CASE WHEN cv_pct >= 2 * p.c THEN 'high' ELSE 'medium' END AS severity
+FROM allk a JOIN p USING (org_id)
+WHERE sample_count >= p.n_min AND (CASE WHEN cv_pct IS NULL THEN kind = 'delay' AND std_value >= p.fl
+                                        ELSE cv_pct >= p.c END)
+"""
+
+REFERENCE_SQL["performance_variability"] = PERFORMANCE_VARIABILITY_SQL
