@@ -886,3 +886,82 @@ WHERE sample_count >= p.n_min AND (CASE WHEN cv_pct IS NULL THEN kind = 'delay'
 """
 
 REFERENCE_SQL["performance_variability"] = PERFORMANCE_VARIABILITY_SQL
+
+
+_LEG_WINDOW_CTE = """ld AS (SELECT org_id, log_date, count(*) AS n FROM legs GROUP BY ALL),
+lanc AS (SELECT org_id, coalesce(max(log_date) FILTER (WHERE n >= 20), max(log_date)) AS until FROM ld GROUP BY ALL)"""
+
+# No-show legs of the 90-day window split into transport-caused and employee-caused.
+ABSENCE_SPLIT_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_LEGS_CTE}, {_LEG_WINDOW_CTE},
+th AS ({_rule('delay_breach', 'delay_threshold_minutes', 15, 't')}),
+cur AS (
+  SELECT l.*, coalesce(l.mode IN ('shuttle', 'cab') AND t.delay > th.t, false) AS transport
+  FROM legs l JOIN lanc a USING (org_id) LEFT JOIN trip t ON t.trip_id = l.trip_id
+  LEFT JOIN th ON th.org_id = l.org_id
+  WHERE l.log_date > a.until - INTERVAL 90 DAY AND l.log_date <= a.until)
+SELECT org_id, count(*) FILTER (WHERE is_no_show) AS no_show_legs,
+       count(*) FILTER (WHERE is_no_show AND transport) AS transport_caused,
+       count(*) FILTER (WHERE is_no_show AND NOT transport) AS employee_caused,
+       round(100.0 * count(*) FILTER (WHERE is_no_show AND transport)
+             / nullif(count(*) FILTER (WHERE is_no_show), 0), 1) AS transport_pct
+FROM cur GROUP BY org_id
+"""
+
+# No-shows on the last day and last week against the 30-day daily baseline ending at the dense date.
+NO_SHOW_SNAPSHOT_SQL = f"""
+WITH {_LEGS_CTE},
+d AS (SELECT org_id, log_date, count(*) AS n, count(*) FILTER (WHERE is_no_show) AS ns FROM legs GROUP BY ALL),
+e AS (SELECT org_id, max(log_date) AS last_day, coalesce(max(log_date) FILTER (WHERE n >= 20), max(log_date)) AS anchor
+      FROM d GROUP BY org_id),
+g AS (
+  SELECT e.org_id, e.last_day,
+         sum(CASE WHEN d.log_date = e.last_day THEN ns ELSE 0 END) AS no_shows_last_day,
+         sum(CASE WHEN d.log_date >= e.last_day - INTERVAL 6 DAY THEN ns ELSE 0 END) AS no_shows_last_7,
+         avg(ns) FILTER (WHERE d.log_date > e.anchor - INTERVAL 30 DAY AND d.log_date <= e.anchor) AS baseline
+  FROM d JOIN e USING (org_id) GROUP BY e.org_id, e.last_day)
+SELECT org_id, last_day, CAST(no_shows_last_day AS BIGINT) AS no_shows_last_day,
+       CAST(no_shows_last_7 AS BIGINT) AS no_shows_last_7, baseline,
+       CASE WHEN baseline IS NULL OR baseline = 0 OR abs(no_shows_last_day - baseline) / baseline < 0.01 THEN 'flat'
+            WHEN no_shows_last_day > baseline THEN 'up' ELSE 'down' END AS trend
+FROM g
+"""
+
+# Daily escalations on a gap-free calendar from 14 days before the latest decision, against a budget.
+ESCALATION_VOLUME_SQL = f"""
+WITH d AS (SELECT org_id, CAST(created_at AS DATE) AS day, action FROM gate_decisions),
+l AS (SELECT org_id, max(day) AS l FROM d GROUP BY org_id),
+cal AS (
+  SELECT org_id, CAST(unnest(generate_series(l - INTERVAL 14 DAY,
+                                             greatest(CAST({_CLOCK} AS DATE), l - INTERVAL 14 DAY),
+                                             INTERVAL 1 DAY)) AS DATE) AS day,
+         CAST(l - INTERVAL 14 DAY AS DATE) AS first_day FROM l)
+SELECT c.org_id, c.day,
+       CASE WHEN c.day = c.first_day THEN 0
+            ELSE (SELECT count(*) FROM d WHERE d.org_id = c.org_id AND d.day = c.day AND d.action = 'escalate') END
+         AS escalations, 500 AS budget
+FROM cal c
+"""
+
+# Top ten vendors by incidents attributed through the route's modal vendor.
+INCIDENTS_BY_VENDOR_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_INCIDENTS_CTE},
+rd AS (SELECT org_id, office, product_type, vendor_id FROM ({ROUTE_DIM_SQL})),
+vd AS (SELECT vendor_id, name FROM ({VENDOR_DIM_SQL})),
+g AS (
+  SELECT i.org_id, vd.name AS vendor, count(*) AS incidents
+  FROM inc i JOIN trip t ON t.trip_id = i.trip_id
+  JOIN rd ON rd.org_id = t.org_id AND rd.office IS NOT DISTINCT FROM t.office
+         AND rd.product_type IS NOT DISTINCT FROM t.product_type
+  JOIN vd ON vd.vendor_id = rd.vendor_id
+  WHERE i.occurred_at IS NOT NULL GROUP BY i.org_id, vd.name)
+SELECT org_id, vendor, incidents, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY org_id ORDER BY incidents DESC, vendor) AS rank FROM g) WHERE rank <= 10
+"""
+
+REFERENCE_SQL.update({
+    "absence_split": ABSENCE_SPLIT_SQL,
+    "no_show_snapshot": NO_SHOW_SNAPSHOT_SQL,
+    "escalation_volume": ESCALATION_VOLUME_SQL,
+    "incidents_by_vendor": INCIDENTS_BY_VENDOR_SQL,
+})
