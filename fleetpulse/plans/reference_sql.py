@@ -965,3 +965,84 @@ REFERENCE_SQL.update({
     "escalation_volume": ESCALATION_VOLUME_SQL,
     "incidents_by_vendor": INCIDENTS_BY_VENDOR_SQL,
 })
+
+
+_EMISSIONS_CTE = """emis AS (
+  SELECT t.org_id, t.trip_date AS log_date, t.fuel_type,
+         coalesce(t.traveled_km, t.planned_km)
+           * (CASE t.fuel_type WHEN 'Diesel' THEN 170 WHEN 'Petrol' THEN 150 ELSE 0 END) AS grams,
+         round((CASE t.fuel_type WHEN 'Diesel' THEN 170 WHEN 'Petrol' THEN 150 ELSE 0 END)
+               / coalesce(t.passenger_count, 0)::DOUBLE, 3) AS rate
+  FROM trip t WHERE t.fuel_type IN ('Diesel', 'Petrol', 'Electric')
+    AND coalesce(t.traveled_km, t.planned_km) IS NOT NULL AND coalesce(t.passenger_count, 0) > 0)"""
+
+# Daily unescorted female night legs and critical / high incidents over 90 days.
+HOTSPOT_TIMELINE_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_LEGS_CTE}, {_GENDER_CTE}, {_INCIDENTS_CTE},
+legs_side AS (
+  SELECT t.org_id, t.trip_date AS day, count(*) FILTER (WHERE NOT coalesce(t.actual_escort, false)) AS unescorted_legs
+  FROM legs l JOIN emp ON emp.stwid = l.employee_id AND emp.gender = 'FEMALE'
+  JOIN trip t ON t.trip_id = l.trip_id JOIN anchor a ON a.org_id = t.org_id
+  WHERE (hour(t.actual_departure) >= 21 OR hour(t.actual_departure) < 6)
+    AND t.trip_date > a.anchor - INTERVAL 90 DAY AND t.trip_date <= a.anchor
+  GROUP BY t.org_id, t.trip_date),
+inc_side AS (
+  SELECT i.org_id, CAST(i.occurred_at AS DATE) AS day, count(*) FILTER (WHERE severity = 'critical') AS critical_incidents,
+         count(*) FILTER (WHERE severity = 'high') AS high_incidents
+  FROM inc i JOIN anchor a USING (org_id)
+  WHERE i.occurred_at IS NOT NULL AND CAST(i.occurred_at AS DATE) > a.anchor - INTERVAL 90 DAY
+    AND CAST(i.occurred_at AS DATE) <= a.anchor GROUP BY ALL)
+SELECT coalesce(l.org_id, i.org_id) AS org_id, coalesce(l.day, i.day) AS day,
+       coalesce(l.unescorted_legs, 0) AS unescorted_legs, coalesce(i.critical_incidents, 0) AS critical_incidents,
+       coalesce(i.high_incidents, 0) AS high_incidents
+FROM legs_side l FULL OUTER JOIN inc_side i ON i.org_id = l.org_id AND i.day = l.day
+"""
+
+# Daily spend over 90 days and a marker when the day's mean carbon rate exceeds the carbon baseline.
+SPEND_CARBON_TIMELINE_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_EMISSIONS_CTE},
+c AS (SELECT org_id, cost_date, amount FROM ({COST_FACT_SQL})),
+cd AS (SELECT org_id, cost_date, count(*) AS n FROM c GROUP BY ALL),
+canc AS (SELECT org_id, coalesce(max(cost_date) FILTER (WHERE n >= 20), max(cost_date)) AS until FROM cd GROUP BY ALL),
+carbon AS (
+  SELECT org_id, coalesce(CASE WHEN threshold_value <> 0 THEN threshold_value END, target_value)::DOUBLE AS b
+  FROM (SELECT *, row_number() OVER (PARTITION BY org_id ORDER BY effective_from DESC, id DESC) AS k
+        FROM metric_targets WHERE metric_name = 'carbon_gco2_per_passenger_km') WHERE k = 1),
+spend AS (
+  SELECT c.org_id, c.cost_date AS day, sum(c.amount) AS spend FROM c JOIN canc a USING (org_id)
+  WHERE c.cost_date > a.until - INTERVAL 90 DAY AND c.cost_date <= a.until GROUP BY ALL),
+rate AS (
+  SELECT e.org_id, e.log_date AS day, avg(e.rate) AS rate FROM emis e JOIN canc a USING (org_id)
+  WHERE e.log_date > a.until - INTERVAL 90 DAY AND e.log_date <= a.until GROUP BY ALL)
+SELECT coalesce(s.org_id, r.org_id) AS org_id, coalesce(s.day, r.day) AS day,
+       CAST(round(coalesce(s.spend, 0)) AS BIGINT) AS spend,
+       coalesce(r.rate > CASE WHEN cb.org_id IS NULL THEN 82.0 ELSE cb.b END, false) AS carbon_marker
+FROM spend s FULL OUTER JOIN rate r ON r.org_id = s.org_id AND r.day = s.day
+LEFT JOIN carbon cb ON cb.org_id = coalesce(s.org_id, r.org_id)
+"""
+
+# Weekly CO2 tonnes by fuel over 90 days (zero-filled) and the mean carbon rate against the carbon target.
+EMISSIONS_BY_FUEL_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_EMISSIONS_CTE},
+ed AS (SELECT org_id, log_date, count(*) AS n FROM emis GROUP BY ALL),
+eanc AS (SELECT org_id, coalesce(max(log_date) FILTER (WHERE n >= 20), max(log_date)) AS until FROM ed GROUP BY ALL),
+cur AS (
+  SELECT e.*, CAST(date_trunc('week', e.log_date) AS DATE) AS week_start FROM emis e JOIN eanc a USING (org_id)
+  WHERE e.log_date > a.until - INTERVAL 90 DAY AND e.log_date <= a.until),
+tgt AS (SELECT org_id, target_value::DOUBLE AS target FROM (
+          SELECT *, row_number() OVER (PARTITION BY org_id ORDER BY effective_from DESC, id DESC) AS k
+          FROM metric_targets WHERE metric_name = 'carbon_gco2_per_passenger_km') WHERE k = 1),
+stats AS (SELECT org_id, avg(rate) AS r FROM cur GROUP BY org_id),
+grid AS (SELECT DISTINCT w.org_id, w.week_start, f.fuel_type FROM cur w JOIN (SELECT DISTINCT org_id, fuel_type FROM cur) f
+         USING (org_id)),
+wk AS (SELECT org_id, week_start, fuel_type, sum(grams) AS grams FROM cur GROUP BY ALL)
+SELECT g.org_id, g.week_start, g.fuel_type, round(coalesce(wk.grams, 0)::DOUBLE / 1e6, 3) AS tonnes,
+       round(s.r, 1) AS avg_rate, t.target, round(100.0 * (s.r - t.target) / t.target, 1) AS gap_pct
+FROM grid g JOIN stats s USING (org_id) LEFT JOIN wk USING (org_id, week_start, fuel_type) LEFT JOIN tgt t USING (org_id)
+"""
+
+REFERENCE_SQL.update({
+    "hotspot_timeline": HOTSPOT_TIMELINE_SQL,
+    "spend_carbon_timeline": SPEND_CARBON_TIMELINE_SQL,
+    "emissions_by_fuel": EMISSIONS_BY_FUEL_SQL,
+})
