@@ -870,8 +870,9 @@ rates AS (
 cst AS (
   SELECT r.org_id, 'cost' AS kind, r.vendor_id AS entity_id, count(*) AS sample_count,
          avg(r.cpk) AS mean_value, stddev_pop(r.cpk) AS std_value
-  FROM (SELECT *, CAST((2 * CAST(amount * 100 AS HUGEINT) * 100000 + CAST(km * 1000 AS HUGEINT))
-                       // (2 * CAST(km * 1000 AS HUGEINT)) AS DOUBLE) / 10000 AS cpk
+  FROM (SELECT *, CASE WHEN km > 0.1 THEN CAST((2 * CAST(amount * 100 AS HUGEINT) * 100000
+                                                  + CAST(km * 1000 AS HUGEINT))
+                                                 // (2 * CAST(km * 1000 AS HUGEINT)) AS DOUBLE) / 10000 END AS cpk
         FROM rates WHERE amount >= 0 AND km > 0.1) r JOIN anchor a USING (org_id)
   WHERE r.cost_date >= a.anchor - INTERVAL 7 DAY AND r.cpk > 0 AND r.vendor_id IS NOT NULL GROUP BY ALL),
 allk AS (
@@ -1046,3 +1047,100 @@ REFERENCE_SQL.update({
     "spend_carbon_timeline": SPEND_CARBON_TIMELINE_SQL,
     "emissions_by_fuel": EMISSIONS_BY_FUEL_SQL,
 })
+
+
+# Daily late attendance pairs over 90 days, marking days when at least half are transport-caused.
+LATENESS_TIMELINE_SQL = f"""
+WITH att AS ({ATTENDANCE_FACT_SQL}),
+{_TRIP_FACT_CTE}, {_LEGS_CTE},
+th AS ({_rule('delay_breach', 'delay_threshold_minutes', 15, 't')}),
+ad AS (SELECT org_id, work_date, count(*) AS n FROM att GROUP BY ALL),
+aanc AS (SELECT org_id, coalesce(max(work_date) FILTER (WHERE n >= 20), max(work_date)) AS until FROM ad GROUP BY ALL),
+late AS (
+  SELECT att.* FROM att JOIN aanc a USING (org_id)
+  WHERE att.status = 'late' AND att.work_date > a.until - INTERVAL 90 DAY AND att.work_date <= a.until),
+pairs AS (
+  SELECT late.org_id, late.work_date AS day, coalesce(l.mode IN ('shuttle', 'cab') AND t.delay > th.t, false) AS transport
+  FROM late LEFT JOIN legs l ON l.employee_id = late.employee_id AND l.log_date = late.work_date
+  LEFT JOIN trip t ON t.trip_id = l.trip_id LEFT JOIN th ON th.org_id = late.org_id)
+SELECT org_id, day, count(*) AS late_count, count(*) FILTER (WHERE transport) AS transport_count,
+       count(*) FILTER (WHERE transport) >= 0.5 * count(*) AS transport_marker
+FROM pairs GROUP BY org_id, day
+"""
+
+# Weekly escort compliance of female night legs over 90 days with pooled current vs previous.
+ESCORT_COMPLIANCE_TREND_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_LEGS_CTE}, {_GENDER_CTE},
+night AS (
+  SELECT t.org_id, t.trip_date, t.actual_escort,
+         CASE WHEN t.trip_date > a.anchor - INTERVAL 90 DAY THEN 'current' ELSE 'previous' END AS period
+  FROM legs l JOIN emp ON emp.stwid = l.employee_id AND emp.gender = 'FEMALE'
+  JOIN trip t ON t.trip_id = l.trip_id JOIN anchor a ON a.org_id = t.org_id
+  WHERE (hour(t.actual_departure) >= 21 OR hour(t.actual_departure) < 6)
+    AND t.trip_date > a.anchor - INTERVAL 180 DAY AND t.trip_date <= a.anchor),
+pooled AS (
+  SELECT org_id,
+         round(100.0 * count(*) FILTER (WHERE period = 'current' AND actual_escort = true)
+               / nullif(count(*) FILTER (WHERE period = 'current'), 0), 1) AS current_pct,
+         round(100.0 * count(*) FILTER (WHERE period = 'previous' AND actual_escort = true)
+               / nullif(count(*) FILTER (WHERE period = 'previous'), 0), 1) AS previous_pct,
+         count(*) FILTER (WHERE period = 'current' AND NOT coalesce(actual_escort, false)) AS unescorted_legs
+  FROM night GROUP BY org_id),
+weekly AS (
+  SELECT org_id, CAST(date_trunc('week', trip_date) AS DATE) AS week_start, count(*) AS legs,
+         round(100.0 * count(*) FILTER (WHERE actual_escort = true) / count(*), 1) AS compliance_pct
+  FROM night WHERE period = 'current' GROUP BY ALL)
+SELECT w.org_id, w.week_start, w.legs, w.compliance_pct, p.current_pct, p.previous_pct, p.unescorted_legs,
+       100.0 AS target_pct
+FROM weekly w JOIN pooled p USING (org_id)
+"""
+
+# Top five vendors by cost-per-km variability on the dense cost day.
+COST_OPPORTUNITIES_SQL = f"""
+WITH {_TRIP_FACT_CTE},
+vendors AS (SELECT norm_name, vendor_id FROM ({VENDOR_DIM_SQL})),
+rates AS (
+  SELECT b.business_unit AS org_id, v.vendor_id,
+         coalesce(t.trip_date, CAST(try_strptime(trim(b.cycle_start), '%B %-d, %Y, %-I:%M %p') AS DATE)) AS cost_date,
+         {_dec('b.trip_cost', 12, 2)} AS amount, {_dec('b.total_trip_km', 10, 3)} AS km
+  FROM bill_feed b LEFT JOIN trip t ON t.trip_id = {_int('b.trip_id')}
+  LEFT JOIN vendors v ON v.norm_name = lower(trim(b.vendor))),
+valid AS (SELECT * FROM rates WHERE amount >= 0),
+cd AS (SELECT org_id, cost_date, count(*) AS n FROM valid GROUP BY ALL),
+canc AS (SELECT org_id, coalesce(max(cost_date) FILTER (WHERE n >= 20), max(cost_date)) AS d FROM cd GROUP BY ALL),
+cpk AS (
+  SELECT v.org_id, v.vendor_id,
+         CASE WHEN km > 0.1 THEN CAST((2 * CAST(amount * 100 AS HUGEINT) * 100000 + CAST(km * 1000 AS HUGEINT))
+                                     // (2 * CAST(km * 1000 AS HUGEINT)) AS DOUBLE) / 10000 END AS r
+  FROM valid v JOIN canc c USING (org_id) WHERE v.km > 0.1 AND v.cost_date = c.d AND v.vendor_id IS NOT NULL),
+g AS (SELECT org_id, vendor_id, count(*) AS sample_count, round(100.0 * stddev_pop(r) / avg(r), 1) AS cv_pct
+      FROM cpk WHERE r > 0 GROUP BY ALL)
+SELECT org_id, vendor_id, sample_count, cv_pct, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY org_id ORDER BY cv_pct DESC, vendor_id) AS rank FROM g
+  WHERE sample_count >= 15 AND cv_pct >= 20) WHERE rank <= 5
+"""
+
+# When each dispatched logged decision becomes visible under its tenant's cadence.
+SCHEDULE_VISIBILITY_SQL = f"""
+WITH {_TRIP_FACT_CTE},
+d AS (SELECT * FROM gate_decisions WHERE action <> 'suppress'),
+cad AS (
+  SELECT d.id, d.org_id, d.signal_type, d.severity, CAST(d.created_at AS TIMESTAMP) AS t,
+         CASE WHEN d.org_id IN (SELECT org_id FROM anchor) THEN coalesce(r.notification_cadence, 'immediate')
+              ELSE 'immediate' END AS cadence
+  FROM d LEFT JOIN signal_rules r ON r.org_id = d.org_id AND r.signal_type = d.signal_type)
+SELECT id, org_id, signal_type, cadence,
+       CASE WHEN signal_type IN ('incident', 'escort_compliance_violation') OR severity = 'critical' THEN NULL
+            WHEN cadence = 'hourly' THEN date_trunc('hour', t) + INTERVAL 1 HOUR
+            WHEN cadence = 'every_2_hours' THEN date_trunc('hour', t) + to_hours(2 - hour(t) % 2)
+            WHEN cadence = 'daily' THEN date_trunc('day', t) + INTERVAL 1 DAY
+            WHEN cadence = 'weekly' THEN CAST(date_trunc('week', t) AS TIMESTAMP) + INTERVAL 7 DAY END AS scheduled_for
+FROM cad
+"""
+
+REFERENCE_SQL.update({
+    "lateness_timeline": LATENESS_TIMELINE_SQL,
+    "escort_compliance_trend": ESCORT_COMPLIANCE_TREND_SQL,
+    "cost_opportunities": COST_OPPORTUNITIES_SQL,
+    "schedule_visibility": SCHEDULE_VISIBILITY_SQL,
+})
