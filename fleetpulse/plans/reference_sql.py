@@ -68,18 +68,6 @@ best AS (
 SELECT row_number() OVER (ORDER BY norm_name) AS vendor_id, norm_name, name, org_id FROM best WHERE r = 1
 """
 
-# The de-duplicated trip fact's keys and status.
-TRIP_FACT_SQL = f"""
-WITH {TYPED_TRIPS_CTE},
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY actual_arrival DESC NULLS LAST, source_month, org_id) AS r
-  FROM typed WHERE trip_id IS NOT NULL AND trip_date IS NOT NULL)
-SELECT trip_id, trip_date, source_month,
-       CASE WHEN actual_departure IS NOT NULL AND actual_arrival IS NOT NULL THEN 'completed'
-            WHEN actual_departure IS NULL AND actual_arrival IS NULL THEN 'cancelled' ELSE 'in_progress' END AS status
-FROM ranked WHERE r = 1
-"""
-
 _TRIP_FACT_CTE = f"""{TYPED_TRIPS_CTE},
 trip AS (
   SELECT * EXCLUDE (r), CASE WHEN actual_departure IS NOT NULL AND actual_arrival IS NOT NULL THEN 'completed'
@@ -91,6 +79,31 @@ daily AS (SELECT org_id, trip_date, count(*) AS n FROM trip GROUP BY ALL),
 anchor AS (SELECT org_id, coalesce(max(trip_date) FILTER (WHERE n >= 20), max(trip_date)) AS anchor
            FROM daily GROUP BY org_id)"""
 
+_KEYS_CTE = f"""vendors AS (SELECT norm_name, vendor_id FROM ({VENDOR_DIM_SQL})),
+route_ids AS (
+  SELECT org_id, office, product_type,
+         row_number() OVER (ORDER BY org_id, office NULLS LAST, product_type NULLS LAST) AS route_id
+  FROM (SELECT DISTINCT org_id, office, product_type FROM typed)),
+driver_ids AS (
+  SELECT vendor_id, plate, row_number() OVER (ORDER BY vendor_id, plate) AS driver_id
+  FROM (SELECT DISTINCT v.vendor_id, t.plate FROM typed t JOIN vendors v ON v.norm_name = lower(t.vendor_name)
+        WHERE t.plate IS NOT NULL)),
+tripk AS (
+  SELECT t.*, r.route_id, v.vendor_id, d.driver_id FROM trip t
+  LEFT JOIN route_ids r ON r.org_id = t.org_id AND r.office IS NOT DISTINCT FROM t.office
+                       AND r.product_type IS NOT DISTINCT FROM t.product_type
+  LEFT JOIN vendors v ON v.norm_name = lower(t.vendor_name)
+  LEFT JOIN driver_ids d ON d.vendor_id = v.vendor_id AND d.plate = t.plate)"""
+
+# The de-duplicated trip fact: one row per trip id with status, passengers, delay, escort and keys.
+TRIP_FACT_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_KEYS_CTE}
+SELECT trip_id, org_id, route_id, vendor_id, driver_id, trip_date, trip_direction, status,
+       coalesce(passenger_count, 0) AS passenger_count, actual_escort, delay_minutes, actual_departure,
+       actual_arrival, scheduled_arrival, source_month
+FROM tripk
+"""
+
 # Per tenant, the latest trip date with at least 20 trips.
 DENSE_ANCHOR_SQL = f"""
 WITH {_TRIP_FACT_CTE}
@@ -113,8 +126,9 @@ rule AS (
   FROM signal_rules WHERE signal_type = 'delay_breach'),
 routes AS (
   SELECT org_id, office, product_type,
-         lower(regexp_replace(org_id || '-' || office || '-' || product_type, '[^a-zA-Z0-9]+', '-', 'g')) AS route_code
-  FROM typed GROUP BY ALL),
+         lower(regexp_replace(org_id || '-' || office || '-' || product_type, '[^a-zA-Z0-9]+', '-', 'g')) AS route_code,
+         row_number() OVER (ORDER BY org_id, office NULLS LAST, product_type NULLS LAST) AS route_id
+  FROM (SELECT DISTINCT org_id, office, product_type FROM typed)),
 timed AS (
   SELECT t.*, coalesce(r.t, 15) AS threshold FROM trip t JOIN anchor a USING (org_id) LEFT JOIN rule r USING (org_id)
   WHERE status = 'completed' AND scheduled_arrival IS NOT NULL AND actual_arrival IS NOT NULL
@@ -123,7 +137,7 @@ g AS (
   SELECT org_id, office, product_type, count(*) AS trip_count, avg(delay) AS avg_delay_minutes,
          max(delay) AS max_delay_minutes, 100.0 * count(*) FILTER (WHERE delay > threshold) / count(*) AS pct_over_threshold
   FROM timed GROUP BY org_id, office, product_type)
-SELECT g.org_id, r.route_code, trip_count, avg_delay_minutes, max_delay_minutes, pct_over_threshold,
+SELECT g.org_id, r.route_id, r.route_code, trip_count, avg_delay_minutes, max_delay_minutes, pct_over_threshold,
        CASE WHEN avg_delay_minutes >= 35 OR pct_over_threshold >= 80 THEN 'critical'
             WHEN avg_delay_minutes >= 20 OR pct_over_threshold >= 50 THEN 'high' ELSE 'medium' END AS severity
 FROM g JOIN routes r ON g.org_id = r.org_id AND g.office IS NOT DISTINCT FROM r.office
@@ -210,6 +224,7 @@ TYPED_RIDERS_CTE = f"""riders AS (
          {_int('trip_id')} AS trip_id, {_int('stwid')} AS stwid, {_txt('gender')} AS gender,
          {_epoch('actual_pickup_epoch')} AS boarding_time, {_epoch('planned_pickup_epoch')} AS planned_pickup,
          {_txt('boarding_status')} AS boarding_status, {_bool('is_no_show')} AS is_no_show,
+         {_txt('signintype')} AS signintype, {_epoch('actual_drop_epoch')} AS alighting_time,
          {_dec('planned_km', 10, 3)} AS planned_km, {_dec('traveled_km', 10, 3)} AS traveled_km,
          trip_id AS trip_id_raw, stwid AS stwid_raw
   FROM rider_feed)"""
@@ -349,26 +364,29 @@ m_gen AS (SELECT employee_id, gender FROM (SELECT employee_id, gender, row_numbe
 m_role AS (SELECT employee_id, emp_role FROM (SELECT employee_id, emp_role, row_number() OVER (
             PARTITION BY employee_id ORDER BY count(*) DESC, emp_role) AS k FROM e WHERE emp_role IS NOT NULL
             GROUP BY employee_id, emp_role) WHERE k = 1)
-SELECT employee_id, o.org_id, f.office, g.gender, ro.emp_role, false AS is_synthetic_manager
+SELECT employee_id, o.org_id, f.office, g.gender, ro.emp_role,
+       'rider-' || CAST(employee_id AS VARCHAR) || '@placeholder.invalid' AS email, false AS is_synthetic_manager
 FROM m_org o JOIN m_off f USING (employee_id) LEFT JOIN m_gen g USING (employee_id)
 LEFT JOIN m_role ro USING (employee_id)
 """
 
-# Bill lines typed as cost rows (keys, dates and rates).
+# Bill lines typed as cost rows: dates, keys and rates.
 COST_FACT_SQL = f"""
-WITH {_TRIP_FACT_CTE},
+WITH {_TRIP_FACT_CTE}, {_KEYS_CTE},
 b AS (
   SELECT business_unit AS org_id, {_int('trip_id')} AS trip_id, {_dec('trip_cost', 12, 2)} AS amount,
-         {_dec('total_trip_km', 10, 3)} AS distance_km,
+         {_dec('total_trip_km', 10, 3)} AS distance_km, lower(trim(vendor)) AS norm,
          CAST(try_strptime(trim(cycle_start), '%B %-d, %Y, %-I:%M %p') AS DATE) AS cycle_date,
-         CASE WHEN trim(slab_name) <> '' THEN slab_name END AS slab_name
+         CASE WHEN trim(slab_name) <> '' THEN slab_name END AS slab_name,
+         CASE WHEN trim(contract) <> '' THEN contract END AS contract
   FROM bill_feed)
-SELECT b.org_id, b.trip_id, coalesce(t.trip_date, b.cycle_date) AS cost_date, b.distance_km, b.amount,
+SELECT b.org_id, b.trip_id, v.vendor_id, t.route_id, coalesce(t.trip_date, b.cycle_date, current_date) AS cost_date,
+       b.distance_km, b.amount,
        CASE WHEN b.distance_km > 0.1 THEN CAST(
          (2 * CAST(b.amount * 100 AS HUGEINT) * 100000 + CAST(b.distance_km * 1000 AS HUGEINT))
          // (2 * CAST(b.distance_km * 1000 AS HUGEINT)) AS DECIMAL(20,0)) / 10000 END AS cost_per_km,
-       b.slab_name
-FROM b LEFT JOIN trip t ON t.trip_id = b.trip_id WHERE b.amount >= 0
+       b.slab_name, b.contract
+FROM b LEFT JOIN tripk t ON t.trip_id = b.trip_id LEFT JOIN vendors v ON v.norm_name = b.norm WHERE b.amount >= 0
 """
 
 # Bill lines with missing or tiny distance (low) or a negative amount (medium).
@@ -455,7 +473,8 @@ _INCIDENTS_CTE = f"""inc AS (
   SELECT business_unit AS org_id, event_id AS incident_id, event_type AS incident_type, {_int('trip_id')} AS trip_id,
          try_strptime(trim(start_time), '%B %-d, %Y, %-I:%M %p') AS occurred_at,
          CASE severity WHEN 'Sev-1' THEN 'critical' WHEN 'Sev-2' THEN 'high' WHEN 'Sev-3' THEN 'medium' END AS severity,
-         CASE WHEN state_text = 'CLOSED' THEN 'resolved' ELSE 'open' END AS status
+         CASE WHEN state_text = 'CLOSED' THEN 'resolved' ELSE 'open' END AS status,
+         {_int('stwid')} AS stwid, try_strptime(trim(acknowledge_time), '%B %-d, %Y, %-I:%M %p') AS acknowledge_time
   FROM alert_feed)"""
 
 # Open recent incidents at or above the tenant's severity threshold.
@@ -481,10 +500,18 @@ WHERE i.occurred_at IS NOT NULL AND i.occurred_at >= CAST(a.anchor - INTERVAL 7
 
 # Trip ids on more than one raw row, with their tenants.
 FLAG_TRIP_ID_COLLISIONS_SQL = f"""
-WITH {TYPED_TRIPS_CTE}
+WITH {TYPED_TRIPS_CTE},
+combos AS (
+  SELECT trip_id, org_id, count(*) AS n,
+         coalesce(org_id, '?') || '/' || coalesce(source_month, '?') || '/' || coalesce(trip_direction, '?')
+           || CASE WHEN count(*) > 1 THEN ' x' || CAST(count(*) AS VARCHAR) ELSE '' END AS label
+  FROM typed WHERE trip_id IS NOT NULL AND trip_date IS NOT NULL
+  GROUP BY trip_id, org_id, source_month, trip_direction)
 SELECT CAST(trip_id AS VARCHAR) AS source_pk, string_agg(DISTINCT org_id, ',' ORDER BY org_id) AS org_id,
-       count(*) AS occurrences, 'duplicate_row' AS issue_type, 'high' AS severity
-FROM typed WHERE trip_id IS NOT NULL AND trip_date IS NOT NULL GROUP BY trip_id HAVING count(*) > 1
+       sum(n) AS occurrences, 'duplicate_row' AS issue_type, 'high' AS severity,
+       'trip id seen on ' || CAST(sum(n) AS VARCHAR) || ' rows: ' || string_agg(label, '; ' ORDER BY label)
+         AS issue_detail
+FROM combos GROUP BY trip_id HAVING sum(n) > 1
 """
 
 # Rider, alert, bill and rating rows whose trip id matches no trip.
@@ -1144,3 +1171,101 @@ REFERENCE_SQL.update({
     "cost_opportunities": COST_OPPORTUNITIES_SQL,
     "schedule_visibility": SCHEDULE_VISIBILITY_SQL,
 })
+
+
+# One driver per (vendor, plate), homed in its busiest tenant, with modal fuel and suspension status.
+DRIVER_DIM_SQL = f"""
+WITH {TYPED_TRIPS_CTE},
+vendors AS (SELECT norm_name, vendor_id FROM ({VENDOR_DIM_SQL})),
+base AS (
+  SELECT v.vendor_id, t.org_id, t.plate, t.fuel_type,
+         coalesce(t.is_driver_nc, false) OR coalesce(t.is_cab_nc, false) AS flagged
+  FROM typed t JOIN vendors v ON v.norm_name = lower(t.vendor_name) WHERE t.plate IS NOT NULL),
+grp AS (
+  SELECT vendor_id, org_id, plate, count(*) AS trip_count, count(*) FILTER (WHERE flagged) AS nflag,
+         row_number() OVER (PARTITION BY vendor_id, plate ORDER BY count(*) DESC, org_id) AS k
+  FROM base GROUP BY vendor_id, org_id, plate),
+fuel AS (
+  SELECT vendor_id, org_id, plate, fuel_type FROM (
+    SELECT vendor_id, org_id, plate, fuel_type,
+           row_number() OVER (PARTITION BY vendor_id, org_id, plate ORDER BY count(*) DESC, fuel_type) AS k
+    FROM base WHERE fuel_type IS NOT NULL GROUP BY vendor_id, org_id, plate, fuel_type) WHERE k = 1)
+SELECT g.vendor_id, g.plate, g.org_id, f.fuel_type AS fuel_mode, g.trip_count,
+       CASE WHEN g.nflag * 2 > g.trip_count THEN 'suspended' ELSE 'active' END AS status
+FROM grp g LEFT JOIN fuel f USING (vendor_id, org_id, plate) WHERE g.k = 1
+"""
+
+# Synthetic teams of up to 20 riders per (tenant, office) plus one synthetic manager per team.
+TEAM_HIERARCHY_SQL = f"""
+WITH {_TEAMS_CTE}
+SELECT n.employee_id, n.org_id, n.office, t.team_id, -t.team_id AS line_manager_id, false AS is_synthetic_manager
+FROM numbered n JOIN team_ids t ON t.org_id = n.org_id AND t.office IS NOT DISTINCT FROM n.office
+                               AND t.team_no = n.team_no
+UNION ALL
+SELECT -team_id, org_id, office, team_id, NULL, true FROM team_ids
+"""
+
+# Rider legs: placeholders and bad dates dropped, mode and status mapped, orphan trips kept.
+COMMUTE_FACT_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {TYPED_RIDERS_CTE}, {_ROUTE_IDS_CTE}
+SELECT l.stwid AS employee_id, l.trip_id, ri.route_id, l.org_id, l.trip_date AS log_date,
+       CASE WHEN l.product_type = 'BUS' THEN 'shuttle' ELSE 'cab' END AS mode,
+       CASE WHEN l.boarding_status = 'Boarded' THEN 'completed' ELSE 'missed' END AS status, l.signintype,
+       l.boarding_time, l.alighting_time, CASE WHEN l.planned_km >= 0 THEN l.planned_km END AS planned_km,
+       CASE WHEN l.traveled_km >= 0 THEN l.traveled_km END AS traveled_km, l.is_no_show
+FROM riders l LEFT JOIN trip t ON t.trip_id = l.trip_id
+LEFT JOIN route_ids ri ON ri.org_id = t.org_id AND ri.office IS NOT DISTINCT FROM t.office
+                      AND ri.product_type IS NOT DISTINCT FROM t.product_type
+WHERE l.stwid IS NOT NULL AND l.stwid <> 0 AND l.trip_date IS NOT NULL
+"""
+
+# Safety alerts typed as incidents with mapped severity and status and the trip's route.
+INCIDENT_FACT_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_KEYS_CTE}, {_INCIDENTS_CTE}
+SELECT i.incident_id, i.org_id, i.trip_id, t.route_id, t.driver_id,
+       CASE WHEN i.stwid <> 0 THEN i.stwid END AS stwid, i.incident_type, i.severity, i.status, i.occurred_at,
+       i.acknowledge_time
+FROM inc i LEFT JOIN tripk t ON t.trip_id = i.trip_id
+WHERE i.occurred_at IS NOT NULL
+"""
+
+# CO2 per trip with a known fuel, a distance and passengers.
+EMISSION_FACT_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_KEYS_CTE}
+SELECT trip_id, org_id, route_id, trip_date AS log_date, fuel_type,
+       CASE WHEN fuel_type = 'Electric' THEN 'EV' ELSE 'ICE' END AS vehicle_type,
+       coalesce(traveled_km, planned_km) AS distance_km, passenger_count,
+       CAST(coalesce(traveled_km, planned_km)
+            * (CASE fuel_type WHEN 'Diesel' THEN 170 WHEN 'Petrol' THEN 150 ELSE 0 END) AS DECIMAL(12,2)) AS co2_grams,
+       round((CASE fuel_type WHEN 'Diesel' THEN 170 WHEN 'Petrol' THEN 150 ELSE 0 END) / passenger_count::DOUBLE, 3)
+         AS co2_per_passenger_km
+FROM tripk WHERE fuel_type IN ('Diesel', 'Petrol', 'Electric') AND coalesce(traveled_km, planned_km) IS NOT NULL
+  AND coalesce(passenger_count, 0) > 0
+"""
+
+# All-time on-time percent and mean cost per km per vendor.
+VENDOR_OBSERVED_STATS_SQL = f"""
+WITH {_TRIP_FACT_CTE},
+vd AS ({VENDOR_DIM_SQL}),
+tv AS (SELECT t.*, v.vendor_id FROM trip t JOIN vd v ON v.norm_name = lower(t.vendor_name)),
+sla AS (SELECT vendor_id, CAST(round(100.0 * count(*) FILTER (WHERE delay <= 15) / count(*), 2) AS DECIMAL(5,2)) AS pct
+        FROM tv WHERE scheduled_arrival IS NOT NULL AND actual_arrival IS NOT NULL GROUP BY vendor_id),
+rate AS (SELECT vendor_id, CAST(round(avg(cpk), 4) AS DECIMAL(12,4)) AS cost_per_km FROM (
+  SELECT v.vendor_id,
+         CASE WHEN km > 0.1 THEN CAST((2 * CAST(amount * 100 AS HUGEINT) * 100000 + CAST(km * 1000 AS HUGEINT))
+                                     // (2 * CAST(km * 1000 AS HUGEINT)) AS DECIMAL(20,0)) / 10000 END AS cpk
+  FROM (SELECT lower(trim(vendor)) AS norm, {_dec('trip_cost', 12, 2)} AS amount,
+               {_dec('total_trip_km', 10, 3)} AS km FROM bill_feed) b
+  JOIN vd v ON v.norm_name = b.norm WHERE b.amount >= 0) WHERE cpk IS NOT NULL GROUP BY vendor_id)
+SELECT v.vendor_id, v.name, v.org_id, s.pct AS sla_target_pct, r.cost_per_km
+FROM vd v LEFT JOIN sla s USING (vendor_id) LEFT JOIN rate r USING (vendor_id)
+"""
+
+REFERENCE_SQL.update({
+    "driver_dim": DRIVER_DIM_SQL,
+    "team_hierarchy": TEAM_HIERARCHY_SQL,
+    "commute_fact": COMMUTE_FACT_SQL,
+    "incident_fact": INCIDENT_FACT_SQL,
+    "emission_fact": EMISSION_FACT_SQL,
+    "vendor_observed_stats": VENDOR_OBSERVED_STATS_SQL,
+})
