@@ -1269,3 +1269,121 @@ REFERENCE_SQL.update({
     "emission_fact": EMISSION_FACT_SQL,
     "vendor_observed_stats": VENDOR_OBSERVED_STATS_SQL,
 })
+
+
+# Every trip export row typed; bad values become NULL.
+TYPE_TRIP_FEED_SQL = f"""
+SELECT business_unit AS org_id, {_txt('office')} AS office, {_txt('product_type')} AS product_type,
+       {_int('trip_id')} AS trip_id, CAST(try_strptime(trim(trip_date), {_LONG_DATE}) AS DATE) AS trip_date,
+       {_txt('trip_direction')} AS trip_direction, {_txt('vendor_id')} AS vendor_name,
+       {_epoch('planned_start_epoch')} AS scheduled_departure, {_epoch('planned_end_epoch')} AS scheduled_arrival,
+       {_epoch('actual_start_epoch')} AS actual_departure, {_epoch('actual_end_epoch')} AS actual_arrival,
+       {_dec('planned_km', 10, 3)} AS planned_km, {_dec('traveled_km', 10, 3)} AS traveled_km,
+       {_dec('delay_minutes', 10, 2)} AS delay_minutes, {_bool('actual_escort')} AS actual_escort,
+       {_bool('is_driver_nc')} AS is_driver_nc, {_bool('is_cab_nc')} AS is_cab_nc,
+       {_int('actualemployee_cnt', 'INTEGER')} AS passenger_count, {_txt('source_month')} AS source_month
+FROM trip_feed
+"""
+
+# Every rider-leg export row typed; bad values become NULL.
+TYPE_RIDER_FEED_SQL = f"""
+SELECT business_unit AS org_id, {_txt('office')} AS office, {_txt('product_type')} AS product_type,
+       CASE WHEN regexp_matches(trim(trip_date), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+            THEN TRY_CAST(trim(trip_date) AS DATE) END AS trip_date,
+       {_int('trip_id')} AS trip_id, {_int('stwid')} AS stwid, {_epoch('planned_pickup_epoch')} AS planned_pickup,
+       {_epoch('planned_drop_epoch')} AS planned_drop, {_epoch('actual_pickup_epoch')} AS actual_pickup,
+       {_epoch('actual_drop_epoch')} AS actual_drop, {_dec('planned_km', 10, 3)} AS planned_km,
+       {_dec('traveled_km', 10, 3)} AS traveled_km, {_txt('signintype')} AS signintype, {_txt('gender')} AS gender,
+       {_txt('emp_role')} AS emp_role, {_txt('boarding_status')} AS boarding_status, {_bool('is_no_show')} AS is_no_show
+FROM rider_feed
+"""
+
+# Rider ratings typed; riders that are not known employees become NULL.
+FEEDBACK_FACT_SQL = f"""
+WITH emps AS (SELECT DISTINCT {_int('stwid')} AS id FROM rider_feed),
+known AS (SELECT id FROM emps WHERE id IS NOT NULL AND id <> 0)
+SELECT business_unit AS org_id, {_int('trip_id')} AS trip_id,
+       CASE WHEN {_int('stwid')} IN (SELECT id FROM known) THEN {_int('stwid')} END AS employee_id,
+       {_txt('trip_type')} AS trip_type, try_strptime(trim(trip_date), '%B %-d, %Y, %-I:%M %p') AS trip_date,
+       {_int('route_rating', 'SMALLINT')} AS route_rating, {_int('driver_rating', 'SMALLINT')} AS driver_rating,
+       {_int('cab_rating', 'SMALLINT')} AS cab_rating, {_int('safety_rating', 'SMALLINT')} AS safety_rating,
+       {_int('marshal_rating', 'SMALLINT')} AS marshal_rating,
+       try_strptime(trim(creation_time), '%B %-d, %Y, %-I:%M %p') AS creation_time
+FROM rating_feed
+"""
+
+# Windowed trips arriving more than a day from midnight of their trip date.
+FLAG_IMPLAUSIBLE_TIMES_SQL = f"""
+WITH {_TRIP_FACT_CTE}
+SELECT t.org_id, CAST(t.trip_id AS VARCHAR) AS source_pk, 'malformed_timestamp' AS issue_type, 'medium' AS severity
+FROM trip t JOIN anchor a USING (org_id)
+WHERE t.trip_date >= a.anchor - INTERVAL 7 DAY
+  AND (abs(epoch_us(t.scheduled_arrival) - epoch_us(CAST(t.trip_date AS TIMESTAMP))) > 86400000000
+       OR abs(epoch_us(t.actual_arrival) - epoch_us(CAST(t.trip_date AS TIMESTAMP))) > 86400000000)
+"""
+
+# Route-days in the detector window with more than one completed trip.
+FLAG_DUPLICATE_ROUTE_DAYS_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_KEYS_CTE}
+SELECT t.org_id, t.route_id, t.trip_date, count(*) AS trip_count,
+       string_agg(CAST(t.trip_id AS VARCHAR), ',' ORDER BY t.trip_id) AS source_pk,
+       'duplicate_row' AS issue_type, 'low' AS severity
+FROM tripk t JOIN anchor a USING (org_id)
+WHERE t.trip_date >= a.anchor - INTERVAL 7 DAY AND t.status = 'completed' AND t.route_id IS NOT NULL
+GROUP BY t.org_id, t.route_id, t.trip_date HAVING count(*) > 1
+"""
+
+# Windowed trips whose passenger count is below 0 or above 100.
+FLAG_PASSENGER_RANGE_SQL = f"""
+WITH {_TRIP_FACT_CTE}
+SELECT t.org_id, CAST(t.trip_id AS VARCHAR) AS source_pk, coalesce(t.passenger_count, 0) AS passenger_count,
+       'out_of_range_value' AS issue_type, 'low' AS severity
+FROM trip t JOIN anchor a USING (org_id)
+WHERE t.trip_date >= a.anchor - INTERVAL 7 DAY AND (coalesce(t.passenger_count, 0) < 0 OR t.passenger_count > 100)
+"""
+
+# Per tenant: trip anchor, detector start and the 7-day KPI windows.
+ANALYSIS_WINDOWS_SQL = f"""
+WITH {_TRIP_FACT_CTE}
+SELECT org_id, anchor,
+       CAST(anchor - INTERVAL 7 DAY AS TIMESTAMP) + INTERVAL 86399999999 MICROSECOND AS detector_start,
+       CAST(anchor - INTERVAL 7 DAY AS DATE) AS kpi_since, anchor AS kpi_until,
+       CAST(anchor - INTERVAL 14 DAY AS DATE) AS prev_since
+FROM anchor
+"""
+
+# Vendors whose recent cost per km diverges from their stored rate or from peer vendors.
+COST_DIVERGENCE_SQL = f"""
+WITH c AS (SELECT * FROM ({COST_FACT_SQL})),
+stored AS (SELECT vendor_id, cost_per_km::DOUBLE AS stored FROM ({VENDOR_OBSERVED_STATS_SQL})),
+{_TRIP_FACT_CTE},
+d AS ({_rule('cost_divergence', 'divergence_pct', 0.20, 'd')}),
+per AS (
+  SELECT c.org_id, c.vendor_id, count(*) AS sample_count, avg(c.cost_per_km::DOUBLE) AS observed_cost_per_km
+  FROM c JOIN anchor a USING (org_id)
+  WHERE c.cost_date >= a.anchor - INTERVAL 7 DAY AND c.cost_per_km IS NOT NULL AND c.vendor_id IS NOT NULL
+  GROUP BY c.org_id, c.vendor_id HAVING count(*) >= 3),
+peers AS (
+  SELECT *, (sum(observed_cost_per_km) OVER (PARTITION BY org_id) - observed_cost_per_km)
+            / nullif(count(*) OVER (PARTITION BY org_id) - 1, 0) AS peer FROM per),
+gaps AS (
+  SELECT p.*, s.stored,
+         CASE WHEN s.stored <> 0 THEN abs(observed_cost_per_km - s.stored) / s.stored END AS gap_stored,
+         CASE WHEN p.peer <> 0 THEN abs(observed_cost_per_km - p.peer) / p.peer END AS gap_peer
+  FROM peers p LEFT JOIN stored s USING (vendor_id))
+SELECT g.org_id, g.vendor_id, g.sample_count, g.observed_cost_per_km, g.gap_stored, g.gap_peer,
+       CASE WHEN greatest(g.gap_stored, g.gap_peer) >= 0.5 THEN 'critical'
+            WHEN greatest(g.gap_stored, g.gap_peer) >= 0.3 THEN 'high' ELSE 'medium' END AS severity
+FROM gaps g JOIN d USING (org_id) WHERE greatest(g.gap_stored, g.gap_peer) >= d.d
+"""
+
+REFERENCE_SQL.update({
+    "type_trip_feed": TYPE_TRIP_FEED_SQL,
+    "type_rider_feed": TYPE_RIDER_FEED_SQL,
+    "feedback_fact": FEEDBACK_FACT_SQL,
+    "flag_implausible_times": FLAG_IMPLAUSIBLE_TIMES_SQL,
+    "flag_duplicate_route_days": FLAG_DUPLICATE_ROUTE_DAYS_SQL,
+    "flag_passenger_range": FLAG_PASSENGER_RANGE_SQL,
+    "analysis_windows": ANALYSIS_WINDOWS_SQL,
+    "cost_divergence": COST_DIVERGENCE_SQL,
+})
