@@ -24,20 +24,24 @@ def _fingerprint(data_dir: str) -> tuple:
     return (os.path.realpath(data_dir), tuple(entries))
 
 
-def open_analytics(spark: SparkSession, data_dir: str, materialize: bool = True) -> Analytics:
+def open_analytics(spark: SparkSession, data_dir: str, materialize: bool = True,
+                   warehouse_root: str | None = None) -> Analytics:
     """The warehouse of ``data_dir`` with detection inputs, loaded once per session.
 
     With ``materialize`` the core tables are written to a fresh folder under
     the session's shared work dir and every later query of this session reads
     them from there, so the typing, de-duplication and dimension joins run
-    once instead of once per query, and query plans stay shallow.
+    once instead of once per query, and query plans stay shallow.  With
+    ``warehouse_root`` the tables written by an earlier session are reused.
     """
-    key = (spark.sparkContext.applicationId, _fingerprint(data_dir), materialize)
+    key = (spark.sparkContext.applicationId, _fingerprint(data_dir), materialize, warehouse_root)
     with _LOCK:
         found = _OPENED.get(key)
         if found is None:
             found = Analytics.from_parquet(spark, data_dir)
-            if materialize:
+            if warehouse_root is not None:
+                found.attach(warehouse_root)
+            elif materialize:
                 found.materialize()
             _OPENED[key] = found
         return found

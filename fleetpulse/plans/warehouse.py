@@ -166,6 +166,14 @@ class Warehouse:
                 self.__dict__.update(written)
         return root
 
+    def attach(self, root: str) -> "Warehouse":
+        """Serve the core tables from a folder written earlier by :meth:`materialize`."""
+        self.root = root
+        for level in self.materialized_levels():
+            for name in level:
+                self.__dict__[name] = self.spark.read.parquet(f"{root}/{name}")
+        return self
+
     def _write(self, root: str, name: str, df: DataFrame) -> DataFrame:
         started = time.time()
         path = f"{root}/{name}"

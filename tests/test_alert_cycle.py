@@ -26,3 +26,11 @@ def test_cycle_reruns_create_no_duplicate_notification(spark, data_root):
     assert after_second.select("org_id", "thread_id").distinct().count() == after_second.count()
     new_threads = after_second.join(after_first, ["org_id", "thread_id"], "left_anti")
     assert new_threads.join(first.select("org_id", "thread_id"), ["org_id", "thread_id"], "left_semi").count() == 0
+
+
+def test_reopen_written_warehouse(spark, data_root):
+    from fleetpulse.plans.open import open_analytics as reopen
+    first = reopen(spark, os.path.join(data_root, "sf0.001"))
+    again = reopen(spark, os.path.join(data_root, "sf0.001"), warehouse_root=first.root)
+    assert again.trip.count() == first.trip.count()
+    assert again.delay_breach.count() == first.delay_breach.count()
