@@ -1387,3 +1387,80 @@ REFERENCE_SQL.update({
     "analysis_windows": ANALYSIS_WINDOWS_SQL,
     "cost_divergence": COST_DIVERGENCE_SQL,
 })
+
+
+# Per tenant and persona, the first 50 sorted values a user may scope alerts to.
+SCOPE_OPTIONS_SQL = f"""
+WITH vd AS ({VENDOR_DIM_SQL}), rd AS ({ROUTE_DIM_SQL}), th AS ({TEAM_HIERARCHY_SQL}),
+vals AS (
+  SELECT DISTINCT * FROM (
+    SELECT org_id, 'transport_manager' AS persona, 'vendor' AS kind, name AS value FROM vd
+    UNION ALL SELECT org_id, 'transport_manager', 'route', route_code FROM rd
+    UNION ALL SELECT org_id, 'line_manager', 'team', CAST(team_id AS VARCHAR) FROM th WHERE is_synthetic_manager
+    UNION ALL SELECT org_id, 'transport_head', 'vendor', name FROM vd) WHERE value IS NOT NULL)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY org_id, persona, kind ORDER BY value) AS INTEGER) AS rank FROM vals)
+WHERE rank <= 50
+"""
+
+# Unescorted or critical panic incidents of the latest week with acknowledgement timing.
+ACTIVE_PANIC_ALERTS_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_INCIDENTS_CTE}
+SELECT i.org_id, i.incident_id, i.incident_type, i.occurred_at, 'critical' AS severity,
+       CASE WHEN i.acknowledge_time IS NOT NULL
+            THEN CAST(floor((epoch_us(i.acknowledge_time) - epoch_us(i.occurred_at)) / 1000000) AS BIGINT) END
+         AS ack_seconds,
+       CASE WHEN i.acknowledge_time IS NULL
+            THEN CAST(floor((epoch_us(CAST({_NOTICE_CLOCK} AS TIMESTAMP)) - epoch_us(i.occurred_at)) / 60000000)
+                      AS BIGINT) END AS minutes_unacknowledged
+FROM inc i JOIN anchor a USING (org_id)
+WHERE i.occurred_at >= CAST(a.anchor - INTERVAL 7 DAY AS TIMESTAMP) + INTERVAL 86399999999 MICROSECOND
+  AND i.status = 'open'
+  AND (i.severity = 'critical' OR i.incident_type IN ('PANIC_MOBILE', 'PANIC_DEVICE', 'PANIC_FIXED_DEVICE',
+                                                     'WOMAN_TRAVELLING_ALONE'))
+"""
+
+# Completed windowed trips without arrival, employees without email and every driver (no license data).
+FLAG_REQUIRED_FIELDS_SQL = f"""
+WITH {_TRIP_FACT_CTE}, {_KEYS_CTE}, dd AS ({DRIVER_DIM_SQL})
+SELECT t.org_id, 'trip' AS source_table, CAST(t.trip_id AS VARCHAR) AS source_pk,
+       'null_required_field' AS issue_type, 'medium' AS severity
+FROM trip t JOIN anchor a USING (org_id)
+WHERE t.trip_date >= a.anchor - INTERVAL 7 DAY AND t.status = 'completed' AND t.actual_arrival IS NULL
+UNION ALL
+SELECT dd.org_id, 'driver', CAST(d.driver_id AS VARCHAR), 'null_required_field', 'medium'
+FROM dd JOIN driver_ids d USING (vendor_id, plate)
+"""
+
+# Benchmark rows after a load: defaults for loaded tenants, other tenants' rows unchanged.
+DEFAULT_TARGETS_SQL = f"""
+WITH {_TRIP_FACT_CTE}
+SELECT org_id, metric_name, target_value, threshold_value, effective_from FROM metric_targets
+WHERE org_id NOT IN (SELECT org_id FROM anchor)
+UNION ALL
+SELECT a.org_id, d.metric_name, CAST(d.t AS DECIMAL(10,3)), CAST(d.h AS DECIMAL(10,3)), current_date
+FROM anchor a, (VALUES ('cost_efficiency_inr_per_passenger_km', 15, 18), ('sla_timeliness_pct', 95, 92),
+                       ('carbon_gco2_per_passenger_km', 82, 82)) d(metric_name, t, h)
+"""
+
+# Overdue open notifications copied one persona up.
+ESCALATE_OVERDUE_SQL = f"""
+WITH n AS (
+  SELECT n.*, CASE n.severity WHEN 'critical' THEN coalesce(s.escalation_after_hours_critical, 1.0)
+                              WHEN 'warning' THEN coalesce(s.escalation_after_hours_high, 4.0) END AS hrs,
+         CASE n.persona WHEN 'line_manager' THEN 'transport_manager' WHEN 'transport_manager' THEN 'transport_head' END
+           AS up
+  FROM notices n LEFT JOIN gate_settings s USING (org_id))
+SELECT id AS source_id, org_id, up AS persona, scope, severity,
+       up || ':' || scope || ':escalated-' || CAST(id AS VARCHAR) AS thread_id, 'open' AS status
+FROM n WHERE status = 'open' AND escalated_at IS NULL AND hrs IS NOT NULL AND up IS NOT NULL
+  AND epoch_us(created_at) < epoch_us({_NOTICE_CLOCK}) - CAST(hrs * 3600000000 AS BIGINT)
+"""
+
+REFERENCE_SQL.update({
+    "scope_options": SCOPE_OPTIONS_SQL,
+    "active_panic_alerts": ACTIVE_PANIC_ALERTS_SQL,
+    "flag_required_fields": FLAG_REQUIRED_FIELDS_SQL,
+    "default_targets": DEFAULT_TARGETS_SQL,
+    "escalate_overdue": ESCALATE_OVERDUE_SQL,
+})
