@@ -1464,3 +1464,60 @@ REFERENCE_SQL.update({
     "default_targets": DEFAULT_TARGETS_SQL,
     "escalate_overdue": ESCALATE_OVERDUE_SQL,
 })
+
+
+_LEAK_CTE = f"""c AS (SELECT * FROM ({COST_FACT_SQL})),
+{_TRIP_FACT_CTE},
+vd AS ({VENDOR_DIM_SQL}),
+cd AS (SELECT org_id, cost_date, count(*) AS n FROM c GROUP BY ALL),
+canc AS (SELECT org_id, coalesce(max(cost_date) FILTER (WHERE n >= 20), max(cost_date)) AS a FROM cd GROUP BY ALL),
+win AS (
+  SELECT c.*, t.traveled_km::DOUBLE AS km FROM c JOIN canc USING (org_id) JOIN trip t ON t.trip_id = c.trip_id
+  WHERE c.cost_date > canc.a - INTERVAL 186 DAY AND c.cost_date <= canc.a),
+lbills AS (SELECT * FROM win WHERE slab_name IS NOT NULL AND amount IS NOT NULL AND km > 0),
+lmed AS (SELECT org_id, slab_name, quantile_cont(km, 0.5) AS median_km FROM lbills GROUP BY ALL HAVING count(*) >= 30),
+lbands AS (
+  SELECT *, coalesce((lag(median_km) OVER w + median_km) / 2, 0.0) AS lo_km,
+         coalesce((lead(median_km) OVER w + median_km) / 2, median_km * 2 + 1000) AS hi_km
+  FROM lmed WINDOW w AS (PARTITION BY org_id ORDER BY median_km, slab_name)),
+lpriced AS (
+  SELECT n.*, (SELECT CASE WHEN count(*) >= 30 THEN avg(b.amount::DOUBLE) END FROM lbills b
+               WHERE b.org_id = n.org_id AND b.slab_name = n.slab_name AND b.km >= n.lo_km AND b.km < n.hi_km) AS exp
+  FROM lbands n),
+over AS (
+  SELECT b.org_id, date_trunc('month', b.cost_date)::DATE AS month, coalesce(vd.name, 'Unattributed') AS vendor,
+         greatest(b.amount::DOUBLE - p.exp, 0.0) AS overbilled
+  FROM lbills b JOIN lpriced p ON p.org_id = b.org_id AND b.km >= p.lo_km AND b.km < p.hi_km
+  LEFT JOIN vd ON vd.vendor_id = b.vendor_id
+  WHERE p.exp IS NOT NULL AND b.slab_name <> p.slab_name),
+totals AS (SELECT org_id, vendor, sum(overbilled) AS total FROM over GROUP BY ALL)"""
+
+# Monthly overbilling over about six months: the top four vendors zero-filled, the rest grouped.
+BILLING_LEAKAGE_BY_MONTH_SQL = f"""
+WITH {_LEAK_CTE},
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY org_id ORDER BY total DESC, vendor) AS k
+                       FROM totals WHERE total > 0) WHERE k <= 4),
+months AS (SELECT DISTINCT org_id, date_trunc('month', cost_date)::DATE AS month FROM win),
+monthly AS (SELECT org_id, month, vendor, sum(overbilled) AS amt FROM over GROUP BY ALL)
+SELECT m.org_id, m.month, t.vendor, round(coalesce(mo.amt, 0.0), 2) AS overbilled
+FROM months m JOIN top t USING (org_id) LEFT JOIN monthly mo USING (org_id, month, vendor)
+UNION ALL
+SELECT mo.org_id, mo.month, 'Other vendors', round(sum(mo.amt), 2)
+FROM monthly mo WHERE NOT EXISTS (SELECT 1 FROM top t WHERE t.org_id = mo.org_id AND t.vendor = mo.vendor)
+GROUP BY mo.org_id, mo.month HAVING sum(mo.amt) > 0.01
+"""
+
+# Top three vendors by overbilling in the leakage window with their share of the tenant's total.
+BILLING_CONTRIBUTORS_SQL = f"""
+WITH {_LEAK_CTE},
+ranked AS (SELECT *, sum(total) OVER (PARTITION BY org_id) AS org_total,
+                  row_number() OVER (PARTITION BY org_id ORDER BY total DESC, vendor) AS k FROM totals)
+SELECT org_id, vendor, round(total, 2) AS amount, round(100.0 * total / org_total, 1) AS share_pct,
+       CAST(k AS INTEGER) AS rank
+FROM ranked WHERE total > 0 AND k <= 3
+"""
+
+REFERENCE_SQL.update({
+    "billing_leakage_by_month": BILLING_LEAKAGE_BY_MONTH_SQL,
+    "billing_contributors": BILLING_CONTRIBUTORS_SQL,
+})
