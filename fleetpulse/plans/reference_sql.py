@@ -1521,3 +1521,68 @@ REFERENCE_SQL.update({
     "billing_leakage_by_month": BILLING_LEAKAGE_BY_MONTH_SQL,
     "billing_contributors": BILLING_CONTRIBUTORS_SQL,
 })
+
+
+# The twelve standard per-tenant totals.
+ENTITY_TOTALS_SQL = f"""
+WITH {_TRIP_FACT_CTE},
+att AS ({ATTENDANCE_FACT_SQL}),
+cf AS ({COST_FACT_SQL}),
+ef AS ({EMISSION_FACT_SQL}),
+fb AS ({FEEDBACK_FACT_SQL}),
+inc AS ({INCIDENT_FACT_SQL}),
+vd AS ({VENDOR_DIM_SQL}),
+cm AS ({COMMUTE_FACT_SQL}),
+rd AS ({ROUTE_DIM_SQL}),
+ed AS ({EMPLOYEE_DIM_SQL}),
+dd AS ({DRIVER_DIM_SQL}),
+th AS ({TEAM_HIERARCHY_SQL}),
+vals AS (
+  SELECT org_id, 'avg_delay_minutes' AS metric, avg(delay) AS value FROM trip
+  WHERE status = 'completed' AND scheduled_arrival IS NOT NULL AND actual_arrival IS NOT NULL GROUP BY org_id
+  UNION ALL SELECT org_id, 'total_cost', sum(amount)::DOUBLE FROM cf GROUP BY org_id
+  UNION ALL SELECT org_id, 'total_co2_kg', sum(co2_grams)::DOUBLE / 1000 FROM ef GROUP BY org_id
+  UNION ALL SELECT org_id, 'avg_driver_rating', avg(driver_rating) FROM fb GROUP BY org_id
+  UNION ALL SELECT org_id, 'incidents', count(*) FROM inc GROUP BY org_id
+  UNION ALL SELECT org_id, 'vendors', count(*) FROM vd GROUP BY org_id
+  UNION ALL SELECT org_id, 'no_shows', count(*) FILTER (WHERE is_no_show) FROM cm GROUP BY org_id
+  UNION ALL SELECT org_id, 'late_marks', count(*) FILTER (WHERE status = 'late') FROM att GROUP BY org_id
+  UNION ALL SELECT org_id, 'routes', count(*) FROM rd GROUP BY org_id
+  UNION ALL SELECT org_id, 'employees', count(*) FROM ed GROUP BY org_id
+  UNION ALL SELECT org_id, 'drivers', count(*) FROM dd GROUP BY org_id
+  UNION ALL SELECT org_id, 'teams', count(*) FROM th WHERE is_synthetic_manager GROUP BY org_id),
+orgs AS (SELECT DISTINCT org_id FROM vals WHERE org_id IS NOT NULL),
+metrics AS (SELECT * FROM (VALUES ('avg_delay_minutes'), ('total_cost'), ('total_co2_kg'), ('avg_driver_rating'),
+                                  ('incidents'), ('vendors'), ('no_shows'), ('late_marks'), ('routes'), ('employees'),
+                                  ('drivers'), ('teams')) m(metric))
+SELECT o.org_id, m.metric,
+       CASE WHEN m.metric IN ('avg_delay_minutes', 'avg_driver_rating') THEN v.value
+            ELSE coalesce(v.value, 0.0) END AS value
+FROM orgs o, metrics m LEFT JOIN vals v ON v.org_id = o.org_id AND v.metric = m.metric
+"""
+
+# Cost and carbon signal values compared with the tenant's latest benchmark.
+BENCHMARK_VERDICT_SQL = f"""
+WITH cdv AS ({COST_DIVERGENCE_SQL}), eot AS ({EMISSIONS_OVER_TARGET_SQL}),
+vals AS (
+  SELECT org_id, 'cost_divergence' AS signal_type, vendor_id AS entity_id, observed_cost_per_km AS value,
+         'cost_efficiency_inr_per_passenger_km' AS metric_name FROM cdv
+  UNION ALL
+  SELECT org_id, 'emissions_over_target', route_id, avg_co2_per_passenger_km, 'carbon_gco2_per_passenger_km' FROM eot),
+lb AS (SELECT org_id, metric_name, target_value::DOUBLE AS target, threshold_value::DOUBLE AS threshold FROM (
+         SELECT *, row_number() OVER (PARTITION BY org_id, metric_name ORDER BY effective_from DESC, id DESC) AS k
+         FROM metric_targets) WHERE k = 1),
+j AS (SELECT v.*, lb.target, CASE WHEN lb.threshold IS NULL OR lb.threshold = lb.target THEN abs(lb.target) * 0.05
+                                  ELSE abs(lb.threshold - lb.target) END AS tol
+      FROM vals v LEFT JOIN lb USING (org_id, metric_name))
+SELECT org_id, signal_type, entity_id, value, target,
+       CASE WHEN target IS NULL THEN NULL WHEN value > target + tol THEN 'above_target'
+            WHEN value < target - tol THEN 'below_target' ELSE 'within_range' END AS verdict,
+       100.0 * (value - target) / target AS gap_pct
+FROM j
+"""
+
+REFERENCE_SQL.update({
+    "entity_totals": ENTITY_TOTALS_SQL,
+    "benchmark_verdict": BENCHMARK_VERDICT_SQL,
+})
