@@ -1586,3 +1586,133 @@ REFERENCE_SQL.update({
     "entity_totals": ENTITY_TOTALS_SQL,
     "benchmark_verdict": BENCHMARK_VERDICT_SQL,
 })
+
+
+# The load-time ledger: every flag raised on the five raw feeds.
+REPLACE_QUALITY_FLAGS_SQL = f"""
+SELECT * FROM ({FLAG_UNPARSEABLE_TRIPS_SQL})
+UNION ALL SELECT org_id, 'ride_data_trip', source_pk, issue_type, severity FROM ({FLAG_TRIP_ID_COLLISIONS_SQL})
+UNION ALL SELECT * FROM ({FLAG_NEGATIVE_DISTANCE_SQL})
+UNION ALL SELECT * FROM ({FLAG_ORPHANS_SQL})
+UNION ALL SELECT * FROM ({FLAG_DIRTY_SEVERITY_SQL})
+UNION ALL SELECT * FROM ({FLAG_BILL_RANGES_SQL})
+"""
+
+# Row counts of the twelve warehouse tables and flag counts per source feed and issue type.
+LOAD_AUDIT_SQL = f"""
+SELECT 'table' AS kind, 'vendor' AS name, CAST(NULL AS VARCHAR) AS issue_type, count(*) AS row_count
+FROM ({VENDOR_DIM_SQL})
+UNION ALL SELECT 'table', 'route', NULL, count(*) FROM ({ROUTE_DIM_SQL})
+UNION ALL SELECT 'table', 'driver', NULL, count(*) FROM ({DRIVER_DIM_SQL})
+UNION ALL SELECT 'table', 'team', NULL, count(*) FROM ({TEAM_HIERARCHY_SQL}) WHERE is_synthetic_manager
+UNION ALL SELECT 'table', 'employee', NULL, count(*) FROM ({TEAM_HIERARCHY_SQL})
+UNION ALL SELECT 'table', 'trip', NULL, count(*) FROM ({TRIP_FACT_SQL})
+UNION ALL SELECT 'table', 'commute', NULL, count(*) FROM ({COMMUTE_FACT_SQL})
+UNION ALL SELECT 'table', 'attendance', NULL, count(*) FROM ({ATTENDANCE_FACT_SQL})
+UNION ALL SELECT 'table', 'incident', NULL, count(*) FROM ({INCIDENT_FACT_SQL})
+UNION ALL SELECT 'table', 'cost', NULL, count(*) FROM ({COST_FACT_SQL})
+UNION ALL SELECT 'table', 'emission', NULL, count(*) FROM ({EMISSION_FACT_SQL})
+UNION ALL SELECT 'table', 'feedback', NULL, count(*) FROM ({FEEDBACK_FACT_SQL})
+UNION ALL SELECT 'flags', source_table, issue_type, count(*) FROM ({REPLACE_QUALITY_FLAGS_SQL}) GROUP BY ALL
+"""
+
+# The runtime checks of the latest window, tagged with the default run id.
+RUNTIME_QUALITY_SCAN_SQL = f"""
+SELECT 'latest-window' AS run_id, * FROM (
+  SELECT * FROM ({FLAG_REQUIRED_FIELDS_SQL})
+  UNION ALL SELECT org_id, 'trip', source_pk, issue_type, severity FROM ({FLAG_IMPLAUSIBLE_TIMES_SQL})
+  UNION ALL SELECT org_id, 'trip', source_pk, issue_type, severity FROM ({FLAG_DUPLICATE_ROUTE_DAYS_SQL})
+  UNION ALL SELECT org_id, 'trip', source_pk, issue_type, severity FROM ({FLAG_PASSENGER_RANGE_SQL}))
+"""
+
+REFERENCE_SQL.update({
+    "replace_quality_flags": REPLACE_QUALITY_FLAGS_SQL,
+    "load_audit": LOAD_AUDIT_SQL,
+    "runtime_quality_scan": RUNTIME_QUALITY_SCAN_SQL,
+})
+
+
+# Every detector's findings routed to personas with scope and thread key.
+ROUTE_SIGNALS_SQL = f"""
+WITH vd AS ({VENDOR_DIM_SQL}), rd AS ({ROUTE_DIM_SQL}),
+sig AS (
+  SELECT org_id, 'delay_breach' AS signal_type, 'route' AS entity_type, CAST(route_id AS VARCHAR) AS entity_id,
+         NULL AS variant, severity, route_code, NULL AS vendor_name, NULL AS team_id FROM ({DELAY_BREACH_SQL})
+  UNION ALL SELECT org_id, 'incident', 'incident', incident_id, NULL, severity, route_code, NULL, NULL
+  FROM ({OPEN_INCIDENTS_SQL})
+  UNION ALL SELECT c.org_id, 'cost_divergence', 'vendor', CAST(c.vendor_id AS VARCHAR), NULL, c.severity, NULL, vd.name,
+                   NULL FROM ({COST_DIVERGENCE_SQL}) c LEFT JOIN vd USING (vendor_id)
+  UNION ALL SELECT e.org_id, 'emissions_over_target', 'route', CAST(e.route_id AS VARCHAR), NULL, e.severity,
+                   rd.route_code, NULL, NULL FROM ({EMISSIONS_OVER_TARGET_SQL}) e LEFT JOIN rd USING (route_id)
+  UNION ALL SELECT org_id, signal_type, 'employee', CAST(employee_id AS VARCHAR), NULL, severity, NULL, NULL, team_id
+  FROM ({ATTENDANCE_CORRELATION_SQL})
+  UNION ALL SELECT org_id, 'escort_compliance_violation', 'trip', CAST(trip_id AS VARCHAR), NULL, severity, NULL, NULL,
+                   NULL FROM ({ESCORT_VIOLATIONS_SQL})
+  UNION ALL SELECT org_id, 'escort_compliance_violation', 'incident', incident_id, NULL, severity, NULL, NULL, NULL
+  FROM ({ACTIVE_PANIC_ALERTS_SQL})
+  UNION ALL SELECT b.org_id, 'billing_discrepancy', 'vendor', CAST(b.vendor_id AS VARCHAR), NULL, b.severity, NULL,
+                   vd.name, NULL FROM ({BILLING_DISCREPANCY_SQL}) b LEFT JOIN vd USING (vendor_id)
+  UNION ALL SELECT p.org_id, 'performance_variability', CASE WHEN p.kind = 'cost' THEN 'vendor' ELSE 'route' END,
+                   CAST(p.entity_id AS VARCHAR), p.kind, p.severity,
+                   CASE WHEN p.kind <> 'cost' THEN rd.route_code END, CASE WHEN p.kind = 'cost' THEN vd.name END, NULL
+  FROM ({PERFORMANCE_VARIABILITY_SQL}) p LEFT JOIN rd ON rd.route_id = p.entity_id
+  LEFT JOIN vd ON vd.vendor_id = p.entity_id),
+personas AS (
+  SELECT * FROM (VALUES ('delay_breach', 'transport_manager'), ('incident', 'transport_manager'),
+                        ('escort_compliance_violation', 'transport_manager'),
+                        ('performance_variability', 'transport_manager'), ('emissions_over_target', 'transport_head'),
+                        ('billing_discrepancy', 'transport_head'), ('cost_divergence', 'transport_manager'),
+                        ('cost_divergence', 'transport_head'),
+                        ('attendance_correlated_with_transport', 'line_manager'),
+                        ('attendance_unrelated_late', 'line_manager')) p(signal_type, persona)),
+routed AS (
+  SELECT s.*, p.persona,
+         coalesce('route:' || s.route_code, 'vendor:' || s.vendor_name, 'team:' || CAST(s.team_id AS VARCHAR),
+                  s.entity_type || ':' || s.entity_id) AS scope
+  FROM sig s JOIN personas p USING (signal_type))
+SELECT org_id, persona, signal_type, entity_id, variant, scope,
+       persona || ':' || scope || ':' || signal_type || '-' || entity_id AS thread_id, severity
+FROM routed
+"""
+
+# Routed signals whose tenant and thread never had a notification.
+NEW_SIGNALS_SQL = f"""
+SELECT * FROM ({ROUTE_SIGNALS_SQL}) r
+WHERE NOT EXISTS (SELECT 1 FROM notices n WHERE n.org_id = r.org_id AND n.thread_id = r.thread_id)
+"""
+
+# Typed change events from parseable insert notifications.
+STREAM_CHANGE_EVENTS_SQL = """
+SELECT event_seq, json_extract_string(payload, '$.event') AS event, json_extract_string(payload, '$.table') AS table_name,
+       json_extract_string(payload, '$.id') AS entity_id, received_at
+FROM change_events
+WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+  AND json_extract_string(payload, '$.event') IS NOT NULL
+  AND json_extract_string(payload, '$.table') IN ('trip', 'incident', 'cost', 'emission')
+  AND json_extract_string(payload, '$.id') IS NOT NULL
+"""
+
+# Per-persona notification events, each once.
+STREAM_ALERT_FEED_SQL = """
+SELECT id AS notice_id,
+       CASE WHEN thread_id LIKE '%:incident-%' OR thread_id LIKE '%:escort_compliance_violation-%'
+            THEN 'needs_intervention' ELSE 'created' END AS event,
+       org_id, persona, created_at AS event_time
+FROM notices
+WHERE thread_id LIKE '%:incident-%' OR thread_id LIKE '%:escort_compliance_violation-%' OR scheduled_for IS NULL
+UNION ALL
+SELECT v.notice_id, v.event, n.org_id, n.persona, v.acted_at
+FROM (SELECT notice_id, CASE verdict WHEN 'approve' THEN 'dispatched' ELSE 'rejected' END AS event,
+             arg_min(acted_at, (acted_at, verdict_id)) AS acted_at
+      FROM notice_verdicts WHERE verdict IN ('approve', 'reject') GROUP BY notice_id, verdict) v
+JOIN notices n ON n.id = v.notice_id
+"""
+
+REFERENCE_SQL.update({
+    "route_signals": ROUTE_SIGNALS_SQL,
+    "new_signals": NEW_SIGNALS_SQL,
+})
+STREAM_REFERENCE_SQL = {
+    "stream_change_events": STREAM_CHANGE_EVENTS_SQL,
+    "stream_alert_feed": STREAM_ALERT_FEED_SQL,
+}

@@ -46,3 +46,15 @@ def test_matches_reference(spark, duck, sf_small, name):
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
     assert len(got) == len(expected)
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["stream_change_events", "stream_alert_feed"])
+def test_stream_matches_reference(spark, duck, sf_small, name):
+    from fleetpulse.plans.reference_sql import STREAM_REFERENCE_SQL
+    from fleetpulse.streaming import jobs as stream_jobs
+    cur = duck.execute(STREAM_REFERENCE_SQL[name])
+    cols = [d[0] for d in cur.description]
+    expected = sorted((tuple(_norm(v) for v in r) for r in cur.fetchall()), key=_key)
+    got = sorted((tuple(_norm(v) for v in r) for r in getattr(stream_jobs, name)(spark, sf_small).select(*cols).collect()),
+                 key=_key)
+    assert got == expected
