@@ -53,74 +53,90 @@ def notice_clock(a) -> Column:
 # ------------------------------------------------------- typing and tables
 
 def type_trip_feed(spark, data_dir):
+    """Every trip export row with typed columns; unparseable values are NULL and no row is dropped."""
     return _a(spark, data_dir).typed_trips.select(*W.TYPED_TRIP_COLUMNS)
 
 
 def type_rider_feed(spark, data_dir):
+    """Every rider-leg export row with typed dates, epochs, distances, rider ids and flags."""
     return _a(spark, data_dir).typed_riders.select(*W.TYPED_RIDER_COLUMNS)
 
 
 def vendor_dim(spark, data_dir):
+    """One vendor per normalised name, named and homed by its most frequent spelling and tenant."""
     return _a(spark, data_dir).vendor.select("vendor_id", "norm_name", "name", "org_id")
 
 
 def route_dim(spark, data_dir):
+    """One route per (tenant, office, product) with its code, mean planned distance, modal vendor and shift band."""
     return _a(spark, data_dir).route.select("route_id", "org_id", "office", "product_type", "route_code",
                                             "scheduled_distance_km", "vendor_id", "shift_band")
 
 
 def driver_dim(spark, data_dir):
+    """One driver per (vendor, cab plate), homed in its busiest tenant, with modal fuel and suspension status."""
     return _a(spark, data_dir).driver.select("vendor_id", "plate", "org_id", "fuel_mode", "trip_count", "status")
 
 
 def employee_dim(spark, data_dir):
+    """One employee per rider id with modal tenant, office, gender and role."""
     return _a(spark, data_dir).employee.select("employee_id", "org_id", "office", "gender", "emp_role", "email",
                                                "is_synthetic_manager")
 
 
 def team_hierarchy(spark, data_dir):
+    """Riders grouped into synthetic teams of up to 20 per office, plus one synthetic manager per team."""
     return _a(spark, data_dir).team_members.select("employee_id", "org_id", "office", "team_id", "line_manager_id",
                                                    "is_synthetic_manager")
 
 
 def trip_fact(spark, data_dir):
+    """The de-duplicated trip fact (one row per trip id) with status, passengers, delay, escort and keys."""
     return _a(spark, data_dir).trip.select(*W.TRIP_FACT_COLUMNS)
 
 
 def commute_fact(spark, data_dir):
+    """Rider legs with mode and boarding status; placeholder riders and bad dates dropped, orphan trips kept."""
     return _a(spark, data_dir).commute.select(*W.COMMUTE_FACT_COLUMNS)
 
 
 def attendance_fact(spark, data_dir):
+    """Present, late or absent per rider and day, from the earliest boarded LOGIN leg."""
     return _a(spark, data_dir).attendance.select("employee_id", "work_date", "org_id", "clock_in_time", "status",
                                                  "late_minutes")
 
 
 def incident_fact(spark, data_dir):
+    """Safety alerts as incidents with mapped severity and status, linked to the trip's route and driver."""
     return _a(spark, data_dir).incident.select(*W.INCIDENT_FACT_COLUMNS)
 
 
 def cost_fact(spark, data_dir):
+    """Bill lines as cost rows: non-negative amounts, a cost date and cost per km when distance is meaningful."""
     return _a(spark, data_dir).cost.select("org_id", "trip_id", "vendor_id", "route_id", "cost_date", "distance_km",
                                            "amount", "cost_per_km", "slab_name", "contract")
 
 
 def emission_fact(spark, data_dir):
+    """CO2 per trip from its fuel factor, distance and passengers."""
     return _a(spark, data_dir).emission.select("trip_id", "org_id", "route_id", "log_date", "fuel_type", "vehicle_type",
                                                "distance_km", "passenger_count", "co2_grams", "co2_per_passenger_km")
 
 
 def feedback_fact(spark, data_dir):
+    """Rider ratings typed; unknown or placeholder riders become NULL."""
     return _a(spark, data_dir).feedback.select("org_id", "trip_id", "employee_id", "trip_type", "trip_date",
                                                "route_rating", "driver_rating", "cab_rating", "safety_rating",
                                                "marshal_rating", "creation_time")
 
 
 def vendor_observed_stats(spark, data_dir):
+    """Each vendor's all-time on-time percentage and mean cost per km."""
     return _a(spark, data_dir).vendor_stats.select("vendor_id", "name", "org_id", "sla_target_pct", "cost_per_km")
 
 
 def default_targets(spark, data_dir):
+    """Benchmark rows after a load: three default targets per loaded tenant, other tenants unchanged."""
     a = _a(spark, data_dir)
     return W.default_targets(a.trip, a.table("metric_targets"), F.current_date())
 
@@ -133,27 +149,33 @@ def _typed(a) -> dict:
 
 
 def flag_unparseable_trips(spark, data_dir):
+    """Ledger flags for raw trip rows with an unparseable date or trip id."""
     return Q.flag_unparseable_trips(_a(spark, data_dir).feeds["trip_feed"])
 
 
 def flag_trip_id_collisions(spark, data_dir):
+    """Ledger flags for trip ids that appear on more than one raw row, with where they appear."""
     return Q.flag_trip_id_collisions(_a(spark, data_dir).typed_trips)
 
 
 def flag_negative_distance(spark, data_dir):
+    """Ledger flags for rider legs with a negative planned or traveled distance."""
     return Q.flag_negative_distance(_a(spark, data_dir).typed_riders)
 
 
 def flag_orphans(spark, data_dir):
+    """Ledger flags for rider, alert, bill and rating rows whose trip id matches no trip."""
     a = _a(spark, data_dir)
     return Q.flag_orphans(a.typed_riders, a.typed_alerts, a.typed_bills, a.typed_ratings, a.trip)
 
 
 def flag_dirty_severity(spark, data_dir):
+    """Ledger flags for alerts whose severity is set but unknown."""
     return Q.flag_dirty_severity(_a(spark, data_dir).feeds["alert_feed"])
 
 
 def flag_bill_ranges(spark, data_dir):
+    """Ledger flags for bill lines with missing or tiny distance or a negative amount."""
     return Q.flag_bill_ranges(_a(spark, data_dir).feeds["bill_feed"])
 
 
@@ -170,6 +192,7 @@ def replace_quality_flags(spark, data_dir):
 
 
 def load_audit(spark, data_dir):
+    """Row counts of the twelve warehouse tables and flag counts per source feed and issue type."""
     a = _a(spark, data_dir)
     return Q.load_audit(table_counts(a), load_flags(a))
 
@@ -181,21 +204,25 @@ def table_counts(a) -> DataFrame:
 
 
 def flag_required_fields(spark, data_dir):
+    """Runtime flags: windowed completed trips without arrival, employees without email, drivers without license."""
     a = _a(spark, data_dir)
     return Q.flag_required_fields(a.trip, a.employee, a.driver, a.window)
 
 
 def flag_implausible_times(spark, data_dir):
+    """Runtime flags for windowed trips arriving more than a day from their trip date."""
     a = _a(spark, data_dir)
     return Q.flag_implausible_times(a.trip, a.window)
 
 
 def flag_duplicate_route_days(spark, data_dir):
+    """Runtime flags for route-days in the window with more than one completed trip."""
     a = _a(spark, data_dir)
     return Q.flag_duplicate_route_days(a.trip, a.window)
 
 
 def flag_passenger_range(spark, data_dir):
+    """Runtime flags for windowed trips with a passenger count below 0 or above 100."""
     a = _a(spark, data_dir)
     return Q.flag_passenger_range(a.trip, a.window)
 
@@ -223,28 +250,34 @@ def runtime_quality_scan(spark, data_dir, run_id: str = "latest-window"):
 # ---------------------------------------------------- windows and lookups
 
 def dense_anchor(spark, data_dir):
+    """Per tenant, the latest trip date with at least 20 trips (a sparse tail does not define now)."""
     return Wn.dense_anchor(_a(spark, data_dir).trip, "trip_date")
 
 
 def analysis_windows(spark, data_dir):
+    """Per tenant, the detector start and the current and previous KPI windows."""
     return Wn.analysis_windows(_a(spark, data_dir).trip)
 
 
 def latest_benchmark(spark, data_dir):
+    """Per tenant and metric, the benchmark row with the greatest effective date."""
     return _a(spark, data_dir).latest_targets
 
 
 def effective_rules(spark, data_dir):
+    """Per tenant and detector type, resolved thresholds, gate mode, cadence and gate settings."""
     return _a(spark, data_dir).rules.select(
         "org_id", "signal_type", "params", "stored_min_sample_size", "gate_mode", "notification_cadence",
         "recurrence_window_hours", "max_consecutive_suppressions", "rule_only_margin_ratio")
 
 
 def data_coverage(spark, data_dir):
+    """Per tenant, first and last trip date, trip count and dense end date."""
     return Wn.data_coverage(_a(spark, data_dir).trip)
 
 
 def scope_options(spark, data_dir):
+    """Per tenant and persona, the first 50 sorted vendors, routes or teams a user may scope alerts to."""
     a = _a(spark, data_dir)
     return Wn.scope_options(a.vendor, a.route, a.team)
 
@@ -252,31 +285,38 @@ def scope_options(spark, data_dir):
 # ------------------------------------------------------------ detectors
 
 def delay_breach(spark, data_dir):
+    """Routes whose timed trips in the latest week breach the tenant's delay threshold, with severity."""
     return _a(spark, data_dir).delay_breach.drop("threshold")
 
 
 def open_incidents(spark, data_dir):
+    """Open incidents of the latest week at or above the tenant's severity threshold."""
     return _a(spark, data_dir).open_incidents
 
 
 def cost_divergence(spark, data_dir):
+    """Vendors whose recent cost per km diverges from their stored rate or from peer vendors."""
     return _a(spark, data_dir).cost_divergence.select("org_id", "vendor_id", "sample_count", "observed_cost_per_km",
                                                       "gap_stored", "gap_peer", "severity")
 
 
 def emissions_over_target(spark, data_dir):
+    """Routes whose recent mean carbon per passenger-km exceeds the tenant's carbon baseline."""
     return _a(spark, data_dir).emissions_over_target
 
 
 def attendance_correlation(spark, data_dir):
+    """Frequently late riders classified as late because of transport or for unrelated reasons."""
     return _a(spark, data_dir).attendance_correlation
 
 
 def escort_compliance(spark, data_dir):
+    """Escort compliance of female riders' night legs per tenant and direction in the latest week."""
     return _a(spark, data_dir).escort_compliance
 
 
 def escort_violations(spark, data_dir):
+    """The latest unescorted night trips carrying a female rider, per tenant and direction."""
     return _a(spark, data_dir).escort_violations
 
 
@@ -286,22 +326,27 @@ def active_panic_alerts(spark, data_dir):
 
 
 def slab_bands(spark, data_dir):
+    """Each tenant's distance-slab rate card inferred from the latest week's bills."""
     return _a(spark, data_dir).slab_bands
 
 
 def misbilled_trips(spark, data_dir):
+    """Bills charged under another slab than the band their driven distance falls in."""
     return _a(spark, data_dir).misbilled_trips
 
 
 def billing_discrepancy(spark, data_dir):
+    """Vendors whose misbilling is frequent and large, with share of spend and tenant leakage."""
     return _a(spark, data_dir).billing_discrepancy.drop("min_discrepancy")
 
 
 def performance_variability(spark, data_dir):
+    """Routes with erratic delays or distance overruns and vendors with erratic cost per km."""
     return _a(spark, data_dir).performance_variability.drop("cv_threshold")
 
 
 def detection_pass(spark, data_dir):
+    """Every detector for every tenant as one uniform signal table."""
     from fleetpulse.plans.detection import SIGNAL_COLUMNS
     return _a(spark, data_dir).signals.select(*SIGNAL_COLUMNS)
 
@@ -309,77 +354,93 @@ def detection_pass(spark, data_dir):
 # ------------------------------------------------------------------ KPIs
 
 def ota_trend(spark, data_dir):
+    """Daily on-time percentage with pooled current vs previous window and the timeliness target."""
     a = _a(spark, data_dir)
     return K.ota_trend(a.trip, a.latest_targets, a.threshold())
 
 
 def delay_reason_breakdown(spark, data_dir):
+    """Top delay reasons of completed trips and the change in delayed trips vs the previous window."""
     return K.delay_reason_breakdown(_a(spark, data_dir).trip)
 
 
 def no_show_trend(spark, data_dir):
+    """Daily no-show percentage of rider legs with the change vs the previous window."""
     return K.no_show_trend(_a(spark, data_dir).commute)
 
 
 def absence_split(spark, data_dir):
+    """No-show legs of the window split into transport-caused and employee-caused."""
     a = _a(spark, data_dir)
     return K.absence_split(a.commute, a.trip, a.threshold())
 
 
 def billing_leakage_by_month(spark, data_dir):
+    """Monthly overbilling by vendor over about six months: top vendors zero-filled, the rest grouped."""
     a = _a(spark, data_dir)
     return K.billing_leakage_by_month(a.cost, a.trip, a.vendor)
 
 
 def billing_contributors(spark, data_dir):
+    """The top vendors by overbilling with their share of the tenant's total."""
     a = _a(spark, data_dir)
     return K.billing_contributors(a.cost, a.trip, a.vendor)
 
 
 def emissions_by_fuel(spark, data_dir):
+    """Weekly CO2 tonnes by fuel, zero-filled, and the mean carbon rate against the target."""
     a = _a(spark, data_dir)
     return K.emissions_by_fuel(a.emission, a.latest_targets)
 
 
 def escort_compliance_trend(spark, data_dir):
+    """Weekly escort compliance of female night legs with pooled current vs previous."""
     a = _a(spark, data_dir)
     return K.escort_compliance_trend(a.trip, a.commute, a.employee)
 
 
 def vendor_scorecard(spark, data_dir):
+    """Top vendors homed in the tenant by on-time percent, with cost, incidents and a weekly series."""
     a = _a(spark, data_dir)
     return K.vendor_scorecard(a.trip, a.vendor_stats, a.incident)
 
 
 def hotspot_timeline(spark, data_dir):
+    """Daily unescorted female night legs and critical and high incidents."""
     a = _a(spark, data_dir)
     return K.hotspot_timeline(a.trip, a.commute, a.employee, a.incident)
 
 
 def lateness_timeline(spark, data_dir):
+    """Daily late attendance pairs, marking days when at least half are transport-caused."""
     a = _a(spark, data_dir)
     return K.lateness_timeline(a.attendance, a.commute, a.trip, a.threshold())
 
 
 def spend_carbon_timeline(spark, data_dir):
+    """Daily spend and a marker for days whose mean carbon rate exceeds the baseline."""
     a = _a(spark, data_dir)
     return K.spend_carbon_timeline(a.cost, a.emission, a.carbon_baseline)
 
 
 def no_show_snapshot(spark, data_dir):
+    """No-shows on the last day and last week against a 30-day baseline, with a trend word."""
     a = _a(spark, data_dir)
     return K.no_show_snapshot(a.commute, a.team_members)
 
 
 def flagged_drivers(spark, data_dir):
+    """Drivers with enough recent trips and how many have a high non-compliance rate."""
     return K.flagged_drivers(_a(spark, data_dir).trip)
 
 
 def cost_outlook(spark, data_dir):
+    """Spend on the latest dense day per calendar day against the preceding 30 days' active-day mean."""
     return K.cost_outlook(_a(spark, data_dir).cost)
 
 
 def cost_opportunities(spark, data_dir):
+    """Top vendors by cost-per-km variability in the cost outlook period."""
     return K.cost_opportunities(_a(spark, data_dir).cost)
 
 
@@ -408,17 +469,20 @@ def adhoc_query(spark, data_dir, sql: str = SAMPLE_QUESTION, org_id: str | None
 
 
 def entity_totals(spark, data_dir):
+    """The twelve standard per-tenant totals (delay, cost, CO2, rating and entity counts)."""
     a = _a(spark, data_dir)
     return X.entity_totals(a.trip, a.cost, a.emission, a.feedback, a.incident, a.vendor, a.commute, a.attendance,
                            a.route, a.employee, a.driver, a.team)
 
 
 def unescorted_ride_count(spark, data_dir):
+    """Per tenant, distinct unescorted trips that carried at least one female rider."""
     a = _a(spark, data_dir)
     return X.unescorted_ride_count(a.trip, a.commute, a.employee)
 
 
 def incidents_by_vendor(spark, data_dir):
+    """Top vendors by incident count, attributed through the route's vendor."""
     a = _a(spark, data_dir)
     return X.incidents_by_vendor(a.incident, a.route, a.vendor)
 
@@ -430,24 +494,29 @@ def _routed(a) -> DataFrame:
 
 
 def route_signals(spark, data_dir):
+    """Every detected signal routed to its personas with a scope and a stable thread key."""
     return _routed(_a(spark, data_dir)).select(*A.ROUTED_COLUMNS)
 
 
 def new_signals(spark, data_dir):
+    """Routed signals whose tenant and thread never had a notification."""
     a = _a(spark, data_dir)
     return A.new_signals(_routed(a), a.table("notices")).select(*A.ROUTED_COLUMNS)
 
 
 def suppression_streak(spark, data_dir):
+    """Per gate key, the trailing run of suppress decisions."""
     return A.suppression_streak(_a(spark, data_dir).table("gate_decisions"))
 
 
 def recent_dispatches(spark, data_dir):
+    """Per gate key, dispatching decisions in the 24 hours before now."""
     a = _a(spark, data_dir)
     return A.recent_dispatches(a.table("gate_decisions"), decision_clock(a))
 
 
 def false_positive_rate(spark, data_dir):
+    """Per tenant and type, the share of recent dispatched alerts marked false positive."""
     a = _a(spark, data_dir)
     return A.false_positive_rate(a.table("gate_decisions"), a.table("notices"), decision_clock(a))
 
@@ -465,6 +534,7 @@ def _gated(a, as_of: Column) -> DataFrame:
 
 
 def gate_signals(spark, data_dir):
+    """New routed signals classified by the gate ladder, as gate-decision rows."""
     a = _a(spark, data_dir)
     return _gated(a, decision_clock(a))
 
@@ -478,6 +548,7 @@ def _signal_values(a) -> DataFrame:
 
 
 def benchmark_verdict(spark, data_dir):
+    """Cost and carbon signal values against the tenant's latest benchmark."""
     a = _a(spark, data_dir)
     return A.benchmark_verdict(_signal_values(a), a.latest_targets)
 
@@ -492,11 +563,13 @@ def _context(a, as_of: Column) -> DataFrame:
 
 
 def impact_context(spark, data_dir):
+    """Headline metric, trend, severity, baseline kind and an impact sentence per dispatched signal."""
     a = _a(spark, data_dir)
     return _context(a, decision_clock(a))
 
 
 def decide_actions(spark, data_dir):
+    """Per dispatched signal: a recommendation, whether sign-off is needed and a vendor draft."""
     a = _a(spark, data_dir)
     return A.decide_actions(_context(a, decision_clock(a)))
 
@@ -507,6 +580,7 @@ def _standin_alerts(a) -> DataFrame:
 
 
 def schedule_visibility(spark, data_dir):
+    """When each dispatched alert becomes visible under its tenant's cadence."""
     a = _a(spark, data_dir)
     return A.schedule_visibility(_standin_alerts(a), a.rules)
 
@@ -521,6 +595,7 @@ def merge_notifications(spark, data_dir):
 
 
 def apply_feedback(spark, data_dir):
+    """Notifications after operator approve, reject and false-positive clicks."""
     a = _a(spark, data_dir)
     return A.apply_feedback(a.table("notices"), a.table("notice_verdicts")).select(
         "id", "org_id", "status", "is_false_positive", "false_positive_marked_at", "updated_at")
@@ -536,31 +611,37 @@ def escalate_overdue(spark, data_dir):
 
 
 def inbox(spark, data_dir):
+    """Per tenant and persona, the first page of visible notifications, newest first, with the total."""
     a = _a(spark, data_dir)
     return A.inbox(a.table("notices"), notice_clock(a))
 
 
 def suppression_health(spark, data_dir):
+    """Per tenant and type, the share of recent decisions that suppressed, with a warning."""
     a = _a(spark, data_dir)
     return A.suppression_health(a.table("gate_decisions"), _settings(a), decision_clock(a))
 
 
 def gate_funnel(spark, data_dir):
+    """Daily suppress, rule-only and escalate counts over 30 days, zero-filled by action."""
     a = _a(spark, data_dir)
     return A.gate_funnel(a.table("gate_decisions"), decision_clock(a))
 
 
 def escalation_volume(spark, data_dir):
+    """Daily escalations on a gap-free calendar against a daily budget."""
     a = _a(spark, data_dir)
     return A.escalation_volume(a.table("gate_decisions"), decision_clock(a))
 
 
 def activity_feed(spark, data_dir):
+    """Described persona-attributed gate outcomes and notifications, newest first, paged."""
     a = _a(spark, data_dir)
     return A.activity_feed(a.table("gate_decisions"), a.table("notices"))
 
 
 def alert_lineage(spark, data_dir):
+    """Per notification, the ordered steps that produced it, inherited along escalations."""
     a = _a(spark, data_dir)
     return A.alert_lineage(a.table("notices"), a.table("gate_decisions"))
 

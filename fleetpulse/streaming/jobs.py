@@ -24,6 +24,7 @@ def _src(data_dir: str, name: str) -> str:
 
 
 def stream_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert notifications streamed into typed change events (unparseable payloads dropped)."""
     run = new_run_dir(spark, "stream-change-events")
     return run_change_events(spark, _src(data_dir, "change_events"), f"{run}/sink", f"{run}/checkpoint")
 
@@ -87,6 +88,7 @@ def stream_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices and operator clicks streamed into a per-persona feed of events, each sent once."""
     a = J._a(spark, data_dir)
     run = new_run_dir(spark, "stream-alert-feed")
     return AF.run_alert_feed(spark, _src(data_dir, "notices"), _src(data_dir, "notice_verdicts"),
