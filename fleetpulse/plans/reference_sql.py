@@ -1716,3 +1716,31 @@ STREAM_REFERENCE_SQL = {
     "stream_change_events": STREAM_CHANGE_EVENTS_SQL,
     "stream_alert_feed": STREAM_ALERT_FEED_SQL,
 }
+
+
+# Notifications after upserting the logged dispatching decisions as alerts.
+MERGE_NOTIFICATIONS_SQL = """
+WITH a AS (
+  SELECT *, signal_type IN ('incident', 'escort_compliance_violation') OR severity = 'critical' AS safety,
+         replace(signal_type, '_', ' ') AS words
+  FROM gate_decisions WHERE action <> 'suppress'),
+shaped AS (
+  SELECT org_id, thread_id, persona, created_at, id,
+         CASE WHEN safety THEN 'critical' WHEN severity = 'critical' THEN 'critical'
+              WHEN severity IN ('high', 'medium') THEN 'warning' ELSE 'info' END AS severity,
+         CASE WHEN safety THEN 'needs_intervention' ELSE 'open' END AS status,
+         substr(upper(substr(words, 1, 1)) || substr(words, 2) || ' on ' || scope, 1, 120) AS title
+  FROM a),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY org_id, thread_id ORDER BY created_at DESC, id DESC) k
+                        FROM shaped) WHERE k = 1)
+SELECT coalesce(n.org_id, l.org_id) AS org_id, coalesce(n.thread_id, l.thread_id) AS thread_id,
+       coalesce(n.persona, l.persona) AS persona,
+       CASE WHEN l.org_id IS NOT NULL THEN l.severity ELSE n.severity END AS severity,
+       CASE WHEN l.org_id IS NOT NULL THEN l.status ELSE n.status END AS status,
+       CASE WHEN l.org_id IS NOT NULL THEN l.title ELSE n.title END AS title,
+       coalesce(n.created_at, l.created_at) AS created_at,
+       CASE WHEN l.org_id IS NOT NULL THEN l.created_at ELSE n.updated_at END AS updated_at
+FROM notices n FULL OUTER JOIN last l ON l.org_id = n.org_id AND l.thread_id = n.thread_id
+"""
+
+REFERENCE_SQL["merge_notifications"] = MERGE_NOTIFICATIONS_SQL
