@@ -346,9 +346,10 @@ def performance_variability(spark, data_dir):
 
 
 def detection_pass(spark, data_dir):
-    """Every detector for every tenant as one uniform signal table."""
+    """Every detector for every tenant as one uniform signal table, stamped with the data's "now"."""
     from fleetpulse.plans.detection import SIGNAL_COLUMNS
-    return _a(spark, data_dir).signals.select(*SIGNAL_COLUMNS)
+    a = _a(spark, data_dir)
+    return a.signals.withColumn("detected_at", decision_clock(a)).select(*SIGNAL_COLUMNS)
 
 
 # ------------------------------------------------------------------ KPIs

@@ -1633,8 +1633,7 @@ REFERENCE_SQL.update({
 
 
 # Every detector's findings routed to personas with scope and thread key.
-ROUTE_SIGNALS_SQL = f"""
-WITH vd AS ({VENDOR_DIM_SQL}), rd AS ({ROUTE_DIM_SQL}),
+_SIGNALS_CTE = f"""vd AS ({VENDOR_DIM_SQL}), rd AS ({ROUTE_DIM_SQL}),
 sig AS (
   SELECT org_id, 'delay_breach' AS signal_type, 'route' AS entity_type, CAST(route_id AS VARCHAR) AS entity_id,
          NULL AS variant, severity, route_code, NULL AS vendor_name, NULL AS team_id FROM ({DELAY_BREACH_SQL})
@@ -1656,7 +1655,10 @@ sig AS (
                    CAST(p.entity_id AS VARCHAR), p.kind, p.severity,
                    CASE WHEN p.kind <> 'cost' THEN rd.route_code END, CASE WHEN p.kind = 'cost' THEN vd.name END, NULL
   FROM ({PERFORMANCE_VARIABILITY_SQL}) p LEFT JOIN rd ON rd.route_id = p.entity_id
-  LEFT JOIN vd ON vd.vendor_id = p.entity_id),
+  LEFT JOIN vd ON vd.vendor_id = p.entity_id)"""
+
+ROUTE_SIGNALS_SQL = f"""
+WITH {_SIGNALS_CTE},
 personas AS (
   SELECT * FROM (VALUES ('delay_breach', 'transport_manager'), ('incident', 'transport_manager'),
                         ('escort_compliance_violation', 'transport_manager'),
@@ -1744,3 +1746,99 @@ FROM notices n FULL OUTER JOIN last l ON l.org_id = n.org_id AND l.thread_id = n
 """
 
 REFERENCE_SQL["merge_notifications"] = MERGE_NOTIFICATIONS_SQL
+
+
+# One data-quality signal per tenant from the runtime checks.
+QUALITY_SIGNAL_SQL = f"""
+WITH flags AS ({RUNTIME_QUALITY_SCAN_SQL}),
+per AS (SELECT org_id, issue_type, count(*) AS n,
+               max(CASE severity WHEN 'low' THEN 1 WHEN 'medium' THEN 2 WHEN 'high' THEN 3 END) AS r
+        FROM flags GROUP BY org_id, issue_type)
+SELECT org_id, 'data_quality_issue' AS signal_type, 'data_quality' AS entity_type, sum(n) AS total_flags,
+       map_from_entries(list((issue_type, n))) AS counts_by_type,
+       ['low', 'medium', 'high'][max(r)] AS severity
+FROM per GROUP BY org_id
+"""
+
+_DEFAULT_PARAMS = [
+    ("delay_breach", "delay_threshold_minutes", 15), ("cost_divergence", "divergence_pct", 0.20),
+    ("emissions_over_target", "min_ratio_over_baseline", 1.05),
+    ("escort_compliance_violation", "violation_limit", 50), ("escort_compliance_violation", "night_window_start_hour", 21),
+    ("escort_compliance_violation", "night_window_end_hour", 6),
+    ("escort_compliance_violation", "drop_delay_critical_minutes", 15),
+    ("billing_discrepancy", "min_slab_sample", 20), ("billing_discrepancy", "min_discrepancy_inr", 500),
+    ("performance_variability", "cv_threshold_pct", 20), ("performance_variability", "min_sample_size", 15),
+    ("performance_variability", "variability_minutes_floor", 10),
+] + [(t, k, v) for t in ("attendance_correlated_with_transport", "attendance_unrelated_late")
+     for k, v in (("delay_threshold_minutes", 15), ("min_late_samples", 3), ("signal_limit", 25),
+                  ("transport_correlation_ratio", 0.6), ("unrelated_correlation_ratio", 0.15))]
+_DEFAULTS_VALUES = ", ".join(f"('{t}', '{k}', {float(v)})" for t, k, v in _DEFAULT_PARAMS)
+_TYPES_VALUES = ", ".join(f"('{t}')" for t in [
+    "delay_breach", "incident", "cost_divergence", "emissions_over_target", "attendance_correlated_with_transport",
+    "attendance_unrelated_late", "escort_compliance_violation", "billing_discrepancy", "performance_variability"])
+
+# Per tenant and detector type: resolved parameters, gate mode, cadence and the main gate settings.
+EFFECTIVE_RULES_SQL = f"""
+WITH {_TRIP_FACT_CTE},
+types AS (SELECT * FROM (VALUES {_TYPES_VALUES}) t(signal_type)),
+defaults AS (SELECT * FROM (VALUES {_DEFAULTS_VALUES}) d(signal_type, k, v)),
+grid AS (
+  SELECT a.org_id, t.signal_type,
+         CASE WHEN t.signal_type = 'attendance_unrelated_late' THEN 'attendance_correlated_with_transport'
+              ELSE t.signal_type END AS param_type
+  FROM anchor a, types t),
+src AS (
+  SELECT g.*, p.params AS stored, own.gate_mode, own.notification_cadence
+  FROM grid g LEFT JOIN signal_rules p ON p.org_id = g.org_id AND p.signal_type = g.param_type
+  LEFT JOIN signal_rules own ON own.org_id = g.org_id AND own.signal_type = g.signal_type),
+params AS (
+  SELECT s.org_id, s.signal_type,
+         map_from_entries(list((d.k, coalesce(TRY_CAST(json_extract_string(s.stored, '$.' || d.k) AS DOUBLE), d.v)))
+                          FILTER (WHERE d.k IS NOT NULL)) AS params
+  FROM src s LEFT JOIN defaults d ON d.signal_type = s.signal_type GROUP BY s.org_id, s.signal_type)
+SELECT s.org_id, s.signal_type, coalesce(p.params, MAP {{}}) AS params,
+       CAST(TRY_CAST(json_extract_string(s.stored, '$.min_sample_size') AS DOUBLE) AS INTEGER) AS stored_min_sample_size,
+       coalesce(s.gate_mode, 'auto') AS gate_mode, coalesce(s.notification_cadence, 'immediate') AS notification_cadence,
+       coalesce(g.recurrence_window_hours, 24) AS recurrence_window_hours,
+       coalesce(g.max_consecutive_suppressions, 5) AS max_consecutive_suppressions,
+       coalesce(g.rule_only_margin_ratio::DOUBLE, 2.0) AS rule_only_margin_ratio
+FROM src s JOIN params p USING (org_id, signal_type) LEFT JOIN gate_settings g ON g.org_id = s.org_id
+"""
+
+# Per tenant and persona, a digest of the latest 25 notifications.
+DIGEST_SQL = """
+WITH items AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY org_id, persona ORDER BY created_at DESC, id DESC) AS k
+                 FROM notices) WHERE k <= 25),
+conf AS (
+  SELECT org_id, thread_id, arg_max(confidence::DOUBLE, (created_at, id)) AS confidence
+  FROM gate_decisions GROUP BY org_id, thread_id),
+j AS (SELECT i.*, c.confidence, coalesce(i.escalated_to_persona, 'none') AS target
+      FROM items i LEFT JOIN conf c USING (org_id, thread_id)),
+targets AS (SELECT org_id, persona, map_from_entries(list((target, n))) AS by_target
+            FROM (SELECT org_id, persona, target, count(*) AS n FROM j GROUP BY ALL) GROUP BY org_id, persona)
+SELECT org_id, persona, count(*) AS item_count, count(*) FILTER (WHERE status = 'needs_intervention') AS signoff_items,
+       avg(confidence) AS mean_confidence, any_value(t.by_target) AS by_target,
+       printf('%d recent alerts for %s, %d awaiting sign-off.', count(*), replace(persona, '_', ' '),
+              count(*) FILTER (WHERE status = 'needs_intervention')) AS summary
+FROM j JOIN targets t USING (org_id, persona) GROUP BY org_id, persona
+"""
+
+REFERENCE_SQL.update({
+    "quality_signal": QUALITY_SIGNAL_SQL,
+    "effective_rules": EFFECTIVE_RULES_SQL,
+    "digest": DIGEST_SQL,
+})
+
+
+# Every detector for every tenant as one signal table, stamped with the latest logged decision time.
+DETECTION_PASS_SQL = f"""
+WITH {_SIGNALS_CTE}
+SELECT org_id, signal_type, entity_type, entity_id, variant, severity,
+       CAST((SELECT max(created_at) FROM gate_decisions) AS TIMESTAMP) AS detected_at FROM sig
+UNION ALL
+SELECT org_id, signal_type, entity_type, org_id, NULL, severity,
+       CAST((SELECT max(created_at) FROM gate_decisions) AS TIMESTAMP) FROM ({QUALITY_SIGNAL_SQL})
+"""
+
+REFERENCE_SQL["detection_pass"] = DETECTION_PASS_SQL

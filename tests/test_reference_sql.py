@@ -15,6 +15,8 @@ TABLES = ["trip_feed", "rider_feed", "bill_feed", "alert_feed", "rating_feed", "
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
