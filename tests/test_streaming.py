@@ -63,3 +63,15 @@ def test_alert_feed_sends_each_event_once(spark):
                               f"{root}/feed", f"{root}/ckpt")
     assert rows(again, "notice_id", "event", "event_time") == want
     assert set(r[0] for r in again.select(F.col("persona")).collect()) == {"transport_manager", "line_manager"}
+
+
+def test_streaming_gate_decides_like_the_batch_gate(spark, data_root):
+    import os
+
+    from fleetpulse.plans import jobs
+    from fleetpulse.streaming import jobs as stream_jobs
+    sf = os.path.join(data_root, "sf0.01")
+    cols = ["org_id", "persona", "signal_type", "scope", "entity_id", "action", "matched_rule"]
+    batch = jobs.gate_signals(spark, sf).select(*cols)
+    stream = stream_jobs.stream_gate(spark, sf).select(*cols)
+    assert rows(stream) == rows(batch)
