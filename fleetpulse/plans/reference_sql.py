@@ -53,9 +53,21 @@ TYPED_TRIPS_CTE = f"""typed AS (
          {_txt('source_month')} AS source_month, {_txt('actual_cab_fuel_type')} AS fuel_type,
          {_dec('traveled_km', 10, 3)} AS traveled_km, {_dec('delay_minutes', 10, 2)} AS delay_minutes,
          {_bool('is_driver_nc')} AS is_driver_nc, {_bool('is_cab_nc')} AS is_cab_nc,
-         NULLIF(trim(delay_reason), '') IS NOT NULL AS has_reason, upper(trim(delay_reason)) AS reason_text
+         NULLIF(trim(delay_reason), '') IS NOT NULL AS has_reason, upper(trim(delay_reason)) AS reason_text,
+         {_txt('planned_cab_registration')} AS planned_plate, {_int('actual_cab_capacity', 'INTEGER')} AS cab_capacity,
+         {_epoch('planned_start_epoch')} AS scheduled_departure,
+         CASE WHEN trim(delay_reason) <> '' THEN delay_reason END AS delay_reason,
+         {_txt('route_source')} AS route_source, {_txt('trip_nodal')} AS trip_nodal,
+         {_int('plannedemployee_cnt', 'INTEGER')} AS planned_passengers, {_int('noshow_cnt', 'INTEGER')} AS noshow_cnt
   FROM trip_feed)"""
 
+# Rows sharing a trip id, arrival and month are ordered by every remaining column (NULL first).
+_TRIP_TIE_ORDER = ", ".join(f"{c} NULLS FIRST" for c in [
+    "org_id", "office", "product_type", "trip_date", "shift_type", "trip_direction", "vendor_name", "planned_plate",
+    "plate", "cab_capacity", "scheduled_departure", "scheduled_arrival", "actual_departure", "actual_arrival",
+    "planned_km", "traveled_km", "delay_minutes", "delay_reason", "route_source", "fuel_type", "actual_escort",
+    "is_driver_nc", "is_cab_nc", "trip_nodal", "planned_passengers", "passenger_count", "noshow_cnt"])
+
 # One vendor per normalised name: the most frequent (spelling, tenant) pair.
 VENDOR_DIM_SQL = f"""
 WITH names AS (
@@ -73,7 +85,8 @@ trip AS (
   SELECT * EXCLUDE (r), CASE WHEN actual_departure IS NOT NULL AND actual_arrival IS NOT NULL THEN 'completed'
          WHEN actual_departure IS NULL AND actual_arrival IS NULL THEN 'cancelled' ELSE 'in_progress' END AS status,
          (epoch_us(actual_arrival) - epoch_us(scheduled_arrival)) / 60000000.0 AS delay
-  FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY actual_arrival DESC NULLS LAST, source_month, org_id) r
+  FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY actual_arrival DESC NULLS LAST, source_month,
+                                     {_TRIP_TIE_ORDER}) r
         FROM typed WHERE trip_id IS NOT NULL AND trip_date IS NOT NULL) WHERE r = 1),
 daily AS (SELECT org_id, trip_date, count(*) AS n FROM trip GROUP BY ALL),
 anchor AS (SELECT org_id, coalesce(max(trip_date) FILTER (WHERE n >= 20), max(trip_date)) AS anchor
@@ -250,7 +263,8 @@ ATTENDANCE_FACT_SQL = f"""
 WITH {_TRIP_FACT_CTE}, {_LEGS_CTE},
 login AS (
   SELECT l.*, row_number() OVER (PARTITION BY l.employee_id, l.log_date
-                                 ORDER BY l.boarding_time NULLS LAST, l.trip_id) AS r
+                                 ORDER BY l.boarding_time NULLS LAST, l.trip_id, l.org_id NULLS FIRST,
+                                          l.planned_pickup NULLS FIRST, l.status NULLS FIRST) AS r
   FROM legs l JOIN trip t ON t.trip_id = l.trip_id WHERE t.trip_direction = 'LOGIN'),
 first AS (SELECT *, (epoch_us(boarding_time) - epoch_us(planned_pickup)) AS late_us FROM login WHERE r = 1)
 SELECT employee_id, log_date AS work_date, org_id, boarding_time AS clock_in_time,
@@ -715,7 +729,8 @@ vendors AS (SELECT norm_name, vendor_id FROM ({VENDOR_DIM_SQL})),
 costs AS (
   SELECT b.business_unit AS org_id, {_int('b.trip_id')} AS trip_id, v.vendor_id,
          {_dec('b.trip_cost', 12, 2)} AS amount,
-         coalesce(t.trip_date, CAST(try_strptime(trim(b.cycle_start), '%B %-d, %Y, %-I:%M %p') AS DATE)) AS cost_date,
+         coalesce(t.trip_date, CAST(try_strptime(trim(b.cycle_start), '%B %-d, %Y, %-I:%M %p') AS DATE),
+                  current_date) AS cost_date,
          CASE WHEN trim(b.slab_name) <> '' THEN b.slab_name END AS slab_name, CAST(t.traveled_km AS DOUBLE) AS km
   FROM bill_feed b LEFT JOIN trip t ON t.trip_id = {_int('b.trip_id')}
   LEFT JOIN vendors v ON v.norm_name = lower(trim(b.vendor))),
@@ -890,7 +905,8 @@ dist AS (
   FROM wt WHERE planned_km > 0 AND traveled_km IS NOT NULL GROUP BY ALL),
 rates AS (
   SELECT b.business_unit AS org_id, v.vendor_id,
-         coalesce(t.trip_date, CAST(try_strptime(trim(b.cycle_start), '%B %-d, %Y, %-I:%M %p') AS DATE)) AS cost_date,
+         coalesce(t.trip_date, CAST(try_strptime(trim(b.cycle_start), '%B %-d, %Y, %-I:%M %p') AS DATE),
+                  current_date) AS cost_date,
          {_dec('b.trip_cost', 12, 2)} AS amount, {_dec('b.total_trip_km', 10, 3)} AS km
   FROM bill_feed b LEFT JOIN trip t ON t.trip_id = {_int('b.trip_id')}
   LEFT JOIN vendors v ON v.norm_name = lower(trim(b.vendor))),
@@ -1128,7 +1144,8 @@ WITH {_TRIP_FACT_CTE},
 vendors AS (SELECT norm_name, vendor_id FROM ({VENDOR_DIM_SQL})),
 rates AS (
   SELECT b.business_unit AS org_id, v.vendor_id,
-         coalesce(t.trip_date, CAST(try_strptime(trim(b.cycle_start), '%B %-d, %Y, %-I:%M %p') AS DATE)) AS cost_date,
+         coalesce(t.trip_date, CAST(try_strptime(trim(b.cycle_start), '%B %-d, %Y, %-I:%M %p') AS DATE),
+                  current_date) AS cost_date,
          {_dec('b.trip_cost', 12, 2)} AS amount, {_dec('b.total_trip_km', 10, 3)} AS km
   FROM bill_feed b LEFT JOIN trip t ON t.trip_id = {_int('b.trip_id')}
   LEFT JOIN vendors v ON v.norm_name = lower(trim(b.vendor))),

@@ -30,26 +30,47 @@ def _key(t):
     return tuple((1, "") if v is None else (0, str(v)) for v in t)
 
 
-@pytest.fixture(scope="module")
-def duck(sf_small):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf_small, t)}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
     return con
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference(spark, duck, sf_small, name):
-    cur = duck.execute(REFERENCE_SQL[name])
+@pytest.fixture(scope="module")
+def duck(sf_small):
+    return _duck(sf_small)
+
+
+def _compare(spark, con, folder, name):
+    cur = con.execute(REFERENCE_SQL[name])
     cols = [d[0] for d in cur.description]
     expected = sorted((tuple(_norm(v) for v in r) for r in cur.fetchall()), key=_key)
-    got_df = getattr(jobs, name)(spark, sf_small).select(*cols)
+    got_df = getattr(jobs, name)(spark, folder).select(*cols)
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
     assert len(got) == len(expected)
     assert got == expected
 
 
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference(spark, duck, sf_small, name):
+    _compare(spark, duck, sf_small, name)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
+        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference_on_odd_rows(spark, odd_dir, name):
+    if not os.path.isdir(odd_dir):
+        pytest.skip("no odd-row tables next to the test data")
+    _compare(spark, _duck(odd_dir), odd_dir, name)
+
+
 @pytest.mark.parametrize("name", ["stream_change_events", "stream_alert_feed"])
 def test_stream_matches_reference(spark, duck, sf_small, name):
     from fleetpulse.plans.reference_sql import STREAM_REFERENCE_SQL
