@@ -10,8 +10,6 @@ output; history is summarised by aggregates, never collected.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

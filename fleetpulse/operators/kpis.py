@@ -8,7 +8,7 @@ pooled figures come from a second aggregate over those few daily rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.frames import pct

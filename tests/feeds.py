@@ -1,7 +1,5 @@
 """Builders for small made-up raw feeds (every column text, export layout)."""
 
-from pyspark.sql import functions as F
-
 from fleetpulse.sources.feeds import FEED_COLUMNS, text_schema
 
 
@@ -45,5 +43,3 @@ def feeds(spark, trips=(), riders=(), bills=(), alerts=(), ratings=(), **tables)
     out.update(tables)
     return out
 
-
-__all__ = ["raw", "trip", "epoch", "feeds", "F"]
