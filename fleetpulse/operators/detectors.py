@@ -43,11 +43,31 @@ def largest_param(rules: DataFrame, signal_type: str, name: str) -> int:
     return int(value) if value is not None else 0
 
 
+def earliest(window: DataFrame, col: str):
+    """The earliest per-tenant bound of a window table (one scalar from a one-row-per-tenant table)."""
+    return window.agg(F.min(col)).first()[0]
+
+
 def _since(df: DataFrame, window: DataFrame, date_col: str) -> DataFrame:
-    return (df.join(window.select("org_id", "start_date"), "org_id")
+    """Rows on or after their tenant's window start.
+
+    The earliest start over all tenants is applied first as a literal, so the
+    filter reaches the parquet scan and old row groups are skipped; the
+    per-tenant bound then applies exactly.
+    """
+    lo = earliest(window, "start_date")
+    base = df.filter(F.col(date_col) >= F.lit(lo)) if lo is not None else df
+    return (base.join(window.select("org_id", "start_date"), "org_id")
             .filter(F.col(date_col) >= F.col("start_date")).drop("start_date"))
 
 
+def _since_ts(df: DataFrame, window: DataFrame, ts_col: str) -> DataFrame:
+    """Rows at or after their tenant's window start timestamp (literal pre-filter as in ``_since``)."""
+    lo = earliest(window, "start_ts")
+    base = df.filter(F.col(ts_col) >= F.lit(lo)) if lo is not None else df
+    return base.join(window.select("org_id", "start_ts"), "org_id").filter(F.col(ts_col) >= F.col("start_ts"))
+
+
 def timed_trips(trips: DataFrame) -> DataFrame:
     """Completed trips with both arrival times (their ``delay`` is defined)."""
     return trips.filter((F.col("status") == "completed") & F.col("scheduled_arrival").isNotNull()
@@ -76,8 +96,7 @@ def delay_breach(trips: DataFrame, routes: DataFrame, window: DataFrame, rules:
 def open_incidents(incidents: DataFrame, routes: DataFrame, window: DataFrame, rules: DataFrame) -> DataFrame:
     """Open or investigating recent incidents at or above the tenant's severity threshold."""
     th = rules.filter(F.col("signal_type") == "incident").select("org_id", "severity_threshold")
-    recent = (incidents.join(window.select("org_id", "start_ts"), "org_id")
-              .filter(F.col("occurred_at") >= F.col("start_ts"))
+    recent = (_since_ts(incidents, window, "occurred_at")
               .filter(F.col("status").isin("open", "investigating"))
               .join(th, "org_id")
               .filter(severity_rank("severity") >= severity_rank("severity_threshold")))
@@ -249,8 +268,7 @@ def escort_violations(trips: DataFrame, legs: DataFrame, employees: DataFrame, w
 
 def active_panic_alerts(incidents: DataFrame, window: DataFrame, as_of: Column) -> DataFrame:
     """Open recent incidents that are critical or panic-type, with acknowledgement timing."""
-    recent = (incidents.join(window.select("org_id", "start_ts"), "org_id")
-              .filter(F.col("occurred_at") >= F.col("start_ts"))
+    recent = (_since_ts(incidents, window, "occurred_at")
               .filter((F.col("status") == "open")
                       & ((F.col("severity") == "critical") | F.col("incident_type").isin(PANIC_TYPES))))
     ack = F.floor((F.unix_micros("acknowledge_time") - F.unix_micros("occurred_at")) / 1_000_000).cast("bigint")

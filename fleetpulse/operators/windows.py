@@ -67,7 +67,15 @@ def detector_window(trips: DataFrame, min_rows: int = 20) -> DataFrame:
 
 
 def tag_period(df: DataFrame, date_col: str, windows: DataFrame) -> DataFrame:
-    """Join the per-tenant KPI window and tag each row 'current', 'previous' or drop it."""
+    """Join the per-tenant KPI window and tag each row 'current', 'previous' or drop it.
+
+    The earliest previous-window start and the latest window end over all
+    tenants are applied first as literals, so the scan skips data outside
+    every tenant's windows.
+    """
+    lo, hi = windows.agg(F.min("prev_since"), F.max("kpi_until")).first()
+    if lo is not None:
+        df = df.filter((F.col(date_col) > F.lit(lo)) & (F.col(date_col) <= F.lit(hi)))
     joined = df.join(windows.select("org_id", "kpi_since", "kpi_until", "prev_since"), "org_id")
     d = F.col(date_col)
     period = (F.when((d > F.col("kpi_since")) & (d <= F.col("kpi_until")), "current")

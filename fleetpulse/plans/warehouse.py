@@ -142,6 +142,10 @@ class Warehouse:
     ]
     CORE_TABLES = [name for level in LEVELS for name in level]
     TENANT_PARTITIONED = {"trip", "commute", "attendance", "incident", "cost", "emission", "feedback"}
+    # Facts are written sorted by their date inside each tenant partition, so parquet row-group
+    # statistics let recent-window queries skip old data.
+    SORT_KEY = {"trip": "trip_date", "commute": "log_date", "attendance": "work_date", "incident": "occurred_at",
+                "cost": "cost_date", "emission": "log_date", "feedback": "creation_time"}
 
     def materialized_levels(self) -> list[list[str]]:
         return [list(level) for level in self.LEVELS]
@@ -177,6 +181,8 @@ class Warehouse:
     def _write(self, root: str, name: str, df: DataFrame) -> DataFrame:
         started = time.time()
         path = f"{root}/{name}"
+        if name in self.SORT_KEY:
+            df = df.sortWithinPartitions(self.SORT_KEY[name])
         writer = df.write.mode("errorifexists")
         if name in self.TENANT_PARTITIONED:
             writer = writer.partitionBy("org_id")
