@@ -22,9 +22,14 @@ OTHER_VENDORS = "Other vendors"
 UNATTRIBUTED = "Unattributed"
 
 
-def windows_for(df: DataFrame, date_col: str, days: int, since=None, until=None) -> DataFrame:
-    """Per-tenant KPI window anchored on the dense date of ``date_col``."""
-    return kpi_window(dense_anchor(df, date_col), days, since, until)
+def windows_for(df: DataFrame, date_col: str, days: int, since=None, until=None,
+                anchors: DataFrame | None = None) -> DataFrame:
+    """Per-tenant KPI window anchored on the dense date of ``date_col``.
+
+    ``anchors`` (org_id, anchor) may be given precomputed, e.g. from the
+    warehouse load, to avoid aggregating the whole fact again.
+    """
+    return kpi_window(anchors if anchors is not None else dense_anchor(df, date_col), days, since, until)
 
 
 def _pooled(daily: DataFrame, num: str, den: str, digits: int = 1) -> DataFrame:
@@ -42,9 +47,10 @@ def _target(latest_targets: DataFrame, metric: str, alias: str) -> DataFrame:
 
 
 def ota_trend(trips: DataFrame, latest_targets: DataFrame, threshold: DataFrame, days: int = 45,
-              since=None, until=None) -> DataFrame:
+              since=None, until=None,
+              anchors: DataFrame | None = None) -> DataFrame:
     """Daily on-time percent of timed trips with pooled current vs previous and the timeliness target."""
-    win = windows_for(trips, "trip_date", days, since, until)
+    win = windows_for(trips, "trip_date", days, since, until, anchors)
     timed = tag_period(D.timed_trips(trips), "trip_date", win).join(threshold, "org_id")
     daily = timed.groupBy("org_id", "period", "trip_date").agg(
         F.count(F.lit(1)).alias("timed_trips"), F.count_if(F.col("delay") <= F.col("threshold")).alias("on_time"))
@@ -56,9 +62,10 @@ def ota_trend(trips: DataFrame, latest_targets: DataFrame, threshold: DataFrame,
                     F.round(F.col("current_pct") - F.col("previous_pct"), 1).alias("change_pts"), "target_pct"))
 
 
-def delay_reason_breakdown(trips: DataFrame, days: int = 90, since=None, until=None, top_n: int = 8) -> DataFrame:
+def delay_reason_breakdown(trips: DataFrame, days: int = 90, since=None, until=None, top_n: int = 8,
+                           anchors: DataFrame | None = None) -> DataFrame:
     """Top delay reasons of completed trips and the change in delayed trips vs the previous window."""
-    win = windows_for(trips, "trip_date", days, since, until)
+    win = windows_for(trips, "trip_date", days, since, until, anchors)
     done = tag_period(trips.filter(F.col("status") == "completed"), "trip_date", win)
     reason = F.upper(F.trim("delay_reason"))
     done = done.withColumn("reason", F.when(reason != "", reason).otherwise(F.lit(NODELAY)))
@@ -77,9 +84,10 @@ def delay_reason_breakdown(trips: DataFrame, days: int = 90, since=None, until=N
                                            F.col("previous_delayed").cast("double")), 1).alias("change_pct"))
 
 
-def no_show_trend(legs: DataFrame, days: int = 45, since=None, until=None) -> DataFrame:
+def no_show_trend(legs: DataFrame, days: int = 45, since=None, until=None,
+                  anchors: DataFrame | None = None) -> DataFrame:
     """Daily no-show percent of all rider legs with the point change vs the previous window."""
-    win = windows_for(legs, "log_date", days, since, until)
+    win = windows_for(legs, "log_date", days, since, until, anchors)
     tagged = tag_period(legs, "log_date", win)
     daily = tagged.groupBy("org_id", "period", "log_date").agg(
         F.count(F.lit(1)).alias("legs"), F.count_if(F.col("is_no_show") == F.lit(True)).alias("no_shows"))
@@ -91,9 +99,10 @@ def no_show_trend(legs: DataFrame, days: int = 45, since=None, until=None) -> Da
 
 
 def absence_split(legs: DataFrame, trips: DataFrame, threshold: DataFrame, days: int = 90,
-                  since=None, until=None) -> DataFrame:
+                  since=None, until=None,
+                  anchors: DataFrame | None = None) -> DataFrame:
     """No-show legs of the window split into transport-caused and employee-caused."""
-    win = windows_for(legs, "log_date", days, since, until)
+    win = windows_for(legs, "log_date", days, since, until, anchors)
     cur = tag_period(legs, "log_date", win).filter(F.col("period") == "current")
     cur = cur.join(trips.select("trip_id", "delay"), "trip_id", "left").join(threshold, "org_id", "left")
     no_show = F.col("is_no_show") == F.lit(True)
@@ -162,9 +171,10 @@ def billing_contributors(costs: DataFrame, trips: DataFrame, vendors: DataFrame,
 
 
 def emissions_by_fuel(emissions: DataFrame, latest_targets: DataFrame, days: int = 90, since=None,
-                      until=None) -> DataFrame:
+                      until=None,
+                      anchors: DataFrame | None = None) -> DataFrame:
     """Weekly CO2 tonnes by fuel (zero-filled) and the window's mean carbon rate vs target."""
-    win = windows_for(emissions, "log_date", days, since, until)
+    win = windows_for(emissions, "log_date", days, since, until, anchors)
     cur = tag_period(emissions, "log_date", win).filter(F.col("period") == "current")
     cur = cur.withColumn("week_start", F.date_trunc("week", "log_date").cast("date"))
     weekly = cur.groupBy("org_id", "week_start", "fuel_type").agg(F.sum("co2_grams").alias("grams"))
@@ -185,9 +195,10 @@ NIGHT_START, NIGHT_END = 21, 6
 
 
 def escort_compliance_trend(trips: DataFrame, legs: DataFrame, employees: DataFrame, days: int = 90,
-                            since=None, until=None) -> DataFrame:
+                            since=None, until=None,
+                            anchors: DataFrame | None = None) -> DataFrame:
     """Weekly escort compliance of female night legs with pooled current vs previous."""
-    win = windows_for(trips, "trip_date", days, since, until)
+    win = windows_for(trips, "trip_date", days, since, until, anchors)
     night = D.female_night_legs(trips, legs, employees, F.lit(NIGHT_START), F.lit(NIGHT_END))
     tagged = tag_period(night, "trip_date", win).withColumn("week_start", F.date_trunc("week", "trip_date").cast("date"))
     weekly = tagged.groupBy("org_id", "period", "week_start").agg(
@@ -203,13 +214,14 @@ def escort_compliance_trend(trips: DataFrame, legs: DataFrame, employees: DataFr
 
 
 def vendor_scorecard(trips: DataFrame, vendor_stats: DataFrame, incidents: DataFrame, days: int = 90,
-                     since=None, until=None, limit: int = 12) -> DataFrame:
+                     since=None, until=None, limit: int = 12,
+                     anchors: DataFrame | None = None) -> DataFrame:
     """Top vendors homed in the tenant by all-time on-time percent, with recent weekly series.
 
     Incidents count through the vendor operating the incident's trip, over
     the window's midnights; the previous window is always ``days`` long.
     """
-    win = windows_for(trips, "trip_date", days, since, until).withColumn(
+    win = windows_for(trips, "trip_date", days, since, until, anchors).withColumn(
         "prev_since", F.date_sub("kpi_since", days))
     w = Window.partitionBy("org_id").orderBy(F.desc_nulls_last("sla_target_pct"), F.asc("name"), F.asc("vendor_id"))
     top = (vendor_stats.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
@@ -242,9 +254,10 @@ def vendor_scorecard(trips: DataFrame, vendor_stats: DataFrame, incidents: DataF
 
 
 def hotspot_timeline(trips: DataFrame, legs: DataFrame, employees: DataFrame, incidents: DataFrame, days: int = 90,
-                     since=None, until=None) -> DataFrame:
+                     since=None, until=None,
+                     anchors: DataFrame | None = None) -> DataFrame:
     """Per day: unescorted female night legs, critical incidents and high incidents."""
-    win = windows_for(trips, "trip_date", days, since, until)
+    win = windows_for(trips, "trip_date", days, since, until, anchors)
     night = D.female_night_legs(trips, legs, employees, F.lit(NIGHT_START), F.lit(NIGHT_END))
     leg_side = (tag_period(night, "trip_date", win).filter(F.col("period") == "current")
                 .groupBy("org_id", F.col("trip_date").alias("day"))
@@ -259,9 +272,10 @@ def hotspot_timeline(trips: DataFrame, legs: DataFrame, employees: DataFrame, in
 
 
 def lateness_timeline(attendance: DataFrame, legs: DataFrame, trips: DataFrame, threshold: DataFrame, days: int = 90,
-                      since=None, until=None) -> DataFrame:
+                      since=None, until=None,
+                      anchors: DataFrame | None = None) -> DataFrame:
     """Daily late attendance pairs, marking days when at least half are transport-caused."""
-    win = windows_for(attendance, "work_date", days, since, until)
+    win = windows_for(attendance, "work_date", days, since, until, anchors)
     cur = tag_period(attendance, "work_date", win).filter(F.col("period") == "current")
     pairs = D.late_pairs(cur, legs, trips, threshold)
     g = pairs.groupBy("org_id", F.col("work_date").alias("day")).agg(
@@ -270,9 +284,10 @@ def lateness_timeline(attendance: DataFrame, legs: DataFrame, trips: DataFrame,
 
 
 def spend_carbon_timeline(costs: DataFrame, emissions: DataFrame, baseline: DataFrame, days: int = 90,
-                          since=None, until=None) -> DataFrame:
+                          since=None, until=None,
+                          anchors: DataFrame | None = None) -> DataFrame:
     """Daily spend and a marker for days whose mean carbon rate exceeds the carbon baseline."""
-    win = windows_for(costs, "cost_date", days, since, until)
+    win = windows_for(costs, "cost_date", days, since, until, anchors)
     spend = (tag_period(costs, "cost_date", win).filter(F.col("period") == "current")
              .groupBy("org_id", F.col("cost_date").alias("day")).agg(F.sum("amount").alias("spend")))
     carbon = (tag_period(emissions, "log_date", win).filter(F.col("period") == "current")
@@ -307,9 +322,10 @@ def no_show_snapshot(legs: DataFrame, members: DataFrame | None = None, team_id:
 
 
 def flagged_drivers(trips: DataFrame, days: int = 30, nc_rate_threshold: float = 0.20, min_trips: int = 10,
-                    since=None, until=None) -> DataFrame:
+                    since=None, until=None,
+                    anchors: DataFrame | None = None) -> DataFrame:
     """Drivers with enough recent trips, and how many have a high non-compliance rate."""
-    win = windows_for(trips, "trip_date", days, since, until)
+    win = windows_for(trips, "trip_date", days, since, until, anchors)
     cur = tag_period(trips.filter(F.col("driver_id").isNotNull()), "trip_date", win).filter(F.col("period") == "current")
     nc = (F.coalesce(F.col("is_driver_nc"), F.lit(False)) | F.coalesce(F.col("is_cab_nc"), F.lit(False)))
     per = cur.groupBy("org_id", "driver_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(nc).alias("nc"))

@@ -29,9 +29,25 @@ class Analytics(Warehouse):
     def materialized_levels(self) -> list[list[str]]:
         """The warehouse plus the small per-tenant lookups every detector joins."""
         levels = super().materialized_levels()
-        levels[-1] += ["window", "rules", "latest_targets"]
+        levels[-1] += ["window", "rules", "latest_targets", "fact_anchors"]
         return levels + [["carbon_baseline"]]
 
+    # Each fact's date column, keyed by the name KPIs use to ask for its anchors.
+    ANCHORED_FACTS = {"trip": "trip_date", "commute": "log_date", "attendance": "work_date", "cost": "cost_date",
+                      "emission": "log_date"}
+
+    @cached_property
+    def fact_anchors(self) -> DataFrame:
+        """Per tenant and fact, the dense anchor date (computed once per load)."""
+        from functools import reduce
+        parts = [Wn.dense_anchor(getattr(self, fact), col).withColumn("fact", F.lit(fact))
+                 for fact, col in self.ANCHORED_FACTS.items()]
+        return reduce(DataFrame.unionByName, parts)
+
+    def anchors(self, fact: str) -> DataFrame:
+        """Per-tenant dense anchors of one fact's date column."""
+        return self.fact_anchors.filter(F.col("fact") == fact).select("org_id", "anchor")
+
     @cached_property
     def orgs(self) -> DataFrame:
         """Tenants present in the trip fact."""

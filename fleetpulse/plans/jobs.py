@@ -357,23 +357,25 @@ def detection_pass(spark, data_dir):
 def ota_trend(spark, data_dir):
     """Daily on-time percentage with pooled current vs previous window and the timeliness target."""
     a = _a(spark, data_dir)
-    return K.ota_trend(a.trip, a.latest_targets, a.threshold())
+    return K.ota_trend(a.trip, a.latest_targets, a.threshold(), anchors=a.anchors("trip"))
 
 
 def delay_reason_breakdown(spark, data_dir):
     """Top delay reasons of completed trips and the change in delayed trips vs the previous window."""
-    return K.delay_reason_breakdown(_a(spark, data_dir).trip)
+    a = _a(spark, data_dir)
+    return K.delay_reason_breakdown(a.trip, anchors=a.anchors("trip"))
 
 
 def no_show_trend(spark, data_dir):
     """Daily no-show percentage of rider legs with the change vs the previous window."""
-    return K.no_show_trend(_a(spark, data_dir).commute)
+    a = _a(spark, data_dir)
+    return K.no_show_trend(a.commute, anchors=a.anchors("commute"))
 
 
 def absence_split(spark, data_dir):
     """No-show legs of the window split into transport-caused and employee-caused."""
     a = _a(spark, data_dir)
-    return K.absence_split(a.commute, a.trip, a.threshold())
+    return K.absence_split(a.commute, a.trip, a.threshold(), anchors=a.anchors("commute"))
 
 
 def billing_leakage_by_month(spark, data_dir):
@@ -391,37 +393,37 @@ def billing_contributors(spark, data_dir):
 def emissions_by_fuel(spark, data_dir):
     """Weekly CO2 tonnes by fuel, zero-filled, and the mean carbon rate against the target."""
     a = _a(spark, data_dir)
-    return K.emissions_by_fuel(a.emission, a.latest_targets)
+    return K.emissions_by_fuel(a.emission, a.latest_targets, anchors=a.anchors("emission"))
 
 
 def escort_compliance_trend(spark, data_dir):
     """Weekly escort compliance of female night legs with pooled current vs previous."""
     a = _a(spark, data_dir)
-    return K.escort_compliance_trend(a.trip, a.commute, a.employee)
+    return K.escort_compliance_trend(a.trip, a.commute, a.employee, anchors=a.anchors("trip"))
 
 
 def vendor_scorecard(spark, data_dir):
     """Top vendors homed in the tenant by on-time percent, with cost, incidents and a weekly series."""
     a = _a(spark, data_dir)
-    return K.vendor_scorecard(a.trip, a.vendor_stats, a.incident)
+    return K.vendor_scorecard(a.trip, a.vendor_stats, a.incident, anchors=a.anchors("trip"))
 
 
 def hotspot_timeline(spark, data_dir):
     """Daily unescorted female night legs and critical and high incidents."""
     a = _a(spark, data_dir)
-    return K.hotspot_timeline(a.trip, a.commute, a.employee, a.incident)
+    return K.hotspot_timeline(a.trip, a.commute, a.employee, a.incident, anchors=a.anchors("trip"))
 
 
 def lateness_timeline(spark, data_dir):
     """Daily late attendance pairs, marking days when at least half are transport-caused."""
     a = _a(spark, data_dir)
-    return K.lateness_timeline(a.attendance, a.commute, a.trip, a.threshold())
+    return K.lateness_timeline(a.attendance, a.commute, a.trip, a.threshold(), anchors=a.anchors("attendance"))
 
 
 def spend_carbon_timeline(spark, data_dir):
     """Daily spend and a marker for days whose mean carbon rate exceeds the baseline."""
     a = _a(spark, data_dir)
-    return K.spend_carbon_timeline(a.cost, a.emission, a.carbon_baseline)
+    return K.spend_carbon_timeline(a.cost, a.emission, a.carbon_baseline, anchors=a.anchors("cost"))
 
 
 def no_show_snapshot(spark, data_dir):
@@ -432,7 +434,8 @@ def no_show_snapshot(spark, data_dir):
 
 def flagged_drivers(spark, data_dir):
     """Drivers with enough recent trips and how many have a high non-compliance rate."""
-    return K.flagged_drivers(_a(spark, data_dir).trip)
+    a = _a(spark, data_dir)
+    return K.flagged_drivers(a.trip, anchors=a.anchors("trip"))
 
 
 def cost_outlook(spark, data_dir):
