@@ -86,3 +86,33 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys]
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
+def exact_mean(col, scale: int) -> Column:
+    """Mean of a decimal column with ``scale`` digits, summed exactly (independent of row order)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.avg(c.cast(f"decimal(28,{scale})")).cast("double")
+
+
+def exact_std_pop(col, scale: int) -> Column:
+    """Population standard deviation of a decimal column with ``scale`` digits, order-independent.
+
+    Values are scaled to integers and the moments summed exactly as
+    decimals: std = sqrt(n * sum(x^2) - sum(x)^2) / n, converted to double
+    only at the end, so partitioning never changes the result.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    units = (c * F.lit(10 ** scale)).cast("decimal(38,0)")
+    n = F.count(c).cast("decimal(38,0)")
+    s1 = F.sum(units)
+    s2 = F.sum(units * units)
+    num = (n * s2 - s1 * s1).cast("double")
+    return F.sqrt(F.greatest(num, F.lit(0.0))) / (n.cast("double") * F.lit(float(10 ** scale)))
+
+
+def exact_mean_minutes(start, end) -> Column:
+    """Mean of (end - start) in minutes, summed exactly in microseconds."""
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    micros = (F.unix_micros(e) - F.unix_micros(s)).cast("decimal(38,0)")
+    return (F.sum(micros) / F.count(micros)).cast("double") / F.lit(float(MICROS_PER_MINUTE))

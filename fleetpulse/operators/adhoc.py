@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.frames import exact_mean_minutes
 from fleetpulse.operators import detectors as D
 
 ROW_LIMIT = 200
@@ -54,7 +55,7 @@ def entity_totals(trips, costs, emissions, feedback, incidents, vendors, legs, a
     def agg(df, metric, expr):
         return df.groupBy("org_id").agg(expr.cast("double").alias("value")).withColumn("metric", F.lit(metric))
     parts = [
-        agg(D.timed_trips(trips), "avg_delay_minutes", F.avg("delay")),
+        agg(D.timed_trips(trips), "avg_delay_minutes", exact_mean_minutes("scheduled_arrival", "actual_arrival")),
         agg(costs, "total_cost", F.sum("amount")),
         agg(emissions, "total_co2_kg", F.sum("co2_grams") / 1000),
         agg(feedback, "avg_driver_rating", F.avg("driver_rating")),

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.frames import severity_rank
+from fleetpulse.functions.frames import exact_mean, exact_mean_minutes, exact_std_pop, severity_rank
 from fleetpulse.operators.rules import param
 
 # Incident types treated as panic alerts whatever their severity.
@@ -79,7 +79,8 @@ def delay_breach(trips: DataFrame, routes: DataFrame, window: DataFrame, rules:
     t = param(rules, "delay_breach", "delay_threshold_minutes", "threshold")
     recent = _since(timed_trips(trips), window, "trip_date").join(t, "org_id")
     g = recent.groupBy("org_id", "route_id").agg(
-        F.count(F.lit(1)).alias("trip_count"), F.avg("delay").alias("avg_delay_minutes"),
+        F.count(F.lit(1)).alias("trip_count"),
+        exact_mean_minutes("scheduled_arrival", "actual_arrival").alias("avg_delay_minutes"),
         F.max("delay").alias("max_delay_minutes"),
         (F.count_if(F.col("delay") > F.col("threshold")) * 100.0 / F.count(F.lit(1))).alias("pct_over_threshold"),
         F.first("threshold").alias("threshold"))
@@ -114,7 +115,7 @@ def cost_divergence(costs: DataFrame, vendor_stats: DataFrame, window: DataFrame
                     "cost_date")
     per_vendor = (recent.groupBy("org_id", "vendor_id")
                   .agg(F.count(F.lit(1)).alias("sample_count"),
-                       F.avg(F.col("cost_per_km").cast("double")).alias("observed_cost_per_km"))
+                       exact_mean("cost_per_km", 4).alias("observed_cost_per_km"))
                   .filter(F.col("sample_count") >= MIN_GROUP))
     org = Window.partitionBy("org_id")
     peers = per_vendor.withColumn(
@@ -149,7 +150,7 @@ def emissions_over_target(emissions: DataFrame, baseline: DataFrame, window: Dat
     recent = _since(emissions, window, "log_date")
     g = (recent.groupBy("org_id", "route_id")
          .agg(F.count(F.lit(1)).alias("sample_count"),
-              F.avg(F.col("co2_per_passenger_km").cast("double")).alias("avg_co2_per_passenger_km"))
+              exact_mean("co2_per_passenger_km", 3).alias("avg_co2_per_passenger_km"))
          .filter(F.col("sample_count") >= MIN_GROUP))
     g = g.join(baseline, "org_id").join(r, "org_id").withColumn(
         "ratio", F.try_divide(F.col("avg_co2_per_passenger_km"), F.col("baseline")))
@@ -311,13 +312,15 @@ def slab_bands(bills: DataFrame, min_slab_sample, min_cost_sample) -> DataFrame:
         F.coalesce((F.lag("median_km").over(w) + F.col("median_km")) / 2, F.lit(0.0)).alias("lo_km"),
         F.coalesce((F.lead("median_km").over(w) + F.col("median_km")) / 2,
                    F.col("median_km") * 2 + 1000).alias("hi_km"))
-    inside = (bills.select("org_id", "slab_name", "km", F.col("amount").cast("double").alias("amount"))
+    inside = (bills.select("org_id", "slab_name", "km", F.col("amount").cast("decimal(12,2)").alias("amount"))
               .join(bands.select("org_id", "slab_name", "lo_km", "hi_km"), ["org_id", "slab_name"])
               .filter((F.col("km") >= F.col("lo_km")) & (F.col("km") < F.col("hi_km")))
-              .groupBy("org_id", "slab_name").agg(F.count(F.lit(1)).alias("_n"), F.avg("amount").alias("_avg")))
+              .groupBy("org_id", "slab_name").agg(F.count(F.lit(1)).alias("_n"),
+                                                   F.avg(F.col("amount").cast("decimal(30,10)")).alias("_avg")))
     return (bands.join(inside, ["org_id", "slab_name"], "left")
             .select("org_id", "slab_name", "sample_count", "median_km", "lo_km", "hi_km",
-                    F.when(F.col("_n") >= F.col("_min_cost"), F.col("_avg")).alias("expected_cost")))
+                    F.when(F.col("_n") >= F.col("_min_cost"), F.col("_avg")).cast("double").alias("expected_cost"),
+                    F.when(F.col("_n") >= F.col("_min_cost"), F.col("_avg")).alias("expected_exact")))
 
 
 # Rate cards with at most this many bands (over all tenants) are broadcast to the bills.
@@ -338,7 +341,8 @@ def misbilled_trips(bills: DataFrame, bands: DataFrame, extra: list[str] | tuple
     hot tenant's bills over many tasks.
     """
     card = bands.filter(F.col("expected_cost").isNotNull()).select(
-        F.col("org_id").alias("_org"), F.col("slab_name").alias("band_slab"), "lo_km", "hi_km", "expected_cost")
+        F.col("org_id").alias("_org"), F.col("slab_name").alias("band_slab"), "lo_km", "hi_km", "expected_cost",
+        "expected_exact")
     if card.count() <= broadcast_limit:
         b = F.broadcast(card)
         j = bills.join(b, (bills["org_id"] == b["_org"]) & (bills["km"] >= b["lo_km"]) & (bills["km"] < b["hi_km"]))
@@ -351,14 +355,16 @@ def misbilled_trips(bills: DataFrame, bands: DataFrame, extra: list[str] | tuple
                        & (keyed["km"] >= spread["lo_km"]) & (keyed["km"] < spread["hi_km"]))
     return j.filter(F.col("slab_name") != F.col("band_slab")).select(
         "org_id", "trip_id", "vendor_id", F.col("slab_name").alias("billed_slab"), "band_slab", "km", "amount",
-        "expected_cost", (F.col("amount").cast("double") - F.col("expected_cost")).alias("discrepancy"), *extra)
+        "expected_cost", (F.col("amount") - F.col("expected_exact")).cast("double").alias("discrepancy"),
+        (F.col("amount") - F.col("expected_exact")).alias("discrepancy_exact"), *extra)
 
 
 def billing_discrepancy(misbilled: DataFrame, window_costs: DataFrame, rules: DataFrame) -> DataFrame:
     """Vendors whose misbilling is frequent and large, with share of their spend and tenant leakage."""
     mn = param(rules, "billing_discrepancy", "min_discrepancy_inr", "min_discrepancy")
     per = (misbilled.filter(F.col("vendor_id").isNotNull()).groupBy("org_id", "vendor_id")
-           .agg(F.count(F.lit(1)).alias("flagged_trip_count"), F.sum("discrepancy").alias("net_discrepancy"))
+           .agg(F.count(F.lit(1)).alias("flagged_trip_count"),
+                F.sum("discrepancy_exact").cast("double").alias("net_discrepancy"))
            .join(mn, "org_id")
            .filter((F.col("flagged_trip_count") >= 3) & (F.col("net_discrepancy") >= F.col("min_discrepancy"))))
     spend = window_costs.groupBy("org_id", "vendor_id").agg(F.sum("amount").cast("double").alias("spend"))
@@ -382,23 +388,23 @@ def performance_variability(trips: DataFrame, costs: DataFrame, window: DataFram
     delay = (recent_trips.filter(F.col("delay_minutes").isNotNull())
              .groupBy("org_id", F.col("route_id").alias("entity_id"))
              .agg(F.count(F.lit(1)).alias("sample_count"),
-                  F.avg(F.col("delay_minutes").cast("double")).alias("mean_value"),
-                  F.stddev_pop(F.col("delay_minutes").cast("double")).alias("std_value"))
+                  exact_mean("delay_minutes", 2).alias("mean_value"),
+                  exact_std_pop("delay_minutes", 2).alias("std_value"))
              .withColumn("kind", F.lit("delay"))
              .withColumn("cv_pct", F.when(F.abs("mean_value") >= 1,
                                           F.round(100.0 * F.col("std_value") / F.abs("mean_value"), 2))))
     dist_rows = recent_trips.filter((F.col("planned_km") > 0) & F.col("traveled_km").isNotNull())
     distance = (dist_rows.groupBy("org_id", F.col("route_id").alias("entity_id"))
                 .agg(F.count(F.lit(1)).alias("sample_count"),
-                     F.avg(F.col("planned_km").cast("double")).alias("mean_value"),
-                     F.stddev_pop((F.col("traveled_km") - F.col("planned_km")).cast("double")).alias("std_value"))
+                     exact_mean("planned_km", 3).alias("mean_value"),
+                     exact_std_pop(F.col("traveled_km") - F.col("planned_km"), 3).alias("std_value"))
                 .withColumn("kind", F.lit("distance"))
                 .withColumn("cv_pct", F.round(F.try_divide(100.0 * F.col("std_value"), F.col("mean_value")), 2)))
     cost_rows = _since(costs, window, "cost_date").filter((F.col("cost_per_km") > 0) & F.col("vendor_id").isNotNull())
     cost = (cost_rows.groupBy("org_id", F.col("vendor_id").alias("entity_id"))
             .agg(F.count(F.lit(1)).alias("sample_count"),
-                 F.avg(F.col("cost_per_km").cast("double")).alias("mean_value"),
-                 F.stddev_pop(F.col("cost_per_km").cast("double")).alias("std_value"))
+                 exact_mean("cost_per_km", 4).alias("mean_value"),
+                 exact_std_pop("cost_per_km", 4).alias("std_value"))
             .withColumn("kind", F.lit("cost"))
             .withColumn("cv_pct", F.round(F.try_divide(100.0 * F.col("std_value"), F.col("mean_value")), 2)))
     allk = reduce(DataFrame.unionByName, [delay, distance, cost]).join(p, "org_id")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.frames import pct
+from fleetpulse.functions.frames import exact_mean, exact_std_pop, pct
 from fleetpulse.operators import detectors as D
 from fleetpulse.operators.windows import dense_anchor, kpi_window, tag_period
 
@@ -123,7 +123,7 @@ def leakage_bills(costs: DataFrame, trips: DataFrame, vendors: DataFrame, months
     bills = D.slab_bills(win, trips)
     bands = D.slab_bands(bills, min_slab_sample, min_cost_sample)
     mis = D.misbilled_trips(bills, bands, extra=["cost_date"])
-    return (mis.withColumn("overbilled", F.greatest(F.col("discrepancy"), F.lit(0.0)))
+    return (mis.withColumn("overbilled", F.greatest(F.col("discrepancy_exact"), F.lit(0)))
             .join(vendors.select("vendor_id", F.col("name").alias("vendor")), "vendor_id", "left")
             .withColumn("vendor", F.coalesce("vendor", F.lit(UNATTRIBUTED))))
 
@@ -146,10 +146,10 @@ def billing_leakage_by_month(costs: DataFrame, trips: DataFrame, vendors: DataFr
     grid = month_list.join(top.select("org_id", "vendor"), "org_id")
     monthly = over.groupBy("org_id", "month", "vendor").agg(F.sum("overbilled").alias("amt"))
     top_rows = (grid.join(monthly, ["org_id", "month", "vendor"], "left")
-                .select("org_id", "month", "vendor", F.round(F.coalesce("amt", F.lit(0.0)), 2).alias("overbilled")))
+                .select("org_id", "month", "vendor", F.round(F.coalesce("amt", F.lit(0)), 2).cast("double").alias("overbilled")))
     rest = (monthly.join(top.select("org_id", "vendor"), ["org_id", "vendor"], "left_anti")
             .groupBy("org_id", "month").agg(F.sum("amt").alias("amt")).filter(F.col("amt") > 0.01)
-            .select("org_id", "month", F.lit(OTHER_VENDORS).alias("vendor"), F.round("amt", 2).alias("overbilled")))
+            .select("org_id", "month", F.lit(OTHER_VENDORS).alias("vendor"), F.round("amt", 2).cast("double").alias("overbilled")))
     return top_rows.unionByName(rest)
 
 
@@ -166,7 +166,7 @@ def billing_contributors(costs: DataFrame, trips: DataFrame, vendors: DataFrame,
     totals = totals.withColumn("_org_total", F.sum("amount").over(Window.partitionBy("org_id")))
     w = Window.partitionBy("org_id").orderBy(F.desc("amount"), F.asc("vendor"))
     top = totals.filter(F.col("amount") > 0).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top_n)
-    return top.select("org_id", "vendor", F.round("amount", 2).alias("amount"),
+    return top.select("org_id", "vendor", F.round("amount", 2).cast("double").alias("amount"),
                       pct(F.col("amount"), F.col("_org_total")).alias("share_pct"), F.col("rank").cast("int"))
 
 
@@ -179,7 +179,7 @@ def emissions_by_fuel(emissions: DataFrame, latest_targets: DataFrame, days: int
     cur = cur.withColumn("week_start", F.date_trunc("week", "log_date").cast("date"))
     weekly = cur.groupBy("org_id", "week_start", "fuel_type").agg(F.sum("co2_grams").alias("grams"))
     axes = cur.groupBy("org_id").agg(F.collect_set("week_start").alias("weeks"), F.collect_set("fuel_type").alias("fuels"),
-                                     F.avg(F.col("co2_per_passenger_km").cast("double")).alias("_rate"))
+                                     exact_mean("co2_per_passenger_km", 3).alias("_rate"))
     grid = (axes.select("org_id", "fuels", "_rate", F.explode("weeks").alias("week_start"))
             .select("org_id", "week_start", "_rate", F.explode("fuels").alias("fuel_type")))
     target = _target(latest_targets, CARBON_METRIC, "target")
@@ -292,7 +292,7 @@ def spend_carbon_timeline(costs: DataFrame, emissions: DataFrame, baseline: Data
              .groupBy("org_id", F.col("cost_date").alias("day")).agg(F.sum("amount").alias("spend")))
     carbon = (tag_period(emissions, "log_date", win).filter(F.col("period") == "current")
               .groupBy("org_id", F.col("log_date").alias("day"))
-              .agg(F.avg(F.col("co2_per_passenger_km").cast("double")).alias("rate")))
+              .agg(exact_mean("co2_per_passenger_km", 3).alias("rate")))
     out = spend.join(carbon, ["org_id", "day"], "full_outer").join(baseline, "org_id", "left")
     return out.select("org_id", "day", F.round(F.coalesce("spend", F.lit(0))).cast("bigint").alias("spend"),
                       F.coalesce(F.col("rate") > F.col("baseline"), F.lit(False)).alias("carbon_marker"))
@@ -370,8 +370,7 @@ def cost_opportunities(costs: DataFrame, since=None, until=None, min_rates: int
             .filter((F.col("cost_date") >= F.col("since")) & (F.col("cost_date") <= F.col("until"))))
     g = rows.groupBy("org_id", "vendor_id").agg(
         F.count(F.lit(1)).alias("sample_count"),
-        F.round(F.try_divide(100.0 * F.stddev_pop(F.col("cost_per_km").cast("double")),
-                             F.avg(F.col("cost_per_km").cast("double"))), 1).alias("cv_pct"))
+        F.round(F.try_divide(100.0 * exact_std_pop("cost_per_km", 4), exact_mean("cost_per_km", 4)), 1).alias("cv_pct"))
     g = g.filter((F.col("sample_count") >= min_rates) & (F.col("cv_pct") >= min_cv))
     w = Window.partitionBy("org_id").orderBy(F.desc("cv_pct"), F.asc("vendor_id"))
     return g.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top_n).withColumn(

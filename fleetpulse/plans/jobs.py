@@ -327,12 +327,12 @@ def active_panic_alerts(spark, data_dir):
 
 def slab_bands(spark, data_dir):
     """Each tenant's distance-slab rate card inferred from the latest week's bills."""
-    return _a(spark, data_dir).slab_bands
+    return _a(spark, data_dir).slab_bands.drop("expected_exact")
 
 
 def misbilled_trips(spark, data_dir):
     """Bills charged under another slab than the band their driven distance falls in."""
-    return _a(spark, data_dir).misbilled_trips
+    return _a(spark, data_dir).misbilled_trips.drop("discrepancy_exact")
 
 
 def billing_discrepancy(spark, data_dir):
