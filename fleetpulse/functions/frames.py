@@ -89,9 +89,9 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 
 
 def exact_mean(col, scale: int) -> Column:
-    """Mean of a decimal column with ``scale`` digits, summed exactly (independent of row order)."""
+    """Mean of a decimal column with up to ``scale`` (<= 10) digits, summed exactly (independent of row order)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.avg(c.cast(f"decimal(28,{scale})")).cast("double")
+    return F.avg(c.cast(f"decimal({20 + max(scale, 10)},{max(scale, 10)})")).cast("double")
 
 
 def exact_std_pop(col, scale: int) -> Column:

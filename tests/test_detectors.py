@@ -80,3 +80,21 @@ def test_escort_night_boundaries(spark):
     assert rows(a.escort_violations, "trip_id") == [(2,), (3,)]
     comp = a.escort_compliance.filter("trip_direction = 'LOGOUT'")
     assert rows(comp, "total_legs", "unescorted_legs", "compliance_pct") == [(2, 2, 0.0)]
+
+
+def test_exact_aggregates_ignore_partitioning(spark):
+    import statistics
+    from decimal import Decimal
+
+    from fleetpulse.functions.frames import exact_mean, exact_std_pop
+    values = [Decimal(f"{(i * 7919) % 1000 / 100:.2f}") for i in range(500)] + [Decimal("-3.25"), Decimal("0.05")]
+    df = spark.createDataFrame([(v,) for v in values], "x decimal(10,2)")
+    want_mean = float(sum(values) / len(values))
+    want_std = statistics.pstdev([float(v) for v in values])
+    results = set()
+    for parts in (1, 3, 17):
+        r = df.repartition(parts).agg(exact_mean("x", 2).alias("m"), exact_std_pop("x", 2).alias("s")).first()
+        results.add((r["m"], r["s"]))
+    assert len(results) == 1
+    mean, std = results.pop()
+    assert abs(mean - want_mean) < 1e-9 and abs(std - want_std) < 1e-9

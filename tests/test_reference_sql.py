@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import math
 import os
 
 import duckdb
@@ -17,17 +18,34 @@ TABLES = ["trip_feed", "rider_feed", "bill_feed", "alert_feed", "rating_feed", "
 def _norm(v):
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, float):
-        return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
 def _key(t):
-    return tuple((1, "") if v is None else (0, str(v)) for v in t)
+    return tuple((1, "") if v is None else (0, f"{v:.4f}" if isinstance(v, float) else str(v)) for v in t)
+
+
+def _same(a, b):
+    """Rows equal, floats within a small tolerance (exact sums vs double sums differ in the last bits)."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _assert_rows(got, expected):
+    assert len(got) == len(expected)
+    bad = [(g, e) for g, e in zip(got, expected) if not _same(g, e)]
+    assert not bad, bad[:3]
 
 
 def _duck(folder):
@@ -49,8 +67,7 @@ def _compare(spark, con, folder, name):
     expected = sorted((tuple(_norm(v) for v in r) for r in cur.fetchall()), key=_key)
     got_df = getattr(jobs, name)(spark, folder).select(*cols)
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
-    assert len(got) == len(expected)
-    assert got == expected
+    _assert_rows(got, expected)
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
@@ -80,4 +97,4 @@ def test_stream_matches_reference(spark, duck, sf_small, name):
     expected = sorted((tuple(_norm(v) for v in r) for r in cur.fetchall()), key=_key)
     got = sorted((tuple(_norm(v) for v in r) for r in getattr(stream_jobs, name)(spark, sf_small).select(*cols).collect()),
                  key=_key)
-    assert got == expected
+    _assert_rows(got, expected)
