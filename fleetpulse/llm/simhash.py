@@ -80,6 +80,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX
     return prints.join(by_print, "fp").select("doc_id", "fp", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` with the smallest ``doc_id`` of their group, with their columns as they are.
+
+    Rows that repeat an id all stay or all go; rows without one stay only if their whole group has none.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: ``doc_id, fingerprint, component_id``."""
     found = near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
