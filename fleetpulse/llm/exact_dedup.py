@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.scratch import written
 from fleetpulse.session import new_run_dir
 
 STATE_SETTINGS = {
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without this, every state partition reserves megabytes of disk however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 BATCH_BYTES = str(10 ** 12)
 
@@ -84,20 +87,17 @@ def exact_duplicates(spark: SparkSession, path: str, digest: Callable[[Column],
     groups = stream_digests(spark, path, digest, state_dir or new_run_dir(spark, "llm/digests"), **options)
     docs = spark.read.parquet(path).select("doc_id", one_space("text").alias("text"),
                                            F.col("_metadata.file_path").alias("file"))
-    docs = docs.withColumn("digest", digest(F.col("text")))
-    single = docs.drop("text", "file").join(groups.where("documents = 1").select("digest"), "digest").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
-    hits = docs.join(groups.where("documents > 1").select("digest", "keep"), "digest")
-    content = (hits.where(F.col("doc_id").eqNullSafe(F.col("keep.doc_id")) & (F.col("file") == F.col("keep.file")))
-               .groupBy("digest").agg(F.min("text").alias("content")))
+    met = docs.withColumn("digest", digest(F.col("text"))).join(groups, "digest")
+    is_first = F.col("doc_id").eqNullSafe(F.col("keep.doc_id")) & (F.col("file") == F.col("keep.file"))
+    content = met.where((F.col("documents") > 1) & is_first).groupBy("digest").agg(F.min("text").alias("content"))
     # Null for what equals the kept content; other texts of the same digest form groups of their own.
-    other = F.when(F.col("text") != F.col("content"), F.col("text"))
-    checked = hits.join(content, "digest").select("doc_id", "digest", other.alias("other"))
-    sizes = checked.groupBy("digest", "other").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    sizes = sizes.select(F.col("digest").alias("d"), F.col("other").alias("o"), "keep_id", "group_size")
+    other = F.when(~is_first & (F.col("text") != F.col("content")), F.col("text"))
+    checked = written(met.join(content, "digest", "left").select("doc_id", "digest", other.alias("other")), "checked")
+    sizes = checked.groupBy(F.col("digest").alias("d"), F.col("other").alias("o")).agg(
+        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     same = (F.col("digest") == F.col("d")) & F.col("other").eqNullSafe(F.col("o"))
-    grouped = checked.join(sizes, same).select("doc_id", "keep_id", "group_size", "digest")
-    return single.unionByName(grouped).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return checked.join(sizes, same).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
