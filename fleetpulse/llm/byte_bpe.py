@@ -11,6 +11,7 @@ written as soon as all members of a state agree on them.
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import os
 from functools import lru_cache
@@ -159,64 +160,25 @@ class MergeTransducer:
         return out
 
 
-# The UTF-8 state machine: what a byte may start, by its value, as (further bytes, lowest and highest second byte).
-_LEADS = ([(0, 0, 0)] * 0x80 + [None] * 0x42 + [(1, 0x80, 0xBF)] * 30 + [(2, 0xA0, 0xBF)] + [(2, 0x80, 0xBF)] * 12
-          + [(2, 0x80, 0x9F)] + [(2, 0x80, 0xBF)] * 2 + [(3, 0x90, 0xBF)] + [(3, 0x80, 0xBF)] * 3 + [(3, 0x80, 0x8F)]
-          + [None] * 11)
-
-
 class StreamingDecoder:
     """Turns token ids into text as they arrive; bytes of an unfinished character wait for the next ids.
 
-    Bytes that can't be UTF-8 become U+FFFD, as a whole-text decoder with
-    replacement would have it.  What a token does depends only on the waiting
-    bytes, so each (waiting bytes, token) is worked out once.
+    Bytes that can't be UTF-8 become U+FFFD.
     """
 
     def __init__(self, tokens: dict[int, bytes]):
         self.tokens = tokens
-        self.waiting = b""
-        self.known: dict[bytes, dict[int, tuple[str, bytes]]] = {b"": {}}
-
-    def _advance(self, data: bytes) -> tuple[str, bytes]:
-        text, at = [], 0
-        while at < len(data):
-            lead = _LEADS[data[at]]
-            if lead is None:
-                text.append("�")
-                at += 1
-                continue
-            more, low, high = lead
-            end = at + 1
-            while end <= at + more and end < len(data) and low <= data[end] <= high:
-                low, high, end = 0x80, 0xBF, end + 1
-            if end == at + 1 + more:
-                text.append(data[at:end].decode())
-            elif end == len(data):
-                return "".join(text), data[at:]
-            else:
-                text.append("�")
-            at = end
-        return "".join(text), b""
+        self.machine = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, ids: list[int]) -> str:
         """The text that these ids complete."""
-        out, table = [], self.known[self.waiting]
-        for token in ids:
-            move = table.get(token)
-            if move is None:
-                move = table[token] = self._advance(self.waiting + self.tokens[token])
-                self.known.setdefault(move[1], {})
-            out.append(move[0])
-            if move[1] != self.waiting:
-                self.waiting = move[1]
-                table = self.known[self.waiting]
-        return "".join(out)
+        return self.machine.decode(b"".join(map(self.tokens.__getitem__, ids)))
 
     def finish(self) -> str:
         """End the text: an unfinished character becomes U+FFFD."""
-        rest, self.waiting = self.waiting, b""
-        return "�" if rest else ""
+        rest = self.machine.decode(b"", final=True)
+        self.machine.reset()
+        return rest
 
 
 class Codec:
@@ -227,6 +189,7 @@ class Codec:
         self.decoder = StreamingDecoder(self.transducer.tokens)
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.pieces: dict[str, list[int]] = {}
+        self.decimals = {token: str(token) for token in self.transducer.tokens}
 
     def encode(self, text: str) -> list[int]:
         if len(self.pieces) > MAX_PIECES:
@@ -283,7 +246,7 @@ def round_trip_digests(spark: SparkSession, data_dir: str, rank_file: str | None
         for text in texts:
             ids = both.encode(text.as_py() or "")
             counts.append(len(ids))
-            of_ids.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+            of_ids.append(hashlib.sha256(",".join(map(both.decimals.__getitem__, ids)).encode()).hexdigest())
             of_text.append(hashlib.sha256(both.decode(ids).encode()).hexdigest())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()),
                                            pa.array(of_text, pa.string())],
