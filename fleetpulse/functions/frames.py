@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.session import new_run_dir
+
 MICROS_PER_MINUTE = 60_000_000
 
 
@@ -58,8 +60,14 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
     A distributed version of ``row_number() over (order by ...)``: a range-
     partitioned sort, a per-partition position, and a prefix sum over the
     handful of per-partition counts.  No step holds more than one partition.
+    The sorted rows are written once to the shared work folder: planned twice,
+    the counts and the rows could come from different partitionings.
     """
+    spark = df.sparkSession
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    path = new_run_dir(spark, "numbered")
+    ordered.write.parquet(path)
+    ordered = spark.read.schema(ordered.schema).parquet(path)
     ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

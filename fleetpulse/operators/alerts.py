@@ -187,11 +187,12 @@ def gate_signals(signals: DataFrame, decisions: DataFrame, notifications: DataFr
                     F.coalesce("dispatches", F.lit(0)).cast("int").alias("dispatches"),
                     F.array().cast(f"array<{_DECISION}>").alias("out"))
     folded = grouped.select(*GATE_KEY, F.aggregate("items", zero, _decide)["out"].alias("out"))
-    out = folded.select(*GATE_KEY, F.inline("out"))
+    out = folded.select(*GATE_KEY, F.posexplode("out").alias("place", "one")).select(*GATE_KEY, "place", "one.*")
     reason = F.format_string("%s: %s (streak %d, recent dispatches %d)", F.col("matched_rule"), F.col("action"),
                              F.col("streak"), F.col("dispatches"))
     return out.select(
-        F.xxhash64("org_id", "thread_id", as_of.cast("string")).alias("id"), *GATE_KEY, "entity_id", "variant",
+        # Signals of different kinds can share a thread; their place under the gate key tells them apart.
+        F.xxhash64(*GATE_KEY, "thread_id", "place", as_of.cast("string")).alias("id"), *GATE_KEY, "entity_id", "variant",
         "severity", "action", reason.alias("reason"), "matched_rule", "confidence", "thread_id",
         as_of.alias("created_at"))
 
@@ -319,12 +320,15 @@ def alert_rows(alerts: DataFrame) -> DataFrame:
     words = F.regexp_replace("signal_type", "_", " ")
     title = F.substring(F.concat(F.upper(F.substring(words, 1, 1)), F.substring(words, 2, 10_000), F.lit(" on "),
                                  F.col("scope")), 1, TITLE_LIMIT)
+    message = F.format_string("%s flagged for %s.", words, F.col("scope"))
+    if "explanation" in alerts.columns:
+        message = F.coalesce(F.col("explanation"), message)
     sched = F.col("scheduled_for") if "scheduled_for" in alerts.columns else F.lit(None).cast("timestamp")
     return alerts.select(
         "id", "org_id", "thread_id", "persona", "scope", "signal_type", "entity_id", "created_at",
         F.when(safety, "critical").otherwise(F.coalesce(sev, F.lit("info"))).alias("severity"),
         F.when(safety, "needs_intervention").otherwise("open").alias("status"), title.alias("title"),
-        F.format_string("%s flagged for %s.", words, F.col("scope")).alias("message"), sched.alias("scheduled_for"))
+        message.alias("message"), sched.alias("scheduled_for"))
 
 
 NOTICE_COLUMNS = ["id", "org_id", "persona", "scope", "severity", "title", "message", "related_entity_type",

@@ -323,36 +323,26 @@ def slab_bands(bills: DataFrame, min_slab_sample, min_cost_sample) -> DataFrame:
                     F.when(F.col("_n") >= F.col("_min_cost"), F.col("_avg")).alias("expected_exact")))
 
 
-# Rate cards with at most this many bands (over all tenants) are broadcast to the bills.
-BAND_BROADCAST_LIMIT = 100_000
-# Width in km of the distance buckets used to join bills to larger rate cards without broadcast.
+# Width in km of the distance buckets on which bills and rate cards are joined.
 BAND_BUCKET_KM = 10.0
 
 
-def misbilled_trips(bills: DataFrame, bands: DataFrame, extra: list[str] | tuple = (),
-                    broadcast_limit: int = BAND_BROADCAST_LIMIT) -> DataFrame:
+def misbilled_trips(bills: DataFrame, bands: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
     """Bills charged under a different slab than the band their distance falls in.
 
-    The rate card has one row per (tenant, slab with enough bills).  When its
-    measured size is within ``broadcast_limit`` it is broadcast and the range
-    condition runs as a residual of the tenant equi-join, so the bills are
-    never shuffled.  Beyond that, each band is expanded over the distance
-    buckets it covers and bills join on (tenant, bucket), which spreads a
-    hot tenant's bills over many tasks.
+    Each band is expanded over the distance buckets it covers and bills join on
+    (tenant, bucket).  Spark broadcasts the rate card itself where it is small
+    and splits the partitions of a tenant with very many bills where not.
     """
     card = bands.filter(F.col("expected_cost").isNotNull()).select(
         F.col("org_id").alias("_org"), F.col("slab_name").alias("band_slab"), "lo_km", "hi_km", "expected_cost",
         "expected_exact")
-    if card.count() <= broadcast_limit:
-        b = F.broadcast(card)
-        j = bills.join(b, (bills["org_id"] == b["_org"]) & (bills["km"] >= b["lo_km"]) & (bills["km"] < b["hi_km"]))
-    else:
-        first = F.floor(F.col("lo_km") / BAND_BUCKET_KM).cast("bigint")
-        last = F.floor(F.col("hi_km") / BAND_BUCKET_KM).cast("bigint")
-        spread = card.withColumn("_bucket", F.explode(F.sequence(first, last)))
-        keyed = bills.withColumn("_bucket", F.floor(F.col("km") / BAND_BUCKET_KM).cast("bigint"))
-        j = keyed.join(spread, (keyed["org_id"] == spread["_org"]) & (keyed["_bucket"] == spread["_bucket"])
-                       & (keyed["km"] >= spread["lo_km"]) & (keyed["km"] < spread["hi_km"]))
+    first = F.floor(F.col("lo_km") / BAND_BUCKET_KM).cast("bigint")
+    last = F.floor(F.col("hi_km") / BAND_BUCKET_KM).cast("bigint")
+    spread = card.withColumn("_bucket", F.explode(F.sequence(first, last)))
+    keyed = bills.withColumn("_bucket", F.floor(F.col("km") / BAND_BUCKET_KM).cast("bigint"))
+    j = keyed.join(spread, (keyed["org_id"] == spread["_org"]) & (keyed["_bucket"] == spread["_bucket"])
+                   & (keyed["km"] >= spread["lo_km"]) & (keyed["km"] < spread["hi_km"]))
     return j.filter(F.col("slab_name") != F.col("band_slab")).select(
         "org_id", "trip_id", "vendor_id", F.col("slab_name").alias("billed_slab"), "band_slab", "km", "amount",
         "expected_cost", (F.col("amount") - F.col("expected_exact")).cast("double").alias("discrepancy"),

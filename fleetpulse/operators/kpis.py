@@ -141,7 +141,7 @@ def billing_leakage_by_month(costs: DataFrame, trips: DataFrame, vendors: DataFr
     over = _over_with_month(costs, trips, vendors, months)
     totals = over.groupBy("org_id", "vendor").agg(F.sum("overbilled").alias("total"))
     w = Window.partitionBy("org_id").orderBy(F.desc("total"), F.asc("vendor"))
-    top = totals.filter(F.col("total") > 0).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_n)
+    top = totals.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_n)
     month_list = _leak_months(costs, months)
     grid = month_list.join(top.select("org_id", "vendor"), "org_id")
     monthly = over.groupBy("org_id", "month", "vendor").agg(F.sum("overbilled").alias("amt"))
@@ -330,9 +330,11 @@ def flagged_drivers(trips: DataFrame, days: int = 30, nc_rate_threshold: float =
     nc = (F.coalesce(F.col("is_driver_nc"), F.lit(False)) | F.coalesce(F.col("is_cab_nc"), F.lit(False)))
     per = cur.groupBy("org_id", "driver_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(nc).alias("nc"))
     per = per.filter(F.col("n") >= min_trips)
-    return per.groupBy("org_id").agg(
+    counts = per.groupBy("org_id").agg(
         F.count(F.lit(1)).alias("evaluated_drivers"),
         F.count_if(F.col("nc") / F.col("n") >= nc_rate_threshold).alias("flagged_drivers"))
+    # A tenant without an evaluated driver still gets its row.
+    return win.select("org_id").distinct().join(counts, "org_id", "left").fillna(0, ["evaluated_drivers", "flagged_drivers"])
 
 
 def _outlook_period(costs: DataFrame, since=None, until=None) -> DataFrame:

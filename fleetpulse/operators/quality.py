@@ -82,7 +82,8 @@ def flag_orphans(typed_riders: DataFrame, typed_alerts: DataFrame, typed_bills:
 
     The four feeds are unioned first so a single anti join checks them all.
     """
-    real_rider = ~(F.col("stwid_raw").isNull() | (F.trim("stwid_raw") == "") | (F.col("stwid") == 0))
+    real_rider = ~(F.col("stwid_raw").isNull() | (F.trim("stwid_raw") == "")
+                   | F.coalesce(F.col("stwid") == 0, F.lit(False)))
     refs = reduce(DataFrame.unionByName, [
         typed_riders.filter(real_rider).select(
             "org_id", "trip_id", F.lit(LEDGER_SOURCE["rider_feed"]).alias("source_table"),

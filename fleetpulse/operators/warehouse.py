@@ -187,7 +187,7 @@ def route_dim(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     keys = ["org_id", "office", "product_type"]
     base = trips.select(*keys, "planned_km", F.lower("vendor_name").alias("norm_name"),
                         _shift_band(F.col("shift_type")).alias("band"))
-    stats = base.groupBy(*keys).agg(F.round(F.avg("planned_km"), 3).cast("decimal(8,3)").alias("scheduled_distance_km"))
+    stats = base.groupBy(*keys).agg(F.round(F.avg("planned_km"), 3).try_cast("decimal(8,3)").alias("scheduled_distance_km"))
     top_vendor = modal(base, keys, "norm_name", "norm_name")
     top_band = modal(base, keys, "band", "shift_band", tie=_band_order(F.col("band")))
     joined = join_keys(join_keys(stats, top_vendor, keys, "left"), top_band, keys, "left")
@@ -382,7 +382,7 @@ def cost_fact(bills: DataFrame, trips: DataFrame, vendors: DataFrame, as_of: Col
     base = base.join(trips.select("trip_id", F.col("trip_date").alias("_trip_date"), "route_id"), "trip_id", "left")
     base = base.join(vendors.select(F.col("norm_name").alias("_norm"), "vendor_id"),
                      F.lower(base["vendor_name"]) == F.col("_norm"), "left")
-    per_km = F.round(F.try_divide(F.col("amount"), F.col("distance_km")), 4).cast("decimal(12,4)")
+    per_km = F.round(F.try_divide(F.col("amount"), F.col("distance_km")), 4).try_cast("decimal(12,4)")
     return base.select(
         "org_id", "trip_id", "vendor_id", "route_id",
         F.coalesce(F.col("_trip_date"), F.to_date("cycle_start"), as_of.cast("date")).alias("cost_date"),

@@ -2,22 +2,28 @@
 
 State lives in two stores under the work dir: an append-only gate log (one
 run folder per pass) and a versioned notifications table.  A pass is keyed
-by ``run_id``: rerunning a recorded run writes nothing, and a new run sees
+by ``run_id``: rerunning a finished run writes nothing, one that broke off
+goes on from its recorded decisions, and a new run sees
 the notifications of earlier runs, so it never creates a second
 notification for a thread.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.frames import join_keys
 from fleetpulse.operators import alerts as A
-from fleetpulse.sources.store import AppendLog, VersionedTable
+from fleetpulse.sources.store import AppendLog, VersionedTable, path_exists
 
 GATE_LOG_COLUMNS = ["id", "org_id", "persona", "signal_type", "scope", "entity_id", "severity", "action", "reason",
                     "matched_rule", "confidence", "thread_id", "created_at"]
 
+SIGNAL_KEY = ["org_id", "persona", "signal_type", "entity_id", "variant"]
+
 
 class AlertState:
     """Gate log and notifications of one deployment (seeded from the given history tables)."""
@@ -26,6 +32,7 @@ class AlertState:
         self.spark = spark
         self.log = AppendLog(spark, "gate_log", root=f"{root}/gate_log" if root else None)
         self.notes = VersionedTable(spark, "notifications", root=f"{root}/notifications" if root else None)
+        self.finished = AppendLog(spark, "finished_runs", root=f"{root}/finished_runs" if root else None)
         self.seed_decisions = seed_decisions
         self.seed_notices = seed_notices
 
@@ -33,11 +40,9 @@ class AlertState:
         base = self.seed_decisions.select(*[F.col(c) for c in GATE_LOG_COLUMNS[:-2]],
                                           "thread_id", F.col("created_at").cast("timestamp").alias("created_at"))
         base = base.withColumn("confidence", F.col("confidence").cast("double"))
-        try:
-            logged = self.log.read().select(*GATE_LOG_COLUMNS)
-        except Exception:
+        if not path_exists(self.spark, self.log.root):
             return base
-        return base.unionByName(logged)
+        return base.unionByName(self.log.read().select(*GATE_LOG_COLUMNS))
 
     def notifications(self) -> DataFrame:
         latest = self.notes.latest()
@@ -46,24 +51,31 @@ class AlertState:
         return self.spark.read.parquet(latest).select(*A.NOTICE_COLUMNS)
 
 
-def run_alert_cycle(a, state: AlertState, as_of: Column, run_id: str, settings: DataFrame) -> DataFrame:
-    """Run one pass and return its gate decisions with the resulting notification status."""
-    if state.log.has_run(run_id):
-        return state.log.read().filter(F.col("run_id") == run_id).drop("run_id")
-    notes = state.notifications()
-    history = state.decisions()
-    fresh = A.new_signals(A.route_signals(a.signals), notes)
-    gated = A.gate_signals(fresh, history, notes, a.rules, settings, as_of)
-    # Record the pass's decisions first; everything after reads the written copy.
-    if not state.log.append_once(gated, run_id):
-        return state.log.read().filter(F.col("run_id") == run_id).drop("run_id")
-    gated = state.log.read().filter(F.col("run_id") == run_id).drop("run_id")
-    dispatched = gated.filter(F.col("action") != "suppress")
-    sched = A.schedule_visibility(dispatched, a.rules).select("id", "scheduled_for")
-    alerts = dispatched.join(sched, "id", "left")
-    merged = A.merge_notifications(notes, alerts)
-    _, escalated = A.escalate_overdue(merged, settings, as_of)
-    written = state.notes.replace(escalated)
-    return gated.join(written.select("org_id", "thread_id", F.col("id").alias("notification_id"),
-                                     F.col("status").alias("notification_status")),
+def run_alert_cycle(a, state: AlertState, as_of: Column, run_id: str, settings: DataFrame,
+                    explain: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Run one pass and return its gate decisions with the resulting notification status.
+
+    ``explain`` gives dispatched decisions their impact context; its sentence
+    and the recommendation that follows from it become the notification's
+    message.
+    """
+    if not state.log.has_run(run_id):
+        notes = state.notifications()
+        fresh = A.new_signals(A.route_signals(a.signals), notes)
+        state.log.append_once(A.gate_signals(fresh, state.decisions(), notes, a.rules, settings, as_of), run_id)
+    gated = state.log.read_run(run_id)
+    if not state.finished.has_run(run_id):
+        dispatched = gated.filter(F.col("action") != "suppress")
+        sched = A.schedule_visibility(dispatched, a.rules).select("id", "scheduled_for")
+        alerts = dispatched.join(sched, "id", "left")
+        if explain:
+            decided = A.decide_actions(explain(gated)).select(
+                *SIGNAL_KEY, F.concat_ws(" ", "impact", "recommendation").alias("explanation"))
+            alerts = join_keys(alerts, decided.dropDuplicates(SIGNAL_KEY), SIGNAL_KEY, "left")
+        merged = A.merge_notifications(state.notifications(), alerts)
+        _, escalated = A.escalate_overdue(merged, settings, as_of)
+        state.notes.replace(escalated)
+        state.finished.append_once(state.spark.range(1), run_id)
+    return gated.join(state.notifications().select("org_id", "thread_id", F.col("id").alias("notification_id"),
+                                                   F.col("status").alias("notification_status")),
                       ["org_id", "thread_id"], "left")

@@ -70,4 +70,9 @@ def all_signals(a) -> DataFrame:
                sample=F.col("total_flags"), metric="total_flags", value=F.col("total_flags")),
     ]
     out = reduce(DataFrame.unionByName, parts)
+    # Lateness that transport doesn't explain is reported by how often it happened.
+    unrelated = F.col("signal_type") == "attendance_unrelated_late"
+    out = out.withColumns({
+        "headline_metric": F.when(unrelated, "late_count").otherwise(F.col("headline_metric")),
+        "headline_value": F.when(unrelated, F.col("sample_size")).otherwise(F.col("headline_value"))})
     return out.withColumn("detected_at", a.now.cast("timestamp")).select(*_RICH)

@@ -558,7 +558,11 @@ def benchmark_verdict(spark, data_dir):
 
 
 def _context(a, as_of: Column) -> DataFrame:
-    gated = _gated(a, as_of)
+    return _explained(a, _gated(a, as_of))
+
+
+def _explained(a, gated: DataFrame) -> DataFrame:
+    """The impact context of the dispatched signals among gate decisions."""
     metrics = A.route_signals(a.signals).select("org_id", "persona", "signal_type", "entity_id", "variant",
                                                 "headline_metric", "headline_value")
     g = join_keys(gated, metrics, ["org_id", "persona", "signal_type", "entity_id", "variant"], "left")
@@ -606,12 +610,22 @@ def apply_feedback(spark, data_dir):
 
 
 def escalate_overdue(spark, data_dir):
-    """Copies of overdue notices; the stamped notifications table is written as a new version."""
-    from fleetpulse.sources.store import VersionedTable
+    """Copies of overdue notices; the stamped notifications table is written as a new version.
+
+    A run at a time that is already recorded copies nothing again and returns the copies it made then.
+    """
+    from fleetpulse.sources.store import AppendLog, VersionedTable
     a = _a(spark, data_dir)
-    copies, stamped = A.escalate_overdue(a.table("notices"), _settings(a), notice_clock(a))
-    VersionedTable(spark, "notifications", root=state_root(a, "escalated_notifications")).replace(stamped)
-    return copies.select("source_id", "org_id", "persona", "scope", "severity", "thread_id", "status")
+    clock = notice_clock(a)
+    run_id = str(spark.range(1).select(clock.cast("string")).first()[0])
+    made = AppendLog(spark, "escalations", root=state_root(a, "escalations"))
+    if not made.has_run(run_id):
+        notes = VersionedTable(spark, "notifications", root=state_root(a, "escalated_notifications"))
+        current = notes.read() if notes.latest() else a.table("notices")
+        copies, stamped = A.escalate_overdue(current, _settings(a), clock)
+        made.append_once(copies.select("source_id", "org_id", "persona", "scope", "severity", "thread_id", "status"), run_id)
+        notes.replace(stamped)
+    return made.read_run(run_id)
 
 
 def inbox(spark, data_dir):
@@ -666,4 +680,5 @@ def alert_cycle(spark, data_dir, run_id: str | None = None):
     from fleetpulse.plans.alert_cycle import AlertState, run_alert_cycle
     a = _a(spark, data_dir)
     state = AlertState(spark, a.table("gate_decisions"), a.table("notices"), root=state_root(a, "alert_cycle"))
-    return run_alert_cycle(a, state, decision_clock(a), run_id or "cycle", _settings(a))
+    return run_alert_cycle(a, state, decision_clock(a), run_id or "cycle", _settings(a),
+                           explain=lambda gated: _explained(a, gated))

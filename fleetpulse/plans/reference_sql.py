@@ -533,7 +533,7 @@ FLAG_ORPHANS_SQL = f"""
 WITH {_TRIP_FACT_CTE}, {TYPED_RIDERS_CTE},
 refs AS (
   SELECT org_id, trip_id, 'emp_data' AS source_table, CAST(trip_id AS VARCHAR) || ':' || CAST(stwid AS VARCHAR) AS pk
-  FROM riders WHERE NOT (stwid_raw IS NULL OR trim(stwid_raw) = '' OR stwid = 0)
+  FROM riders WHERE NOT (stwid_raw IS NULL OR trim(stwid_raw) = '' OR coalesce(stwid = 0, false))
   UNION ALL SELECT business_unit, {_int('trip_id')}, 'alerts_data', event_id FROM alert_feed
   UNION ALL SELECT business_unit, {_int('trip_id')}, 'bill_data', CAST({_int('trip_id')} AS VARCHAR) FROM bill_feed
   UNION ALL SELECT business_unit, {_int('trip_id')}, 'trip_feedback',
@@ -634,8 +634,8 @@ per AS (
   JOIN driver_ids d ON d.vendor_id = v.vendor_id AND d.plate = t.plate
   WHERE t.trip_date > a.anchor - INTERVAL 30 DAY AND t.trip_date <= a.anchor
   GROUP BY t.org_id, d.driver_id)
-SELECT org_id, count(*) AS evaluated_drivers, count(*) FILTER (WHERE nc / n >= 0.20) AS flagged_drivers
-FROM per WHERE n >= 10 GROUP BY org_id
+SELECT a.org_id, count(p.n) AS evaluated_drivers, count(*) FILTER (WHERE p.nc / p.n >= 0.20) AS flagged_drivers
+FROM anchor a LEFT JOIN (SELECT * FROM per WHERE n >= 10) p USING (org_id) GROUP BY a.org_id
 """
 
 # Spend on the dense cost day vs the mean per active day of the 30 days before it.
@@ -1513,7 +1513,7 @@ totals AS (SELECT org_id, vendor, sum(overbilled) AS total FROM over GROUP BY AL
 BILLING_LEAKAGE_BY_MONTH_SQL = f"""
 WITH {_LEAK_CTE},
 top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY org_id ORDER BY total DESC, vendor) AS k
-                       FROM totals WHERE total > 0) WHERE k <= 4),
+                       FROM totals) WHERE k <= 4),
 months AS (SELECT DISTINCT org_id, date_trunc('month', cost_date)::DATE AS month FROM win),
 monthly AS (SELECT org_id, month, vendor, sum(overbilled) AS amt FROM over GROUP BY ALL)
 SELECT m.org_id, m.month, t.vendor, round(coalesce(mo.amt, 0.0), 2) AS overbilled

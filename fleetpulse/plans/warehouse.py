@@ -14,6 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetpulse.operators import warehouse as W
 from fleetpulse.session import new_run_dir, use_utc
@@ -175,17 +176,25 @@ class Warehouse:
         self.root = root
         for level in self.materialized_levels():
             for name in level:
-                self.__dict__[name] = self.spark.read.parquet(f"{root}/{name}")
+                self.__dict__[name] = self._read(f"{root}/{name}")
         return self
 
     def _write(self, root: str, name: str, df: DataFrame) -> DataFrame:
         started = time.time()
         path = f"{root}/{name}"
         if name in self.SORT_KEY:
-            df = df.sortWithinPartitions(self.SORT_KEY[name])
+            # The partitioned write sorts by tenant again unless the rows already are, and would lose the date order.
+            tenant = ["org_id"] if name in self.TENANT_PARTITIONED else []
+            df = df.sortWithinPartitions(*tenant, self.SORT_KEY[name])
         writer = df.write.mode("errorifexists")
         if name in self.TENANT_PARTITIONED:
             writer = writer.partitionBy("org_id")
         writer.parquet(path)
         self.timings[name] = round(time.time() - started, 3)
-        return self.spark.read.parquet(path).select(*df.columns)
+        return self._read(path).select(*df.columns)
+
+    def _read(self, path: str) -> DataFrame:
+        """Read a written table; tenant ids stay text even if all look like numbers."""
+        found = self.spark.read.parquet(path).schema
+        schema = StructType([StructField("org_id", StringType()) if f.name == "org_id" else f for f in found])
+        return self.spark.read.schema(schema).parquet(path)

@@ -43,7 +43,9 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is set by the deployment (``spark.checkpoint.dir``) and
     points at shared storage.  Only when nothing is set (local runs, tests) a
-    private temporary folder is created and registered as the checkpoint dir.
+    private temporary folder is created and registered as the checkpoint dir;
+    executors on other machines couldn't see it, so a cluster without the
+    setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -51,6 +53,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = tempfile.mkdtemp(prefix="fleetpulse-")
     spark.sparkContext.setCheckpointDir(path)
     spark.conf.set("spark.checkpoint.dir", path)

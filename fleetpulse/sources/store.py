@@ -97,5 +97,9 @@ class AppendLog:
         self.append_once(df, run_id)
         return run_id
 
+    def read_run(self, run_id: str) -> DataFrame:
+        """The rows of one recorded run."""
+        return self.spark.read.parquet(f"{self.root}/run_id={_safe(run_id)}")
+
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.root)

@@ -65,7 +65,8 @@ def gate_key_batches(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> It
             times.append(now)
         out.append((row.org_id, row.persona, row.signal_type, row.scope, row.entity_id, row.variant, row.thread_id,
                     action, rule, float(conf), row.created_at))
-    horizon = max(int(r.created_at.value // 1000) for r in rows.itertuples()) - 7 * 24 * 3_600_000_000
+    # No later batch looks back further than the longest recurrence window.
+    horizon = int(rows["created_at"].max().value // 1000) - int(rows["window_hours"].max()) * 3_600_000_000
     state.update((int(streak), [t for t in times if t > horizon]))
     yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")])
 

@@ -49,8 +49,6 @@ def test_slab_bands_and_misbilling(spark):
         ("Long", 10.0, 1030.0, 500.0), ("Short", 0.0, 10.0, 200.0)]
     mis = D.misbilled_trips(bills, bands)
     assert rows(mis.groupBy("vendor_id").agg(F.count("*"), F.sum("discrepancy"))) == [(2, 3, 900.0)]
-    bucketed = D.misbilled_trips(bills, bands, broadcast_limit=0)
-    assert rows(bucketed) == rows(mis)
 
 
 def test_cost_divergence_peer_gaps(spark):
