@@ -55,7 +55,10 @@ def fit_logistic(columns: np.ndarray, sizes: np.ndarray, labels: np.ndarray, sca
     """
     filled = np.flatnonzero(sizes)
     cuts = (np.cumsum(sizes) - sizes)[filled]
-    used, where = np.unique(columns, return_inverse=True)
+    used = np.flatnonzero(np.bincount(columns, minlength=len(scale)))
+    place = np.zeros(len(scale), dtype=np.int32)
+    place[used] = np.arange(len(used))
+    where = place[columns]
     weight_of = scale[used]
     n = max(1, len(labels))
 

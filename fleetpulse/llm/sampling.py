@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SAMPLE_PARTS = 64
+
 
 def id_remainder(doc_id: Column | str, folds: int) -> Column:
     """``crc32(id as text) mod folds``, which deals documents into folds; a null id has none."""
@@ -20,7 +22,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int, max
     """
     known = labels.where("doc_id is not null and label is not null").select("doc_id", "label")
     common = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels)
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (known.join(F.broadcast(common.select("label")), "label").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= rows_per_label).select("doc_id", "label"))
+    picked = known.join(F.broadcast(common.select("label")), "label").withColumn(
+        "part", F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_PARTS)))
+    # First within parts of each label, so that no task sorts all rows of a common one.
+    for keys in (["label", "part"], ["label"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        picked = picked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_label)
+    picked = picked.select("doc_id", "label")
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "text")

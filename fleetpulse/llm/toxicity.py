@@ -64,6 +64,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAIN
     if not 0 < y.sum() < len(y):
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log((toxic + 1) / (clean + 1))))
     ids = np.concatenate(found)
+    del table, found
     of_toxic = np.repeat(y == 1, sizes)
     p = np.bincount(ids[of_toxic], minlength=1 << BUCKET_BITS) + 1.0
     q = np.bincount(ids[~of_toxic], minlength=1 << BUCKET_BITS) + 1.0
