@@ -213,24 +213,31 @@ def escort_compliance_trend(trips: DataFrame, legs: DataFrame, employees: DataFr
         F.lit(100.0).alias("target_pct"))
 
 
-def vendor_scorecard(trips: DataFrame, vendor_stats: DataFrame, incidents: DataFrame, days: int = 90,
-                     since=None, until=None, limit: int = 12,
+def vendor_scorecard(trips: DataFrame, vendor_stats: DataFrame, incidents: DataFrame, threshold: DataFrame,
+                     days: int = 90, since=None, until=None, limit: int = 12,
                      anchors: DataFrame | None = None) -> DataFrame:
     """Top vendors homed in the tenant by all-time on-time percent, with recent weekly series.
 
     Incidents count through the vendor operating the incident's trip, over
     the window's midnights; the previous window is always ``days`` long.
+    Trips and incidents of other tenants don't count, and a trip is on time by
+    the tenant's own ``threshold``.
     """
     win = windows_for(trips, "trip_date", days, since, until, anchors).withColumn(
         "prev_since", F.date_sub("kpi_since", days))
     w = Window.partitionBy("org_id").orderBy(F.desc_nulls_last("sla_target_pct"), F.asc("name"), F.asc("vendor_id"))
     top = (vendor_stats.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
            .join(win.select("org_id", "kpi_since", "kpi_until", "prev_since"), "org_id"))
-    timed = D.timed_trips(trips).select("vendor_id", "trip_date", "delay")
-    vt = top.select("org_id", "vendor_id", "kpi_since", "kpi_until", "prev_since").join(timed, "vendor_id")
+    timed = D.timed_trips(trips)
+    first_day = D.earliest(win, "prev_since")
+    if first_day is not None:
+        timed = timed.filter(F.col("trip_date") > F.lit(first_day))
+    timed = timed.join(threshold, "org_id").select("org_id", "vendor_id", "trip_date",
+                                                   (F.col("delay") <= F.col("threshold")).alias("on_time"))
+    vt = top.select("org_id", "vendor_id", "kpi_since", "kpi_until", "prev_since").join(timed, ["org_id", "vendor_id"])
     cur = (F.col("trip_date") > F.col("kpi_since")) & (F.col("trip_date") <= F.col("kpi_until"))
     prev = (F.col("trip_date") > F.col("prev_since")) & (F.col("trip_date") <= F.col("kpi_since"))
-    on = F.col("delay") <= 15
+    on = F.col("on_time")
     weekly = (vt.filter(cur).groupBy("org_id", "vendor_id", F.date_trunc("week", "trip_date").cast("date").alias("week"))
               .agg(pct(F.count_if(on), F.count(F.lit(1))).alias("on_time_pct"))
               .groupBy("org_id", "vendor_id")
@@ -240,10 +247,10 @@ def vendor_scorecard(trips: DataFrame, vendor_stats: DataFrame, incidents: DataF
         pct(F.count_if(prev & on), F.count_if(prev)).alias("previous_pct"))
     inc = (incidents.filter(F.col("trip_vendor_id").isNotNull())
            .join(top.select("org_id", F.col("vendor_id").alias("trip_vendor_id"), "kpi_since", "kpi_until"),
-                 "trip_vendor_id")
+                 ["org_id", "trip_vendor_id"])
            .filter((F.col("occurred_at") >= F.col("kpi_since").cast("timestamp"))
                    & (F.col("occurred_at") < F.col("kpi_until").cast("timestamp")))
-           .groupBy(top["org_id"], F.col("trip_vendor_id").alias("vendor_id")).agg(F.count(F.lit(1)).alias("incidents")))
+           .groupBy("org_id", F.col("trip_vendor_id").alias("vendor_id")).agg(F.count(F.lit(1)).alias("incidents")))
     out = (top.join(weekly, ["org_id", "vendor_id"], "left").join(periods, ["org_id", "vendor_id"], "left")
            .join(inc, ["org_id", "vendor_id"], "left"))
     return out.select("org_id", F.col("rank").cast("int"), "vendor_id", "name",

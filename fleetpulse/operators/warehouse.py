@@ -297,7 +297,7 @@ def trip_fact(trips: DataFrame, routes: DataFrame, vendors: DataFrame, drivers:
         F.coalesce(F.col("passenger_count"), F.lit(0)).alias("passenger_count"),
         "actual_escort", "delay_minutes", "scheduled_departure", "scheduled_arrival", "actual_departure",
         "actual_arrival", "planned_km", "traveled_km", "delay_reason", "fuel_type", "is_driver_nc",
-        "is_cab_nc", "shift_type", "plate", "vendor_name", "source_month",
+        "is_cab_nc", "shift_type", "plate", "cab_capacity", "vendor_name", "source_month",
         minutes_between("scheduled_arrival", "actual_arrival").alias("delay"),
     )
 

@@ -20,9 +20,11 @@ from fleetpulse.operators import alerts as A
 from fleetpulse.operators import detectors as D
 from fleetpulse.operators import kpis as K
 from fleetpulse.operators import quality as Q
+from fleetpulse.operators import reports as Rp
 from fleetpulse.operators import warehouse as W
 from fleetpulse.operators import windows as Wn
 from fleetpulse.plans.open import open_analytics
+from fleetpulse.session import new_run_dir
 
 
 def _a(spark: SparkSession, data_dir: str):
@@ -405,7 +407,7 @@ def escort_compliance_trend(spark, data_dir):
 def vendor_scorecard(spark, data_dir):
     """Top vendors homed in the tenant by on-time percent, with cost, incidents and a weekly series."""
     a = _a(spark, data_dir)
-    return K.vendor_scorecard(a.trip, a.vendor_stats, a.incident, anchors=a.anchors("trip"))
+    return K.vendor_scorecard(a.trip, a.vendor_stats, a.incident, a.threshold(), anchors=a.anchors("trip"))
 
 
 def hotspot_timeline(spark, data_dir):
@@ -448,6 +450,32 @@ def cost_opportunities(spark, data_dir):
     return K.cost_opportunities(_a(spark, data_dir).cost)
 
 
+# --------------------------------------------------------------- reports
+
+def monthly_scorecard(spark, data_dir):
+    """Per tenant and month: punctuality and its change, spend, carbon, incidents, escorts and driver rating."""
+    a = _a(spark, data_dir)
+    return Rp.monthly_scorecard(a.trip, a.commute, a.employee, a.cost, a.emission, a.incident, a.feedback, a.threshold())
+
+
+def seat_utilization(spark, data_dir):
+    """Per route and month, how full the vehicles ran and what seats lost to no-shows cost."""
+    a = _a(spark, data_dir)
+    return Rp.seat_utilization(a.trip, a.commute, a.cost)
+
+
+def ev_transition(spark, data_dir):
+    """Each tenant's routes by the carbon that electric vehicles would still save."""
+    return Rp.ev_transition(_a(spark, data_dir).emission)
+
+
+def delay_forecast(spark, data_dir, model_path: str | None = None):
+    """The chance of a late arrival for every timed trip of the latest week; the fitted model is saved."""
+    from fleetpulse.operators.forecast import delay_forecast as forecast
+    a = _a(spark, data_dir)
+    return forecast(a.trip, a.window, a.threshold(), model_path or new_run_dir(spark, "delay-forecast"))
+
+
 # --------------------------------------------------------------- ad hoc
 
 def entity_tables(a) -> dict[str, DataFrame]:

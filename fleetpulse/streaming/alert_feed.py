@@ -2,9 +2,10 @@
 
 Events: 'created' for a non-safety notice visible at once, 'needs_intervention'
 for each safety notice, 'dispatched' / 'rejected' for a notice's first
-approve / reject click.  Every micro-batch appends only events whose
-(notice, event) key is not yet in the feed, and a batch is recorded by id,
-so replays and repeated inputs add nothing.
+approve / reject click.  Only events whose (notice, event) key is not yet in
+the feed are appended, so replays and repeated inputs add nothing.  Clicks are
+kept: one that arrives before its notice counts once the notice is there, and
+the earliest click wins in whatever order a run receives them.
 """
 
 from __future__ import annotations
@@ -45,13 +46,14 @@ def _append_new(spark: SparkSession, events: DataFrame, sink: str) -> None:
 def run_alert_feed(spark: SparkSession, notices_src: str, verdicts_src: str, notices_schema, verdicts_schema,
                    sink: str, checkpoint: str) -> DataFrame:
     """Stream notices, then verdicts, into the feed at ``sink``; return the feed."""
+    clicks = f"{checkpoint}/clicks"
+
     def on_notices(batch: DataFrame, batch_id: int) -> None:
         first = batch.groupBy("notice_id", "event", "org_id", "persona").agg(F.min("event_time").alias("event_time"))
         _append_new(spark, first, sink)
 
     def on_verdicts(batch: DataFrame, batch_id: int) -> None:
-        notices = spark.read.schema(notices_schema).parquet(notices_src)
-        _append_new(spark, verdict_events(batch, notices), sink)
+        batch.write.mode("overwrite").parquet(f"{clicks}/batch={batch_id}")
 
     q1 = (notice_events(file_stream(spark, notices_src, notices_schema)).writeStream
           .foreachBatch(on_notices).option("checkpointLocation", f"{checkpoint}/notices")
@@ -61,4 +63,7 @@ def run_alert_feed(spark: SparkSession, notices_src: str, verdicts_src: str, not
           .foreachBatch(on_verdicts).option("checkpointLocation", f"{checkpoint}/verdicts")
           .trigger(availableNow=True).start())
     q2.awaitTermination()
+    if path_exists(spark, clicks):
+        notices = spark.read.schema(notices_schema).parquet(notices_src)
+        _append_new(spark, verdict_events(spark.read.schema(verdicts_schema).parquet(clicks), notices), sink)
     return spark.read.parquet(sink).select(*FEED_COLUMNS)

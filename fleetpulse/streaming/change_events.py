@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -32,14 +32,23 @@ def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 def typed_change_events(events: DataFrame) -> DataFrame:
     """One typed event per parseable payload ``{"event", "table", "id"}`` on a fact table.
 
+    The payload is one JSON object and nothing else; its event is text and its
+    id a number or text, returned as text.
     Works on streaming and batch frames alike.  Truncated or malformed
     payloads, unknown tables and missing ids give no row; re-sent events are
     kept as separate rows (they have their own sequence number).
     """
     body = F.from_json("payload", "map<string,string>")
-    parsed = events.select("event_seq", body.alias("m"), "received_at")
-    ok = (F.col("m").isNotNull() & F.col("m")["event"].isNotNull() & F.col("m")["table"].isin(FACT_TABLES)
-          & F.col("m")["id"].isNotNull())
+    # Inside an array, text behind the object makes the whole malformed instead of being passed over.
+    whole = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    parsed = events.select("event_seq", body.alias("m"), whole.alias("v"), "received_at",
+                           F.col("payload").rlike(r"\}\s*$").alias("ends"))
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get("v", path, "variant"))
+
+    ok = (F.col("ends") & F.try_variant_get("v", "$[1]", "variant").isNull() & (kind("$[0].event") == "STRING")
+          & F.col("m")["table"].isin(FACT_TABLES) & kind("$[0].id").rlike("^(STRING|BIGINT|DOUBLE|DECIMAL.*)$"))
     return parsed.filter(ok).select("event_seq", F.col("m")["event"].alias("event"),
                                     F.col("m")["table"].alias("table_name"), F.col("m")["id"].alias("entity_id"),
                                     "received_at")

@@ -40,6 +40,34 @@ def test_change_stream_equals_batch_and_survives_restart(spark):
     assert rows(again, "event_seq") == [(0,), (1,), (2,), (6,)]
 
 
+def test_malformed_payloads_give_no_event(spark):
+    # Made-up payloads: an event that is a number, an object as id, a null id, text or a second object behind the first.
+    good = '{"event": "insert", "table": "trip", "id": 1}'
+    bad = [good.replace('"insert"', "3"), good.replace("1", '{"a": 1}'), good.replace("1", "null"), good + " x",
+           good + "}", f"{good}, {good}", f"[{good}]", "", None]
+    found = typed_change_events(_events(spark, 0, [good, *bad, good.replace("1", '"EV-7"') + " "]))
+    assert rows(found, "event_seq", "entity_id") == [(0, "1"), (10, "EV-7")]
+
+
+def test_alert_feed_keeps_clicks_that_arrive_before_their_notice(spark):
+    root = tempfile.mkdtemp(prefix="feed-test-")
+    kinds = "id bigint, org_id string, persona string, thread_id string, scheduled_for timestamp, created_at timestamp"
+    first, second = [spark.createDataFrame([(i, "A", "line_manager", f"line_manager:team:1:x-{i}", None, T0)], kinds)
+                     for i in (1, 2)]
+    clicks = spark.createDataFrame([(10, 2, "approve", T0)],
+                                   "verdict_id bigint, notice_id bigint, verdict string, acted_at timestamp")
+    clicks.write.parquet(f"{root}/verdicts")
+
+    def run(notices):
+        notices.write.mode("append").parquet(f"{root}/notices")
+        feed = AF.run_alert_feed(spark, f"{root}/notices", f"{root}/verdicts", notices.schema, clicks.schema,
+                                 f"{root}/feed", f"{root}/ckpt")
+        return rows(feed, "notice_id", "event")
+
+    assert run(first) == [(1, "created")]
+    assert run(second) == [(1, "created"), (2, "created"), (2, "dispatched")]
+
+
 def test_alert_feed_sends_each_event_once(spark):
     root = tempfile.mkdtemp(prefix="feed-test-")
     notices = spark.createDataFrame(
