@@ -22,6 +22,8 @@ BLANKS = b" \t\n\v\f\r"
 MIN_DOCUMENTS = 10
 BATCHES = 4
 RUNS_PER_LEVEL = 2
+# Over so many parts the documents that hold one frequent line are spread when it is looked up.
+SPREAD = 16
 
 
 def line_key(line: bytes, min_chars: int = 1) -> bytes | None:
@@ -59,9 +61,10 @@ class LineRuns:
 
     def add(self, keys: DataFrame) -> None:
         """Count a batch: ``keys`` has one row for each document and distinct ``key`` of its lines."""
-        for frequent in self.settled:
-            keys = keys.join(frequent.hint("merge"), "key", "left_anti")
+        # Counted before the joins, so that a line of very many documents is one row there.
         counts = keys.groupBy("key").agg(F.count("*").alias("documents"))
+        for frequent in self.settled:
+            counts = counts.join(frequent.hint("merge"), "key", "left_anti")
         self._keep(written(counts.sortWithinPartitions("key"), "line-run"), 0)
 
     def _keep(self, run: DataFrame, level: int) -> None:
@@ -106,9 +109,11 @@ def strip_frequent_lines(docs: DataFrame, batches: Iterable[DataFrame] | None =
     runs = LineRuns(min_documents)
     for batch in [docs] if batches is None else batches:
         runs.add(batch.select(F.explode(line_keys("text", min_chars)).alias("key")))
-    held = docs.select("doc_id", F.explode(line_keys("text", min_chars)).alias("key"))
-    drops = (held.join(runs.frequent(), "key", "left_semi").groupBy("doc_id").agg(F.collect_set("key").alias("_drop"))
-             .withColumnRenamed("doc_id", "_id"))
+    held = docs.select("doc_id", F.explode(line_keys("text", min_chars)).alias("key"),
+                       F.pmod(F.hash("doc_id"), F.lit(SPREAD)).alias("part"))
+    frequent = runs.frequent().select("key", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    drops = (held.join(frequent, ["key", "part"], "left_semi").groupBy("doc_id")
+             .agg(F.collect_set("key").alias("_drop")).withColumnRenamed("doc_id", "_id"))
 
     @F.arrow_udf("text string, n_lines long, n_dropped long")
     def keep(texts: pa.Array, dropped: pa.Array) -> pa.Array:
