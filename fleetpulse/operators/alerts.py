@@ -4,8 +4,10 @@ Each step is a job over a table of signals or notifications, and wall-clock
 "now" is an explicit ``as_of``.  The gate is sequential per key -- each
 decision changes the streak and recent-dispatch count seen by the next -- so
 signals sharing a key are folded in order with ``aggregate`` over a sorted
-array.  Those groups are small because detectors aggregate or cap their
-output; history is summarised by aggregates, never collected.
+array.  Those groups are small because detectors aggregate their output.
+Incidents and escort violations come one by one but always escalate, so they
+are decided without the fold.  History is summarised by aggregates, never
+collected.
 """
 
 from __future__ import annotations
@@ -145,6 +147,21 @@ def _decide(acc: Column, x: Column) -> Column:
                     F.concat(acc["out"], F.array(decision)).alias("out"))
 
 
+def _safety_decisions(asked: DataFrame, streak: DataFrame, dispatches: DataFrame) -> DataFrame:
+    """Escalations of the safety types, whose keys may hold any number of signals.
+
+    The outcome never depends on earlier signals, so a row's place in its key
+    gives the streak and dispatch count that it sees.
+    """
+    place = F.row_number().over(Window.partitionBy(*GATE_KEY).orderBy("item")) - 1
+    rows = asked.join(streak, GATE_KEY, "left").join(dispatches, GATE_KEY, "left").withColumn("place", place)
+    return rows.select(
+        *GATE_KEY, "place", *[F.col(f"item.{c}").alias(c) for c in ("entity_id", "variant", "severity", "thread_id")],
+        F.lit("escalate").alias("action"), F.lit("safety_floor").alias("matched_rule"), F.lit(1.0).alias("confidence"),
+        F.when(F.col("place") == 0, F.coalesce("streak", F.lit(0))).otherwise(0).cast("int").alias("streak"),
+        (F.coalesce("dispatches", F.lit(0)) + F.col("place")).cast("int").alias("dispatches"))
+
+
 def gate_signals(signals: DataFrame, decisions: DataFrame, notifications: DataFrame, rules: DataFrame,
                  settings: DataFrame, as_of: Column) -> DataFrame:
     """Classify each new routed signal as suppress, rule_only or escalate, first matching step wins.
@@ -181,13 +198,16 @@ def gate_signals(signals: DataFrame, decisions: DataFrame, notifications: DataFr
         F.coalesce(F.col("min_confidence_for_rule_only").cast("double"), F.lit(0.6)).alias("min_conf"),
         F.coalesce(F.col("max_consecutive_suppressions"), F.lit(5)).alias("max_streak"),
         F.coalesce(F.col("recurrence_suppress_after"), F.lit(3)).alias("recur_after"))
-    grouped = (s.groupBy(*GATE_KEY).agg(F.array_sort(F.collect_list(item)).alias("items"))
+    asked = s.select(*GATE_KEY, item.alias("item"))
+    always = F.coalesce(F.col("signal_type").isin(SAFETY_TYPES), F.lit(False))
+    grouped = (asked.filter(~always).groupBy(*GATE_KEY).agg(F.array_sort(F.collect_list("item")).alias("items"))
                .join(streak, GATE_KEY, "left").join(disp, GATE_KEY, "left"))
     zero = F.struct(F.coalesce("streak", F.lit(0)).cast("int").alias("streak"),
                     F.coalesce("dispatches", F.lit(0)).cast("int").alias("dispatches"),
                     F.array().cast(f"array<{_DECISION}>").alias("out"))
     folded = grouped.select(*GATE_KEY, F.aggregate("items", zero, _decide)["out"].alias("out"))
     out = folded.select(*GATE_KEY, F.posexplode("out").alias("place", "one")).select(*GATE_KEY, "place", "one.*")
+    out = out.unionByName(_safety_decisions(asked.filter(always), streak, disp))
     reason = F.format_string("%s: %s (streak %d, recent dispatches %d)", F.col("matched_rule"), F.col("action"),
                              F.col("streak"), F.col("dispatches"))
     return out.select(
@@ -495,8 +515,9 @@ def escalation_volume(decisions: DataFrame, as_of: Column, days: int = 14, budge
                       F.lit(budget).cast("int").alias("budget"))
 
 
-def activity_feed(decisions: DataFrame, notifications: DataFrame, limit: int = 100, offset: int = 0) -> DataFrame:
-    """One described row per persona-attributed gate outcome or notification, newest first, paged, with a total.
+def activity_feed(decisions: DataFrame, notifications: DataFrame, reports: DataFrame | None = None, limit: int = 100,
+                  offset: int = 0) -> DataFrame:
+    """One described row per gate outcome, notification or report run of a persona, newest first, paged, with a total.
 
     Decisions recording an already-processed signal are skipped.
     """
@@ -514,6 +535,12 @@ def activity_feed(decisions: DataFrame, notifications: DataFrame, limit: int = 1
         F.format_string("%s notice '%s' is %s", F.col("severity"), F.col("title"), F.col("status")).alias("description"),
         "created_at", F.col("id").alias("source_id"))
     rows = gate.unionByName(notes)
+    if reports is not None:
+        rows = rows.unionByName(reports.select(
+            "org_id", "persona", F.concat(F.lit("report_"), F.col("report_type")).alias("action"),
+            F.lit(None).cast("string").alias("thread_id"), F.lit("report").alias("triggered_by"),
+            F.col("summary").alias("description"), F.col("generated_at").alias("created_at"),
+            F.xxhash64("org_id", "persona", "report_type", "generated_at").alias("source_id")))
     totals = rows.groupBy("org_id").agg(F.count(F.lit(1)).alias("total"))
     w = Window.partitionBy("org_id").orderBy(F.desc("created_at"), F.desc("source_id"), F.asc("action"))
     page = rows.withColumn("position", F.row_number().over(w)).filter(

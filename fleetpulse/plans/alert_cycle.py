@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.frames import join_keys
 from fleetpulse.operators import alerts as A
-from fleetpulse.sources.store import AppendLog, VersionedTable, path_exists
+from fleetpulse.sources.store import AppendLog, VersionedTable
 
 GATE_LOG_COLUMNS = ["id", "org_id", "persona", "signal_type", "scope", "entity_id", "severity", "action", "reason",
                     "matched_rule", "confidence", "thread_id", "created_at"]
@@ -40,7 +40,7 @@ class AlertState:
         base = self.seed_decisions.select(*[F.col(c) for c in GATE_LOG_COLUMNS[:-2]],
                                           "thread_id", F.col("created_at").cast("timestamp").alias("created_at"))
         base = base.withColumn("confidence", F.col("confidence").cast("double"))
-        if not path_exists(self.spark, self.log.root):
+        if not self.log.has_rows():
             return base
         return base.unionByName(self.log.read().select(*GATE_LOG_COLUMNS))
 

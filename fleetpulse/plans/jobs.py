@@ -5,6 +5,11 @@ session, see :func:`fleetpulse.plans.open.open_analytics`) and returns a lazy
 DataFrame with the query's published columns.  Times that the queries need
 as "now" are taken from the data (the latest logged decision or notice), so
 results are reproducible; every operator also accepts an explicit ``as_of``.
+
+Indicators with ``**period`` take ``days``, or ``since`` and ``until`` as
+dates, in place of their usual period.  Jobs that keep a ledger, log or
+notifications take ``state_dir``, a shared folder that outlives the session;
+without it their state lasts as long as the opened warehouse.
 """
 
 from __future__ import annotations
@@ -23,8 +28,10 @@ from fleetpulse.operators import quality as Q
 from fleetpulse.operators import reports as Rp
 from fleetpulse.operators import warehouse as W
 from fleetpulse.operators import windows as Wn
+from fleetpulse.plans.ledger import QualityLedger
 from fleetpulse.plans.open import open_analytics
 from fleetpulse.session import new_run_dir
+from fleetpulse.sources.store import AppendLog, VersionedTable
 
 
 def _a(spark: SparkSession, data_dir: str):
@@ -37,9 +44,9 @@ def _latest(df: DataFrame, col: str) -> Column:
     return F.lit(value if value is not None else dt.datetime(1970, 1, 1)).cast("timestamp")
 
 
-def state_root(a, name: str) -> str:
-    """Folder of one mutable table or log belonging to this opened warehouse."""
-    return f"{a.root}/state/{name}"
+def state_root(a, name: str, state_dir: str | None = None) -> str:
+    """Folder of one mutable table or log, in ``state_dir`` or belonging to this opened warehouse."""
+    return f"{state_dir or f'{a.root}/state'}/{name}"
 
 
 def decision_clock(a) -> Column:
@@ -185,12 +192,15 @@ def load_flags(a) -> DataFrame:
     return Q.load_flags(a.feeds, _typed(a), a.trip)
 
 
-def replace_quality_flags(spark, data_dir):
+def _ledger(a, job: str, state_dir: str | None) -> QualityLedger:
+    """The ledger kept in ``state_dir``; without one, each kind of job starts with an empty ledger of its own."""
+    return QualityLedger(a.spark, state_root(a, "quality_ledger" if state_dir else f"{job}_ledger", state_dir))
+
+
+def replace_quality_flags(spark, data_dir, state_dir: str | None = None):
     """The ledger after this load: other sources' rows kept, the feeds' rows replaced, as a new version."""
-    from fleetpulse.sources.store import VersionedTable
     a = _a(spark, data_dir)
-    ledger = VersionedTable(spark, "quality_ledger", Q.LEDGER_COLUMNS_SCHEMA, root=state_root(a, "quality_ledger"))
-    return ledger.replace(Q.replace_quality_flags(ledger.read(), load_flags(a)))
+    return _ledger(a, "load", state_dir).replace_feed_flags(load_flags(a))
 
 
 def load_audit(spark, data_dir):
@@ -229,24 +239,25 @@ def flag_passenger_range(spark, data_dir):
     return Q.flag_passenger_range(a.trip, a.window)
 
 
-def _log_runtime_flags(a, run_id: str) -> DataFrame:
-    """Append the runtime flags to the ledger log once for ``run_id``; return them tagged."""
-    from fleetpulse.sources.store import AppendLog
-    flags = a.runtime_flags.select(F.lit(run_id).alias("run_id"), *Q.LEDGER_COLUMNS)
-    AppendLog(a.spark, "runtime_flags", root=state_root(a, "runtime_flags")).append_once(flags, run_id)
-    return flags
+def _scan(a, run_id: str, state_dir: str | None) -> None:
+    """Add the runtime flags to the ledger and the quality signals to their log, once per ``run_id``."""
+    _ledger(a, "scan", state_dir).add_scan(a.runtime_flags, run_id)
+    AppendLog(a.spark, "quality_signals", root=state_root(a, "quality_signals", state_dir)).append_once(
+        a.quality_signal, run_id)
 
 
-def quality_signal(spark, data_dir, run_id: str = "latest-window"):
+def quality_signal(spark, data_dir, run_id: str = "latest-window", state_dir: str | None = None):
     """One data-quality signal per tenant; its flags are logged once per run id."""
     a = _a(spark, data_dir)
-    _log_runtime_flags(a, run_id)
+    _scan(a, run_id, state_dir)
     return a.quality_signal
 
 
-def runtime_quality_scan(spark, data_dir, run_id: str = "latest-window"):
-    """Runtime flags tagged with ``run_id``, appended to the ledger once per run id."""
-    return _log_runtime_flags(_a(spark, data_dir), run_id)
+def runtime_quality_scan(spark, data_dir, run_id: str = "latest-window", state_dir: str | None = None):
+    """Runtime flags tagged with ``run_id``; they and the quality signals are logged once per run id."""
+    a = _a(spark, data_dir)
+    _scan(a, run_id, state_dir)
+    return a.runtime_flags.select(F.lit(run_id).alias("run_id"), *Q.LEDGER_COLUMNS)
 
 
 # ---------------------------------------------------- windows and lookups
@@ -356,98 +367,98 @@ def detection_pass(spark, data_dir):
 
 # ------------------------------------------------------------------ KPIs
 
-def ota_trend(spark, data_dir):
+def ota_trend(spark, data_dir, **period):
     """Daily on-time percentage with pooled current vs previous window and the timeliness target."""
     a = _a(spark, data_dir)
-    return K.ota_trend(a.trip, a.latest_targets, a.threshold(), anchors=a.anchors("trip"))
+    return K.ota_trend(a.trip, a.latest_targets, a.threshold(), anchors=a.anchors("trip"), **period)
 
 
-def delay_reason_breakdown(spark, data_dir):
+def delay_reason_breakdown(spark, data_dir, **period):
     """Top delay reasons of completed trips and the change in delayed trips vs the previous window."""
     a = _a(spark, data_dir)
-    return K.delay_reason_breakdown(a.trip, anchors=a.anchors("trip"))
+    return K.delay_reason_breakdown(a.trip, anchors=a.anchors("trip"), **period)
 
 
-def no_show_trend(spark, data_dir):
+def no_show_trend(spark, data_dir, **period):
     """Daily no-show percentage of rider legs with the change vs the previous window."""
     a = _a(spark, data_dir)
-    return K.no_show_trend(a.commute, anchors=a.anchors("commute"))
+    return K.no_show_trend(a.commute, anchors=a.anchors("commute"), **period)
 
 
-def absence_split(spark, data_dir):
+def absence_split(spark, data_dir, **period):
     """No-show legs of the window split into transport-caused and employee-caused."""
     a = _a(spark, data_dir)
-    return K.absence_split(a.commute, a.trip, a.threshold(), anchors=a.anchors("commute"))
+    return K.absence_split(a.commute, a.trip, a.threshold(), anchors=a.anchors("commute"), **period)
 
 
-def billing_leakage_by_month(spark, data_dir):
+def billing_leakage_by_month(spark, data_dir, months: int = 6):
     """Monthly overbilling by vendor over about six months: top vendors zero-filled, the rest grouped."""
     a = _a(spark, data_dir)
-    return K.billing_leakage_by_month(a.cost, a.trip, a.vendor)
+    return K.billing_leakage_by_month(a.cost, a.trip, a.vendor, months)
 
 
-def billing_contributors(spark, data_dir):
+def billing_contributors(spark, data_dir, months: int = 6):
     """The top vendors by overbilling with their share of the tenant's total."""
     a = _a(spark, data_dir)
-    return K.billing_contributors(a.cost, a.trip, a.vendor)
+    return K.billing_contributors(a.cost, a.trip, a.vendor, months)
 
 
-def emissions_by_fuel(spark, data_dir):
+def emissions_by_fuel(spark, data_dir, **period):
     """Weekly CO2 tonnes by fuel, zero-filled, and the mean carbon rate against the target."""
     a = _a(spark, data_dir)
-    return K.emissions_by_fuel(a.emission, a.latest_targets, anchors=a.anchors("emission"))
+    return K.emissions_by_fuel(a.emission, a.latest_targets, anchors=a.anchors("emission"), **period)
 
 
-def escort_compliance_trend(spark, data_dir):
+def escort_compliance_trend(spark, data_dir, **period):
     """Weekly escort compliance of female night legs with pooled current vs previous."""
     a = _a(spark, data_dir)
-    return K.escort_compliance_trend(a.trip, a.commute, a.employee, anchors=a.anchors("trip"))
+    return K.escort_compliance_trend(a.trip, a.commute, a.employee, anchors=a.anchors("trip"), **period)
 
 
-def vendor_scorecard(spark, data_dir):
+def vendor_scorecard(spark, data_dir, **period):
     """Top vendors homed in the tenant by on-time percent, with cost, incidents and a weekly series."""
     a = _a(spark, data_dir)
-    return K.vendor_scorecard(a.trip, a.vendor_stats, a.incident, a.threshold(), anchors=a.anchors("trip"))
+    return K.vendor_scorecard(a.trip, a.vendor_stats, a.incident, a.threshold(), anchors=a.anchors("trip"), **period)
 
 
-def hotspot_timeline(spark, data_dir):
+def hotspot_timeline(spark, data_dir, **period):
     """Daily unescorted female night legs and critical and high incidents."""
     a = _a(spark, data_dir)
-    return K.hotspot_timeline(a.trip, a.commute, a.employee, a.incident, anchors=a.anchors("trip"))
+    return K.hotspot_timeline(a.trip, a.commute, a.employee, a.incident, anchors=a.anchors("trip"), **period)
 
 
-def lateness_timeline(spark, data_dir):
+def lateness_timeline(spark, data_dir, **period):
     """Daily late attendance pairs, marking days when at least half are transport-caused."""
     a = _a(spark, data_dir)
-    return K.lateness_timeline(a.attendance, a.commute, a.trip, a.threshold(), anchors=a.anchors("attendance"))
+    return K.lateness_timeline(a.attendance, a.commute, a.trip, a.threshold(), anchors=a.anchors("attendance"), **period)
 
 
-def spend_carbon_timeline(spark, data_dir):
+def spend_carbon_timeline(spark, data_dir, **period):
     """Daily spend and a marker for days whose mean carbon rate exceeds the baseline."""
     a = _a(spark, data_dir)
-    return K.spend_carbon_timeline(a.cost, a.emission, a.carbon_baseline, anchors=a.anchors("cost"))
+    return K.spend_carbon_timeline(a.cost, a.emission, a.carbon_baseline, anchors=a.anchors("cost"), **period)
 
 
-def no_show_snapshot(spark, data_dir):
+def no_show_snapshot(spark, data_dir, team_id: int | None = None):
     """No-shows on the last day and last week against a 30-day baseline, with a trend word."""
     a = _a(spark, data_dir)
-    return K.no_show_snapshot(a.commute, a.team_members)
+    return K.no_show_snapshot(a.commute, a.team_members, team_id)
 
 
-def flagged_drivers(spark, data_dir):
+def flagged_drivers(spark, data_dir, **period):
     """Drivers with enough recent trips and how many have a high non-compliance rate."""
     a = _a(spark, data_dir)
-    return K.flagged_drivers(a.trip, anchors=a.anchors("trip"))
+    return K.flagged_drivers(a.trip, anchors=a.anchors("trip"), **period)
 
 
-def cost_outlook(spark, data_dir):
+def cost_outlook(spark, data_dir, since=None, until=None):
     """Spend on the latest dense day per calendar day against the preceding 30 days' active-day mean."""
-    return K.cost_outlook(_a(spark, data_dir).cost)
+    return K.cost_outlook(_a(spark, data_dir).cost, since, until)
 
 
-def cost_opportunities(spark, data_dir):
+def cost_opportunities(spark, data_dir, since=None, until=None):
     """Top vendors by cost-per-km variability in the cost outlook period."""
-    return K.cost_opportunities(_a(spark, data_dir).cost)
+    return K.cost_opportunities(_a(spark, data_dir).cost, since, until)
 
 
 # --------------------------------------------------------------- reports
@@ -565,10 +576,13 @@ def _gated(a, as_of: Column) -> DataFrame:
     return A.gate_signals(fresh, a.table("gate_decisions"), a.table("notices"), a.rules, _settings(a), as_of)
 
 
-def gate_signals(spark, data_dir):
-    """New routed signals classified by the gate ladder, as gate-decision rows."""
+def gate_signals(spark, data_dir, run_id: str = "latest", state_dir: str | None = None):
+    """New routed signals classified by the gate ladder; every decision is logged once per run id."""
     a = _a(spark, data_dir)
-    return _gated(a, decision_clock(a))
+    log = AppendLog(spark, "gate_signals", root=state_root(a, "gate_signals", state_dir))
+    if not log.has_run(run_id):
+        log.append_once(_gated(a, decision_clock(a)), run_id)
+    return log.read_run(run_id)
 
 
 def _signal_values(a) -> DataFrame:
@@ -621,12 +635,11 @@ def schedule_visibility(spark, data_dir):
     return A.schedule_visibility(_standin_alerts(a), a.rules)
 
 
-def merge_notifications(spark, data_dir):
+def merge_notifications(spark, data_dir, state_dir: str | None = None):
     """Notices with the logged alerts upserted, written as a new version of the notifications table."""
-    from fleetpulse.sources.store import VersionedTable
     a = _a(spark, data_dir)
     merged = A.merge_notifications(a.table("notices"), _standin_alerts(a))
-    written = VersionedTable(spark, "notifications", root=state_root(a, "merged_notifications")).replace(merged)
+    written = VersionedTable(spark, "notifications", root=state_root(a, "merged_notifications", state_dir)).replace(merged)
     return written.select("org_id", "thread_id", "persona", "severity", "status", "title", "created_at", "updated_at")
 
 
@@ -637,18 +650,17 @@ def apply_feedback(spark, data_dir):
         "id", "org_id", "status", "is_false_positive", "false_positive_marked_at", "updated_at")
 
 
-def escalate_overdue(spark, data_dir):
+def escalate_overdue(spark, data_dir, state_dir: str | None = None):
     """Copies of overdue notices; the stamped notifications table is written as a new version.
 
     A run at a time that is already recorded copies nothing again and returns the copies it made then.
     """
-    from fleetpulse.sources.store import AppendLog, VersionedTable
     a = _a(spark, data_dir)
     clock = notice_clock(a)
     run_id = str(spark.range(1).select(clock.cast("string")).first()[0])
-    made = AppendLog(spark, "escalations", root=state_root(a, "escalations"))
+    made = AppendLog(spark, "escalations", root=state_root(a, "escalations", state_dir))
     if not made.has_run(run_id):
-        notes = VersionedTable(spark, "notifications", root=state_root(a, "escalated_notifications"))
+        notes = VersionedTable(spark, "notifications", root=state_root(a, "escalated_notifications", state_dir))
         current = notes.read() if notes.latest() else a.table("notices")
         copies, stamped = A.escalate_overdue(current, _settings(a), clock)
         made.append_once(copies.select("source_id", "org_id", "persona", "scope", "severity", "thread_id", "status"), run_id)
@@ -680,10 +692,11 @@ def escalation_volume(spark, data_dir):
     return A.escalation_volume(a.table("gate_decisions"), decision_clock(a))
 
 
-def activity_feed(spark, data_dir):
-    """Described persona-attributed gate outcomes and notifications, newest first, paged."""
+def activity_feed(spark, data_dir, state_dir: str | None = None):
+    """Described gate outcomes, notifications and recorded reports of every persona, newest first, paged."""
     a = _a(spark, data_dir)
-    return A.activity_feed(a.table("gate_decisions"), a.table("notices"))
+    reports = _reports(a, state_dir)
+    return A.activity_feed(a.table("gate_decisions"), a.table("notices"), reports.read() if reports.has_rows() else None)
 
 
 def alert_lineage(spark, data_dir):
@@ -692,21 +705,24 @@ def alert_lineage(spark, data_dir):
     return A.alert_lineage(a.table("notices"), a.table("gate_decisions"))
 
 
-def digest(spark, data_dir):
+def _reports(a, state_dir: str | None) -> AppendLog:
+    return AppendLog(a.spark, "reports", root=state_root(a, "reports", state_dir))
+
+
+def digest(spark, data_dir, state_dir: str | None = None):
     """Per-persona digests; each generated digest is recorded as a report row."""
-    from fleetpulse.sources.store import AppendLog
     a = _a(spark, data_dir)
     out = A.digest(a.table("notices"), a.table("gate_decisions"))
     reports = out.select("org_id", "persona", F.lit("digest").alias("report_type"), "summary",
                          F.current_timestamp().alias("generated_at"))
-    AppendLog(spark, "reports", root=state_root(a, "reports")).append(reports)
+    _reports(a, state_dir).append(reports)
     return out
 
 
-def alert_cycle(spark, data_dir, run_id: str | None = None):
+def alert_cycle(spark, data_dir, run_id: str | None = None, state_dir: str | None = None):
     """One full alert pass over the data folder, idempotent by ``run_id``."""
     from fleetpulse.plans.alert_cycle import AlertState, run_alert_cycle
     a = _a(spark, data_dir)
-    state = AlertState(spark, a.table("gate_decisions"), a.table("notices"), root=state_root(a, "alert_cycle"))
+    state = AlertState(spark, a.table("gate_decisions"), a.table("notices"), root=state_root(a, "alert_cycle", state_dir))
     return run_alert_cycle(a, state, decision_clock(a), run_id or "cycle", _settings(a),
                            explain=lambda gated: _explained(a, gated))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import quality as Q
 from fleetpulse.operators import warehouse as W
+from fleetpulse.plans.ledger import QualityLedger
 from fleetpulse.plans.warehouse import Warehouse
 from fleetpulse.sources import feeds as S
-from fleetpulse.sources.store import VersionedTable
 
 TENANT_TABLES = ["trip", "commute", "attendance", "incident", "cost", "emission", "feedback"]
 
@@ -42,9 +42,7 @@ def load_warehouse(spark: SparkSession, feed_paths: Mapping[str, object], target
     typed = {"trip_feed": wh.typed_trips, "rider_feed": wh.typed_riders, "bill_feed": wh.typed_bills,
              "alert_feed": wh.typed_alerts, "rating_feed": wh.typed_ratings}
     flags = Q.load_flags(raw, typed, wh.trip)
-    ledger = VersionedTable(spark, "quality_ledger", Q.LEDGER_COLUMNS_SCHEMA,
-                            root=ledger_root or f"{out_root}/quality_ledger")
-    ledger.replace(Q.replace_quality_flags(ledger.read(), flags))
+    QualityLedger(spark, ledger_root or f"{out_root}/quality_ledger").replace_feed_flags(flags)
     W.default_targets(wh.trip, targets, as_of if as_of is not None else F.current_date()) \
         .write.mode("errorifexists").parquet(f"{out_root}/benchmark")
     return Q.load_audit(table_counts(wh), flags)

@@ -2,31 +2,20 @@
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import SparkSession
 
 from fleetpulse.plans.context import Analytics
+from fleetpulse.sources.store import folder_state
 
 _LOCK = threading.Lock()
 _OPENED: dict[tuple, Analytics] = {}
 
 
-def _fingerprint(data_dir: str) -> tuple:
-    """Identify a local data folder by its files' names, sizes and times (remote paths by name)."""
-    if not os.path.isdir(data_dir):
-        return (data_dir,)
-    entries = []
-    for name in sorted(os.listdir(data_dir)):
-        st = os.stat(os.path.join(data_dir, name))
-        entries.append((name, st.st_size, int(st.st_mtime)))
-    return (os.path.realpath(data_dir), tuple(entries))
-
-
 def open_analytics(spark: SparkSession, data_dir: str, materialize: bool = True,
                    warehouse_root: str | None = None) -> Analytics:
-    """The warehouse of ``data_dir`` with detection inputs, loaded once per session.
+    """The warehouse of ``data_dir`` with detection inputs, loaded once per session and state of its files.
 
     With ``materialize`` the core tables are written to a fresh folder under
     the session's shared work dir and every later query of this session reads
@@ -34,7 +23,7 @@ def open_analytics(spark: SparkSession, data_dir: str, materialize: bool = True,
     once instead of once per query, and query plans stay shallow.  With
     ``warehouse_root`` the tables written by an earlier session are reused.
     """
-    key = (spark.sparkContext.applicationId, _fingerprint(data_dir), materialize, warehouse_root)
+    key = (spark.sparkContext.applicationId, folder_state(spark, data_dir), materialize, warehouse_root)
     with _LOCK:
         found = _OPENED.get(key)
         if found is None:

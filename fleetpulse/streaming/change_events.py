@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from fleetpulse.sources.store import is_file
+
 CHANGE_SCHEMA = StructType([
     StructField("event_seq", LongType()), StructField("channel", StringType()), StructField("payload", StringType()),
     StructField("sent_at", TimestampType()), StructField("received_at", TimestampType()),
@@ -18,7 +20,7 @@ def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.rstrip("/").endswith(".parquet"):
+    if is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -30,15 +30,26 @@ def stream_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert cycle runs triggered by the change stream; returns their gate decisions and notifications."""
-    from fleetpulse.plans.alert_cycle import AlertState, run_alert_cycle
-    a = J._a(spark, data_dir)
+    """Alert cycle runs triggered by the change stream; returns the gate decisions of all of them."""
     run = new_run_dir(spark, "stream-alerts")
-    state = AlertState(spark, a.table("gate_decisions"), a.table("notices"), root=f"{run}/state")
-    as_of = J.decision_clock(a)
-    settings = J._settings(a)
-    run_alert_stream(spark, _src(data_dir, "change_events"), f"{run}/checkpoint",
-                     lambda run_id: run_alert_cycle(a, state, as_of, run_id, settings))
+    return run_alerts_on_changes(spark, data_dir, f"{run}/state", f"{run}/checkpoint")
+
+
+def run_alerts_on_changes(spark: SparkSession, data_dir: str, state_dir: str, checkpoint: str) -> DataFrame:
+    """Process the change events that have arrived since the last call with the same checkpoint.
+
+    Each batch runs a whole alert cycle over the feeds as they are then: the
+    folder is opened again, and loaded again if its files have changed.
+    """
+    from fleetpulse.plans.alert_cycle import AlertState, run_alert_cycle
+    start = J._a(spark, data_dir)
+    state = AlertState(spark, start.table("gate_decisions"), start.table("notices"), root=state_dir)
+
+    def cycle(run_id: str) -> None:
+        a = J._a(spark, data_dir)
+        run_alert_cycle(a, state, J.decision_clock(a), run_id, J._settings(a), explain=lambda gated: J._explained(a, gated))
+
+    run_alert_stream(spark, _src(data_dir, "change_events"), checkpoint, cycle)
     return state.log.read()
 
 
