@@ -3,7 +3,7 @@
 Each half of a vector is quantised by its own small codebook, so a few
 centroids per half make a fine grid of cells.  A query visits cells in order
 of its summed distance to their two centroids, taken from a heap, until they
-hold enough vectors; those are reranked by their true distance.
+hold enough different vectors; those are reranked by their true distance.
 """
 
 from __future__ import annotations
@@ -56,16 +56,16 @@ def codebook(points: np.ndarray, size: int, rounds: int = 12, seed: int = 5) ->
     return centres
 
 
-def cells_in_order(first: np.ndarray, second: np.ndarray, held: np.ndarray, wanted: int) -> list[int]:
-    """Cells by rising ``first[i] + second[j]`` until they hold ``wanted`` vectors; empty ones are passed over."""
+def cells_in_order(first: np.ndarray, second: np.ndarray, distinct: np.ndarray, wanted: int) -> list[int]:
+    """Cells by rising ``first[i] + second[j]`` until they hold ``wanted`` different vectors; empty ones are passed over."""
     a, b = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
     heap, seen, found = [(first[a[0]] + second[b[0]], 0, 0)], {(0, 0)}, []
     while heap and wanted > 0:
         _, i, j = heappop(heap)
         cell = int(a[i]) * len(second) + int(b[j])
-        if held[cell]:
+        if distinct[cell]:
             found.append(cell)
-            wanted -= held[cell]
+            wanted -= distinct[cell]
         for x, y in ((i + 1, j), (i, j + 1)):
             if x < len(a) and y < len(b) and (x, y) not in seen:
                 seen.add((x, y))
@@ -101,9 +101,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, share: fl
     """The ``k`` nearest rows found for each row that ``is_query`` marks: ``query_id, rank, vec_id, score``.
 
     ``vectors`` has a unique ``vec_id`` and ``embedding``.  Each query is
-    measured against the nearest cells that hold at least ``share`` of all rows
-    and ``MIN_CANDIDATES``.  Vectors that are null, zero, not finite, or not of
-    the most common length take no part; without any, the result is empty.
+    measured against the nearest cells that hold at least ``share`` of all
+    different vectors and ``MIN_CANDIDATES``; copies of a vector count once, so
+    that a common one doesn't end the search early.  Vectors that are null,
+    zero, not finite, or not of the most common length take no part; without
+    any, the result is empty.
     Codebooks are fitted on up to ``SAMPLE_VECTORS`` rows.  The entries lie in
     blocks of bounded size in cell order: small cells share one, and a cell
     with most of the rows fills many.
@@ -128,10 +130,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, share: fl
                          + _squares(x[:, half:], books[1]).argmin(1)).astype(np.int32))
 
     entries = written(good.withColumn("cell", cell_of("vector")), "cells")
-    held = np.zeros(len(books[0]) * width, dtype=np.int64)
-    for row in entries.groupBy("cell").count().collect():
-        held[row["cell"]] = row["count"]
-    wanted = max(MIN_CANDIDATES, int(np.ceil(share * held.sum()))) + 1
+    held, distinct = np.zeros((2, len(books[0]) * width), dtype=np.int64)
+    copies = entries.groupBy("cell", F.xxhash64("vector")).count()
+    for row in copies.groupBy("cell").agg(F.sum("count").alias("held"), F.count("*").alias("distinct")).collect():
+        held[row["cell"]], distinct[row["cell"]] = row["held"], row["distinct"]
+    wanted = max(MIN_CANDIDATES, int(np.ceil(share * distinct.sum()))) + 1
     before = np.cumsum(held) - held
 
     @F.arrow_udf("long")
@@ -145,7 +148,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, share: fl
         first, second = _squares(x[:, :half], books[0]), _squares(x[:, half:], books[1])
         maps, blocks = [], []
         for f, s in zip(first, second, strict=True):
-            cells = np.array(cells_in_order(f, s, held, wanted))
+            cells = np.array(cells_in_order(f, s, distinct, wanted))
             mark = np.zeros(len(held), np.uint8)
             mark[cells] = 1
             maps.append(np.packbits(mark).tobytes())

@@ -196,6 +196,20 @@ def test_nearest_vectors_are_exact_where_all_cells_are_visited(spark):
     assert set(got) == set(range(0, 300, 50))
 
 
+def test_nearest_vectors_are_found_beside_a_very_common_one(spark):
+    x = np.random.default_rng(6).normal(size=(6000, 16))
+    x[3000:] = 0.01  # copies of one vector in the middle, which queries meet early
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = defaultdict(set)
+    for r in neighbours.nearest(table, (F.col("vec_id") % 30 == 0) & (F.col("vec_id") < 3000)).collect():
+        got[r.query_id].add(r.vec_id)
+    found = 0
+    for q in range(0, 3000, 30):
+        distance = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        found += len(got[q] & {i for i in np.lexsort((np.arange(6000), distance))[:11] if i != q})
+    assert found >= 0.9 * 1000
+
+
 def test_classifiers_on_documents_they_never_saw(spark, docs):
     new = spark.createDataFrame([(*r, 1.5, "x") for r in invented(9)], docs.schema)
     insults = toxicity.fit_toxicity(docs, docs.select("doc_id", F.col("toxic").cast("int").alias("label")))
