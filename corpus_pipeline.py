@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents whose language is one of the corpus and not in doubt."""
+    """Keep the documents in which a language of the corpus is found, those that mix several included."""
     return in_known_language(docs, fit_languages(docs))
 
 

@@ -123,9 +123,12 @@ def fit_languages(docs: DataFrame, rows_per_language: int = TRAINING_ROWS_PER_LA
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose language is found and not ambiguous, with their columns as they are."""
+    """The rows of ``docs`` whose language is found, with their columns as they are.
+
+    Ambiguous texts stay: they are in one of the model's languages or mix several.
+    """
     found = docs.withColumn("_found", model.identify("text"))
-    return found.where((F.col("_found.lang") != UNKNOWN) & ~F.col("_found.ambiguous")).select(*docs.columns)
+    return found.where(F.col("_found.lang") != UNKNOWN).select(*docs.columns)
 
 
 def language_training_rows(docs: DataFrame) -> DataFrame:

@@ -227,6 +227,13 @@ def test_classifiers_on_documents_they_never_saw(spark, docs):
     assert docs.select(none.score("text")).distinct().count() == 1
 
 
+def test_texts_between_two_languages_are_kept(docs):
+    undecided = language.LanguageModel(["de", "en"], np.array([[0], [1]], np.int8),
+                                       np.zeros((1 << language.BUCKET_BITS, 1), np.float32), np.zeros(1), np.ones(1))
+    kept = language.in_known_language(docs, undecided)
+    assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count()
+
+
 def test_quality_chain_matches_enumeration():
     rng = np.random.default_rng(0)
     lines, scores, moves = np.array([3, 1, 4]), rng.normal(size=8), rng.normal(size=(2, 2))
