@@ -26,6 +26,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 BATCH_BYTES = str(10 ** 12)
+# By default the file stream ignores new files that are a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 def one_space(text: Column | str) -> Column:
@@ -44,7 +46,7 @@ def stream_digests(spark: SparkSession, path: str, digest: Callable[[Column], Co
 
     Columns ``digest``, ``keep`` (``doc_id`` and ``file`` of the first content
     by id) and ``documents``.  Run again with the same folder, it reads only
-    files that were added since.
+    files that were added since, however old their modification times are.
     """
     docs = spark.read.parquet(path)
     before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
@@ -52,6 +54,7 @@ def stream_digests(spark: SparkSession, path: str, digest: Callable[[Column], Co
         spark.conf.set(key, value)
     try:
         folder, name = path.rstrip("/").rsplit("/", 1)  # as a pattern, a path may also be a single file
+        options = {"maxFileAge": MAX_FILE_AGE} | options
         stream = spark.readStream.schema(docs.schema).options(**options).parquet(f"{folder}/{{{name}}}")
         states = (stream.select(digest(one_space("text")).alias("digest"), F.col("doc_id").isNull().alias("no_id"),
                                 "doc_id", F.col("_metadata.file_path").alias("file"))

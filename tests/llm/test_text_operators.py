@@ -128,6 +128,19 @@ def test_exact_duplicates_continue_from_their_state(spark, tmp_path):
     assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in got} == {(5, 3, 2, False), (3, 3, 2, True)}
 
 
+def test_exact_duplicates_see_added_files_with_old_times(spark, tmp_path):
+    path, state = tmp_path / "docs", str(tmp_path / "state")
+    spark.createDataFrame([(5, "a b")], "doc_id long, text string").write.parquet(str(path))
+    exact_dedup.exact_duplicates(spark, str(path), state_dir=state).collect()
+    before = set(path.glob("*.parquet"))
+    spark.createDataFrame([(3, "a  b"), (4, "new")], "doc_id long, text string").coalesce(1).write.mode("append").parquet(str(path))
+    for file in set(path.glob("*.parquet")) - before:
+        month_ago = file.stat().st_mtime - 30 * 86400
+        os.utime(file, (month_ago, month_ago))
+    got = exact_dedup.exact_duplicates(spark, str(path), state_dir=state).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in got} == {(5, 3, 2), (3, 3, 2), (4, 4, 1)}
+
+
 def test_transducer_encodes_like_the_library_and_decodes_any_bytes(rows):
     codec = byte_bpe.codec(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
     ranks = codec.transducer.ranks
