@@ -3,6 +3,8 @@
 State per gate key (tenant, persona, type, scope) is the running suppression
 streak and the times of recent dispatches.  Each key's rows in a batch are
 decided in (detector rank, entity id) order, exactly like the batch gate.
+Signals may arrive up to ``ALLOWED_LATENESS_HOURS`` after newer ones of their
+key and still find all dispatches of their recurrence window.
 The history baseline (streak and dispatch times before the stream started)
 arrives as columns on each row from a stream-static join and seeds the state.
 """
@@ -21,6 +23,7 @@ OUTPUT_SCHEMA = ("org_id string, persona string, signal_type string, scope strin
                  "created_at timestamp")
 STATE_SCHEMA = "streak int, dispatch_micros array<bigint>"
 SAFETY_TYPES = {"incident", "escort_compliance_violation"}
+ALLOWED_LATENESS_HOURS = 7 * 24
 
 
 def _ladder(row, streak: int, dispatches: int) -> tuple[str, str, float]:
@@ -65,8 +68,9 @@ def gate_key_batches(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> It
             times.append(now)
         out.append((row.org_id, row.persona, row.signal_type, row.scope, row.entity_id, row.variant, row.thread_id,
                     action, rule, float(conf), row.created_at))
-    # No later batch looks back further than the longest recurrence window.
-    horizon = int(rows["created_at"].max().value // 1000) - int(rows["window_hours"].max()) * 3_600_000_000
+    # The latest signal still allowed looks back one recurrence window from its own time.
+    kept_hours = int(rows["window_hours"].max()) + ALLOWED_LATENESS_HOURS
+    horizon = int(rows["created_at"].max().value // 1000) - kept_hours * 3_600_000_000
     state.update((int(streak), [t for t in times if t > horizon]))
     yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")])
 

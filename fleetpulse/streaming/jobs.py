@@ -16,7 +16,7 @@ from fleetpulse.session import new_run_dir
 from fleetpulse.streaming import alert_feed as AF
 from fleetpulse.streaming.alert_stream import run_alert_stream
 from fleetpulse.streaming.change_events import run_change_events
-from fleetpulse.streaming.gate_stream import gate_stream
+from fleetpulse.streaming.gate_stream import ALLOWED_LATENESS_HOURS, gate_stream
 
 
 def _src(data_dir: str, name: str) -> str:
@@ -63,7 +63,7 @@ def _gate_inputs(a, as_of) -> DataFrame:
     times = (decisions.join(win, "org_id", "left")
              .filter(F.col("action").isin(A.DISPATCH_ACTIONS) & (F.col("created_at") <= as_of)
                      & (F.col("created_at") > as_of - F.make_dt_interval(
-                         F.lit(0), F.coalesce("recurrence_window_hours", F.lit(24)).cast("int"))))
+                         F.lit(0), F.coalesce("recurrence_window_hours", F.lit(24)).cast("int") + ALLOWED_LATENESS_HOURS)))
              .groupBy(*A.GATE_KEY).agg(F.collect_list(F.unix_micros(F.col("created_at").cast("timestamp")))
                                        .alias("history_dispatch_micros")))
     fp = A.false_positive_rate(decisions, notes, as_of).select(
