@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 GATE_KEY = ["org_id", "persona", "signal_type", "scope"]
@@ -76,6 +77,16 @@ def gate_key_batches(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> It
 
 
 def gate_stream(signals: DataFrame) -> DataFrame:
-    """Apply the gate to a (streaming) DataFrame of enriched routed signals."""
-    return signals.groupBy(*GATE_KEY).applyInPandasWithState(
+    """Apply the gate to a (streaming) DataFrame of enriched routed signals.
+
+    The safety types always escalate, whatever came before.  They are decided
+    without state, since their keys may hold any number of signals.
+    """
+    always = F.coalesce(F.col("signal_type").isin(SAFETY_TYPES), F.lit(False))
+    safety = signals.filter(always).select(
+        *GATE_KEY, "entity_id", "variant", "thread_id", F.lit("escalate").alias("action"),
+        F.lit("safety_floor").alias("matched_rule"), F.lit(1.0).alias("confidence"),
+        F.col("created_at").cast("timestamp").alias("created_at"))
+    others = signals.filter(~always).groupBy(*GATE_KEY).applyInPandasWithState(
         gate_key_batches, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return others.unionByName(safety)

@@ -103,3 +103,23 @@ def test_streaming_gate_decides_like_the_batch_gate(spark, data_root):
     batch = jobs.gate_signals(spark, sf).select(*cols)
     stream = stream_jobs.stream_gate(spark, sf).select(*cols)
     assert rows(stream) == rows(batch)
+
+
+def test_streaming_gate_keeps_no_state_for_safety_types(spark, tmp_path):
+    from fleetpulse.streaming.gate_stream import gate_stream
+    schema = ("org_id string, persona string, signal_type string, scope string, entity_id string, variant string, "
+              "thread_id string, severity string, detector_rank int, gate_mode string, min_sample double, "
+              "sample_size double, ratio double, margin double, fp_rate double, max_fp double, min_conf double, "
+              "max_streak int, recur_after int, window_hours int, history_streak int, "
+              "history_dispatch_micros array<bigint>, created_at timestamp")
+    signals = [("t", "p", kind, "route:r", str(i), None, "x", "medium", 1, "auto", None, None, None, 2.0, None, 0.2, 0.6,
+                9, 9, 24, None, None, T0) for kind in ("incident", "delay_breach") for i in range(3)]
+    spark.createDataFrame(signals, schema).write.parquet(str(tmp_path / "signals"))
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "signals"))
+    query = (gate_stream(stream).writeStream.format("parquet").option("path", str(tmp_path / "sink"))
+             .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 1
+    got = rows(spark.read.parquet(str(tmp_path / "sink")), "signal_type", "entity_id", "matched_rule")
+    assert got == [("delay_breach", str(i), "default_escalate") for i in range(3)] + [
+        ("incident", str(i), "safety_floor") for i in range(3)]
