@@ -14,7 +14,6 @@ import zlib
 from bisect import bisect_left, insort
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,28 +151,31 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
     """Give every row of ``pieces`` a ``sequence_id`` and its ``offset`` there.
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``.
-    Rows with equal ids are separate pieces.  At most one sequence per group of
+    Rows with equal ids are separate pieces.  They are dealt by their place in
+    the table, not by id, so that a common id can't fill a group; ``pieces``
+    must therefore be a written table, which reads the same each time.  At most one sequence per group of
     about ``group_pieces`` rows is wasted against packing all at once.
     """
     groups = max(1, -(-pieces.count() // group_pieces))
+    columns = pieces.columns
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece"], ignore_index=True)
-        lengths = rows["length"].tolist()
+    # As Arrow tables, since pandas would round long ids beside a null one.
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+        lengths = rows["length"].to_pylist()
         bins = local_search(best_fit(lengths, capacity), lengths, capacity)
         order = np.array([p for b in bins for p in b], dtype=np.int64)
         sizes = [len(b) for b in bins]
-        held = rows["length"].to_numpy()[order]
+        held = np.array(lengths, dtype=np.int64)[order]
         begin = np.cumsum(held) - held
         first = np.cumsum(sizes) - sizes
-        rows = rows.iloc[order].reset_index(drop=True)
-        rows["sequence_id"] = (int(key[0]) << 32) + np.repeat(np.arange(len(bins)), sizes)
-        rows["offset"] = begin - np.repeat(begin[first], sizes)
-        return rows[schema.names]
+        sequence = (key[0].as_py() << 32) + np.repeat(np.arange(len(bins)), sizes)
+        return (rows.select(columns).take(pa.array(order)).append_column("sequence_id", pa.array(sequence))
+                .append_column("offset", pa.array(begin - np.repeat(begin[first], sizes))))
 
-    dealt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
-    return pieces.groupBy(dealt.alias("dealt")).applyInPandas(run, schema)
+    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
+    return pieces.groupBy(dealt.alias("dealt")).applyInArrow(run, schema)
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

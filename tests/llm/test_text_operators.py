@@ -173,6 +173,14 @@ def test_packing_holds_every_token_once(rows, docs):
         assert sequence.length.sum() <= 512
 
 
+def test_packing_spreads_pieces_that_share_an_id(spark, tmp_path):
+    ids = [None if i % 3 == 0 else 2 ** 60 + i for i in range(3000)]
+    spark.createDataFrame([(i, 0, 5) for i in ids], "doc_id long, piece int, length long").write.parquet(str(tmp_path / "pieces"))
+    got = packing.pack(spark.read.parquet(str(tmp_path / "pieces")), 100, group_pieces=100).collect()
+    assert max(Counter(r.sequence_id >> 32 for r in got).values()) < 300
+    assert Counter(r.doc_id for r in got) == Counter(ids)
+
+
 def test_local_search_keeps_pieces_and_saves_bins():
     rng, saved = random.Random(4), 0
     for _ in range(100):
