@@ -101,7 +101,7 @@ def fit_languages(docs: DataFrame, rows_per_language: int = TRAINING_ROWS_PER_LA
     calls every text ``und``.
     """
     labels = docs.where("text is not null").select("doc_id", F.col("lang").alias("label"))
-    sample = labelled_sample(docs, labels, rows_per_language).select("label", gram_buckets("text", GRAM_SIZES, BUCKET_BITS).alias("buckets")).toArrow()
+    sample = labelled_sample(docs.withColumn("label", F.col("lang")), labels, rows_per_language, on=("doc_id", "label")).select("label", gram_buckets("text", GRAM_SIZES, BUCKET_BITS).alias("buckets")).toArrow()
     names = sorted(set(sample["label"].to_pylist()))
     place = {n: i for i, n in enumerate(names)}
     y = np.array([place[n] for n in sample["label"].to_pylist()], dtype=np.int64)

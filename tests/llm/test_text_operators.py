@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from fleetpulse.llm import (byte_bpe, exact_dedup, language, line_dedup, neighbours, packing, quality, simhash,
                             token_counts, toxicity)
 from fleetpulse.llm.components import connected_components
+from fleetpulse.llm.sampling import labelled_sample
 from fleetpulse.llm.shingles import fingerprints
 from fleetpulse.llm.word_tokens import default_tokenizer
 
@@ -255,6 +256,16 @@ def test_texts_between_two_languages_are_kept(docs):
     assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count()
 
 
+def test_samples_are_bounded_when_rows_repeat_an_id(spark):
+    rows = [(7, f"text {i}", "en" if i % 2 else "de") for i in range(300)] + [(i, "other", "en") for i in range(100, 104)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    for on in (("doc_id",), ("doc_id", "label")):
+        got = labelled_sample(table, table, 3, on=on).collect()
+        assert Counter(r.label for r in got) == {"en": 3, "de": 1}
+    own = {(r[2], r[1]) for r in rows}
+    assert all((r.label, r.text) in own for r in got)
+
+
 def test_quality_chain_matches_enumeration():
     rng = np.random.default_rng(0)
     lines, scores, moves = np.array([3, 1, 4]), rng.normal(size=8), rng.normal(size=(2, 2))
