@@ -23,13 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.byte_bpe import SPLIT_PATTERN
+from fleetpulse.llm.hot_keys import join_totals
 from fleetpulse.llm.scratch import written
 
 BYTES_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
-# Pairs that hold more than this share of all pair rows are looked up in a broadcast table, which has fewer than
-# 1 / HOT_SHARE rows; so no task of the join gets more than a task's worth of one pair.
-HOT_SHARE = 1 / 20_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -226,14 +224,9 @@ def align_documents(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataF
                 for values in (n * (of_same[flat] == of_best[flat]), n * of_same[flat])]
         return pa.StructArray.from_arrays([pa.array(s[ends[1:]] - s[ends[:-1]]) for s in sums], ["n_best", "count_sum"])
 
-    total = pairs.agg(F.sum("documents")).first()[0] or 0
     known = pairs.join(F.broadcast(best), "a_id").select("a_id", "b_id", "documents",
                                                          (F.col("documents") == F.col("best")).alias("is_best"))
-    is_hot = F.col("documents") > int(total * HOT_SHARE)
-    hot = F.broadcast(known.where(is_hot))
-    rows = _pair_rows(links)
-    scored = rows.join(hot, ["a_id", "b_id"]).unionByName(
-        rows.join(hot, ["a_id", "b_id"], "left_anti").join(known.where(~is_hot), ["a_id", "b_id"]))
+    scored = join_totals(_pair_rows(links), known, ["a_id", "b_id"], "documents")
     by_row = scored.groupBy("row").agg(F.sum(F.when(F.col("is_best"), F.col("n")).otherwise(0)).alias("more_best"),
                                        F.sum(F.col("n") * F.col("documents")).alias("more_sum"))
     return links.withColumn("same", score_same("same_a", "same_n")).join(by_row, "row", "left").select(

@@ -13,3 +13,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, f"llm/{name}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def replaced(df: DataFrame, name: str, old: str | None = None) -> tuple[DataFrame, str]:
+    """Write ``df`` as :func:`written` does, then remove the table that an earlier call made for it.
+
+    For tables that are rewritten round after round: ``old`` is the second
+    value that the earlier call returned, and nothing may read that table any more.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"llm/{name}")
+    df.write.parquet(path)
+    if old:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return spark.read.schema(df.schema).parquet(path), path
