@@ -53,23 +53,24 @@ class Aligner:
         ranks = {bytes(map(alphabet.__getitem__, token)): number for token, number in vocabulary.items()}
         self.encode_a = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                           special_tokens={}).encode_ordinary
-        pieces = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
-        self.encode_b = pieces.encode
-        self.tokens_b = [bytes([int(pieces.id_to_piece(n)[3:5], 16)]) if pieces.is_byte(n)
-                         else pieces.id_to_piece(n).replace("▁", " ").encode() for n in range(len(pieces))]
+        model = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
+        self.encode_b = model.encode
+        pieces = [model.id_to_piece(n) for n in range(len(model))]
+        self.tokens_b = [bytes([int(piece[3:5], 16)]) if model.is_byte(n) else piece.replace("▁", " ").encode()
+                         for n, piece in enumerate(pieces)]
         self.size_a = max(ranks.values()) + 1
         self.lengths_a = np.zeros(self.size_a, np.int64)
+        self.lengths_b = np.array([*map(len, self.tokens_b)])
         # For every A id the B id of the same bytes, a whole piece before a single byte; -1 without one.
-        by_bytes = {self.tokens_b[n]: n for byte in (True, False) for n in range(len(pieces))
-                    if pieces.is_byte(n) is byte and not pieces.is_control(n) and not pieces.is_unknown(n)}
+        by_bytes = {self.tokens_b[n]: n for byte in (True, False) for n in range(len(model))
+                    if model.is_byte(n) is byte and not model.is_control(n) and not model.is_unknown(n)}
         self.same = np.full(self.size_a, -1)
         for token, number in ranks.items():
             self.lengths_a[number] = len(token)
             self.same[number] = by_bytes.get(token, -1)
-        self.lengths_b = np.array([*map(len, self.tokens_b)])
-        # How an id is written within a group and at its end.
-        self.written = [f"{n}{end}" for n in range(self.size_a) for end in ",|"]
-        self.written += [f"{n}{end}" for n in range(len(pieces)) for end in ",;"]
+        # How an id is written within a group and at its end, in eight bytes each.
+        self.digits = np.array([f"{n}{end}" for ids, ends in ((self.size_a, ",|"), (len(pieces), ",;"))
+                                for n in range(ids) for end in ends], "S8").view(np.int64)
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both tokenizers; none if the text is empty or one of them doesn't keep its bytes."""
@@ -79,33 +80,40 @@ class Aligner:
                 return np.array(self.encode_a(" " + text)), np.array(b)
         return np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where A tokens, B tokens and groups end, in bytes."""
-        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
-        return ends_a, ends_b, np.intersect1d(ends_a, ends_b, assume_unique=True)
 
-    def links(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A id and B id of every overlap; each stretch between two neighbouring borders is one."""
-        ends_a, ends_b, _ = self.ends(a, b)
-        borders = np.union1d(ends_a, ends_b)
-        return a[np.searchsorted(ends_a, borders)], b[np.searchsorted(ends_b, borders)]
+class Overlaps:
+    """The overlaps of two token sequences over the same bytes, one for each stretch between neighbouring borders."""
+
+    def __init__(self, both: Aligner, a: np.ndarray, b: np.ndarray):
+        self.both, self.a, self.b = both, a, b
+        ends_a, ends_b = np.cumsum(both.lengths_a[a]), np.cumsum(both.lengths_b[b])
+        borders = np.zeros(int(ends_a[-1]) + 1 if len(a) else 1, np.uint8)
+        borders[ends_a] = 1
+        borders[ends_b] |= 2
+        kinds = borders[borders > 0]
+        # Whether an A token, a B token or both end with the overlap, and how many have ended by then.
+        self.ends_a, self.ends_b, self.ends_both = (kinds & 1).view(bool), (kinds >> 1).view(bool), kinds == 3
+        self.done_a, self.done_b = np.cumsum(self.ends_a), np.cumsum(self.ends_b)
 
-    def groups(self, a: np.ndarray, b: np.ndarray) -> list[dict[str, list[int]]]:
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """A id and B id of every overlap."""
+        return self.a[self.done_a - self.ends_a], self.b[self.done_b - self.ends_b]
+
+    def groups(self) -> list[dict[str, list[int]]]:
         """The shortest stretches that both tokenizers cut out, with the ids of each side."""
-        ends_a, ends_b, ends = self.ends(a, b)
-        at_a, at_b = np.searchsorted(ends_a, ends) + 1, np.searchsorted(ends_b, ends) + 1
-        return [{"a": x.tolist(), "b": y.tolist()} for x, y in zip(np.split(a, at_a)[:-1], np.split(b, at_b)[:-1])]
-
-    def group_text(self, a: np.ndarray, b: np.ndarray) -> tuple[str, int]:
-        """All groups written as ``a1,a2|b1;a3|b2,b3``, and how many there are."""
-        ends_a, ends_b, ends = self.ends(a, b)
-        of_a, of_b = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b)
-        last_a, last_b = ends[of_a] == ends_a, ends[of_b] == ends_b
-        order = np.empty(len(a) + len(b), np.int64)
-        b_before = np.concatenate([[0], np.flatnonzero(last_b) + 1])
-        order[np.arange(len(a)) + b_before[of_a]] = 2 * a + last_a
-        order[np.arange(len(b)) + (np.flatnonzero(last_a) + 1)[of_b]] = 2 * (self.size_a + b) + last_b
-        return "".join(map(self.written.__getitem__, order.tolist()))[:-1], len(ends)
+        sides = np.split(self.a, self.done_a[self.ends_both])[:-1], np.split(self.b, self.done_b[self.ends_both])[:-1]
+        return [{"a": x.tolist(), "b": y.tolist()} for x, y in zip(*sides)]
+
+    def group_text(self) -> bytes:
+        """All groups written as ``a1,a2|b1;a3|b2,b3``."""
+        group = np.cumsum(self.ends_both) - self.ends_both
+        of_a, of_b = group[self.ends_a], group[self.ends_b]
+        order = np.empty(len(self.a) + len(self.b), np.int64)
+        b_before = np.concatenate([[0], self.done_b[self.ends_both]])[of_a]
+        order[np.arange(len(self.a)) + b_before] = 2 * self.a + self.ends_both[self.ends_a]
+        a_before = self.done_a[self.ends_both][of_b]
+        order[np.arange(len(self.b)) + a_before] = 2 * (self.both.size_a + self.b) + self.ends_both[self.ends_b]
+        return self.both.digits[order].tobytes().translate(None, b"\0")[:-1]
 
 
 @lru_cache(maxsize=1)
@@ -120,7 +128,7 @@ def aligned_groups(text: Column | str, bytes_file: str, pieces_file: str) -> Col
     def run(texts: pa.Array) -> pa.Array:
         both = aligner(bytes_file, pieces_file)
         kind = pa.list_(pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))]))
-        return pa.array([both.groups(*ids) if len((ids := both.encode(t.as_py()))[0]) else [] for t in texts], kind)
+        return pa.array([Overlaps(both, *both.encode(t.as_py())).groups() for t in texts], kind)
 
     return run(text)
 
@@ -142,20 +150,14 @@ def document_links(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataFr
         digests, lists = [], [[] for _ in range(5)]
         for text in texts:
             a, b = both.encode(text.as_py())
-            if not len(a):
-                counts.append((0, 0, 0, 0))
-                digests.append("")
-                for column in lists:
-                    column.append(a)
-                continue
-            written_groups, n_groups = both.group_text(a, b)
-            digests.append(hashlib.sha256(written_groups.encode()).hexdigest())
-            link_a, link_b = both.links(a, b)
-            counts.append((len(a), len(b), n_groups, len(link_a)))
-            same = both.same[link_a] == link_b
-            same_a, same_n = np.unique(link_a[same], return_counts=True)
-            pairs, pair_n = np.unique(link_a[~same] << 32 | link_b[~same], return_counts=True)
-            for column, values in zip(lists, (same_a, same_n, pairs >> 32, pairs & 0xFFFFFFFF, pair_n)):
+            found = Overlaps(both, a, b)
+            digests.append(hashlib.sha256(found.group_text()).hexdigest() if len(a) else "")
+            link_a, link_b = found.links()
+            counts.append((len(a), len(b), np.count_nonzero(found.ends_both), len(link_a)))
+            pairs, times = np.unique(link_a << 32 | link_b, return_counts=True)
+            a, b = pairs >> 32, pairs & 0xFFFFFFFF
+            same = both.same[a] == b
+            for column, values in zip(lists, (a[same], times[same], a[~same], b[~same], times[~same])):
                 column.append(values)
         numbers = np.array(counts, np.int64).reshape(-1, 4).T
         columns = [pa.array(n) for n in numbers] + [pa.array(digests, pa.string())]

@@ -137,9 +137,9 @@ def test_alignment_equals_a_comparison_of_bytes(spark, folder):
 def test_aligned_groups_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "unbelievable rivers"), (2, None)], "doc_id long, text string")
     first, second = docs.select(alignment.aligned_groups("text", *PAIR_FILES)).collect()
-    aligner = alignment.aligner(*PAIR_FILES)
-    a, b = aligner.encode("unbelievable rivers")
-    assert [i for g in first[0] for i in g.a] == a.tolist() and [i for g in first[0] for i in g.b] == b.tolist()
+    a = Tokenizer.from_file(PAIR_FILES[0]).encode(" unbelievable rivers", add_special_tokens=False).ids
+    b = sentencepiece.SentencePieceProcessor(model_file=PAIR_FILES[1]).encode("unbelievable rivers")
+    assert [i for g in first[0] for i in g.a] == a and [i for g in first[0] for i in g.b] == b
     assert second[0] == []
     assert alignment.align_documents(docs.limit(0), *PAIR_FILES).collect() == []
 
