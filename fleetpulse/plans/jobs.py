@@ -15,6 +15,7 @@ without it their state lasts as long as the opened warehouse.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,10 @@ from fleetpulse.operators import warehouse as W
 from fleetpulse.operators import windows as Wn
 from fleetpulse.plans.ledger import QualityLedger
 from fleetpulse.plans.open import open_analytics
+from fleetpulse.plans.refresh import RefreshableWarehouse
 from fleetpulse.session import new_run_dir
+from fleetpulse.sources.feeds import read_table
+from fleetpulse.sources.snapshot import Snapshot
 from fleetpulse.sources.store import AppendLog, VersionedTable
 
 
@@ -150,6 +154,28 @@ def default_targets(spark, data_dir):
     return W.default_targets(a.trip, a.table("metric_targets"), F.current_date())
 
 
+ARRIVALS = {"trip_feed": "trip_arrivals", "rider_feed": "rider_arrivals", "bill_feed": "bill_arrivals",
+            "alert_feed": "alert_arrivals"}
+
+
+def refresh_warehouse(spark, data_dir, state_dir: str | None = None):
+    """Late feed rows folded into the warehouse batch by batch; returns the trips that are new or changed.
+
+    With ``state_dir`` a later call goes on from there and applies only batches that have come since.
+    """
+    a = _a(spark, data_dir)
+    root = state_root(a, "refreshed", state_dir) if state_dir else new_run_dir(spark, "refreshed")
+    wh = RefreshableWarehouse(spark, root)
+    if not wh.tables.entries:
+        wh = RefreshableWarehouse.create(a, root, a.table("metric_targets"))
+    before = Snapshot(spark, root)
+    arrived = {feed: read_table(spark, data_dir, name) for feed, name in ARRIVALS.items()}
+    numbers = reduce(DataFrame.unionByName, [rows.select("batch_no") for rows in arrived.values()]).distinct()
+    for (number,) in sorted(numbers.collect()):
+        wh.apply(str(number), {feed: rows.where(F.col("batch_no") == number) for feed, rows in arrived.items()})
+    return wh.changed_trips(before)
+
+
 # ------------------------------------------------------------ quality
 
 def _typed(a) -> dict:

@@ -9,17 +9,21 @@ re-reads them, which both cuts lineage and lets many queries share one load.
 
 from __future__ import annotations
 
+import json
 import time
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fleetpulse.operators import warehouse as W
 from fleetpulse.session import new_run_dir, use_utc
 from fleetpulse.sources import feeds as S
 
+# Table of the written tables' schemas, beside them.
+SCHEMAS = "schemas"
+
 
 class Warehouse:
     """Feeds in, typed tables out.
@@ -169,14 +173,17 @@ class Warehouse:
                 written = dict(zip(level, pool.map(lambda n: self._write(root, n, plans[n]), level)))
                 # Later reads (and every table built after this level) use the written copies.
                 self.__dict__.update(written)
+        schemas = [(name, self.__dict__[name].schema.json()) for level in levels for name in level]
+        self.spark.createDataFrame(schemas, "name string, schema string").coalesce(1).write.parquet(f"{root}/{SCHEMAS}")
         return root
 
     def attach(self, root: str) -> "Warehouse":
         """Serve the core tables from a folder written earlier by :meth:`materialize`."""
         self.root = root
+        schemas = dict(self.spark.read.parquet(f"{root}/{SCHEMAS}").collect())
         for level in self.materialized_levels():
             for name in level:
-                self.__dict__[name] = self._read(f"{root}/{name}")
+                self.__dict__[name] = self._read(f"{root}/{name}", StructType.fromJson(json.loads(schemas[name])))
         return self
 
     def _write(self, root: str, name: str, df: DataFrame) -> DataFrame:
@@ -191,10 +198,8 @@ class Warehouse:
             writer = writer.partitionBy("org_id")
         writer.parquet(path)
         self.timings[name] = round(time.time() - started, 3)
-        return self._read(path).select(*df.columns)
+        return self._read(path, df.schema)
 
-    def _read(self, path: str) -> DataFrame:
-        """Read a written table; tenant ids stay text even if all look like numbers."""
-        found = self.spark.read.parquet(path).schema
-        schema = StructType([StructField("org_id", StringType()) if f.name == "org_id" else f for f in found])
-        return self.spark.read.schema(schema).parquet(path)
+    def _read(self, path: str, schema: StructType) -> DataFrame:
+        """Read a written table by its own schema: it may have no files, and tenant ids may look like numbers."""
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)

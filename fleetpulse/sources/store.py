@@ -68,6 +68,11 @@ class VersionedTable:
         self.schema = schema
         self.root = root or f"{work_dir(spark)}/tables/{name}"
 
+    @staticmethod
+    def new_name() -> str:
+        """A folder name that sorts behind those given before."""
+        return f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
     def latest(self) -> str | None:
         done = [c for c in _children(self.spark, self.root)
                 if c.startswith("v=") and path_exists(self.spark, f"{self.root}/{c}/_SUCCESS")]
@@ -83,7 +88,7 @@ class VersionedTable:
 
     def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the newest version and return it read back."""
-        path = f"{self.root}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{self.new_name()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
