@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ ROW_LIMIT = 200
 
 _COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.S)
 _WRITE_WORDS = re.compile(r"\b(insert|update|delete|merge|drop|create|alter|truncate|refresh|cache|uncache|"
-                          r"set|reset|add|load|msck|grant|revoke|use|analyze)\b", re.I)
+                          r"set|reset|add|load|msck|grant|revoke|use|analyze|reflect|java_method)\b", re.I)
 
 
 def check_read_only(sql: str) -> str:
@@ -38,15 +39,23 @@ def adhoc_query(spark: SparkSession, tables: dict[str, DataFrame], sql: str, org
                 row_limit: int = ROW_LIMIT) -> DataFrame:
     """Run one caller-written read-only SELECT over the tenant's entity tables, at most ``row_limit`` rows.
 
-    Every table is exposed as a temporary view under its own name, filtered
-    to ``org_id`` when given (tables without a tenant column are exposed
-    whole).
+    Every question has a session of its own, whose only temporary views are the
+    given tables under their own names, filtered to ``org_id`` when given
+    (tables without a tenant column are exposed whole).  It can't name files,
+    and the caller's views stay as they are.
     """
     body = check_read_only(sql)
+    child = spark.newSession()
+    child.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    child.conf.set("spark.sql.runSQLOnFiles", "false")
     for name, df in tables.items():
         view = df.filter(F.col("org_id") == org_id) if org_id is not None and "org_id" in df.columns else df
-        view.createOrReplaceTempView(name)
-    return spark.sql(body).limit(row_limit)
+        # Sessions share global views only; this one is gone before the question is read.
+        passed = f"question_{uuid.uuid4().hex}"
+        view.createGlobalTempView(passed)
+        child.table(f"global_temp.{passed}").createTempView(name)
+        child.catalog.dropGlobalTempView(passed)
+    return child.sql(body).limit(row_limit)
 
 
 def entity_totals(trips, costs, emissions, feedback, incidents, vendors, legs, attendance, routes, employees,

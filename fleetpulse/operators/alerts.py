@@ -12,9 +12,13 @@ collected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.session import new_run_dir
+
 PERSONAS = ["transport_manager", "line_manager", "transport_head"]
 TM, LM, TH = PERSONAS
 
@@ -548,47 +552,72 @@ def activity_feed(decisions: DataFrame, notifications: DataFrame, reports: DataF
     return page.join(totals, "org_id").withColumn("position", F.col("position").cast("int"))
 
 
-def alert_lineage(notifications: DataFrame, decisions: DataFrame) -> DataFrame:
+def escalation_chains(notifications: DataFrame) -> DataFrame:
+    """For every escalated copy, the first original of its chain and the escalation steps since, oldest first.
+
+    ``notice_id, source_id, taken``.  Each turn of the loop follows all chains
+    by one link, so there are as many turns as the longest has links.
+    """
+    spark = notifications.sparkSession
+    step = F.struct(F.lit("escalation").alias("step"), F.format_string("escalated to %s", "persona").alias("detail"),
+                    F.col("created_at").alias("at"))
+    parent = F.regexp_extract("thread_id", r":escalated-(\d+)$", 1).try_cast("bigint")
+    copies = notifications.select("id", parent.alias("parent_id"), step.alias("step")).filter("parent_id is not null")
+    links = copies.select(F.col("id").alias("source_id"), F.col("parent_id").alias("next_id"), F.col("step").alias("earlier"))
+    open_chains = copies.select(F.col("id").alias("notice_id"), F.col("parent_id").alias("source_id"),
+                                F.array("step").alias("taken"), F.array("id").alias("seen"))
+    ended = []
+    while True:
+        # A chain that leads back to itself ends where it does.
+        path = new_run_dir(spark, "chains")
+        follows = F.coalesce(~F.array_contains("seen", F.col("source_id")), F.lit(False)) & F.col("next_id").isNotNull()
+        open_chains.join(links, "source_id", "left").withColumn("follows", follows).write.parquet(path)
+        found = spark.read.parquet(path)
+        ended.append(found.filter(~F.col("follows")).select("notice_id", "source_id", "taken"))
+        further = found.filter("follows")
+        if further.isEmpty():
+            return reduce(DataFrame.unionByName, ended)
+        open_chains = further.select("notice_id", F.col("next_id").alias("source_id"),
+                                     F.concat(F.array("earlier"), "taken").alias("taken"),
+                                     F.concat("seen", F.array("source_id")).alias("seen"))
+
+
+def alert_lineage(notifications: DataFrame, decisions: DataFrame, reasons: DataFrame | None = None) -> DataFrame:
     """Per notification, the ordered steps that produced it.
 
-    Steps: signal, latest gate decision, context, decision.  An escalated copy
-    (thread ``...:escalated-<id>``) inherits its original's steps plus one
-    escalation step; when the original is gone it has only that step.  Chains
-    are followed for two hops.
+    Steps: signal, latest gate decision, context, decision.  ``reasons`` are
+    rows of :func:`decide_actions`, whose sentence and recommendation the last
+    two show; a thread without them shows its severity and action.  An escalated
+    copy (thread ``...:escalated-<id>``) inherits the steps of the first
+    original and one escalation step for each copy since; when the original is
+    gone it has only those.
     """
     latest = decisions.groupBy("org_id", "thread_id").agg(F.max(F.struct(
         "created_at", "id", "signal_type", "entity_id", "severity", "action", "matched_rule", "confidence")).alias("d"))
-    base_steps = latest.select("org_id", "thread_id", F.array(
-        F.struct(F.lit("signal").alias("step"),
-                 F.format_string("%s on %s (%s)", F.col("d.signal_type"), F.col("d.entity_id"), F.col("d.severity"))
-                 .alias("detail"), F.col("d.created_at").alias("at")),
-        F.struct(F.lit("gate").alias("step"),
-                 F.format_string("%s by %s at confidence %.3f", F.col("d.action"), F.col("d.matched_rule"),
-                                 F.col("d.confidence").cast("double")).alias("detail"), F.col("d.created_at").alias("at")),
-        F.struct(F.lit("context").alias("step"), F.format_string("severity %s", F.col("d.severity")).alias("detail"),
-                 F.col("d.created_at").alias("at")),
-        F.struct(F.lit("decision").alias("step"), F.col("d.action").alias("detail"), F.col("d.created_at").alias("at")),
-    ).alias("steps"))
-    n = notifications.select("id", "org_id", "persona", "thread_id", "created_at",
-                             F.regexp_extract("thread_id", r":escalated-(\d+)$", 1).alias("_src"))
-    n = n.withColumn("parent_id", F.when(F.col("_src") != "", F.col("_src").cast("bigint")))
-    own = n.join(base_steps, ["org_id", "thread_id"], "left")
-
-    def esc_step(persona_col, at_col):
-        return F.struct(F.lit("escalation").alias("step"),
-                        F.format_string("escalated to %s", persona_col).alias("detail"), at_col.alias("at"))
-    hop1 = own.select(F.col("id").alias("parent_id"), F.col("org_id").alias("_porg"), F.col("steps").alias("_psteps"),
-                      F.col("parent_id").alias("_gp"), F.col("persona").alias("_pp"), F.col("created_at").alias("_pat"))
-    hop2 = own.select(F.col("id").alias("_gp"), F.col("steps").alias("_gsteps"))
-    j = own.join(hop1, "parent_id", "left").join(hop2, "_gp", "left")
-    parent_steps = F.when(F.col("_gp").isNotNull(),
-                          F.concat(F.coalesce("_gsteps", F.array().cast(own.schema["steps"].dataType)),
-                                   F.array(esc_step(F.col("_pp"), F.col("_pat")))))\
-        .otherwise(F.col("_psteps"))
-    steps = F.when(F.col("parent_id").isNotNull(), F.concat(
-        F.coalesce(parent_steps, F.array().cast(own.schema["steps"].dataType)),
-        F.array(esc_step(F.col("persona"), F.col("created_at"))))).otherwise(F.col("steps"))
-    out = j.select(F.col("id").alias("notice_id"), "org_id", steps.alias("steps")).filter(F.col("steps").isNotNull())
+    if reasons is None:
+        latest = latest.withColumn("r", F.lit(None).cast("struct<impact:string,recommendation:string>"))
+    else:
+        said = reasons.groupBy("org_id", "thread_id").agg(F.max(F.struct("impact", "recommendation")).alias("r"))
+        latest = latest.join(said, ["org_id", "thread_id"], "left")
+
+    def step(name: str, detail: Column) -> Column:
+        return F.struct(F.lit(name).alias("step"), detail.alias("detail"), F.col("d.created_at").alias("at"))
+
+    first_steps = F.array(
+        step("signal", F.format_string("%s on %s (%s)", F.col("d.signal_type"), F.col("d.entity_id"), F.col("d.severity"))),
+        step("gate", F.format_string("%s by %s at confidence %.3f", F.col("d.action"), F.col("d.matched_rule"),
+                                     F.col("d.confidence").cast("double"))),
+        step("context", F.coalesce("r.impact", F.format_string("severity %s", F.col("d.severity")))),
+        step("decision", F.coalesce("r.recommendation", "d.action")))
+    own = (notifications.select("id", "org_id", "thread_id")
+           .join(latest.select("org_id", "thread_id", first_steps.alias("steps")), ["org_id", "thread_id"], "left"))
+    chains = escalation_chains(notifications)
+    sources = own.select(F.col("id").alias("source_id"), F.col("steps").alias("first"))
+    copied = chains.join(sources, "source_id", "left").select(
+        F.col("notice_id").alias("id"), F.when(F.col("first").isNull(), F.col("taken"))
+        .otherwise(F.concat("first", "taken")).alias("inherited"))
+    out = own.join(copied, "id", "left").select(F.col("id").alias("notice_id"), "org_id",
+                                                F.coalesce("inherited", "steps").alias("steps"))
     return out.select("notice_id", "org_id", F.posexplode("steps").alias("pos", "s")).select(
         "notice_id", "org_id", (F.col("pos") + 1).cast("int").alias("step_no"), F.col("s.step").alias("step"),
         F.col("s.detail").alias("detail"), F.col("s.at").alias("at"))

@@ -114,12 +114,26 @@ def absence_split(legs: DataFrame, trips: DataFrame, threshold: DataFrame, days:
                     pct(F.col("transport_caused"), F.col("no_show_legs")).alias("transport_pct"))
 
 
+def _between(df: DataFrame, date_col: str, bounds: DataFrame, first: str, last: str) -> DataFrame:
+    """Rows dated from ``first`` to ``last`` of their tenant.
+
+    The widest bounds of all tenants apply first, as literals that reach the scan.
+    """
+    lo, hi = bounds.agg(F.min(first), F.max(last)).first()
+    if lo is not None:
+        df = df.filter(F.col(date_col).between(F.lit(lo), F.lit(hi)))
+    return df.join(bounds, "org_id").filter(F.col(date_col).between(F.col(first), F.col(last)))
+
+
+def _leakage_window(costs: DataFrame, months: int) -> DataFrame:
+    anchor = dense_anchor(costs, "cost_date")
+    return _between(costs, "cost_date", anchor.withColumn("first", F.date_sub("anchor", months * 31 - 1)), "first", "anchor")
+
+
 def leakage_bills(costs: DataFrame, trips: DataFrame, vendors: DataFrame, months: int = 6,
                   min_slab_sample: int = 30, min_cost_sample: int = 30) -> DataFrame:
     """Overbilled bills of the leakage window, with month and vendor name."""
-    anchor = dense_anchor(costs, "cost_date")
-    win = costs.join(anchor, "org_id").filter(
-        (F.col("cost_date") > F.date_sub("anchor", months * 31)) & (F.col("cost_date") <= F.col("anchor")))
+    win = _leakage_window(costs, months)
     bills = D.slab_bills(win, trips)
     bands = D.slab_bands(bills, min_slab_sample, min_cost_sample)
     mis = D.misbilled_trips(bills, bands, extra=["cost_date"])
@@ -129,9 +143,7 @@ def leakage_bills(costs: DataFrame, trips: DataFrame, vendors: DataFrame, months
 
 
 def _leak_months(costs: DataFrame, months: int) -> DataFrame:
-    anchor = dense_anchor(costs, "cost_date")
-    win = costs.join(anchor, "org_id").filter(
-        (F.col("cost_date") > F.date_sub("anchor", months * 31)) & (F.col("cost_date") <= F.col("anchor")))
+    win = _leakage_window(costs, months)
     return win.select("org_id", F.trunc("cost_date", "month").alias("month")).distinct()
 
 
@@ -354,8 +366,8 @@ def _outlook_period(costs: DataFrame, since=None, until=None) -> DataFrame:
 def cost_outlook(costs: DataFrame, since=None, until=None, baseline_days: int = 30) -> DataFrame:
     """Spend in [since, until] per calendar day vs the mean per active day of the 30 days before."""
     period = _outlook_period(costs, since, until)
-    daily = costs.groupBy("org_id", "cost_date").agg(F.sum("amount").alias("amt"))
-    d = daily.join(period, "org_id")
+    recent = _between(costs, "cost_date", period.withColumn("first", F.date_sub("since", baseline_days)), "first", "until")
+    d = recent.groupBy("org_id", "cost_date", "since", "until").agg(F.sum("amount").alias("amt"))
     inside = (F.col("cost_date") >= F.col("since")) & (F.col("cost_date") <= F.col("until"))
     before = (F.col("cost_date") >= F.date_sub("since", baseline_days)) & (F.col("cost_date") < F.col("since"))
     g = d.groupBy("org_id", "since", "until").agg(
@@ -375,8 +387,8 @@ def cost_opportunities(costs: DataFrame, since=None, until=None, min_rates: int
                        top_n: int = 5) -> DataFrame:
     """Top vendors by cost-per-km variability in the cost outlook period."""
     period = _outlook_period(costs, since, until)
-    rows = (costs.filter((F.col("cost_per_km") > 0) & F.col("vendor_id").isNotNull()).join(period, "org_id")
-            .filter((F.col("cost_date") >= F.col("since")) & (F.col("cost_date") <= F.col("until"))))
+    rows = _between(costs.filter((F.col("cost_per_km") > 0) & F.col("vendor_id").isNotNull()), "cost_date", period,
+                    "since", "until")
     g = rows.groupBy("org_id", "vendor_id").agg(
         F.count(F.lit(1)).alias("sample_count"),
         F.round(F.try_divide(100.0 * exact_std_pop("cost_per_km", 4), exact_mean("cost_per_km", 4)), 1).alias("cv_pct"))

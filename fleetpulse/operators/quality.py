@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetpulse.functions import parse as P
+from fleetpulse.operators.detectors import _since
 from fleetpulse.sources.feeds import LEDGER_SOURCE
 
 LEDGER_COLUMNS = ["org_id", "source_table", "source_pk", "issue_type", "severity"]
@@ -147,8 +148,7 @@ def replace_quality_flags(ledger: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def _in_window(trips: DataFrame, window: DataFrame) -> DataFrame:
-    return (trips.join(window.select("org_id", "start_date"), "org_id")
-            .filter(F.col("trip_date") >= F.col("start_date")))
+    return _since(trips, window, "trip_date")
 
 
 def flag_required_fields(trips: DataFrame, employees: DataFrame, drivers: DataFrame, window: DataFrame) -> DataFrame:

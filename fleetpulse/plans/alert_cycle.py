@@ -22,6 +22,7 @@ from fleetpulse.sources.store import AppendLog, VersionedTable
 GATE_LOG_COLUMNS = ["id", "org_id", "persona", "signal_type", "scope", "entity_id", "severity", "action", "reason",
                     "matched_rule", "confidence", "thread_id", "created_at"]
 
+VALUE_KEY = ["org_id", "signal_type", "entity_id", "variant"]
 SIGNAL_KEY = ["org_id", "persona", "signal_type", "entity_id", "variant"]
 
 
@@ -33,6 +34,8 @@ class AlertState:
         self.log = AppendLog(spark, "gate_log", root=f"{root}/gate_log" if root else None)
         self.notes = VersionedTable(spark, "notifications", root=f"{root}/notifications" if root else None)
         self.finished = AppendLog(spark, "finished_runs", root=f"{root}/finished_runs" if root else None)
+        self.values = AppendLog(spark, "signal_values", root=f"{root}/signal_values" if root else None)
+        self.explained = AppendLog(spark, "explained", root=f"{root}/explained" if root else None)
         self.seed_decisions = seed_decisions
         self.seed_notices = seed_notices
 
@@ -50,6 +53,19 @@ class AlertState:
             return self.seed_notices.select(*A.NOTICE_COLUMNS)
         return self.spark.read.parquet(latest).select(*A.NOTICE_COLUMNS)
 
+    def record_values(self, signals: DataFrame, as_of: Column, run_id: str) -> None:
+        """Keep the headline values of a pass, so that later ones can tell a trend."""
+        known = signals.filter(F.col("headline_value").isNotNull())
+        self.values.append_once(known.select(*VALUE_KEY, "headline_value", as_of.alias("observed_at")), run_id)
+
+    def with_prior_values(self, gated: DataFrame, as_of: Column) -> DataFrame:
+        """Gate decisions with ``prior_value``, the latest value of the same signal before ``as_of``."""
+        if not self.values.has_rows():
+            return gated
+        latest = F.max(F.struct("observed_at", "headline_value"))["headline_value"].cast("double")
+        prior = self.values.read().filter(F.col("observed_at") < as_of).groupBy(*VALUE_KEY).agg(latest.alias("prior_value"))
+        return join_keys(gated, prior, VALUE_KEY, "left")
+
 
 def run_alert_cycle(a, state: AlertState, as_of: Column, run_id: str, settings: DataFrame,
                     explain: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -69,7 +85,9 @@ def run_alert_cycle(a, state: AlertState, as_of: Column, run_id: str, settings:
         sched = A.schedule_visibility(dispatched, a.rules).select("id", "scheduled_for")
         alerts = dispatched.join(sched, "id", "left")
         if explain:
-            decided = A.decide_actions(explain(gated)).select(
+            state.record_values(a.signals, as_of, run_id)
+            state.explained.append_once(A.decide_actions(explain(state.with_prior_values(gated, as_of))), run_id)
+            decided = state.explained.read_run(run_id).select(
                 *SIGNAL_KEY, F.concat_ws(" ", "impact", "recommendation").alias("explanation"))
             alerts = join_keys(alerts, decided.dropDuplicates(SIGNAL_KEY), SIGNAL_KEY, "left")
         merged = A.merge_notifications(state.notifications(), alerts)

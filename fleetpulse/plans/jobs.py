@@ -2,9 +2,10 @@
 
 Each opens the data folder's warehouse (loaded and materialised once per
 session, see :func:`fleetpulse.plans.open.open_analytics`) and returns a lazy
-DataFrame with the query's published columns.  Times that the queries need
-as "now" are taken from the data (the latest logged decision or notice), so
-results are reproducible; every operator also accepts an explicit ``as_of``.
+DataFrame with the query's published columns.  Jobs that need to know the time
+take it as ``as_of`` (text, a date or a time).  Without it, it is that of the
+latest logged decision or notice, so results are reproducible; alert passes
+with a ``state_dir`` go by the present time.
 
 Indicators with ``**period`` take ``days``, or ``since`` and ``until`` as
 dates, in place of their usual period.  Jobs that keep a ledger, log or
@@ -15,6 +16,7 @@ without it their state lasts as long as the opened warehouse.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,7 @@ from fleetpulse.operators import quality as Q
 from fleetpulse.operators import reports as Rp
 from fleetpulse.operators import warehouse as W
 from fleetpulse.operators import windows as Wn
+from fleetpulse.plans.alert_cycle import AlertState, run_alert_cycle
 from fleetpulse.plans.ledger import QualityLedger
 from fleetpulse.plans.open import open_analytics
 from fleetpulse.plans.refresh import RefreshableWarehouse
@@ -63,6 +66,28 @@ def notice_clock(a) -> Column:
     return _latest(a.table("notices"), "updated_at")
 
 
+def _time(as_of, usual: Callable[[], Column]) -> Column:
+    """A given time as a column, or else the usual clock."""
+    if as_of is None:
+        return usual()
+    return (as_of if isinstance(as_of, Column) else F.lit(as_of)).cast("timestamp")
+
+
+def _alert_pass(a, as_of, run_id: str | None, state_dir: str | None) -> tuple[Column, str]:
+    """The time of an alert pass, fixed for all its steps, and its run id.
+
+    A pass is known by its time unless it is given an id; so the next one finds
+    what is new, and one that is repeated for the same time adds nothing.
+    """
+    now = _time(as_of, F.current_timestamp if state_dir else lambda: decision_clock(a))
+    text = a.spark.range(1).select(now.cast("string")).first()[0]
+    return F.lit(text).cast("timestamp"), run_id or text
+
+
+def _alert_state(a, name: str, state_dir: str | None) -> AlertState:
+    return AlertState(a.spark, a.table("gate_decisions"), a.table("notices"), root=state_root(a, name, state_dir))
+
+
 # ------------------------------------------------------- typing and tables
 
 def type_trip_feed(spark, data_dir):
@@ -124,9 +149,14 @@ def incident_fact(spark, data_dir):
     return _a(spark, data_dir).incident.select(*W.INCIDENT_FACT_COLUMNS)
 
 
-def cost_fact(spark, data_dir):
+def _costs(a, as_of) -> DataFrame:
+    """The cost fact; ``as_of`` dates bills that have no date of their own."""
+    return a.cost if as_of is None else W.cost_fact(a.typed_bills, a.trip, a.vendor, _time(as_of, F.current_timestamp))
+
+
+def cost_fact(spark, data_dir, as_of=None):
     """Bill lines as cost rows: non-negative amounts, a cost date and cost per km when distance is meaningful."""
-    return _a(spark, data_dir).cost.select("org_id", "trip_id", "vendor_id", "route_id", "cost_date", "distance_km",
+    return _costs(_a(spark, data_dir), as_of).select("org_id", "trip_id", "vendor_id", "route_id", "cost_date", "distance_km",
                                            "amount", "cost_per_km", "slab_name", "contract")
 
 
@@ -359,9 +389,10 @@ def escort_violations(spark, data_dir):
     return _a(spark, data_dir).escort_violations
 
 
-def active_panic_alerts(spark, data_dir):
+def active_panic_alerts(spark, data_dir, as_of=None):
+    """Open critical or panic incidents of the latest week, with the time to or since their acknowledgement."""
     a = _a(spark, data_dir)
-    return D.active_panic_alerts(a.incident, a.window, notice_clock(a)).drop("signal_type")
+    return D.active_panic_alerts(a.incident, a.window, _time(as_of, lambda: notice_clock(a))).drop("signal_type")
 
 
 def slab_bands(spark, data_dir):
@@ -384,11 +415,11 @@ def performance_variability(spark, data_dir):
     return _a(spark, data_dir).performance_variability.drop("cv_threshold")
 
 
-def detection_pass(spark, data_dir):
-    """Every detector for every tenant as one uniform signal table, stamped with the data's "now"."""
+def detection_pass(spark, data_dir, as_of=None):
+    """Every detector for every tenant as one uniform signal table, stamped with the time of the pass."""
     from fleetpulse.plans.detection import SIGNAL_COLUMNS
     a = _a(spark, data_dir)
-    return a.signals.withColumn("detected_at", decision_clock(a)).select(*SIGNAL_COLUMNS)
+    return a.signals.withColumn("detected_at", _time(as_of, lambda: decision_clock(a))).select(*SIGNAL_COLUMNS)
 
 
 # ------------------------------------------------------------------ KPIs
@@ -489,10 +520,11 @@ def cost_opportunities(spark, data_dir, since=None, until=None):
 
 # --------------------------------------------------------------- reports
 
-def monthly_scorecard(spark, data_dir):
+def monthly_scorecard(spark, data_dir, as_of=None):
     """Per tenant and month: punctuality and its change, spend, carbon, incidents, escorts and driver rating."""
     a = _a(spark, data_dir)
-    return Rp.monthly_scorecard(a.trip, a.commute, a.employee, a.cost, a.emission, a.incident, a.feedback, a.threshold())
+    return Rp.monthly_scorecard(a.trip, a.commute, a.employee, _costs(a, as_of), a.emission, a.incident, a.feedback,
+                                a.threshold())
 
 
 def seat_utilization(spark, data_dir):
@@ -533,6 +565,7 @@ ORDER BY trips DESC, r.route_code
 
 
 def adhoc_query(spark, data_dir, sql: str = SAMPLE_QUESTION, org_id: str | None = None):
+    """One caller-written SELECT over the entity tables, of one tenant or all, with at most 200 rows."""
     a = _a(spark, data_dir)
     return X.adhoc_query(spark, entity_tables(a), sql, org_id)
 
@@ -578,16 +611,16 @@ def suppression_streak(spark, data_dir):
     return A.suppression_streak(_a(spark, data_dir).table("gate_decisions"))
 
 
-def recent_dispatches(spark, data_dir):
-    """Per gate key, dispatching decisions in the 24 hours before now."""
+def recent_dispatches(spark, data_dir, as_of=None, hours: int = 24):
+    """Per gate key, dispatching decisions in the ``hours`` before ``as_of``."""
     a = _a(spark, data_dir)
-    return A.recent_dispatches(a.table("gate_decisions"), decision_clock(a))
+    return A.recent_dispatches(a.table("gate_decisions"), _time(as_of, lambda: decision_clock(a)), hours)
 
 
-def false_positive_rate(spark, data_dir):
+def false_positive_rate(spark, data_dir, as_of=None):
     """Per tenant and type, the share of recent dispatched alerts marked false positive."""
     a = _a(spark, data_dir)
-    return A.false_positive_rate(a.table("gate_decisions"), a.table("notices"), decision_clock(a))
+    return A.false_positive_rate(a.table("gate_decisions"), a.table("notices"), _time(as_of, lambda: decision_clock(a)))
 
 
 def _settings(a) -> DataFrame:
@@ -602,13 +635,19 @@ def _gated(a, as_of: Column) -> DataFrame:
     return A.gate_signals(fresh, a.table("gate_decisions"), a.table("notices"), a.rules, _settings(a), as_of)
 
 
-def gate_signals(spark, data_dir, run_id: str = "latest", state_dir: str | None = None):
-    """New routed signals classified by the gate ladder; every decision is logged once per run id."""
+def gate_signals(spark, data_dir, run_id: str | None = None, state_dir: str | None = None, as_of=None):
+    """New routed signals classified by the gate ladder; every decision is logged once per run id.
+
+    Decisions logged by earlier runs count as history, like those in the data folder.
+    """
     a = _a(spark, data_dir)
-    log = AppendLog(spark, "gate_signals", root=state_root(a, "gate_signals", state_dir))
-    if not log.has_run(run_id):
-        log.append_once(_gated(a, decision_clock(a)), run_id)
-    return log.read_run(run_id)
+    now, run_id = _alert_pass(a, as_of, run_id, state_dir)
+    state = _alert_state(a, "gate_signals", state_dir)
+    if not state.log.has_run(run_id):
+        fresh = A.new_signals(_routed(a), a.table("notices"))
+        state.log.append_once(
+            A.gate_signals(fresh, state.decisions(), a.table("notices"), a.rules, _settings(a), now), run_id)
+    return state.log.read_run(run_id)
 
 
 def _signal_values(a) -> DataFrame:
@@ -625,8 +664,9 @@ def benchmark_verdict(spark, data_dir):
     return A.benchmark_verdict(_signal_values(a), a.latest_targets)
 
 
-def _context(a, as_of: Column) -> DataFrame:
-    return _explained(a, _gated(a, as_of))
+def _context(a, as_of, state_dir: str | None) -> DataFrame:
+    now = _time(as_of, lambda: decision_clock(a))
+    return _explained(a, _alert_state(a, "alert_cycle", state_dir).with_prior_values(_gated(a, now), now))
 
 
 def _explained(a, gated: DataFrame) -> DataFrame:
@@ -638,16 +678,17 @@ def _explained(a, gated: DataFrame) -> DataFrame:
     return A.impact_context(g, A.benchmark_verdict(_signal_values(a), a.latest_targets))
 
 
-def impact_context(spark, data_dir):
-    """Headline metric, trend, severity, baseline kind and an impact sentence per dispatched signal."""
-    a = _a(spark, data_dir)
-    return _context(a, decision_clock(a))
+def impact_context(spark, data_dir, as_of=None, state_dir: str | None = None):
+    """Headline metric, trend, severity, baseline kind and an impact sentence per dispatched signal.
+
+    The trend is against the latest earlier value that :func:`alert_cycle` kept in ``state_dir``.
+    """
+    return _context(_a(spark, data_dir), as_of, state_dir)
 
 
-def decide_actions(spark, data_dir):
+def decide_actions(spark, data_dir, as_of=None, state_dir: str | None = None):
     """Per dispatched signal: a recommendation, whether sign-off is needed and a vendor draft."""
-    a = _a(spark, data_dir)
-    return A.decide_actions(_context(a, decision_clock(a)))
+    return A.decide_actions(_context(_a(spark, data_dir), as_of, state_dir))
 
 
 def _standin_alerts(a) -> DataFrame:
@@ -676,34 +717,36 @@ def apply_feedback(spark, data_dir):
         "id", "org_id", "status", "is_false_positive", "false_positive_marked_at", "updated_at")
 
 
-def escalate_overdue(spark, data_dir, state_dir: str | None = None):
+def escalate_overdue(spark, data_dir, state_dir: str | None = None, as_of=None):
     """Copies of overdue notices; the stamped notifications table is written as a new version.
 
     A run at a time that is already recorded copies nothing again and returns the copies it made then.
     """
     a = _a(spark, data_dir)
-    clock = notice_clock(a)
-    run_id = str(spark.range(1).select(clock.cast("string")).first()[0])
+    clock, run_id = _alert_pass(a, _time(as_of, F.current_timestamp if state_dir else lambda: notice_clock(a)), None, state_dir)
     made = AppendLog(spark, "escalations", root=state_root(a, "escalations", state_dir))
-    if not made.has_run(run_id):
+    finished = AppendLog(spark, "finished", root=state_root(a, "finished_escalations", state_dir))
+    if not finished.has_run(run_id):
+        # A run that broke off between the two writes finds its copies recorded and stamps their sources now.
         notes = VersionedTable(spark, "notifications", root=state_root(a, "escalated_notifications", state_dir))
         current = notes.read() if notes.latest() else a.table("notices")
         copies, stamped = A.escalate_overdue(current, _settings(a), clock)
         made.append_once(copies.select("source_id", "org_id", "persona", "scope", "severity", "thread_id", "status"), run_id)
         notes.replace(stamped)
+        finished.append_once(spark.range(1), run_id)
     return made.read_run(run_id)
 
 
-def inbox(spark, data_dir):
-    """Per tenant and persona, the first page of visible notifications, newest first, with the total."""
+def inbox(spark, data_dir, as_of=None, limit: int = 50, offset: int = 0):
+    """Per tenant and persona, a page of visible notifications, newest first, with the total."""
     a = _a(spark, data_dir)
-    return A.inbox(a.table("notices"), notice_clock(a))
+    return A.inbox(a.table("notices"), _time(as_of, lambda: notice_clock(a)), limit, offset)
 
 
-def suppression_health(spark, data_dir):
+def suppression_health(spark, data_dir, as_of=None):
     """Per tenant and type, the share of recent decisions that suppressed, with a warning."""
     a = _a(spark, data_dir)
-    return A.suppression_health(a.table("gate_decisions"), _settings(a), decision_clock(a))
+    return A.suppression_health(a.table("gate_decisions"), _settings(a), _time(as_of, lambda: decision_clock(a)))
 
 
 def gate_funnel(spark, data_dir):
@@ -712,10 +755,10 @@ def gate_funnel(spark, data_dir):
     return A.gate_funnel(a.table("gate_decisions"), decision_clock(a))
 
 
-def escalation_volume(spark, data_dir):
+def escalation_volume(spark, data_dir, as_of=None):
     """Daily escalations on a gap-free calendar against a daily budget."""
     a = _a(spark, data_dir)
-    return A.escalation_volume(a.table("gate_decisions"), decision_clock(a))
+    return A.escalation_volume(a.table("gate_decisions"), _time(as_of, lambda: decision_clock(a)))
 
 
 def activity_feed(spark, data_dir, state_dir: str | None = None):
@@ -725,10 +768,20 @@ def activity_feed(spark, data_dir, state_dir: str | None = None):
     return A.activity_feed(a.table("gate_decisions"), a.table("notices"), reports.read() if reports.has_rows() else None)
 
 
-def alert_lineage(spark, data_dir):
-    """Per notification, the ordered steps that produced it, inherited along escalations."""
+def alert_lineage(spark, data_dir, state_dir: str | None = None):
+    """Per notification, the ordered steps that produced it, inherited along escalations.
+
+    With ``state_dir`` it covers the notifications of the alert passes and shows
+    the context and recommendation that each pass recorded; without it, those
+    of the signals as they are now.
+    """
     a = _a(spark, data_dir)
-    return A.alert_lineage(a.table("notices"), a.table("gate_decisions"))
+    state = _alert_state(a, "alert_cycle", state_dir)
+    if state.explained.has_rows():
+        reasons = state.explained.read()
+    else:
+        reasons = A.decide_actions(_explained(a, _routed(a).withColumn("action", F.lit("escalate"))))
+    return A.alert_lineage(state.notifications(), state.decisions(), reasons)
 
 
 def _reports(a, state_dir: str | None) -> AppendLog:
@@ -745,10 +798,13 @@ def digest(spark, data_dir, state_dir: str | None = None):
     return out
 
 
-def alert_cycle(spark, data_dir, run_id: str | None = None, state_dir: str | None = None):
-    """One full alert pass over the data folder, idempotent by ``run_id``."""
-    from fleetpulse.plans.alert_cycle import AlertState, run_alert_cycle
+def alert_cycle(spark, data_dir, run_id: str | None = None, state_dir: str | None = None, as_of=None):
+    """One full alert pass over the data folder at ``as_of``, idempotent by ``run_id``.
+
+    Give every pass of a deployment the same ``state_dir``: it then finds what
+    is new since the last one, and escalates what nobody has dealt with.
+    """
     a = _a(spark, data_dir)
-    state = AlertState(spark, a.table("gate_decisions"), a.table("notices"), root=state_root(a, "alert_cycle", state_dir))
-    return run_alert_cycle(a, state, decision_clock(a), run_id or "cycle", _settings(a),
+    now, run_id = _alert_pass(a, as_of, run_id, state_dir)
+    return run_alert_cycle(a, _alert_state(a, "alert_cycle", state_dir), now, run_id, _settings(a),
                            explain=lambda gated: _explained(a, gated))

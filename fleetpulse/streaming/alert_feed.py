@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from fleetpulse.sources.store import path_exists
 from fleetpulse.streaming.change_events import file_stream
 
-FEED_COLUMNS = ["notice_id", "event", "org_id", "persona", "event_time"]
+FEED_SCHEMA = "notice_id bigint, event string, org_id string, persona string, event_time timestamp"
+FEED_COLUMNS = [field.split(" ")[0] for field in FEED_SCHEMA.split(", ")]
 
 
 def notice_events(notices: DataFrame) -> DataFrame:
@@ -36,10 +37,15 @@ def verdict_events(verdicts: DataFrame, notices: DataFrame) -> DataFrame:
                                                F.col("_f.acted_at").alias("event_time"))
 
 
+def read_feed(spark: SparkSession, sink: str) -> DataFrame:
+    """The feed so far; it may have no event or not exist yet."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], FEED_SCHEMA)
+    return spark.read.schema(FEED_SCHEMA).parquet(sink).select(*FEED_COLUMNS)
+
+
 def _append_new(spark: SparkSession, events: DataFrame, sink: str) -> None:
-    if path_exists(spark, sink):
-        seen = spark.read.parquet(sink).select("notice_id", "event")
-        events = events.join(seen, ["notice_id", "event"], "left_anti")
+    events = events.join(read_feed(spark, sink).select("notice_id", "event"), ["notice_id", "event"], "left_anti")
     events.select(*FEED_COLUMNS).write.mode("append").partitionBy("persona").parquet(sink)
 
 
@@ -66,4 +72,4 @@ def run_alert_feed(spark: SparkSession, notices_src: str, verdicts_src: str, not
     if path_exists(spark, clicks):
         notices = spark.read.schema(notices_schema).parquet(notices_src)
         _append_new(spark, verdict_events(spark.read.schema(verdicts_schema).parquet(clicks), notices), sink)
-    return spark.read.parquet(sink).select(*FEED_COLUMNS)
+    return read_feed(spark, sink)

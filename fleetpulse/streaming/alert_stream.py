@@ -9,15 +9,20 @@ id, so a replayed batch writes nothing and no notification is duplicated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.streaming.change_events import read_change_stream, typed_change_events
 
 
 def run_alert_stream(spark: SparkSession, source: str, checkpoint: str, cycle, max_files_per_trigger: int | None = None):
-    """Drive ``cycle(run_id)`` from the change stream at ``source``; returns when all files are processed."""
+    """Drive ``cycle(run_id, received_at)`` from the change stream at ``source``; returns when all files are processed.
+
+    ``received_at`` is the time of the batch's latest event.
+    """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            cycle(f"stream-batch-{batch_id}")
+        latest = batch.agg(F.max("received_at").cast("string")).first()[0]
+        if latest is not None:
+            cycle(f"stream-batch-{batch_id}", F.lit(latest).cast("timestamp"))
 
     events = typed_change_events(read_change_stream(spark, source, max_files_per_trigger))
     query = (events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)

@@ -2,9 +2,10 @@
 
 State per gate key (tenant, persona, type, scope) is the running suppression
 streak and the times of recent dispatches.  Each key's rows in a batch are
-decided in (detector rank, entity id) order, exactly like the batch gate.
-Signals may arrive up to ``ALLOWED_LATENESS_HOURS`` after newer ones of their
-key and still find all dispatches of their recurrence window.
+decided in order of their time, and those of one pass in (detector rank, entity
+id) order, exactly like the batch gate.  Signals may arrive up to
+``lateness_hours`` after newer ones of their key and still find all dispatches
+of their recurrence window.
 The history baseline (streak and dispatch times before the stream started)
 arrives as columns on each row from a stream-static join and seeds the state.
 """
@@ -47,9 +48,10 @@ def _ladder(row, streak: int, dispatches: int) -> tuple[str, str, float]:
     return "escalate", "default_escalate", 0.5
 
 
-def gate_key_batches(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def gate_key_batches(key, pdfs: Iterator[pd.DataFrame], state: GroupState,
+                     lateness_hours: int = ALLOWED_LATENESS_HOURS) -> Iterator[pd.DataFrame]:
     """Decide one key's new signals, carrying (streak, dispatch times) across batches."""
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["detector_rank", "entity_id"])
+    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["created_at", "detector_rank", "entity_id"])
     if state.exists:
         streak, times = state.get
         times = list(times or [])
@@ -70,15 +72,19 @@ def gate_key_batches(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> It
         out.append((row.org_id, row.persona, row.signal_type, row.scope, row.entity_id, row.variant, row.thread_id,
                     action, rule, float(conf), row.created_at))
     # The latest signal still allowed looks back one recurrence window from its own time.
-    kept_hours = int(rows["window_hours"].max()) + ALLOWED_LATENESS_HOURS
+    kept_hours = int(rows["window_hours"].max()) + lateness_hours
     horizon = int(rows["created_at"].max().value // 1000) - kept_hours * 3_600_000_000
     state.update((int(streak), [t for t in times if t > horizon]))
     yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")])
 
 
-def gate_stream(signals: DataFrame) -> DataFrame:
+def gate_stream(signals: DataFrame, lateness_hours: int = ALLOWED_LATENESS_HOURS) -> DataFrame:
     """Apply the gate to a (streaming) DataFrame of enriched routed signals.
 
+    Dispatch times are kept for the recurrence window and ``lateness_hours``
+    more.  A signal that comes later than that still gets its decision, but may
+    miss dispatches of its window.
+
     The safety types always escalate, whatever came before.  They are decided
     without state, since their keys may hold any number of signals.
     """
@@ -87,6 +93,10 @@ def gate_stream(signals: DataFrame) -> DataFrame:
         *GATE_KEY, "entity_id", "variant", "thread_id", F.lit("escalate").alias("action"),
         F.lit("safety_floor").alias("matched_rule"), F.lit(1.0).alias("confidence"),
         F.col("created_at").cast("timestamp").alias("created_at"))
+
+    def decide(key, pdfs, state):
+        return gate_key_batches(key, pdfs, state, lateness_hours)
+
     others = signals.filter(~always).groupBy(*GATE_KEY).applyInPandasWithState(
-        gate_key_batches, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        decide, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return others.unionByName(safety)

@@ -7,11 +7,12 @@ contents; rerunning the same stream on the same checkpoint adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import alerts as A
 from fleetpulse.plans import jobs as J
+from fleetpulse.plans.alert_cycle import AlertState, run_alert_cycle
 from fleetpulse.session import new_run_dir
 from fleetpulse.streaming import alert_feed as AF
 from fleetpulse.streaming.alert_stream import run_alert_stream
@@ -39,15 +40,16 @@ def run_alerts_on_changes(spark: SparkSession, data_dir: str, state_dir: str, ch
     """Process the change events that have arrived since the last call with the same checkpoint.
 
     Each batch runs a whole alert cycle over the feeds as they are then: the
-    folder is opened again, and loaded again if its files have changed.
+    folder is opened again, and loaded again if its files have changed.  A
+    cycle's time is that of its latest event, or of the latest logged decision
+    if that is later; so alerts that nobody deals with escalate as events go on.
     """
-    from fleetpulse.plans.alert_cycle import AlertState, run_alert_cycle
     start = J._a(spark, data_dir)
     state = AlertState(spark, start.table("gate_decisions"), start.table("notices"), root=state_dir)
 
-    def cycle(run_id: str) -> None:
+    def cycle(run_id: str, received_at: Column) -> None:
         a = J._a(spark, data_dir)
-        run_alert_cycle(a, state, J.decision_clock(a), run_id, J._settings(a), explain=lambda gated: J._explained(a, gated))
+        run_alert_cycle(a, state, F.greatest(received_at, J.decision_clock(a)), run_id, J._settings(a), explain=lambda gated: J._explained(a, gated))
 
     run_alert_stream(spark, _src(data_dir, "change_events"), checkpoint, cycle)
     return state.log.read()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +10,21 @@ from pyspark.sql import functions as F
 from fleetpulse.operators import alerts as A
 from fleetpulse.plans import jobs
 from fleetpulse.plans.ledger import QualityLedger
-from fleetpulse.sources.store import AppendLog
+from fleetpulse.sources.store import AppendLog, VersionedTable
 from fleetpulse.streaming.jobs import run_alerts_on_changes
 
 
+def copy_tables(source, target, folders=()):
+    """Copy tables without their permissions; those in ``folders`` become folders that can take further files."""
+    for path in Path(source).rglob("*.parquet"):
+        if path.is_file():
+            copy = target / path.relative_to(source)
+            if path.parent == Path(source) and path.stem in folders:
+                copy = copy / "first.parquet"
+            copy.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copyfile(path, copy)
+
+
 @pytest.fixture
 def sf_dir(data_root):
     return f"{data_root}/sf0.001"
@@ -80,11 +92,9 @@ def test_many_incidents_of_one_route_pass_the_gate(spark):
 
 def test_each_batch_of_changes_sees_the_feeds_as_they_are_then(spark, sf_dir, tmp_path):
     data, state, checkpoint = str(tmp_path / "data"), str(tmp_path / "state"), str(tmp_path / "checkpoint")
-    shutil.copytree(sf_dir, data)
-    for name in ("change_events", "alert_feed"):
-        (tmp_path / "data" / f"{name}.parquet").rename(tmp_path / "first")
-        (tmp_path / "data" / f"{name}.parquet").mkdir()
-        (tmp_path / "first").rename(tmp_path / "data" / f"{name}.parquet" / "first.parquet")
+    copy_tables(sf_dir, tmp_path / "data", folders=("change_events", "alert_feed"))
+    monday = jobs.alert_cycle(spark, data, state_dir=f"{state}-daily", as_of="2026-08-03 06:00:00")
+    assert monday.count() > 0
     first = run_alerts_on_changes(spark, data, state, checkpoint)
     runs = first.select("run_id").distinct().count()
     assert run_alerts_on_changes(spark, data, state, checkpoint).select("run_id").distinct().count() == runs
@@ -98,3 +108,14 @@ def test_each_batch_of_changes_sees_the_feeds_as_they_are_then(spark, sf_dir, tm
     after = run_alerts_on_changes(spark, data, state, checkpoint)
     assert after.select("run_id").distinct().count() == runs + 1
     assert after.filter("entity_id = 'EV-late'").count() == 1
+
+    # A daily pass with the same state: it finds the new incident, and what was open on Monday goes one persona up.
+    tuesday = jobs.alert_cycle(spark, data, state_dir=f"{state}-daily", as_of="2026-08-04 06:00:00")
+    assert tuesday.filter("entity_id = 'EV-late'").count() == 1
+    assert jobs.alert_cycle(spark, data, state_dir=f"{state}-daily", as_of="2026-08-04 06:00:00").count() == tuesday.count()
+    notes = VersionedTable(spark, "notifications", root=f"{state}-daily/alert_cycle/notifications").read()
+    day = F.col("created_at").cast("date").cast("string")
+    assert notes.filter((day == "2026-08-04") & F.col("thread_id").contains(":escalated-")).count() > 0
+    steps = jobs.alert_lineage(spark, data, state_dir=f"{state}-daily")
+    told = steps.join(notes.filter(day == "2026-08-04"), steps.notice_id == notes.id, "left_semi").filter("step = 'context'")
+    assert told.count() > 0 and told.filter("detail like 'severity %'").count() < told.count()
