@@ -14,9 +14,12 @@ import base64
 import codecs
 import hashlib
 import os
+import re
+import struct
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +29,11 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Memory bounds of one Python worker.  A full table of states is emptied and refills from the texts that follow; a
-# full memory of pieces keeps those it met first, which are the common ones.
+# full memory of words keeps those it met first, which are the common ones.
 MAX_STATES = 150_000
-MAX_PIECES = 300_000
-COMMON_PIECES = 100_000
+MAX_WORDS = 500_000
+COMMON_WORDS = 100_000
+LONGEST_KEPT = 100
 ROOT = 0
 
 
@@ -45,22 +49,15 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        # The trie of all tokens: edges by 256 * node + byte, and the token that ends at a node.
-        self.edges: dict[int, int] = {}
-        self.accepts: dict[int, int] = {}
-        self.inner: set[int] = set()  # nodes behind which a longer token goes on
-        nodes = 1
-        for token, rank in ranks.items():
-            node = ROOT
-            for byte in token:
-                if node != ROOT:
-                    self.inner.add(node)
-                following = self.edges.get(node << 8 | byte)
-                if following is None:
-                    following = self.edges[node << 8 | byte] = nodes
-                    nodes += 1
-                node = following
-            self.accepts[node] = rank
+        # The trie of all tokens.  Nodes are multiples of 256, and edges by node + byte lead to the next node, whether
+        # longer tokens go on behind it, and the token that ends there (or None).
+        nodes: dict[bytes, int] = {b"": ROOT}
+        inner: set[bytes] = set()
+        for token in ranks:
+            for length in range(1, len(token) + 1):
+                nodes.setdefault(token[:length], len(nodes) << 8)
+                inner.add(token[:length - 1])
+        self.edges = {nodes[text[:-1]] + text[-1]: (node, text in inner, ranks.get(text)) for text, node in nodes.items() if text}
         self.sides: dict[int, tuple[list, list] | None] = {}
         self.pairs: dict[int, bool] = {}
         self._forget()
@@ -118,20 +115,23 @@ class MergeTransducer:
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Determinise one move: the next state and the tokens that are now certain."""
-        following, edges = [], self.edges
+        following, edges, pairs = [], self.edges, self.pairs
         for before, node, waiting in self.members[state]:
-            child = edges.get(node << 8 | byte)
-            if child is not None:
-                if child in self.inner:
+            edge = edges.get(node + byte)
+            if edge:
+                child, longer, token = edge
+                if longer:
                     following.append((before, child, waiting))
-                token = self.accepts.get(child)
-                if token is not None and self._follows(before, token):
-                    following.append((token, ROOT, (*waiting, token)))
-        certain = ()
-        if all(f[2] for f in following):
-            certain = tuple(os.path.commonprefix([f[2] for f in following]))
-            if certain:
-                following = [(before, node, waiting[len(certain):]) for before, node, waiting in following]
+                if token is not None:
+                    fits = pairs.get(before << 32 | token)
+                    if fits or fits is None and self._follows(before, token):
+                        following.append((token, ROOT, (*waiting, token)))
+        certain = following[0][2] if following else ()
+        for _, _, waiting in following:
+            while waiting[:len(certain)] != certain:
+                certain = certain[:-1]
+        if certain:
+            following = [(before, node, waiting[len(certain):]) for before, node, waiting in following]
         members = tuple(following)
         number = self.states.get(members)
         if number is None:
@@ -182,25 +182,51 @@ class StreamingDecoder:
 
 
 class Codec:
-    """Encoder and decoder of one rank file, with a bounded memory of the pieces met so far."""
+    """Encoder and decoder of one rank file, with a bounded memory of the words met so far.
+
+    The split pattern begins a new piece at every space in front of another
+    character.  So texts are cut there first, and each different stretch
+    between two cuts is split and encoded once.
+    """
 
     def __init__(self, path: str):
         self.transducer = MergeTransducer(read_ranks(path))
         self.decoder = StreamingDecoder(self.transducer.tokens)
+        self.cut = re.compile(r" (?=\S)").split
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.pieces: dict[str, list[int]] = {}
-        self.decimals = {token: str(token) for token in self.transducer.tokens}
+        self.known: dict[str, bytes] = {}
+        # Every id with a comma, in eight bytes.
+        self.decimals = np.array([f"{n}," for n in range(max(self.transducer.tokens) + 1)], "S8").view(np.int64)
+
+    def _pack(self, text: str) -> bytes:
+        ids = [i for piece in self.split(text) for i in self.transducer.encode(piece.encode())]
+        return struct.pack(f"<{len(ids)}i", *ids)
+
+    def _learn(self, word: str) -> bytes:
+        if word[-1] in ".," and word[-2:-1].isalpha():
+            # A stop behind a letter is a piece of its own.
+            packed = (self.known.get(word[:-1]) or self._learn(word[:-1])) + self._pack(word[-1])
+        else:
+            packed = self._pack(f" {word}")
+        if len(word) <= LONGEST_KEPT:
+            if len(self.known) >= MAX_WORDS:
+                self.known = dict(islice(self.known.items(), COMMON_WORDS))
+            self.known[word] = packed
+        return packed
 
     def encode(self, text: str) -> list[int]:
-        if len(self.pieces) > MAX_PIECES:
-            self.pieces = dict(islice(self.pieces.items(), COMMON_PIECES))
-        pieces, ids = self.pieces, []
-        for piece in self.split(text):
-            found = pieces.get(piece)
-            if found is None:
-                found = pieces[piece] = self.transducer.encode(piece.encode())
-            ids += found
-        return ids
+        """The token ids of a whole text."""
+        return self.ids(text).tolist()
+
+    def ids(self, text: str) -> np.ndarray:
+        """The token ids of a whole text as an array."""
+        first, *words = self.cut(text)
+        known = self.known.get
+        return np.frombuffer(self._pack(first) + b"".join([known(word) or self._learn(word) for word in words]), "<i4")
+
+    def written(self, ids: np.ndarray) -> bytes:
+        """Ids as decimal numbers, joined by commas."""
+        return self.decimals[ids].tobytes().translate(None, b"\0")[:-1]
 
     def decode(self, ids: list[int]) -> str:
         return self.decoder.feed(ids) + self.decoder.finish()
@@ -244,10 +270,10 @@ def round_trip_digests(spark: SparkSession, data_dir: str, rank_file: str | None
     def digests(texts: pa.Array) -> pa.Array:
         both, counts, of_ids, of_text = codec(path), [], [], []
         for text in texts:
-            ids = both.encode(text.as_py() or "")
+            ids = both.ids(text.as_py() or "")
             counts.append(len(ids))
-            of_ids.append(hashlib.sha256(",".join(map(both.decimals.__getitem__, ids)).encode()).hexdigest())
-            of_text.append(hashlib.sha256(both.decode(ids).encode()).hexdigest())
+            of_ids.append(hashlib.sha256(both.written(ids)).hexdigest())
+            of_text.append(hashlib.sha256(both.decode(ids.tolist()).encode()).hexdigest())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()),
                                            pa.array(of_text, pa.string())],
                                           ["n_tokens", "ids_sha256", "decoded_sha256"])

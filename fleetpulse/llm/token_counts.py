@@ -37,8 +37,10 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
     Lengths are summed in blocks first, so that no task sees all of them.
     """
-    counts = written(lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    counts = written(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
                      .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)), "lengths")
+    # Only now: a filter in front of the counts would make Spark compute every length twice.
+    counts = counts.where("n_tokens is not null")
     blocks = counts.groupBy("block").agg(F.sum("documents").alias("n"), F.sum(F.expr("documents * n_tokens")).alias("t"))
     above = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy()
