@@ -189,7 +189,9 @@ ARRIVALS = {"trip_feed": "trip_arrivals", "rider_feed": "rider_arrivals", "bill_
 
 
 def refresh_warehouse(spark, data_dir, state_dir: str | None = None):
-    """Late feed rows folded into the warehouse batch by batch; returns the trips that are new or changed.
+    """Late feed rows folded into the warehouse; returns the trips that are new or changed.
+
+    All batches that wait are taken up in one go, which gives the same as one after another.
 
     With ``state_dir`` a later call goes on from there and applies only batches that have come since.
     """
@@ -201,8 +203,9 @@ def refresh_warehouse(spark, data_dir, state_dir: str | None = None):
     before = Snapshot(spark, root)
     arrived = {feed: read_table(spark, data_dir, name) for feed, name in ARRIVALS.items()}
     numbers = reduce(DataFrame.unionByName, [rows.select("batch_no") for rows in arrived.values()]).distinct()
-    for (number,) in sorted(numbers.collect()):
-        wh.apply(str(number), {feed: rows.where(F.col("batch_no") == number) for feed, rows in arrived.items()})
+    waiting = [number for (number,) in sorted(numbers.collect()) if not wh.applied(str(number))]
+    wh.apply([str(number) for number in waiting],
+             {feed: rows.where(F.col("batch_no").isin(waiting)) for feed, rows in arrived.items()})
     return wh.changed_trips(before)
 
 

@@ -9,7 +9,7 @@ batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -73,12 +73,19 @@ class RefreshableWarehouse:
         wh.__dict__.update({name: self.read(name) for name in names})
         return wh
 
-    def apply(self, batch: str, feeds: Mapping[str, DataFrame]) -> bool:
-        """Fold raw rows of some feeds in; False if this batch has been applied before.
+    def applied(self, batch: str) -> bool:
+        """Whether a batch is in the tables."""
+        return self.tables.has("batch", batch)
+
+    def apply(self, batches: Sequence[str], feeds: Mapping[str, DataFrame]) -> bool:
+        """Fold the raw rows of one or several batches in; False if they have been applied before.
 
         A run that breaks off changes nothing and can be repeated.
         """
-        if self.tables.has("batch", batch):
+        done = {self.applied(batch) for batch in batches}
+        if done == {True, False}:
+            raise ValueError(f"some of the batches {', '.join(batches)} have been applied, others not")
+        if done != {False}:
             return False
         # Typed once, and fixed for all steps below.
         scratch = new_run_dir(self.spark, "refresh")
@@ -91,7 +98,7 @@ class RefreshableWarehouse:
                 new[feed] = self.read(name).limit(0)
         old = {feed: self.read(name) for feed, (name, _) in TYPED.items()}
         for feed in feeds:
-            self.tables.add(TYPED[feed][0], new[feed], batch)
+            self.tables.add(TYPED[feed][0], new[feed], batches[0])
         every = {feed: self.read(name) for feed, (name, _) in TYPED.items()}
         old_trip, old_employee = self.read("trip"), self.read("employee")
 
@@ -104,7 +111,8 @@ class RefreshableWarehouse:
             partial(self._flags, trip_ids, feeds, every, new, old, old_trip),
             lambda: self.tables.put("vendor_stats", W.vendor_observed_stats(self.read("vendor"), trip, self.read("cost"))),
             lambda: self.tables.put("benchmark", W.default_targets(trip, self.read("targets"), self.as_of)))
-        self.tables.note("batch", batch)
+        for batch in batches:
+            self.tables.note("batch", batch)
         self.tables.publish()
         return True
 

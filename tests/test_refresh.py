@@ -55,10 +55,10 @@ def test_a_refreshed_warehouse_equals_a_full_load(spark, data_root, arrivals, fu
     refreshed = RefreshableWarehouse.create(start, str(tmp_path), targets, as_of())
     for number, batches in enumerate(([4, 1], [2, 3, 5])):
         rows = {feed: df.where(F.col("batch_no").isin(*batches)) for feed, df in arrivals.items()}
-        assert refreshed.apply(str(number), rows)
+        assert refreshed.apply([str(number)], rows)
     assert_equals_full_load(refreshed, full)
     again = RefreshableWarehouse(spark, str(tmp_path), as_of())
-    assert not again.apply("0", rows)
+    assert not again.apply(["0"], rows)
     assert contents(again.read("cost")) == contents(full.cost)
 
 
@@ -90,7 +90,7 @@ def test_new_names_riders_and_late_trips(spark, tmp_path):
     refreshed = RefreshableWarehouse.create(start, str(tmp_path), targets, as_of())
     before = RefreshableWarehouse(spark, str(tmp_path)).tables
     raw = feeds(spark, **late)
-    refreshed.apply("late", {feed: raw[feed] for feed in jobs.ARRIVALS})
+    refreshed.apply(["late"], {feed: raw[feed] for feed in jobs.ARRIVALS})
     assert_equals_full_load(refreshed, full)
     changes = {r.trip_id: (r.change, r.org_id, r.legs) for r in refreshed.changed_trips(before).collect()}
     assert changes == {1: ("updated", "OrgB", 1), 2: ("inserted", "OrgA", 1)}
