@@ -5,7 +5,7 @@ tokens.  A BPE encoding is right exactly when every two neighbouring tokens
 would also come out of encoding their own bytes, so the nondeterministic form
 follows all partial tokens at once and checks pairs.  Its reachable sets of
 partial tokens become states only when a text first needs them; tokens are
-written as soon as all members of a state agree on them.
+written once all members of a state agree on them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import codecs
 import hashlib
 import os
 import re
-import struct
+from array import array
 from functools import lru_cache
 from itertools import islice
 
@@ -34,6 +34,8 @@ MAX_STATES = 150_000
 MAX_WORDS = 500_000
 COMMON_WORDS = 100_000
 LONGEST_KEPT = 100
+# After so many bytes of one piece, the tokens that have become certain are written.
+LOOKAHEAD = 1024
 ROOT = 0
 
 
@@ -44,11 +46,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class MergeTransducer:
-    """Encodes one piece of text (the split pattern's match) at a time."""
+    """Encodes one piece of text (the split pattern's match) at a time.
+
+    Exactly one encoding of every prefix is right, so a move writes just the
+    last token of the prefix it reaches.  Tokens leave the transducer once all
+    partial tokens of the state agree on what lies before them.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         # The trie of all tokens.  Nodes are multiples of 256, and edges by node + byte lead to the next node, whether
         # longer tokens go on behind it, and the token that ends there (or None).
         nodes: dict[bytes, int] = {b"": ROOT}
@@ -58,15 +66,18 @@ class MergeTransducer:
                 nodes.setdefault(token[:length], len(nodes) << 8)
                 inner.add(token[:length - 1])
         self.edges = {nodes[text[:-1]] + text[-1]: (node, text in inner, ranks.get(text)) for text, node in nodes.items() if text}
+        self.depths = {node: len(text) for text, node in nodes.items()}
         self.sides: dict[int, tuple[list, list] | None] = {}
         self.pairs: dict[int, bool] = {}
         self._forget()
 
     def _forget(self) -> None:
-        start = ((-1, ROOT, ()),)
+        # A state's members are the partial tokens, longest first: the token before each, and its node.  States are
+        # multiples of 256 too, and moves are kept by state + byte.
+        start = ((-1, ROOT),)
         self.states = {start: 0}
         self.members = [start]
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self.moves: dict[int, tuple[int, int]] = {}
 
     def _edges_of(self, token: int) -> tuple[list, list] | None:
         """The parts that stand at a token's left and right end while it is merged, each with the rank that ends it.
@@ -96,50 +107,60 @@ class MergeTransducer:
         join before either joins its own token; of equal ranks the left one
         goes first.
         """
-        key = before << 32 | token
-        known = self.pairs.get(key)
-        if known is None:
-            if len(self.pairs) > 10 * MAX_STATES:
-                self.pairs.clear()
-            mine = self._edges_of(token)
-            known = mine is not None
-            if known and before >= 0:
-                join = self.ranks.get
-                for a, a_ends in self._edges_of(before)[1]:
-                    for b, b_ends in mine[0]:
-                        rank = join(a + b)
-                        if rank is not None and rank < a_ends and rank <= b_ends:
-                            known = False
-            self.pairs[key] = known
-        return known
-
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Determinise one move: the next state and the tokens that are now certain."""
-        following, edges, pairs = [], self.edges, self.pairs
-        for before, node, waiting in self.members[state]:
+        mine = self._edges_of(token)
+        if mine is None or before < 0:
+            return mine is not None
+        join = self.ranks.get
+        for a, a_ends in self._edges_of(before)[1]:
+            for b, b_ends in mine[0]:
+                rank = join(a + b)
+                if rank is not None and rank < a_ends and rank <= b_ends:
+                    return False
+        return True
+
+    def _step(self, move: int) -> tuple[int, int]:
+        """Determinise one move: the next state and the last token of the prefix read so far."""
+        following, edges, pairs, last, byte = [], self.edges, self.pairs, -1, move & 255
+        for before, node in self.members[move >> 8]:
             edge = edges.get(node + byte)
             if edge:
                 child, longer, token = edge
                 if longer:
-                    following.append((before, child, waiting))
-                if token is not None:
-                    fits = pairs.get(before << 32 | token)
-                    if fits or fits is None and self._follows(before, token):
-                        following.append((token, ROOT, (*waiting, token)))
-        certain = following[0][2] if following else ()
-        for _, _, waiting in following:
-            while waiting[:len(certain)] != certain:
-                certain = certain[:-1]
-        if certain:
-            following = [(before, node, waiting[len(certain):]) for before, node, waiting in following]
+                    following.append((before, child))
+                if last < 0 and token is not None:
+                    key = before << 32 | token
+                    fits = pairs.get(key)
+                    if fits is None:
+                        fits = pairs[key] = self._follows(before, token)
+                    if fits:
+                        last = token
+        following.append((last, ROOT))
         members = tuple(following)
         number = self.states.get(members)
         if number is None:
-            number = self.states[members] = len(self.members)
+            number = self.states[members] = len(self.members) << 8
             self.members.append(members)
-            self.moves.append({})
-        move = self.moves[state][byte] = number, certain
-        return move
+        self.moves[move] = number, last
+        return number, last
+
+    def _written(self, last: list[int], end: int) -> list[int]:
+        """The tokens up to ``end``, from the last token of every prefix."""
+        out, sizes = [], self.sizes
+        while end > 0:
+            token = last[end - 1]
+            out.append(token)
+            end -= sizes[token]
+        out.reverse()
+        return out
+
+    def _agreed(self, last: list[int], state: int) -> int:
+        """The latest place that the encodings behind all partial tokens of a state have in common."""
+        places = {len(last) - self.depths[node] for _, node in self.members[state >> 8]}
+        while len(places) > 1:
+            latest = max(places)
+            places.remove(latest)
+            places.add(latest - self.sizes[last[latest - 1]])
+        return places.pop()
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of a piece; a piece that is a token itself is that token."""
@@ -148,16 +169,20 @@ class MergeTransducer:
             return [whole]
         if len(self.members) > MAX_STATES:
             self._forget()
+        if len(self.pairs) > 10 * MAX_STATES:
+            self.pairs.clear()
         out: list[int] = []
-        state, moves = 0, self.moves
-        for byte in piece:
-            state, certain = moves[state].get(byte) or self._step(state, byte)
-            if certain:
-                out += certain
-        for _, node, waiting in self.members[state]:
-            if node == ROOT:
-                out += waiting
-        return out
+        last: list[int] = []
+        state, known = 0, self.moves.get
+        for start in range(0, len(piece), LOOKAHEAD):
+            if start:
+                agreed = self._agreed(last, state)
+                out += self._written(last, agreed)
+                del last[:agreed]
+            for byte in piece[start:start + LOOKAHEAD]:
+                state, token = known(state + byte) or self._step(state + byte)
+                last.append(token)
+        return out + self._written(last, len(last))
 
 
 class StreamingDecoder:
@@ -199,8 +224,9 @@ class Codec:
         self.decimals = np.array([f"{n}," for n in range(max(self.transducer.tokens) + 1)], "S8").view(np.int64)
 
     def _pack(self, text: str) -> bytes:
-        ids = [i for piece in self.split(text) for i in self.transducer.encode(piece.encode())]
-        return struct.pack(f"<{len(ids)}i", *ids)
+        if text.isascii() and text[1:].isalpha() and text[0] == " ":  # one piece, as most words are
+            return array("i", self.transducer.encode(text.encode())).tobytes()
+        return array("i", [i for piece in self.split(text) for i in self.transducer.encode(piece.encode())]).tobytes()
 
     def _learn(self, word: str) -> bytes:
         if word[-1] in ".," and word[-2:-1].isalpha():
@@ -222,7 +248,7 @@ class Codec:
         """The token ids of a whole text as an array."""
         first, *words = self.cut(text)
         known = self.known.get
-        return np.frombuffer(self._pack(first) + b"".join([known(word) or self._learn(word) for word in words]), "<i4")
+        return np.frombuffer(self._pack(first) + b"".join([known(word) or self._learn(word) for word in words]), np.int32)
 
     def written(self, ids: np.ndarray) -> bytes:
         """Ids as decimal numbers, joined by commas."""
