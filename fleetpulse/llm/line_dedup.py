@@ -96,6 +96,14 @@ def batches_by_file(docs: DataFrame, count: int = BATCHES) -> list[DataFrame]:
     return [docs.where(dealt == number) for number in range(count)]
 
 
+def _unused(name: str, df: DataFrame) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def strip_frequent_lines(docs: DataFrame, batches: Iterable[DataFrame] | None = None,
                          min_documents: int = MIN_DOCUMENTS, min_chars: int = 1) -> DataFrame:
     """``docs`` without the lines that at least ``min_documents`` rows hold; adds ``n_lines`` and ``n_dropped``.
@@ -103,9 +111,12 @@ def strip_frequent_lines(docs: DataFrame, batches: Iterable[DataFrame] | None =
     Lines are compared without outer blanks and by lower-cased A-Z; those
     shorter than ``min_chars`` always stay.  A null text counts as one empty
     line and becomes an empty text.  Rows with the same ``doc_id`` are separate
-    documents, and null ids are allowed.  ``batches`` are the parts of ``docs``
-    in which they arrive.
+    documents, and null ids are allowed.  All other columns of ``docs`` stay as
+    they are, also one named ``n_lines`` or ``n_dropped``; that count is then
+    left out.  An empty table gives an empty result.  ``batches`` are the parts
+    of ``docs`` in which they arrive.
     """
+    same_id, drop, found = (_unused(name, docs) for name in ("id_of_lines", "lines_to_drop", "kept_lines"))
     runs = LineRuns(min_documents)
     for batch in [docs] if batches is None else batches:
         runs.add(batch.select(F.explode(line_keys("text", min_chars)).alias("key")))
@@ -113,7 +124,7 @@ def strip_frequent_lines(docs: DataFrame, batches: Iterable[DataFrame] | None =
                        F.pmod(F.hash("doc_id"), F.lit(SPREAD)).alias("part"))
     frequent = runs.frequent().select("key", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     drops = (held.join(frequent, ["key", "part"], "left_semi").groupBy("doc_id")
-             .agg(F.collect_set("key").alias("_drop")).withColumnRenamed("doc_id", "_id"))
+             .agg(F.collect_set("key").alias(drop)).withColumnRenamed("doc_id", same_id))
 
     @F.arrow_udf("text string, n_lines long, n_dropped long")
     def keep(texts: pa.Array, dropped: pa.Array) -> pa.Array:
@@ -129,9 +140,10 @@ def strip_frequent_lines(docs: DataFrame, batches: Iterable[DataFrame] | None =
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()).cast(pa.string()), pa.array(before, pa.int64()),
                                            pa.array(gone, pa.int64())], ["text", "n_lines", "n_dropped"])
 
-    joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops["_id"]), "left").drop("_id")
-    result = joined.withColumn("_kept", keep("text", "_drop")).drop("_drop")
-    return result.withColumns({name: F.col(f"_kept.{name}") for name in ("text", "n_lines", "n_dropped")}).drop("_kept")
+    joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops[same_id]), "left").drop(same_id)
+    result = joined.withColumn(found, keep("text", drop)).drop(drop)
+    added = ["text", *(name for name in ("n_lines", "n_dropped") if _unused(name, docs) == name)]
+    return result.withColumns({name: F.col(f"{found}.{name}") for name in added}).drop(found)
 
 
 def documents_without_frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
