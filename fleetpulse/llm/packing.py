@@ -106,9 +106,9 @@ def _fill(number: int, bins: list[list[int]], fill: list[int], home: list[int],
         move(plan[0], giver)
 
 
-def local_search(bins: list[list[int]], lengths: list[int], capacity: int, sweeps: int = 8) -> list[list[int]]:
-    """Improve an arrangement until a sweep over the unfinished bins frees none, at most ``sweeps`` times."""
-    for _ in range(sweeps):
+def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
+    """Improve an arrangement until a sweep over the unfinished bins frees none."""
+    while True:
         fill = [sum(lengths[p] for p in b) for b in bins]
         home = [0] * len(lengths)
         pool = _Lengths(capacity)
@@ -123,9 +123,8 @@ def local_search(bins: list[list[int]], lengths: list[int], capacity: int, sweep
             _fill(number, bins, fill, home, lengths, pool, capacity)
         kept = [b for b in bins if b]
         if len(kept) == len(bins):
-            break
+            return bins
         bins = kept
-    return bins
 
 
 def token_pieces(text: Column | str, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end: int = END_TOKEN) -> Column:
