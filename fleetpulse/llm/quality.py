@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.fitting import minimise, sigmoid
 from fleetpulse.llm.grams import row_sums
 from fleetpulse.llm.sampling import id_remainder, labelled_sample
-from fleetpulse.llm.shingles import text_blocks
+from fleetpulse.llm.shingles import text_blocks, xxh64
 
 TRAINING_ROWS_PER_LABEL = 3000
 TRAINING_CHAIN = 200
+# Chains are scored in groups whose padded tables hold about so many lines.
+GROUP_LINES = 1 << 16
 FOLDS = 3
 
 # Kinds of bytes whose shares describe a line; what is in none of them is a control character.
@@ -33,19 +35,24 @@ for _number, _members in enumerate(KINDS):
 
 
 def _repeated_words(data: np.ndarray, starts: np.ndarray, line: np.ndarray, blank: np.ndarray) -> np.ndarray:
-    """The lines of all words that equal the word before them in their line, by length and first eight bytes."""
+    """The lines of all words that equal the word before them in their line."""
     if len(starts) < 2:
         return np.zeros(0, dtype=np.int64)
     ends = np.flatnonzero(~blank & np.append(blank[1:] | (line[1:] != line[:-1]), True)) + 1
     size = (ends - starts).astype(np.uint64)
-    heads = np.ndarray(len(data), dtype="<u8", buffer=np.append(data, np.zeros(8, np.uint8)), strides=(1,))[starts]
+    padded = np.append(data, np.zeros(8, np.uint8))
+    heads = np.ndarray(len(data), dtype="<u8", buffer=padded, strides=(1,))[starts]
     heads = heads << (np.uint64(64) - np.uint64(8) * np.minimum(size, 8))
     same = (heads[1:] == heads[:-1]) & (size[1:] == size[:-1]) & (line[starts[1:]] == line[starts[:-1]])
+    # Equal beginnings; of longer words, the whole ones are compared by their hashes.
+    long = np.flatnonzero(same & (size[1:] > 8))
+    if len(long):
+        same[long] = xxh64(padded, starts[long], ends[long]) == xxh64(padded, starts[long + 1], ends[long + 1])
     return line[starts[1:]][same]
 
 
-def line_features(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of every line of a block, the number of lines of each document, and each line's length in bytes."""
+def line_makeup(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Own features of every line of a block, the number of lines of each document, and each line's length in bytes."""
     ends = np.flatnonzero(data == 10)
     lines = np.diff(np.searchsorted(ends, offsets)) + 1
     total = int(lines.sum())
@@ -61,12 +68,30 @@ def line_features(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np
     again = np.bincount(_repeated_words(data, np.flatnonzero(begins), line, blank), minlength=total)
     own = np.column_stack([kinds / np.maximum(size, 1)[:, None], again / np.maximum(words, 1), np.log1p(size) / 5,
                            np.minimum(size / np.maximum(words, 1), 30) / 10, size == 0])
-    first = np.zeros(total, dtype=bool)
+    return own, lines, size
+
+
+def _borders(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines are the first and the last of their document."""
+    first = np.zeros(int(lines.sum()), dtype=bool)
     first[np.cumsum(lines) - lines] = True
-    last = np.append(first[1:], True)[:total]
+    return first, np.append(first[1:], True)[:len(first)]
+
+
+def line_features(own: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """The features of every line, those of the lines above and below it, and its place."""
+    first, last = _borders(lines)
     above = np.where(first[:, None], 0.0, np.roll(own, 1, axis=0))
     below = np.where(last[:, None], 0.0, np.roll(own, -1, axis=0))
-    return np.column_stack([own, above, below, first, last, np.ones(total)]), lines, size
+    return np.column_stack([own, above, below, first, last, np.ones(len(own))])
+
+
+def line_scores(own: np.ndarray, lines: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``line_features(own, lines) @ weights`` without the table of all features."""
+    first, last = _borders(lines)
+    mine, above, below = (own @ weights[:-3].reshape(3, -1).T).T
+    return (mine + np.where(first, weights[-3], np.roll(above, 1)) + np.where(last, weights[-2], np.roll(below, -1))
+            + weights[-1])
 
 
 def _padded(values: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,10 +102,11 @@ def _padded(values: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return table, filled
 
 
-def chain(scores: np.ndarray, lines: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def chain(scores: np.ndarray, lines: np.ndarray, moves: np.ndarray,
+          count_moves: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
     """Forward-backward over many chains: each line's chance of being good, log partitions, expected moves.
 
-    ``scores`` are the lines' log odds for good (state 1) against bad (state
+    The moves are only needed for fitting.  ``scores`` are the lines' log odds for good (state 1) against bad (state
     0), ``moves[i, j]`` the weight of state j behind state i.
     """
     table, filled = _padded(scores, lines)
@@ -98,6 +124,8 @@ def chain(scores: np.ndarray, lines: np.ndarray, moves: np.ndarray) -> tuple[np.
         step = np.logaddexp(later[:, :1] + moves[:, 0], later[:, 1:] + moves[:, 1])
         behind[t] = np.where(filled[t + 1][:, None], step, 0.0)
     good = np.exp(np.minimum(ahead[:, :, 1] + behind[:, :, 1] - total, 0.0))
+    if not count_moves:
+        return good.T[filled.T], total, None
     later = behind[1:].copy()
     later[:, :, 1] += table[1:]
     pairs = np.exp(np.minimum(ahead[:-1, :, :, None] + moves + later[:, :, None] - total[:, None, None], 0.0))
@@ -113,13 +141,15 @@ class QualityModel:
     scale: float = 1.0
     shift: float = 0.0
 
-    def good_share(self, features: np.ndarray, lines: np.ndarray, size: np.ndarray) -> np.ndarray:
+    def good_share(self, own: np.ndarray, lines: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Length-weighted mean chance of a good line, by document."""
-        scores, good = features @ self.weights, np.zeros(len(features))
-        begin, order = np.cumsum(lines) - lines, np.argsort(lines, kind="stable")
-        for part in np.array_split(order, -(-len(order) // 256)):  # chains of like length, so that little is padding
+        scores, good = line_scores(own, lines, self.weights), np.zeros(len(own))
+        begin, order, at = np.cumsum(lines) - lines, np.argsort(-lines, kind="stable"), 0
+        while at < len(order):  # chains of like length, so that little is padding
+            part = order[at: at + max(1, min(256, GROUP_LINES // int(lines[order[at]])))]
             rows = np.repeat(begin[part] - (np.cumsum(lines[part]) - lines[part]), lines[part]) + np.arange(lines[part].sum())
-            good[rows] = chain(scores[rows], lines[part], self.moves)[0]
+            good[rows] = chain(scores[rows], lines[part], self.moves, count_moves=False)[0]
+            at += len(part)
         return row_sums(good * (size + 1), lines) / row_sums(size + 1.0, lines)
 
     def score(self, text: Column | str) -> Column:
@@ -128,14 +158,14 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def run(texts: pa.Array) -> pa.Array:
-            shares = [model.good_share(*line_features(offsets, data)) for _, offsets, data in text_blocks(texts, 1 << 20)]
+            shares = [model.good_share(*line_makeup(offsets, data)) for _, offsets, data in text_blocks(texts, 1 << 20)]
             return pa.array(sigmoid(model.scale * (np.concatenate([np.zeros(0), *shares]) - 0.5) + model.shift))
 
         return run(text)
 
 
 def _as_table(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    parts = [line_features(offsets, data) for _, offsets, data in text_blocks(texts, 1 << 20)]
+    parts = [line_makeup(offsets, data) for _, offsets, data in text_blocks(texts, 1 << 20)]
     return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
 
 
@@ -155,7 +185,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINI
     if not len(y) or y.min() == y.max():
         flat = float(np.log((seen.get(1, 0) + 1) / (seen.get(0, 0) + 1)))
         return QualityModel(np.zeros(3 * (len(KINDS) + 5) + 3), np.zeros((2, 2)), 0.0, flat)
-    features, lines, size = _as_table(table["text"].combine_chunks())
+    own, lines, size = _as_table(table["text"].combine_chunks())
+    features = line_features(own, lines)
     cuts = [np.append(np.full(n // TRAINING_CHAIN, TRAINING_CHAIN), n % TRAINING_CHAIN) for n in lines]
     chains = np.concatenate(cuts)
     of_chain = np.repeat(y, [len(c) for c in cuts])[chains > 0]
@@ -173,7 +204,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINI
 
     w = minimise(loss, np.zeros(width + 4), steps=60)
     model = QualityModel(w[:width], w[width:].reshape(2, 2))
-    share = model.good_share(features, lines, size) - 0.5
+    share = model.good_share(own, lines, size) - 0.5
 
     def final(v: np.ndarray) -> tuple[float, np.ndarray]:
         margin = v[0] * share + v[1]
