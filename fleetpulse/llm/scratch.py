@@ -15,16 +15,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def replaced(df: DataFrame, name: str, old: str | None = None) -> tuple[DataFrame, str]:
-    """Write ``df`` as :func:`written` does, then remove the table that an earlier call made for it.
+class Rewritten:
+    """A table that is written anew round after round; each version takes the place of the one before.
 
-    For tables that are rewritten round after round: ``old`` is the second
-    value that the earlier call returned, and nothing may read that table any more.
+    Nothing may read an earlier version once the next one is written.
     """
-    spark = df.sparkSession
-    path = new_run_dir(spark, f"llm/{name}")
-    df.write.parquet(path)
-    if old:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-    return spark.read.schema(df.schema).parquet(path), path
+
+    def __init__(self, name: str):
+        self.name = name
+        self._made = None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as :func:`written` does, then remove the version that this object wrote last."""
+        spark = df.sparkSession
+        path, before = new_run_dir(spark, f"llm/{self.name}"), self._made
+        df.write.parquet(path)
+        self._made = path
+        if before:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.schema(df.schema).parquet(path)

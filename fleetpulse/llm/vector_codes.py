@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.hot_keys import join_totals
-from fleetpulse.llm.scratch import replaced, written
+from fleetpulse.llm.scratch import Rewritten, written
 
 PARTS = 8
 ENTRIES = 16
@@ -223,9 +223,9 @@ def compress(vectors: DataFrame, vector: str = "embedding", rounds: int = ROUNDS
     codebooks = first_codebooks(table)
     moved = np.zeros(codebooks.shape[:2])
     kept = bounds = FIRST_BOUNDS
-    path = None
+    rounds_table = Rewritten("vector-codes")
     for number in range(rounds + 1):
-        table, path = replaced(assign(table, codebooks, moved, kept, bounds), "vector-codes", path)
+        table = rounds_table.write(assign(table, codebooks, moved, kept, bounds))
         kept = bounds
         if number < rounds:
             new, needs = moved_codebooks(table, codebooks)
