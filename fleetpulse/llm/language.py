@@ -127,8 +127,7 @@ def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Ambiguous texts stay: they are in one of the model's languages or mix several.
     """
-    found = docs.withColumn("_found", model.identify("text"))
-    return found.where(F.col("_found.lang") != UNKNOWN).select(*docs.columns)
+    return docs.where(model.identify("text")["lang"] != UNKNOWN)
 
 
 def language_training_rows(docs: DataFrame) -> DataFrame:

@@ -109,6 +109,15 @@ def test_frequent_lines_go_everywhere(rows, docs):
     assert counts[b"all rights reserved."] >= 10
 
 
+def test_columns_with_any_name_outlive_line_removal(docs):
+    names = ["n_lines", "N_Dropped", "lines_to_drop", "id_of_lines", "kept_lines"]
+    wide = docs.withColumns({name: F.lit(name) for name in names})
+    got = line_dedup.strip_frequent_lines(wide)
+    assert got.columns == wide.columns
+    assert {tuple(r) for r in got.select(*names).collect()} == {tuple(names)}
+    assert line_dedup.strip_frequent_lines(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda t: F.substring(F.sha2(t, 256), 1, 1)])
 def test_exact_duplicates_even_with_colliding_digests(spark, rows, docs, tmp_path, digest):
     docs.repartition(3).write.parquet(str(tmp_path / "docs"))
@@ -194,6 +203,14 @@ def test_local_search_keeps_pieces_and_saves_bins():
     assert saved > 0
 
 
+def test_local_search_frees_a_bin_that_best_fit_needs():
+    lengths = [5, 6, 4, 2, 2, 5]
+    first = packing.best_fit(lengths, 12)
+    after = packing.local_search([list(b) for b in first], lengths, 12)
+    assert (len(first), len(after)) == (3, 2)
+    assert sorted(p for b in after for p in b) == list(range(6)) and all(sum(lengths[p] for p in b) <= 12 for b in after)
+
+
 def test_length_histogram_answers_every_limit(spark):
     lengths = [0, 0, 3, 3, 3, 10, 5000, 9000, 9000]
     table = token_counts.length_histogram(spark.createDataFrame([(n,) for n in [*lengths, None]], "n_tokens long"))
@@ -280,6 +297,29 @@ def test_quality_chain_matches_enumeration():
         start += n
 
 
+def test_repeated_words_are_equal_as_a_whole():
+    texts = pa.array(["transported transporter", "transporter transporter x x", "x\nx", "", None, "ab ab\nabcdefgh abcdefgh"])
+    made = [quality.line_makeup(offsets, data) for _, offsets, data in quality.text_blocks(texts, 1 << 20)]
+    own, lines, _ = made[0]
+    assert lines.tolist() == [1, 1, 2, 1, 1, 2]
+    assert own[:, len(quality.KINDS) + 1].tolist() == [0, 0.5, 0, 0, 0, 0, 0.5, 0.5]
+
+
+def test_documents_score_alike_alone_and_beside_long_ones():
+    rng = random.Random(8)
+    texts = ["\n".join(rng.choice(["a b", "Buy NOW!!", "", "some words here."]) for _ in range(rng.choice([1, 2, 7, 40])))
+             for _ in range(300)] + ["ab\n" * 70_000]
+    weights = np.random.default_rng(1).normal(size=3 * (len(quality.KINDS) + 5) + 3)
+    model = quality.QualityModel(weights, np.array([[0.5, -0.2], [0.1, 0.3]]))
+
+    def shares(rows):
+        return np.concatenate([model.good_share(*quality.line_makeup(o, d)) for _, o, d in quality.text_blocks(pa.array(rows), 1 << 20)])
+
+    assert np.allclose(shares(texts), [shares([t])[0] for t in texts])
+    own, lines, _ = quality.line_makeup(*next(quality.text_blocks(pa.array(texts), 1 << 20))[1:])
+    assert np.allclose(quality.line_features(own, lines) @ weights, quality.line_scores(own, lines, weights))
+
+
 def test_quality_tells_shouting_from_prose(spark, docs):
     mixed = docs.where("doc_id < 120").withColumn("label", (F.col("doc_id") % 2).cast("int")).withColumn(
         "text", F.when(F.col("label") == 1, F.col("text")).otherwise(F.regexp_replace(F.upper("text"), " ", "!! ")))
