@@ -209,14 +209,15 @@ def _night(hour: Column, start: Column, end: Column) -> Column:
 def female_night_legs(trips: DataFrame, legs: DataFrame, employees: DataFrame, start: Column, end: Column) -> DataFrame:
     """Legs of riders whose gender is exactly FEMALE on trips departing in night hours (UTC).
 
-    ``start``/``end`` may be per-tenant columns present on ``trips``.
+    ``start``/``end`` may be per-tenant columns present on ``trips``.  The join
+    on the day carries any bound on the trips' dates over to the scan of legs.
     """
     female = employees.filter(F.col("gender") == "FEMALE").select("employee_id")
     t = trips.filter(_night(F.hour("actual_departure"), start, end))
-    return (legs.select("employee_id", "trip_id").join(female, "employee_id")
+    return (legs.select("employee_id", "trip_id", F.col("trip_day").alias("trip_date")).join(female, "employee_id")
             .join(t.select("trip_id", "org_id", "trip_direction", "trip_date", "actual_escort", "actual_departure",
                            "delay_minutes", *[c for c in ("night_start", "night_end", "violation_limit",
-                                                          "critical_delay") if c in t.columns]), "trip_id"))
+                                                          "critical_delay") if c in t.columns]), ["trip_id", "trip_date"]))
 
 
 DIRECTIONS = ["LOGIN", "LOGOUT"]

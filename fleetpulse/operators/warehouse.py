@@ -310,9 +310,13 @@ TRIP_FACT_COLUMNS = [
 
 
 def commute_fact(riders: DataFrame, trips: DataFrame) -> DataFrame:
-    """Rider legs: placeholders and bad dates dropped, mode and status mapped, orphan trips kept."""
+    """Rider legs: placeholders and bad dates dropped, mode and status mapped, orphan trips kept.
+
+    ``trip_day`` is the date of the leg's trip, which may differ from the
+    rider's own; queries over a period of trips read only the legs of that period.
+    """
     legs = riders.filter(F.col("stwid").isNotNull() & (F.col("stwid") != 0) & F.col("trip_date").isNotNull())
-    legs = legs.join(trips.select("trip_id", "route_id"), "trip_id", "left")
+    legs = legs.join(trips.select("trip_id", "route_id", F.col("trip_date").alias("trip_day")), "trip_id", "left")
     return legs.select(
         F.col("stwid").alias("employee_id"), "trip_id", "route_id", "org_id",
         F.col("trip_date").alias("log_date"),
@@ -322,7 +326,7 @@ def commute_fact(riders: DataFrame, trips: DataFrame) -> DataFrame:
         F.col("actual_pickup").alias("boarding_time"), F.col("actual_drop").alias("alighting_time"),
         F.when(F.col("planned_km") >= 0, F.col("planned_km")).alias("planned_km"),
         F.when(F.col("traveled_km") >= 0, F.col("traveled_km")).alias("traveled_km"),
-        "is_no_show", "planned_pickup",
+        "is_no_show", "planned_pickup", "trip_day",
     )
 
 

@@ -25,3 +25,13 @@ def test_plan_has_no_python_or_cartesian(spark, tiny, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     found = [f for f in FORBIDDEN if f in plan]
     assert not found, f"{name}: {found}"
+
+
+@pytest.mark.parametrize(("name", "day"), [
+    ("escort_compliance", "trip_day"), ("escort_violations", "trip_day"), ("escort_compliance_trend", "trip_day"),
+    ("hotspot_timeline", "trip_day"), ("attendance_correlation", "log_date"), ("lateness_timeline", "log_date"),
+    ("absence_split", "log_date")])
+def test_legs_are_read_for_the_period_only(spark, tiny, name, day):
+    plan = getattr(jobs, name)(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and re.search(rf"\b{day}#", line)]
+    assert scans and all(re.search(rf"GreaterThan(OrEqual)?\({day},", line) for line in scans), scans

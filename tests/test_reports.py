@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse.operators import reports as Rp
 from fleetpulse.plans import jobs
@@ -28,11 +29,12 @@ def trips(spark):
 
 
 @pytest.fixture(scope="module")
-def legs(spark):
-    return spark.createDataFrame(
+def legs(spark, trips):
+    rows = spark.createDataFrame(
         [(7, 1, "completed", False), (7, 1, "missed", True), (8, 1, "missed", True), (8, 1, "missed", True),
          (9, 1, "missed", None), (7, 2, "completed", None), (7, 99, "completed", None), (7, None, "completed", None)],
         "employee_id long, trip_id long, status string, is_no_show boolean")
+    return rows.join(trips.select("trip_id", F.col("trip_date").alias("trip_day")), "trip_id", "left")
 
 
 @pytest.fixture(scope="module")
