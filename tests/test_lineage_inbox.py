@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import alerts as A
+from fleetpulse.plans import jobs
 
 from tests.conftest import rows
 from tests.test_alerts import DECISIONS, NOTICES
@@ -45,3 +46,11 @@ def test_inbox_pages_visible_notifications(spark):
                                                               (5, 5, "open", 10)]
     first = A.inbox(notes, F.lit(T0 + dt.timedelta(hours=1)), limit=1)
     assert rows(first, "id", "status") == [(9, "acked")]
+
+
+def test_lineage_explains_signals_by_their_own_metric(spark, sf_small):
+    a = jobs.open_analytics(spark, sf_small)
+    found = jobs._impact(a, A.route_signals(a.signals).withColumn("action", F.lit("escalate")))
+    assert found.count() == A.route_signals(a.signals).count()
+    steps = rows(jobs.alert_lineage(spark, sf_small), "notice_id", "step_no")
+    assert steps and len(steps) == len(set(steps))
