@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetpulse.sources.feeds import ALERT_COLUMNS, read_csv_feed
+from fleetpulse.sources.feeds import ALERT_COLUMNS, TRIP_COLUMNS, read_csv_feed, union_trip_months
 
 from tests.conftest import rows
 
@@ -34,3 +34,14 @@ def test_values_keep_their_line_breaks(spark, tmp_path, small_splits):
     feed = read_csv_feed(spark, _export(tmp_path, ["PANIC", 'first\nsecond ""line""'] * 250), ALERT_COLUMNS)
     assert rows(feed, "event_id", "event_type") == sorted(
         (f"e{i}", 'first\nsecond "line"' if i % 2 else "PANIC") for i in range(500))
+
+
+def test_months_are_stacked_from_split_files(spark, tmp_path, small_splits):
+    paths = {}
+    for month in ("May", "june"):
+        paths[month] = str(tmp_path / f"{month}.csv")
+        lines = [",".join(TRIP_COLUMNS)] + [f"OrgA,HQ,CAB,,,{i}" + "," * (len(TRIP_COLUMNS) - 6) for i in range(300)]
+        (tmp_path / f"{month}.csv").write_text("\n".join(lines) + "\n")
+    trips = union_trip_months(spark, paths, expected=["May", "june"])
+    assert trips.rdd.getNumPartitions() > len(paths)
+    assert rows(trips, "source_month", "trip_id") == sorted((m, str(i)) for m in ("may", "june") for i in range(300))
