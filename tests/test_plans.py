@@ -35,3 +35,10 @@ def test_legs_are_read_for_the_period_only(spark, tiny, name, day):
     plan = getattr(jobs, name)(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and re.search(rf"\b{day}#", line)]
     assert scans and all(re.search(rf"GreaterThan(OrEqual)?\({day},", line) for line in scans), scans
+
+
+@pytest.mark.parametrize("name", ["billing_leakage_by_month", "billing_contributors"])
+def test_leakage_reads_no_trips(spark, tiny, name):
+    """Bills know the distance of their trip, so an audit of many months leaves the trips alone."""
+    files = getattr(jobs, name)(spark, tiny).inputFiles()
+    assert files and not [path for path in files if "/trip/" in path]
