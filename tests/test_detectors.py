@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -96,3 +97,19 @@ def test_exact_aggregates_ignore_partitioning(spark):
     assert len(results) == 1
     mean, std = results.pop()
     assert abs(mean - want_mean) < 1e-9 and abs(std - want_std) < 1e-9
+
+
+def test_audited_bills_stay_where_they_are(spark):
+    """Only the small rate card moves, even where tables are too large to be broadcast unasked."""
+    costs = spark.createDataFrame(
+        [("A", i, 1, "near" if i % 2 else "far", Decimal(100), Decimal(5 if i % 2 else 50)) for i in range(80)]
+        + [("A", 90, 1, "far", Decimal(300), Decimal(6)), ("A", 91, 1, "far", Decimal(300), None)],
+        "org_id string, trip_id bigint, vendor_id bigint, slab_name string, amount decimal(12,2), trip_km decimal(10,3)")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        bills = D.slab_bills(costs)
+        found = D.misbilled_trips(bills, D.slab_bands(bills, 20, 5).localCheckpoint())
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert rows(found, "trip_id", "billed_slab", "band_slab", "discrepancy") == [(90, "far", "near", 200.0)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
