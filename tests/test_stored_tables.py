@@ -21,3 +21,9 @@ def test_costs_need_no_rider_tables(spark):
     assert not os.path.exists(root)
     assert [r.route_id for r in wh.cost.collect()] == [1]
     assert sorted(os.listdir(root)) == ["cost", "driver", "route", "trip", "typed_bills", "typed_trips", "vendor"]
+
+
+def test_ratings_need_only_the_known_riders(spark):
+    wh, root = _warehouse(spark)
+    assert [r.employee_id for r in wh.feedback.collect()] == [7]
+    assert sorted(os.listdir(root)) == ["employee", "feedback"]
