@@ -2,6 +2,7 @@
 
 import os
 
+from fleetpulse.plans.context import Analytics
 from fleetpulse.plans.warehouse import Warehouse
 
 from tests.feeds import feeds, trip
@@ -27,3 +28,9 @@ def test_ratings_need_only_the_known_riders(spark):
     wh, root = _warehouse(spark)
     assert [r.employee_id for r in wh.feedback.collect()] == [7]
     assert sorted(os.listdir(root)) == ["employee", "feedback"]
+
+
+def test_anchors_read_the_stored_fact(spark):
+    wh, root = _warehouse(spark, Analytics)
+    assert [r.anchor.isoformat() for r in wh.anchors("attendance").collect()] == ["2024-01-10"]
+    assert "attendance" in os.listdir(root) and "cost" not in os.listdir(root)
