@@ -52,13 +52,20 @@ class RefreshableWarehouse:
 
     @classmethod
     def create(cls, wh: Warehouse, root: str, targets: DataFrame, as_of: Column | None = None) -> RefreshableWarehouse:
-        """Take over the tables of a full load."""
+        """Take over the tables of a full load; those that ``wh`` hasn't built yet are written only here."""
         new = cls(wh.spark, root, as_of)
-        typed = {feed: getattr(wh, name) for feed, (name, _) in TYPED.items()}
-        tables = {name: getattr(wh, name) for name in [*(n for n, _ in TYPED.values()), *DIMENSIONS, *Warehouse.SORT_KEY]}
-        tables |= {"flags": Q.load_flags(wh.feeds, typed, wh.trip), "targets": targets,
-                   "benchmark": W.default_targets(wh.trip, targets, new.as_of)}
-        _together(*[partial(new.tables.put, name, rows, Warehouse.SORT_KEY.get(name)) for name, rows in tables.items()])
+
+        def keep(name: str, rows: DataFrame) -> DataFrame:
+            new.tables.put(name, rows, Warehouse.SORT_KEY.get(name))
+            return new.read(name)
+
+        own = Warehouse(wh.spark, wh.feeds, wh.as_of)
+        own.keep_tables(keep, dict(wh.__dict__))
+        own.fetch([*(name for name, _ in TYPED.values()), *DIMENSIONS, *Warehouse.SORT_KEY])
+        typed = {feed: getattr(own, name) for feed, (name, _) in TYPED.items()}
+        _together(lambda: new.tables.put("flags", Q.load_flags(own.feeds, typed, own.trip)),
+                  lambda: new.tables.put("targets", targets),
+                  lambda: new.tables.put("benchmark", W.default_targets(own.trip, targets, new.as_of)))
         new.tables.publish()
         return new
 

@@ -37,7 +37,7 @@ class Snapshot:
 
     def folders(self, name: str) -> dict[str, str]:
         """Folder of each month of a table."""
-        return {period: path for (kind, table, period), path in self.entries.items() if kind == "folder" and table == name}
+        return {period: path for (kind, table, period), path in list(self.entries.items()) if kind == "folder" and table == name}
 
     def read(self, name: str, periods: set[str] | None = None) -> DataFrame:
         """A table, or only some months of it."""

@@ -3,6 +3,7 @@
 import os
 
 from fleetpulse.plans.context import Analytics
+from fleetpulse.plans.refresh import RefreshableWarehouse
 from fleetpulse.plans.warehouse import Warehouse
 
 from tests.feeds import feeds, trip
@@ -34,3 +35,10 @@ def test_anchors_read_the_stored_fact(spark):
     wh, root = _warehouse(spark, Analytics)
     assert [r.anchor.isoformat() for r in wh.anchors("attendance").collect()] == ["2024-01-10"]
     assert "attendance" in os.listdir(root) and "cost" not in os.listdir(root)
+
+
+def test_a_refreshable_warehouse_writes_its_tables_once(spark, tmp_path):
+    wh, root = _warehouse(spark)
+    refreshed = RefreshableWarehouse.create(wh, str(tmp_path), wh.table("metric_targets"))
+    assert refreshed.read("cost").count() == 1
+    assert not os.path.exists(root)
