@@ -22,13 +22,21 @@ def test_costs_need_no_rider_tables(spark):
     wh, root = _warehouse(spark)
     assert not os.path.exists(root)
     assert [r.route_id for r in wh.cost.collect()] == [1]
-    assert sorted(os.listdir(root)) == ["cost", "driver", "route", "trip", "typed_bills", "typed_trips", "vendor"]
+    assert sorted(os.listdir(root)) == ["cost", "driver", "route", "schemas", "trip", "typed_bills", "typed_trips", "vendor"]
+
+
+def test_another_session_goes_on_from_the_written_tables(spark):
+    wh, root = _warehouse(spark)
+    assert wh.vendor.count() == 1
+    again = Warehouse(spark, wh.feeds).attach(root)
+    assert all(f"{root}/vendor/" in path for path in again.vendor.inputFiles())
+    assert again.cost.count() == 1 and "cost" not in os.listdir(root)
 
 
 def test_ratings_need_only_the_known_riders(spark):
     wh, root = _warehouse(spark)
     assert [r.employee_id for r in wh.feedback.collect()] == [7]
-    assert sorted(os.listdir(root)) == ["employee", "feedback"]
+    assert sorted(os.listdir(root)) == ["employee", "feedback", "schemas"]
 
 
 def test_anchors_read_the_stored_fact(spark):
